@@ -1,0 +1,62 @@
+"""From parsed lines to one row per key, and copying a table in resumable batches."""
+
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from earshot.operators.ordering import first_per_group, with_position
+from earshot.sources import folders
+from earshot.sources.lines import LINE_KEY
+
+log = logging.getLogger(__name__)
+
+
+def first_lines(parsed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's first good line, as when lines are inserted under a primary key."""
+    return first_per_group(parsed.where("is_good"), key, LINE_KEY)
+
+
+def last_lines(parsed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's last good line, as when every line replaces the one before."""
+    return first_per_group(parsed.where("is_good"), key, [F.desc(column) for column in LINE_KEY])
+
+
+def refused_lines(parsed: DataFrame, accepted: DataFrame, conflict: str = "repeated key") -> DataFrame:
+    """The lines that were not accepted, with the reason: 'bad line', or ``conflict`` for a good one."""
+    reason = F.when(F.col("is_good"), conflict).otherwise("bad line")
+    return parsed.join(accepted, LINE_KEY, "left_anti").select(*LINE_KEY, "line_text", reason.alias("reason"))
+
+
+def read_copy(source: DataFrame, folder: str) -> DataFrame:
+    """The rows that ``resume_copy`` has committed, with the number of the run that wrote each."""
+    empty = source.withColumn("copy_run", F.lit(0)).limit(0)
+    batches = [f"{folder}/{name}" for name in folders.complete_children(source.sparkSession, folder)]
+    return source.sparkSession.read.schema(empty.schema).parquet(*batches) if batches else empty
+
+
+def resume_copy(source: DataFrame, key: str, folder: str, batches: int, stop_after: int | None = None) -> int:
+    """Append the rows that the copy lacks and return their number.
+
+    They are committed in ``batches`` equal ranges of the key, so a stop loses at most one range. Progress is
+    what has been committed; nothing else needs to be remembered. ``stop_after`` limits this run's batches.
+    """
+    spark = source.sparkSession
+    stored = read_copy(source, folder)
+    missing = source.join(stored.select(key), key, "left_anti")
+    keys = with_position(missing.select(key), [key])
+    total = keys.count()
+    if total == 0:
+        log.info("the copy is complete")
+        return 0
+    run = 1 + (stored.agg(F.max("copy_run")).first()[0] or 0)
+    size = -(-total // batches)
+    ends = sorted(keys.where(f"(position + 1) % {size} = 0 or position = {total - 1}").collect())[:stop_after]
+    after = F.lit(True)
+    for number, (end, position) in enumerate(ends, len(folders.complete_children(spark, folder))):
+        batch = missing.where(after & (F.col(key) <= end)).withColumn("copy_run", F.lit(run))
+        batch.write.parquet(f"{folder}/batch-{number:09d}", mode="overwrite")
+        log.info("run %d has copied %d of %d missing rows", run, position + 1, total)
+        after = F.col(key) > end
+    return ends[-1].position + 1

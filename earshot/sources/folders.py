@@ -1,0 +1,59 @@
+"""Small operations on any file system that Spark can reach."""
+
+import json
+from typing import Any
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path on it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder."""
+    filesystem, location = locate(spark, path)
+    return filesystem.exists(location)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to the folder has been committed."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def complete_children(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the subfolders whose writes have been committed, sorted."""
+    filesystem, pattern = locate(spark, f"{folder}/*/_SUCCESS")
+    return sorted(marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or [])
+
+
+def create_new(spark: SparkSession, folder: str) -> str:
+    """Create a folder that must not exist yet, and return its full URI."""
+    filesystem, location = locate(spark, folder)
+    if filesystem.exists(location):
+        raise FileExistsError(f"{folder} already exists")
+    filesystem.mkdirs(location)
+    return filesystem.makeQualified(location).toUri().toString()
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write one small document, such as settings or a report."""
+    filesystem, location = locate(spark, path)
+    stream = filesystem.create(location, True)
+    try:
+        stream.write(bytearray(json.dumps(content, indent=2, ensure_ascii=False) + "\n", "utf-8"))
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a document written by ``write_json``."""
+    filesystem, location = locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
