@@ -1,6 +1,7 @@
 """Strict parsing of text fields. What does not parse becomes null and never stops a job."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +41,16 @@ def csv_fields(line: Column, separator: str) -> Column:
     )
 
 
+def csv_line(columns: Sequence[tuple[str, str]], separator: str) -> Column:
+    """Columns, given with their types, as the line that ``csv_fields`` reads; null is an empty field.
+
+    Unlike Spark's CSV writer, this keeps every character of a text, NUL included.
+    """
+    quoted = """if({0} rlike '["\\r\\n{1}]', concat('"', replace({0}, '"', '""'), '"'), {0})"""
+    texts = [quoted.format(name, separator) if kind == "string" else f"string({name})" for name, kind in columns]
+    return F.expr(f"array_join(array({', '.join(texts)}), '{separator}', '')")
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -18,10 +18,15 @@ NOISE_POWER = 0.75
 _BROADCAST_WORDS = 4_000_000
 
 
-def vocabulary(sentences: DataFrame, min_count: int = 5) -> DataFrame:
-    """The tokens with at least ``min_count`` occurrences (``n``), numbered from 0 by falling count."""
+def word_counts(sentences: DataFrame, min_count: int) -> DataFrame:
+    """The tokens with at least ``min_count`` occurrences, and the number ``n`` of these."""
     counts = sentences.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"))
-    return with_position(counts.where(F.col("n") >= min_count), [F.desc("n"), "token"], "token_index")
+    return counts.where(F.col("n") >= min_count)
+
+
+def vocabulary(sentences: DataFrame, min_count: int = 5) -> DataFrame:
+    """The ``word_counts`` with a ``token_index`` that runs from 0 by falling count."""
+    return with_position(word_counts(sentences, min_count), [F.desc("n"), "token"], "token_index")
 
 
 def occurrences(sentences: DataFrame, words: DataFrame) -> DataFrame:

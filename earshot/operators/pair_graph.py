@@ -28,7 +28,9 @@ from earshot.session import concurrently, cores
 LEFT, RIGHT = 0, 1
 
 SHARD_PAIRS = 1_000_000
-_MIN_SHARD_PAIRS = 2_000
+
+# A shard with less arithmetic than this, in vector elements per step, is not worth a task of its own.
+_MIN_SHARD_WORK = 400_000
 
 # The most vector elements in one block, and in what one shard receives.
 _BLOCK_NUMBERS = 4_000_000
@@ -100,7 +102,7 @@ class PairGraph:
         n_pairs, *sizes = concurrently(self._spark, pairs.count, left.count, right.count)
         if sum(sizes) * width > _SHARD_NUMBERS:
             shard_pairs = min(shard_pairs, _SHARD_NUMBERS // (2 * width))
-        busy = min(cores(self._spark), n_pairs // _MIN_SHARD_PAIRS)
+        busy = min(cores(self._spark), n_pairs * width // _MIN_SHARD_WORK)
         self._n_shards = max(math.ceil(n_pairs / shard_pairs), busy, 2)
         blocks = [max(math.ceil(size * width / _BLOCK_NUMBERS), self._n_shards // 4, 1) for size in sizes]
         self._n_left, self._n_blocks = blocks[LEFT], sum(blocks)

@@ -11,10 +11,10 @@ from earshot.operators.ordering import top_per_group
 from earshot.operators.related import popularity
 from earshot.session import concurrently
 from earshot.sources.keyed_table import KeyedTable
-from earshot.sources.lines import input_lines
-from earshot.sources.output import CSV_DIALECT, Output
-from earshot.sources.tables import CATALOGUE_COLUMNS, SCHEMAS, read_table
-from earshot.sources.text_formats import parse_category_edits
+from earshot.sources.lines import input_lines, read_text
+from earshot.sources.output import Output
+from earshot.sources.tables import CATALOGUE_COLUMNS, read_table
+from earshot.sources.text_formats import parse_catalogue, parse_category_edits
 
 
 def catalogue_export(
@@ -25,7 +25,7 @@ def catalogue_export(
     chosen = tracks if include_untagged else tracks.where("track_tags != ''")
     texts = {name: one_line(name) for name, data_type in CATALOGUE_COLUMNS.items() if data_type == "string"}
     folder = Output(spark, out_dir).delimited("catalogue_export", chosen.withColumns(texts), "|")
-    return spark.read.csv(folder, SCHEMAS["tracks"], sep="|", mode="FAILFAST", **CSV_DIALECT).fillna("")
+    return parse_catalogue(read_text(spark, folder)).select(*CATALOGUE_COLUMNS)
 
 
 def catalogue_backup(

@@ -6,7 +6,9 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions.parsing import to_integer
 from earshot.operators import moods
+from earshot.operators.audio import sound_pictures
 from earshot.operators.metrics import is_among_best
 from earshot.scratch import materialize, materialize_with
 from earshot.session import concurrently, spread
@@ -17,6 +19,19 @@ from earshot.sources.tables import read_table
 _SPLITS = ("train", "test")
 
 
+def audio_feature_images(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Turn each audio file into pictures of its spectrum, pitch and tempo, to be labelled with moods.
+
+    The files are named ``<clip id>.wav``. They lie under ``files``, or else in the folder ``audio``.
+    """
+    found = spark.read.load(files or f"{data_dir}/audio", "binaryFile", pathGlobFilter="*.wav", recursiveFileLookup=True)
+    clip_id = to_integer(F.regexp_extract("path", r"/([0-9]+)\.wav\z", 1))
+    recordings = found.select(clip_id.alias("clip_id"), F.col("content").alias("audio")).where("clip_id is not null")
+    return Output(spark, out_dir).table("sound_pictures", sound_pictures(recordings))
+
+
 def mood_records_pack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number the moods and pack the labelled pictures into new folders of fixed-length binary records."""
     clips, labels = moods.labelled_clips(read_table(spark, data_dir, "mood_clips"))

@@ -3,6 +3,8 @@
 ``files`` are corpus files with one sentence per line; without them each track's text is a sentence.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,15 +13,16 @@ from earshot.functions.text import one_line, page_words
 from earshot.operators import corpus
 from earshot.operators.loading import first_lines
 from earshot.operators.meaning import QUESTION, closest_words, first_guess, known_words, with_guesses
+from earshot.operators.segmentation import segment
 from earshot.operators.skipgram import train_vectors
 from earshot.scratch import materialize, materialize_with
-from earshot.session import spread
+from earshot.session import concurrently, spread
 from earshot.sources.inputs import input_sentences
 from earshot.sources.lines import LINE_KEY, input_lines
 from earshot.sources.models import load_model, save_model
 from earshot.sources.output import Output
 from earshot.sources.tables import PROSE_COLUMNS, read_table
-from earshot.sources.text_formats import parse_analogies, parse_catalogue
+from earshot.sources.text_formats import SEGMENT_MARK, parse_analogies, parse_catalogue
 
 
 def text_corpus_build(
@@ -48,6 +51,26 @@ def page_corpus_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     return lines
 
 
+def segment_tracks(tracks: DataFrame, sentences: DataFrame, output: Output, min_count: int = 2) -> DataFrame:
+    """Cut the tracks' titles, tags and intros into the words of some sentences, and write a folder for each."""
+    fields = {"title": "track_title", "tags": "track_tags", "intro": "track_intro"}
+    named = tracks.select("id", *[F.translate(column, SEGMENT_MARK, " ").alias(name) for name, column in fields.items()])
+    texts = named.unpivot("id", list(fields), "field", "text")
+    segmented = materialize(segment(texts, "text", corpus.word_counts(sentences, min_count)))
+    line = F.concat_ws(" ", "id", F.lit(SEGMENT_MARK), "words")
+    writes = [partial(output.lines, f"segmented_{name}", segmented.where(f"field = '{name}'"), line) for name in fields]
+    concurrently(output.spark, *writes)
+    return segmented
+
+
+def text_segmentation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None, min_count: int = 2
+) -> DataFrame:
+    """Cut unspaced titles, tags and intros into the words of a spaced corpus, and write 'id ， words' files."""
+    tracks, sentences = read_table(spark, data_dir, "tracks"), input_sentences(spark, data_dir, files)
+    return segment_tracks(tracks, sentences, Output(spark, out_dir), min_count)
+
+
 def corpus_vocabulary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None, min_count: int = 5
 ) -> DataFrame:

@@ -17,6 +17,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -38,7 +39,7 @@ def cores(spark: SparkSession) -> int:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has few splits but costly rows. Large scans are not shuffled."""
     wanted = cores(scan.sparkSession)
-    return scan.repartition(wanted) if scan.rdd.getNumPartitions() < wanted else scan
+    return scan.repartition(wanted) if scan.rdd.getNumPartitions() <= wanted else scan
 
 
 def deal_out(rows: DataFrame, *key: str) -> DataFrame:

@@ -11,6 +11,7 @@ from earshot.scratch import materialize
 from earshot.session import spread
 from earshot.sources import folders
 from earshot.sources.database import read_database
+from earshot.sources.lines import read_text
 from earshot.sources.models import load_factors, step_path
 from earshot.sources.tables import PROSE_COLUMNS, read_table, table_path
 from earshot.sources.text_formats import parse_triplets
@@ -18,8 +19,7 @@ from earshot.sources.text_formats import parse_triplets
 
 def read_triplets(spark: SparkSession, files: str, binary: bool = False) -> DataFrame:
     """The ratings on the good lines of triplet files."""
-    lines = spark.read.text(files, lineSep="\n", recursiveFileLookup=True).toDF("line_text")
-    return parse_triplets(lines, binary).where("is_good").select("user_id", "song_id", "rating")
+    return parse_triplets(read_text(spark, files), binary).where("is_good").select("user_id", "song_id", "rating")
 
 
 def input_ratings(
@@ -53,7 +53,7 @@ def input_model(
 def input_sentences(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """Sentences as ``id`` and ``tokens``: the lines of corpus ``files``, or else the text of each track."""
     if files:
-        lines = spark.read.text(files, lineSep="\n", recursiveFileLookup=True)
-        return materialize(lines.select(F.monotonically_increasing_id().alias("id"), terms("value").alias("tokens")))
+        numbered = read_text(spark, files).withColumn("id", F.monotonically_increasing_id())
+        return materialize(numbered.select("id", terms("line_text").alias("tokens")))
     texts = read_table(spark, data_dir, "tracks").select("id", F.concat_ws(" ", *PROSE_COLUMNS).alias("text"))
     return spread(texts).select("id", terms("text").alias("tokens"))

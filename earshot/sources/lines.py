@@ -9,19 +9,23 @@ from earshot.sources.tables import read_table
 LINE_KEY = ["file_path", "line_no"]
 
 
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """Just the ``line_text`` of a file, a glob or a folder tree, for formats in which order does not matter."""
+    return spark.read.schema("line_text string").text(path, lineSep="\n", recursiveFileLookup=True)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, a glob or a folder tree, numbered from 0 within each file.
 
     Large files are read in parallel splits. A line's number is its place in its split plus the sizes of the
     file's earlier splits.
     """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     lines = materialize(
-        text.selectExpr(
+        read_text(spark, path).selectExpr(
             "_metadata.file_path",
             "_metadata.file_block_start as split",
             "monotonically_increasing_id() as serial",
-            "value as line_text",
+            "line_text",
         )
     )
     shifts = (

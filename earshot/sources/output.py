@@ -6,20 +6,12 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from earshot.functions.parsing import csv_line
 from earshot.scratch import scratch_path
 from earshot.sources import folders
 
 log = logging.getLogger(__name__)
 
-# Standard CSV quoting: inner quotes are doubled, and backslashes and outer spaces are plain text.
-CSV_DIALECT = {
-    "quote": '"',
-    "escape": '"',
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 class Output:
     """A job's output folder. Writing a name again replaces it, so a rerun never doubles rows."""
@@ -46,8 +38,7 @@ class Output:
 
     def delimited(self, name: str, rows: DataFrame, separator: str) -> str:
         """Write UTF-8 CSV files without header and return their folder."""
-        rows.write.csv(self.path(name), mode="overwrite", sep=separator, **CSV_DIALECT)
-        return self.path(name)
+        return self.lines(name, rows, csv_line(rows.dtypes, separator))
 
     def lines(self, name: str, rows: DataFrame, line: Column | str) -> str:
         """Write UTF-8 text files with one line per row and return their folder."""
