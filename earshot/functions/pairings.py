@@ -1,6 +1,6 @@
 """Pairing the words of two texts, for many pairs of texts at once.
 
-``weights[pair, i, j]`` is what it is worth to pair word i of the first text with word j of the second.
+``weights[i, j, pair]`` is what it is worth to pair word i of the first text with word j of the second.
 """
 
 import numpy as np
@@ -8,13 +8,13 @@ import numpy as np
 
 def greedy_totals(weights: np.ndarray) -> np.ndarray:
     """Each word of the first text in turn takes the best word that is left, the earliest on ties."""
-    pairs = np.arange(len(weights))
-    totals, barred = np.zeros(len(weights)), np.zeros((len(weights), weights.shape[2]))
-    for word in range(min(weights.shape[1:])):
-        options = weights[:, word] + barred
-        choice = options.argmax(axis=1)
-        totals += options[pairs, choice]
-        barred[pairs, choice] = -np.inf
+    _, length, count = weights.shape
+    totals, barred, positions = np.zeros(count), np.zeros((length, count)), np.arange(length, dtype=np.int32)[:, None]
+    for word in weights[:length]:
+        options = word + barred
+        best = options.max(axis=0)
+        totals += best
+        barred[(positions + (options < best) * np.int32(length)).min(axis=0), np.arange(count)] = -np.inf
     return totals
 
 
@@ -23,8 +23,7 @@ def optimal_totals(weights: np.ndarray) -> np.ndarray:
 
     This is the Hungarian method by shortest augmenting paths, with all pairs of texts advancing in step.
     """
-    if weights.shape[1] > weights.shape[2]:
-        weights = weights.transpose(0, 2, 1)
+    weights = np.ascontiguousarray(weights.transpose(2, *np.argsort(weights.shape[:2])))
     count, short, long = weights.shape
     profits, prices = np.zeros((count, short)), np.zeros((count, long))
     partner, holder = np.full((count, short), -1), np.full((count, long), -1)

@@ -18,27 +18,33 @@ class Leaderboard:
         self.k = k
         self.scores = np.full((rows, k), -np.inf)
         self.ranks = np.full((rows, k), -1)
+        self._lowest = np.full(rows, -np.inf)
 
     def floors(self, rows: np.ndarray) -> np.ndarray:
         """The score below which a candidate cannot enter each of the rows."""
-        return self.scores[rows, -1] - TOLERANCE
+        return self._lowest[rows] - TOLERANCE
 
     def admits(self, rows: np.ndarray, ranks: np.ndarray, scores: np.ndarray) -> np.ndarray:
         """Which of the candidates would displace the last entry of their row."""
-        offered, last = round_half_away(scores, DECIMALS), round_half_away(self.scores[rows, -1], DECIMALS)
-        return (offered > last) | ((offered == last) & (ranks < self.ranks[rows, -1]))
+        offered, lowest = round_half_away(scores, DECIMALS), self._lowest[rows]
+        return (offered > lowest) | ((offered == lowest) & (ranks < self.ranks[:, -1][rows]))
 
     def enter(self, rows: np.ndarray, ranks: np.ndarray, scores: np.ndarray) -> None:
         """Offer candidates, each at most once to a row."""
-        admitted = self.admits(rows, ranks, scores)
+        admitted = np.flatnonzero(self.admits(rows, ranks, scores))
+        if not admitted.size:
+            return
         touched, entrants = np.unique(rows[admitted], return_counts=True)
         rows = np.concatenate([np.repeat(touched, self.k), rows[admitted]])
         ranks = np.concatenate([self.ranks[touched].ravel(), ranks[admitted]])
         scores = np.concatenate([self.scores[touched].ravel(), scores[admitted]])
-        order = np.lexsort((ranks, -round_half_away(scores, DECIMALS), rows))
+        # One integer key for row, score and rank sorts several times faster than three keys.
+        levels, level = np.unique(-round_half_away(scores, DECIMALS), return_inverse=True)
+        order = np.argsort(((rows - touched[0]) * len(levels) + level) * (ranks.max() + 2) + ranks)
         sizes = entrants + self.k
         best = order[(np.cumsum(sizes) - sizes)[:, None] + np.arange(self.k)]
         self.ranks[touched], self.scores[touched] = ranks[best], scores[best]
+        self._lowest[touched] = round_half_away(scores[best[:, -1]], DECIMALS)
 
     def entries(self) -> tuple[np.ndarray, np.ndarray]:
         """The row and the rank of every entry, row by row and best first."""

@@ -22,10 +22,13 @@ from earshot.operators.tiles import TILE, cut_into_tiles
 
 Pairing = Literal["greedy", "optimal"]
 
-_TILE_SOURCES, _TILE_CANDIDATES = 4_000, 20_000
+_TILE_SOURCES, _TILE_CANDIDATES = 2_000, 20_000
 
-# The most numbers in any one matrix inside a task.
-_MATRIX_CELLS = 8_000_000
+# The most numbers in a matrix of cosines or bounds, and in the word pairs of one call of a pairing.
+_MATRIX_CELLS, _PAIRING_CELLS = 16_000_000, 200_000
+
+# How many waves of twice a list's length are examined before all remaining candidates are.
+_WAVES = 4
 
 
 def best_titles(
@@ -92,8 +95,8 @@ class _Words:
         return cls(found[found >= 0].astype(np.intp), np.bincount(owners, minlength=len(titles)))
 
     def of(self, titles: np.ndarray) -> np.ndarray:
-        """The words of equally long titles, as a matrix."""
-        return self.flat[self.starts[titles, None] + np.arange(self.lengths[titles[0]])]
+        """The words of equally long titles, as a matrix with a column per title."""
+        return self.flat.take(np.arange(self.lengths[titles[0]])[:, None] + self.starts.take(titles))
 
 
 class _Matcher:
@@ -132,18 +135,26 @@ class _Matcher:
         return board.to_arrow(self.keys, points=self._scores(_optimal_points, cosines, sources, *board.entries()))
 
     def _fill(self, board: Leaderboard, sources: _Words, cosines: np.ndarray) -> None:
+        """Pair the candidates with the highest bounds first: each wave raises the bar for the next."""
         bounds, everyone = self._bounds(sources, cosines), np.arange(len(sources.lengths))
         totals = greedy_totals if self.is_greedy else _optimal_points
 
         def examine(rows: np.ndarray, columns: np.ndarray) -> None:
             hopeful = board.admits(rows, self.longest_first[columns], bounds[rows, columns])
-            bounds[rows, columns] = -np.inf
             rows, ranks = rows[hopeful], self.longest_first[columns[hopeful]]
             board.enter(rows, ranks, self._scores(totals, cosines, sources, rows, ranks))
 
-        likeliest = min(self.k, len(self.keys))
-        examine(np.repeat(everyone, likeliest), np.argpartition(bounds, -likeliest)[:, -likeliest:].ravel())
-        examine(*reaching(bounds, board.floors(everyone)))
+        size = min(2 * _WAVES * self.k, len(self.keys))
+        likeliest = np.argpartition(bounds, -size)[:, -size:]
+        likeliest = np.take_along_axis(likeliest, np.argsort(-np.take_along_axis(bounds, likeliest, 1)), 1)
+        highest = np.take_along_axis(bounds, likeliest, 1)
+        for start in range(0, size, 2 * self.k):
+            rows, places = reaching(highest[:, start : start + 2 * self.k], board.floors(everyone))
+            examine(rows, likeliest[rows, start + places])
+        np.put_along_axis(bounds, likeliest, np.nan, 1)
+        unsettled = everyone[highest[:, -1] >= board.floors(everyone)]
+        rows, columns = reaching(bounds[unsettled], board.floors(unsettled))
+        examine(unsettled[rows], columns)
 
     def _bounds(self, sources: _Words, cosines: np.ndarray) -> np.ndarray:
         """Upper bounds of all scores, with the candidates in the order ``longest_first``."""
@@ -167,11 +178,11 @@ class _Matcher:
         """The exact scores of some pairs, taking all pairs with the same two lengths together."""
         scores = np.zeros(len(rows))
         own, other = sources.lengths[rows], self.titles.lengths[ranks]
-        shapes = np.where(own * other > 0, own << 32 | other, 0)
-        for shape in np.unique(shapes[shapes > 0]):
-            alike = np.flatnonzero(shapes == shape)
-            step = max(_MATRIX_CELLS // (own[alike[0]] * other[alike[0]]), 1)
-            for part in np.split(alike, np.arange(step, len(alike), step)):
-                left, right = sources.of(rows[part]), self.titles.of(ranks[part])
-                scores[part] = totals(cosines[left[:, :, None], right[:, None, :]])
+        shapes = own << 32 | other
+        order = np.argsort(shapes)
+        for alike in np.split(order, np.flatnonzero(np.diff(shapes[order], prepend=-1)))[1:]:
+            if cells := own[alike[0]] * other[alike[0]]:
+                for part in np.array_split(alike, min(len(alike), 1 + len(alike) * cells // _PAIRING_CELLS)):
+                    left, right = sources.of(rows[part]), self.titles.of(ranks[part])
+                    scores[part] = totals(cosines.take(left[:, None] * cosines.shape[1] + right))
         return scores

@@ -1,4 +1,4 @@
-"""Approximate best matches: candidates are clustered, and a query searches only its most promising clusters."""
+"""Approximate best matches, for sets of vectors too large to search exactly."""
 
 import logging
 import math
@@ -12,17 +12,21 @@ from pyspark.sql import functions as F
 
 from earshot.functions.draws import SEED
 from earshot.functions.matrices import to_lists, to_matrix
-from earshot.functions.vectors import is_nonzero
+from earshot.functions.vectors import is_nonzero, norm
 from earshot.operators import nearest
 from earshot.operators.nearest import Measure, directions
 from earshot.operators.splits import sample_rows
-from earshot.scratch import materialize
-from earshot.session import concurrently, spread
+from earshot.scratch import materialize, materialize_with
+from earshot.session import spread
 
 log = logging.getLogger(__name__)
 
 # Clusters are fitted to a sample of this many vectors each, which may fill at most this many blocks.
 _SAMPLE_PER_CLUSTER, _SAMPLE_BLOCKS = 32, 2
+
+# Of fewer clusters than this, a query would have to visit so many that the exact search is cheaper.
+_MIN_CLUSTERS = 16
+
 _TRIAL_QUERIES = 500
 _MATRIX_CELLS = 4_000_000
 
@@ -34,31 +38,37 @@ def near_matches(
     measure: Measure = "dot",
     skip_self: bool = False,
     recall: float = 0.97,
-    cluster_rows: int = 1000,
+    cluster_rows: int = 2000,
     seed: int = SEED,
 ) -> DataFrame:
     """Like ``nearest.best_matches``, with true scores, but finding only about ``recall`` of the best.
 
-    How many clusters a query visits is measured, not guessed: a few hundred trial queries are answered
-    exactly, and the visits are set to reach that share of their matches. A query always visits enough
-    clusters to fill its list. Candidates too few for two clusters are searched exactly.
+    Two shortcuts share the allowed loss. Candidates too short to win a dot product often are dropped. If many
+    remain, they are clustered, and a query visits only its most promising clusters, but always enough to fill
+    its list. How far both can go is measured, not guessed: a few hundred trial queries are answered exactly.
     """
     queries, candidates = nearest.usable(queries, measure), nearest.usable(candidates, measure)
-    exactly = partial(nearest.best_matches, candidates=candidates, k=k, measure=measure, skip_self=skip_self)
+    exactly = partial(nearest.best_matches, k=k, measure=measure, skip_self=skip_self)
     total, block_rows = nearest.count_and_block_rows(candidates, nearest.BLOCK_BYTES)
+    if total < _MIN_CLUSTERS * cluster_rows or not len(trials := _trial_matches(queries, candidates, exactly, seed)):
+        return exactly(queries, candidates)
+
+    loss = 1 - recall
+    if measure != "cosine":
+        loss /= 2
+        shortest = trials.group_by("query_id").aggregate([("length", "min")])["length_min"]
+        long_enough = candidates.where(norm("vec") >= float(np.quantile(shortest, loss, method="lower")))
+        candidates, total = materialize_with(long_enough, "count(*)")
     most = _SAMPLE_BLOCKS * block_rows // _SAMPLE_PER_CLUSTER
     clusters = min(total // cluster_rows, 4 * math.isqrt(total), most)
-    if clusters < 2:
-        return exactly(queries)
+    if clusters < _MIN_CLUSTERS:
+        log.info("queries are compared with a shortlist of %d candidates", total)
+        return exactly(queries, candidates)
 
-    sample = sample_rows(candidates, ["id"], _SAMPLE_PER_CLUSTER * clusters, seed).toArrow()
+    sample = sample_rows(candidates, ["id"], _SAMPLE_PER_CLUSTER * clusters, seed + 1).toArrow()
     centres = _cluster_centres(directions(sample["vec"], measure), clusters)
-    (members, sizes), trials = concurrently(
-        queries.sparkSession,
-        lambda: _assign(candidates, centres, measure),
-        lambda: _trial_matches(queries, candidates, exactly, seed + 1),
-    )
-    needed = _visits_for_recall(trials, centres, measure, recall)
+    members, sizes = _assign(candidates, centres, measure)
+    needed = _visits_for_recall(trials, centres, measure, 1 - loss)
     log.info("queries visit %d of %d clusters", needed, len(centres))
     visits = _route(queries, centres, sizes, needed, k + skip_self)
     return nearest.merge_found(nearest.search_cells(visits, members, k, measure, skip_self, block_rows), k)
@@ -98,17 +108,15 @@ def _trial_matches(queries: DataFrame, candidates: DataFrame, exactly: Callable,
     """The vectors of some random queries, each beside the vectors of its exact matches."""
     trials = materialize(sample_rows(queries.where(is_nonzero("vec")), ["id"], _TRIAL_QUERIES, seed))
     return (
-        exactly(trials)
+        exactly(trials, candidates)
         .join(trials.selectExpr("id as query_id", "vec as query"), "query_id")
         .join(candidates.selectExpr("id as match_id", "vec as match"), "match_id")
-        .select("query", "match")
+        .select("query_id", "query", "match", norm("match").alias("length"))
         .toArrow()
     )
 
 
 def _visits_for_recall(trials: pa.Table, centres: np.ndarray, measure: Measure, recall: float) -> int:
-    if not len(trials):
-        return 1
     homes = _closest(directions(trials["match"], measure), centres)
     promises = (centres @ query for query in to_matrix(trials["query"]))
     turns = [np.count_nonzero(promise >= promise[home]) for promise, home in zip(promises, homes)]

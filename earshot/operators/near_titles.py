@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.lists import ordered_list
 from earshot.functions.vectors import is_nonzero
 from earshot.operators.matching import best_titles
 from earshot.operators.ordering import running, top_per_group
-from earshot.scratch import materialize
+from earshot.scratch import materialize, materialize_with
 
 # With how many of its title's other words a common word is filed.
 _COMPANIONS = 3
@@ -21,10 +20,16 @@ def near_titles(titles: DataFrame, vectors: DataFrame, k: int, window: int = 100
     windows, and titles meet only within these: the work grows with the number of titles, not with its square.
     A category so small that this saves nothing is matched exactly.
     """
-    described = _with_known_words(titles, vectors)
-    large = materialize(described.groupBy("category").count().where(f"count > {(_COMPANIONS + 1) * window}"))
-    windows = _windows(described.join(large, "category", "left_semi"), window)
-    cells = described.join(windows, "id", "left").selectExpr(
+    known = vectors.where(is_nonzero("vec")).select("token")
+    occurrences = titles.select("category", "id", F.explode("words").alias("token")).join(known, "token")
+    sizes = titles.groupBy("category").count()
+    large, n_large = materialize_with(sizes.where(f"count > {(_COMPANIONS + 1) * window}"), "count(*)")
+    usable = titles.join(occurrences, "id", "left_semi")
+    if n_large:
+        placed = usable.join(_windows(occurrences.join(large, "category", "left_semi"), window), "id", "left")
+    else:
+        placed = usable.withColumn("window_no", F.lit(0))
+    cells = placed.selectExpr(
         "concat_ws('/', category, window_no) as cell",
         "id",
         "id as rank",
@@ -43,30 +48,20 @@ def near_titles(titles: DataFrame, vectors: DataFrame, k: int, window: int = 100
     return top_per_group(scores, ["id"], [F.desc("score"), "match_id"], k)
 
 
-def _with_known_words(titles: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The titles that have known words, with these as ``words`` in order and as ``keys`` by rarity."""
-    known = vectors.where(is_nonzero("vec")).select("token")
-    occurrences = titles.selectExpr("category", "id", "posexplode(words) as (pos, token)").join(known, "token")
-    frequencies = materialize(occurrences.groupBy("category", "token").agg(F.count("*").alias("uses")))
-    keys = F.sort_array(F.collect_list(F.struct("uses", "token")))
-    return materialize(
-        occurrences.join(frequencies, ["category", "token"])
-        .groupBy("category", "id")
-        .agg(ordered_list("token", "pos").alias("words"), keys.alias("keys"))
-    )
-
-
-def _windows(titles: DataFrame, window: int) -> DataFrame:
+def _windows(occurrences: DataFrame, window: int) -> DataFrame:
     """The windows, as ``window_no``, in which each title's ``id`` is filed."""
+    frequencies = materialize(occurrences.groupBy("category", "token").agg(F.count("*").alias("uses")))
+    by_rarity = F.sort_array(F.collect_list(F.struct("uses", "token")))
+    titles = occurrences.join(frequencies, ["category", "token"]).groupBy("category", "id").agg(by_rarity.alias("keys"))
 
     def following(steps: str) -> str:
         return f"if({steps} < size(keys), keys[(n + {steps}) % size(keys)].token, '')"
 
     filings = f"if(key.uses > {window}, greatest(least(size(keys) - 1, {_COMPANIONS}), 1), 1)"
     cards = (
-        titles.selectExpr("category", "id", "keys", "posexplode(keys) as (n, key)")
+        titles.selectExpr("*", "posexplode(keys) as (n, key)")
         .selectExpr("*", f"explode(sequence(1, {filings})) as step")
-        .selectExpr("category", "id", "key", f"{following('step')} as second", f"{following('step + 1')} as third")
+        .selectExpr("category", "id", "key.*", f"{following('step')} as second", f"{following('step + 1')} as third")
     )
-    filed = running(cards, ["category"], ["key", "second", "third", "id"], {"card_no": F.lit(1)})
+    filed = running(cards, ["category"], ["uses", "token", "second", "third", "id"], {"card_no": F.lit(1)})
     return filed.selectExpr("id", f"(card_no - 1) div {window} as window_no").distinct()

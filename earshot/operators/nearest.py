@@ -4,6 +4,7 @@ Results have ``query_id``, ``place`` (from 1), ``match_id``, ``score`` and ``rou
 rounded score and then by the smallest ``match_id``.
 """
 
+import sys
 from collections.abc import Iterator
 from typing import Literal
 
@@ -27,8 +28,10 @@ Measure = Literal["dot", "cosine", "logistic"]
 BLOCK_BYTES = 32 << 20
 _TILE_QUERIES = 50_000
 
-# The sides of one matrix product, chosen to stay in the processor's cache.
-_QUERY_BATCH, _CANDIDATE_BATCH = 256, 2048
+# Inside a task: how many candidates are scored before the bar is raised, at first and at most; how many
+# products are computed at once, so that they stay in the processor's cache; and after how many they are entered.
+_FIRST_STRETCH, _LONGEST_STRETCH = 128, 4096
+_PRODUCT_CELLS, _ENTRY_CELLS = 100_000, 4_000_000
 
 
 def best_matches(
@@ -65,11 +68,10 @@ def best_matches(
     def search_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = _Block(head.value, measure)
         for batch in batches:
-            board = block.search(batch, k, skip_self)
-            needed = block.needed_lengths(board, np.arange(len(batch)), directions(batch["vec"], measure))
+            matches, needed = block.search(batch, k, skip_self)
             reach = np.searchsorted(-np.array(ceilings), -needed, side="right")
-            found = {"id": batch["id"], "matches": board.to_arrow(block.ids), "reach": reach}
-            yield pa.record_batch({**found, "vec": pc.if_else(reach > 0, batch["vec"], None)})
+            travelling = pc.if_else(reach > 0, batch["vec"], None)
+            yield pa.record_batch({"id": batch["id"], "matches": matches, "reach": reach, "vec": travelling})
 
     schema = f"{_found_schema(queries, candidates)}, reach bigint, vec array<double>"
     found = visiting(spread(queries), "0").mapInArrow(search_head, schema)
@@ -114,7 +116,8 @@ def search_cells(
         tile = tile.drop_columns("id")
         asking = tile.filter(tile["is_probe"]).rename_columns({"query_id": "id"})
         block = _Block(tile.filter(pc.invert(tile["is_probe"])).rename_columns({"match_id": "id"}), measure)
-        return pa.table({"id": asking["id"], "matches": block.search(asking, k, skip_self).to_arrow(block.ids)})
+        matches, _ = block.search(asking, k, skip_self)
+        return pa.table({"id": asking["id"], "matches": matches})
 
     tiles = cut_into_tiles(rows, min(block_rows, _TILE_QUERIES), block_rows).rows
     return tiles.groupBy(*TILE).applyInArrow(search_tile, _found_schema(visits, candidates))
@@ -159,39 +162,45 @@ class _Block:
         self.ranks = np.argsort(-lengths, kind="stable")
         self.vectors, self.lengths = vectors[self.ranks], lengths[self.ranks]
 
-    def search(self, queries: pa.Table | pa.RecordBatch, k: int, skip_self: bool) -> Leaderboard:
-        """The best candidates of each query."""
+    def search(self, queries: pa.Table | pa.RecordBatch, k: int, skip_self: bool) -> tuple[pa.Array, np.ndarray]:
+        """Each query's best candidates, and how long any other must be at least to have a chance with it.
+
+        The search goes through ever larger stretches of ever shorter candidates, and drops a query as soon as the
+        rest are too short for it.
+        """
         vectors, board = directions(queries["vec"], self.measure), Leaderboard(len(queries), k)
-        skipped = self._skipped(queries, skip_self)
-        for first in range(0, len(queries), _QUERY_BATCH):
-            rows = np.arange(first, min(first + _QUERY_BATCH, len(queries)))
-            self._scan(board, rows, vectors, skipped[:, (skipped[0] >= first) & (skipped[0] <= rows[-1])])
-        return board
-
-    def needed_lengths(self, board: Leaderboard, rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
-        """How long a candidate must be at least to have a chance with each query."""
-        products = self._product(board.floors(rows))
-        lengths = np.linalg.norm(queries[rows], axis=1) * (1 + 1e-12)
-        return np.divide(products, lengths, out=np.zeros(len(rows)), where=products > 0)
-
-    def _scan(self, board: Leaderboard, rows: np.ndarray, queries: np.ndarray, skipped: np.ndarray) -> None:
-        """Go through ever shorter candidates, dropping each query once none of the rest can reach its list."""
-        start, width = 0, max(256, board.k)
-        while rows.size and start < len(self.vectors):
-            products = queries[rows] @ self.vectors[start : start + width].T
-            here = (skipped[1] >= start) & (skipped[1] < start + width) & np.isin(skipped[0], rows)
-            products[np.searchsorted(rows, skipped[0, here]), skipped[1, here] - start] = -np.inf
-            floors = board.floors(rows)
-            if start == 0 and products.shape[1] > board.k:
+        lengths = np.linalg.norm(vectors, axis=1) * (1 + 1e-12)
+        skipped, needed, start = self._skipped(queries, skip_self), np.zeros(len(queries)), 0
+        while start < len(self.vectors) and (open_rows := np.flatnonzero(needed <= self.lengths[start])).size:
+            stop = start + max(k, min(max(2 * start, _FIRST_STRETCH), _LONGEST_STRETCH))
+            batches = min(len(open_rows), 1 + len(open_rows) * (stop - start) // _ENTRY_CELLS)
+            here = skipped[:, (skipped[1] >= start) & (skipped[1] < stop) & (needed[skipped[0]] <= self.lengths[start])]
+            for rows in np.array_split(open_rows, batches):
+                found = zip(*self._contenders(board, rows, vectors, slice(start, stop), here))
+                row, column, products = map(np.concatenate, found)
+                board.enter(row, self.ranks[start + column], self._score(products))
+            bars = self._product(board.floors(open_rows))
+            needed[open_rows] = np.divide(bars, lengths[open_rows], out=np.zeros(len(bars)), where=bars > 0)
+            start = stop
+        return board.to_arrow(self.ids), needed
+
+    def _contenders(
+        self, board: Leaderboard, rows: np.ndarray, queries: np.ndarray, stretch: slice, skipped: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The query, place in the stretch and product of the pairs that reach the floor, a few queries at a time."""
+        candidates = np.ascontiguousarray(self.vectors[stretch].T)
+        step = max(_PRODUCT_CELLS // candidates.shape[1], len(candidates))
+        for some in np.split(rows, range(step, len(rows), step)):
+            products, floors = queries[some] @ candidates, board.floors(some)
+            query, place = skipped[:, slice(*np.searchsorted(skipped[0], [some[0], some[-1] + 1]))]
+            products[np.searchsorted(some, query), place - stretch.start] = -np.inf
+            if stretch.start == 0 and products.shape[1] > board.k:
                 floors = self._score(np.partition(products, -board.k, axis=1)[:, -board.k]) - TOLERANCE
-            row, column = reaching(products, np.maximum(self._product(floors), np.finfo(float).min))
-            board.enter(rows[row], self.ranks[start + column], self._score(products[row, column]))
-            start, width = start + width, min(4 * width, _CANDIDATE_BATCH)
-            if start < len(self.vectors):
-                rows = rows[self.needed_lengths(board, rows, queries) <= self.lengths[start]]
+            row, column = reaching(products, np.maximum(self._product(floors), -sys.float_info.max))
+            yield some[row], column, products[row, column]
 
     def _skipped(self, queries: pa.Table | pa.RecordBatch, skip_self: bool) -> np.ndarray:
-        """The forbidden pairs as two rows: the query's number and the candidate's place in this block."""
+        """The forbidden pairs as two rows: the query's number, ascending, and the candidate's place in this block."""
         forbidden = [(np.arange(len(queries)), queries["id"])] if skip_self else []
         if "skip" in queries.column_names:
             lists = contiguous(queries["skip"])
@@ -200,7 +209,8 @@ class _Block:
         for rows, ids in forbidden:
             ranks = pc.index_in(ids, self.ids["id"]).fill_null(-1).to_numpy()
             pairs.append(np.stack([rows[ranks >= 0], np.argsort(self.ranks)[ranks[ranks >= 0]]]))
-        return np.hstack(pairs)
+        pairs = np.hstack(pairs)
+        return pairs[:, np.argsort(pairs[0], kind="stable")]
 
     def _score(self, products: np.ndarray) -> np.ndarray:
         return logistic(products) if self.measure == "logistic" else products

@@ -104,7 +104,7 @@ class PairGraph:
             shard_pairs = min(shard_pairs, _SHARD_NUMBERS // (2 * width))
         busy = min(cores(self._spark), n_pairs * width // _MIN_SHARD_WORK)
         self._n_shards = max(math.ceil(n_pairs / shard_pairs), busy, 2)
-        blocks = [max(math.ceil(size * width / _BLOCK_NUMBERS), self._n_shards // 4, 1) for size in sizes]
+        blocks = [max(math.ceil(size * width / _BLOCK_NUMBERS), self._n_shards // 2) for size in sizes]
         self._n_left, self._n_blocks = blocks[LEFT], sum(blocks)
 
         def block_of(side: int, column: str) -> str:
@@ -141,20 +141,30 @@ class PairGraph:
         """Apply the rule from the starting vectors on, yielding at every checkpoint and at the end."""
         if steps < 1:
             raise ValueError("at least one step is needed")
-        blocks, common = self._start, {"rule": rule, "n_left": self._n_left}
-        for step in range(steps):
-            to_shards = blocks.flatMap(partial(_send_vectors, step=step, **common)).partitionBy(self._n_shards)
-            # Both are partitioned alike, so their union brings a shard and its mail into one task.
-            to_blocks = self._shards.union(to_shards).mapPartitionsWithIndex(
-                partial(_send_sums, step=step, n_blocks=self._n_blocks, **common)
+        upcoming = self._planned(self._start, rule, range(steps)[:_CHECKPOINT_STEPS])
+        for done in range(_CHECKPOINT_STEPS, steps + _CHECKPOINT_STEPS, _CHECKPOINT_STEPS):
+            blocks = upcoming.persist(StorageLevel.MEMORY_AND_DISK)
+            blocks.checkpoint()
+            block_costs, upcoming = concurrently(
+                self._spark,
+                blocks.map(lambda block: block["costs"]).collect,
+                partial(self._planned, blocks, rule, range(done, steps)[:_CHECKPOINT_STEPS]),
             )
+            blocks.unpersist()
+            with np.errstate(all="ignore"):
+                costs = np.sum(block_costs, axis=0) if block_costs else np.zeros(min(done, steps))
+            yield Progress(blocks, costs)
+
+    def _planned(self, blocks: RDD, rule: Rule, steps: range) -> RDD:
+        """The blocks after some more steps, not yet computed."""
+        for step in steps:
+            common = {"rule": rule, "step": step, "n_left": self._n_left}
+            to_shards = blocks.flatMap(partial(_send_vectors, **common)).partitionBy(self._n_shards)
+            # Both are partitioned alike, so their union brings a shard and its mail into one task.
+            mailed = self._shards.union(to_shards)
+            to_blocks = mailed.mapPartitionsWithIndex(partial(_send_sums, n_blocks=self._n_blocks, **common))
             blocks = to_blocks.partitionBy(self._n_blocks).mapPartitions(partial(_update, rule=rule))
-            if (step + 1) % _CHECKPOINT_STEPS == 0 or step + 1 == steps:
-                blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-                with np.errstate(all="ignore"):
-                    costs = np.sum(blocks.map(lambda block: block["costs"]).collect(), axis=0)
-                blocks.unpersist()
-                yield Progress(blocks, costs if np.ndim(costs) else np.zeros(step + 1))
+        return blocks
 
     def vectors(self, progress: Progress) -> DataFrame:
         """The vectors at a checkpoint, as rows of ``side``, ``id`` and ``vector``."""

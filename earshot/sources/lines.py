@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.scratch import materialize
+from earshot.session import spread
 from earshot.sources.tables import read_table
 
 LINE_KEY = ["file_path", "line_no"]
@@ -42,4 +43,4 @@ def input_lines(spark: SparkSession, data_dir: str, kind: str, files: str | None
     """The lines of ``files`` if given, else those of one kind in the ``file_lines`` table."""
     if files:
         return read_lines(spark, files)
-    return read_table(spark, data_dir, "file_lines").where(F.col("file_kind") == kind).drop("file_kind")
+    return spread(read_table(spark, data_dir, "file_lines").where(F.col("file_kind") == kind).drop("file_kind"))

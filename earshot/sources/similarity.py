@@ -13,9 +13,9 @@ LIST_KEY = ["cat_id", "track_id"]
 LIST_COLUMNS = [*LIST_KEY, "track_rank", "similar_tracks"]
 _LIST_SCHEMA = "cat_id bigint, track_id bigint, track_rank bigint, similar_tracks array<bigint>"
 
-# How a path names kind and category: in files that other teams deliver, and in those of write_list_files.
-_DELIVERED = r"(?:\A|/)audio_track_similarity_cat_(-?[0-9]+)_(album|tag|match)\.csv\z"
-_WRITTEN = r"/(album|tag|match)_list_files/cat_id=(-?[0-9]+)/part-[^/]+\z"
+# How a path's end names kind and category: in files that other teams deliver, and in those of write_list_files.
+_DELIVERED = r"\Aaudio_track_similarity_cat_(-?[0-9]+)_(album|tag|match)\.csv\z"
+_WRITTEN = r"\A(album|tag|match)_list_files/cat_id=(-?[0-9]+)/part-[^/]+\z"
 _RETIRED = "back_up"
 
 
@@ -23,8 +23,8 @@ def parse_list_files(lines: DataFrame) -> DataFrame:
     """The parsed lines of all list files that are not retired, with ``list_kind``, ``cat_id`` and rank."""
 
     def from_path(delivered_group: int, written_group: int) -> Column:
-        delivered = F.regexp_extract("file_path", _DELIVERED, delivered_group)
-        return F.concat(delivered, F.regexp_extract("file_path", _WRITTEN, written_group))
+        delivered = F.regexp_extract(F.substring_index("file_path", "/", -1), _DELIVERED, delivered_group)
+        return F.concat(delivered, F.regexp_extract(F.substring_index("file_path", "/", -3), _WRITTEN, written_group))
 
     named = lines.where(~F.col("file_path").contains(_RETIRED)).withColumns(
         {"list_kind": from_path(2, 1), "cat_id": to_integer(from_path(1, 2)), "track_rank": F.col("line_no")}

@@ -31,8 +31,9 @@ SEGMENT_MARK = "，"
 
 
 def _parsed(lines: DataFrame, fields: Column, columns: Mapping[str, Column], is_good: str) -> DataFrame:
+    # A generator's output is computed once, whereas Spark would copy a plain column's formula into every filter.
     return (
-        lines.withColumn("fields", fields)
+        lines.withColumn("fields", F.explode(F.array(fields)))
         .withColumns(columns)
         .withColumn("is_good", F.expr(f"coalesce({is_good}, false)"))
         .drop("fields")
@@ -126,4 +127,5 @@ def parse_id_lists(lines: DataFrame) -> DataFrame:
     """'track id id ...' lines. A good line has a track and nothing but integers."""
     columns = {"track_id": _field(0), "similar_tracks": F.expr("slice(fields, 2, size(fields))")}
     is_good = "size(fields) >= 1 and forall(fields, id -> id is not null)"
-    return _parsed(lines, F.transform(words("line_text"), to_integer), columns, is_good)
+    ids = F.when(F.col("line_text").rlike(r"\A[-0-9\s]*\z"), words("line_text").try_cast("array<bigint>"))
+    return _parsed(lines, ids, columns, is_good)

@@ -9,6 +9,8 @@ from earshot.session import build_session
 from tests.odd_rows import with_odd_rows
 from tests.support import rows
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +19,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+        # The tests run many short jobs, for which the optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={folder}",
     }
     session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
