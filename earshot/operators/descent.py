@@ -1,4 +1,4 @@
-"""Training factor models by full-batch gradient descent, and by exact solves of the implicit cost."""
+"""Training factor models by full-batch gradient descent."""
 
 import logging
 from collections.abc import Sequence
@@ -13,7 +13,8 @@ from earshot.functions.vectors import short_dot
 from earshot.operators.factors import FactorModel
 from earshot.operators.ids import IdMaps
 from earshot.operators.pair_graph import LEFT, RIGHT, SHARD_PAIRS, PairGraph, Progress, Rule, Shard
-from earshot.scratch import materialize, materialize_with
+from earshot.scratch import materialize
+from earshot.session import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +41,7 @@ class Descent(Rule):
         return None if self.gain is None else vectors.T @ vectors
 
     def pair_sums(self, shard: Shard, step: int) -> tuple[np.ndarray, np.ndarray, float]:
-        users, songs = _factors_by_pair(shard, LEFT), _factors_by_pair(shard, RIGHT)
+        users, songs = shard.by_pair(LEFT), shard.by_pair(RIGHT)
         predicted = np.einsum("kn,kn->n", users, songs)
         if self.gain is None:
             slope = predicted - shard.values
@@ -84,33 +85,6 @@ class _SideBySide(Rule):
         return np.hstack([descent.update(vectors[:, own], sums[:, own], None) for descent, own in self.parts])
 
 
-@dataclass(frozen=True)
-class _ImplicitSolves(Rule):
-    """Minimises the implicit cost of ``Descent`` exactly over one side: users in even steps, else songs."""
-
-    reg_lambda: float
-    gain: float
-
-    def summary(self, side: int, vectors: np.ndarray, step: int) -> np.ndarray:
-        return vectors.T @ vectors
-
-    def pair_sums(self, shard: Shard, step: int) -> tuple[np.ndarray | None, np.ndarray | None, float]:
-        side = step % 2
-        partners = _factors_by_pair(shard, 1 - side)
-        weighted = partners * (self.gain * shard.values)
-        products = (weighted[i] * partners[j] for i, j in zip(*np.triu_indices(len(partners))))
-        sums = np.hstack([shard.add_up(side, partners + weighted), shard.add_up(side, products)])
-        return (sums, None, 0.0) if side == LEFT else (None, sums, 0.0)
-
-    def update(self, vectors: np.ndarray, sums: np.ndarray, other_side: np.ndarray) -> np.ndarray:
-        count, rank = vectors.shape
-        rows, columns = np.triu_indices(rank)
-        normal = np.empty((count, rank, rank))
-        normal[:, rows, columns] = normal[:, columns, rows] = sums[:, rank:]
-        normal += other_side + self.reg_lambda * np.eye(rank)
-        return np.linalg.solve(normal, sums[:, :rank, None])[:, :, 0]
-
-
 def starting_model(maps: IdMaps, rank: int) -> FactorModel:
     """Factors from 0 to 1 that depend only on an id's number, so that every run starts alike."""
     factors = f"transform(sequence(0, {rank - 1}), k -> (31 * id_index + 17 * k + 7) % 97 / 97d) as factors"
@@ -126,12 +100,12 @@ def descend(
     """
     if start.rank != descent.rank:
         raise ValueError(f"the model to continue has rank {start.rank}, not {descent.rank}")
-    with _graph(pairs, start, start.rank, shard_pairs) as graph:
+    with factor_graph(pairs, start, start.rank, shard_pairs) as graph:
         while (finished := _attempt(graph, descent, epochs)) is None:
             log.warning("the cost is no longer finite; starting over with a tenth of alpha %g", descent.alpha)
             descent = replace(descent, alpha=float(f"{descent.alpha / 10:.15g}"))
         settings = {**asdict(descent), "epochs": epochs, "costs": finished.costs.tolist()}
-        return FactorModel(_factor_rows(graph, finished), descent.rank, settings)
+        return FactorModel(factor_rows(graph, finished), descent.rank, settings)
 
 
 def descend_each(
@@ -145,39 +119,35 @@ def descend_each(
     rule, widest = _SideBySide(descents), starting_model(maps, max(descent.rank for descent in descents))
     joined = F.concat(*[F.slice("factors", 1, descent.rank) for descent in descents])
     start = FactorModel(widest.vectors.withColumn("factors", joined), sum(descent.rank for descent in descents))
-    slices = [f"slice(factors, {own.start + 1}, {descent.rank})" for descent, own in rule.parts]
-    with _graph(train, start, start.rank, SHARD_PAIRS) as graph:
+    parts = [f"slice(factors, {own.start + 1}, {descent.rank})" for descent, own in rule.parts]
+    with factor_graph(train, start, start.rank) as graph:
         *_, finished = graph.run(rule, epochs)
-        extremes = [f"max(greatest(array_max({own}), -array_min({own})))" for own in slices]
-        vectors, *largest = materialize_with(_factor_rows(graph, finished), *extremes)
-
-    misses = [short_dot("user_factors", "song_factors", d.rank, own.start) - F.col("rating") for d, own in rule.parts]
-    errors = FactorModel(vectors, start.rank).attach(validation).agg(*[F.sqrt(F.avg(F.pow(miss, 2))) for miss in misses])
+        wide = FactorModel(materialize(factor_rows(graph, finished)), start.rank)
+
+    predictions = [short_dot("user_factors", "song_factors", descent.rank, own.start) for descent, own in rule.parts]
+    errors, extremes = concurrently(
+        train.sparkSession,
+        wide.attach(validation).agg(*[F.sqrt(F.avg(F.pow(p - F.col("rating"), 2))) for p in predictions]).first,
+        wide.vectors.selectExpr(*[f"max(greatest(array_max({part}), -array_min({part})))" for part in parts]).first,
+    )
     costs = np.broadcast_to(finished.costs.T, (len(descents), epochs)).tolist()
     trials = []
-    for n, (descent, error) in enumerate(zip(descents, errors.first())):
-        settings = {**asdict(descent), "epochs": epochs, "costs": costs[n]}
-        model = FactorModel(vectors.withColumn("factors", F.expr(slices[n])), descent.rank, settings)
-        trials.append((model if np.isfinite(largest[n] or 0) else None, error if np.isfinite(error or 0) else None))
+    for descent, part, own_costs, error, extreme in zip(descents, parts, costs, errors, extremes):
+        settings = {**asdict(descent), "epochs": epochs, "costs": own_costs}
+        model = FactorModel(wide.vectors.withColumn("factors", F.expr(part)), descent.rank, settings)
+        trials.append((model if np.isfinite(extreme or 0) else None, error if np.isfinite(error or 0) else None))
     return trials
 
 
-def solve_implicit(
-    pairs: DataFrame, start: FactorModel, reg_lambda: float = 1.0, gain: float = 40.0, sweeps: int = 5
-) -> FactorModel:
-    """Minimise the implicit cost by alternating exact solves, which need far fewer passes than descent.
-
-    Spark ML's implicit ALS is no substitute: it scales each vector's penalty by its number of pairs.
-    """
-    width = start.rank * (start.rank + 3) // 2
-    with _graph(pairs, start, width, SHARD_PAIRS) as graph:
-        *_, finished = graph.run(_ImplicitSolves(reg_lambda, gain), 2 * sweeps)
-        settings = {"reg_lambda": reg_lambda, "gain": gain, "sweeps": sweeps}
-        return FactorModel(materialize(_factor_rows(graph, finished)), start.rank, settings)
+def factor_graph(pairs: DataFrame, start: FactorModel, width: int, shard_pairs: int = SHARD_PAIRS) -> PairGraph:
+    """Ratings laid out for training, with the users on the left and the songs on the right."""
+    return PairGraph(pairs.select("user_id", "song_id", "rating"), start.users, start.songs, width, shard_pairs)
 
 
-def _graph(pairs: DataFrame, start: FactorModel, width: int, shard_pairs: int) -> PairGraph:
-    return PairGraph(pairs.select("user_id", "song_id", "rating"), start.users, start.songs, width, shard_pairs)
+def factor_rows(graph: PairGraph, progress: Progress) -> DataFrame:
+    """The vectors of a ``factor_graph`` as the rows of a model."""
+    side = f"if(side = {LEFT}, 'user', 'song') as side"
+    return graph.vectors(progress).selectExpr(side, "id", "vector as factors")
 
 
 def _attempt(graph: PairGraph, descent: Descent, epochs: int) -> Progress | None:
@@ -193,13 +163,3 @@ def _attempt(graph: PairGraph, descent: Descent, epochs: int) -> Progress | None
                 return None
         logged = len(progress.costs)
     return progress
-
-
-def _factors_by_pair(shard: Shard, side: int) -> np.ndarray:
-    """One side's factors with a row per factor and a column per pair."""
-    return np.ascontiguousarray(shard.vectors[side].T).take(shard.ends[side], axis=1)
-
-
-def _factor_rows(graph: PairGraph, progress: Progress) -> DataFrame:
-    side = f"if(side = {LEFT}, 'user', 'song') as side"
-    return graph.vectors(progress).selectExpr(side, "id", "vector as factors")

@@ -7,6 +7,9 @@ from earshot.functions.scores import improvement
 from earshot.operators.ordering import running, top_per_group
 from earshot.scratch import materialize_with
 
+# Over rows of distinct scores: each negative loses to the positives above it and to half of those beside it.
+_AREA = "try_divide(sum(negatives * (true_pos - positives / 2)), double(sum(positives)) * sum(negatives))"
+
 
 def rating_errors(scored: DataFrame, constant: float | None = None) -> DataFrame:
     """One row comparing ``prediction`` with ``rating``, and with always predicting the mean or a constant.
@@ -24,13 +27,15 @@ def rating_errors(scored: DataFrame, constant: float | None = None) -> DataFrame
     return errors.withColumn("improvement_pct", improvement(F.col("baseline_rmse"), F.col("rmse")))
 
 
+def _label_counts() -> list[Column]:
+    return [F.expr("count_if(label = 1) as positives"), F.expr("count_if(label = 0) as negatives")]
+
+
 class Thresholds:
     """How many positives and negatives reach each distinct score. Nothing is binned or sampled."""
 
     def __init__(self, scored: DataFrame, score: str = "score"):
-        counts = scored.groupBy(F.col(score).alias("threshold")).agg(
-            F.expr("count_if(label = 1) as positives"), F.expr("count_if(label = 0) as negatives")
-        )
+        counts = scored.groupBy(F.col(score).alias("threshold")).agg(*_label_counts())
         counts, *totals = materialize_with(counts, "sum(positives)", "sum(negatives)")
         self.n_positive, self.n_negative = (total or 0 for total in totals)
         sums = {"point_no": F.lit(1), "true_pos": F.col("positives"), "false_pos": F.col("negatives")}
@@ -51,10 +56,16 @@ class Thresholds:
 
     def area(self) -> float | None:
         """The area under the ROC curve: how often a positive outscores a negative, a tie counting half."""
-        if not self.n_positive or not self.n_negative:
-            return None
-        wins = self._points.selectExpr("sum(negatives * (true_pos - positives / 2))").first()[0]
-        return wins / (self.n_positive * self.n_negative)
+        return self._points.selectExpr(_AREA).first()[0]
+
+
+def areas_by_group(scored: DataFrame, group: str) -> DataFrame:
+    """Each group's numbers of positives and negatives, and its exact area under the ROC curve as ``auc``."""
+    counts = scored.groupBy(group, "score").agg(*_label_counts())
+    points = running(counts, [group], [F.desc("score")], {"true_pos": F.col("positives")})
+    return points.groupBy(group).agg(
+        F.sum("positives").alias("n_positive"), F.sum("negatives").alias("n_negative"), F.expr(f"{_AREA} as auc")
+    )
 
 
 def precision_at(scored: DataFrame, k: int = 10) -> DataFrame:

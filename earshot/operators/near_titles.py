@@ -21,12 +21,12 @@ def near_titles(titles: DataFrame, vectors: DataFrame, k: int, window: int = 100
     A category so small that this saves nothing is matched exactly.
     """
     known = vectors.where(is_nonzero("vec")).select("token")
-    occurrences = titles.select("category", "id", F.explode("words").alias("token")).join(known, "token")
+    occurrences = titles.select("category", "id", F.explode("words").alias("token"))
     sizes = titles.groupBy("category").count()
     large, n_large = materialize_with(sizes.where(f"count > {(_COMPANIONS + 1) * window}"), "count(*)")
-    usable = titles.join(occurrences, "id", "left_semi")
+    usable = titles.join(occurrences.join(known, "token"), "id", "left_semi")
     if n_large:
-        placed = usable.join(_windows(occurrences.join(large, "category", "left_semi"), window), "id", "left")
+        placed = usable.join(_windows(occurrences.join(large, "category", "left_semi"), known, window), "id", "left")
     else:
         placed = usable.withColumn("window_no", F.lit(0))
     cells = placed.selectExpr(
@@ -48,9 +48,10 @@ def near_titles(titles: DataFrame, vectors: DataFrame, k: int, window: int = 100
     return top_per_group(scores, ["id"], [F.desc("score"), "match_id"], k)
 
 
-def _windows(occurrences: DataFrame, window: int) -> DataFrame:
+def _windows(occurrences: DataFrame, known: DataFrame, window: int) -> DataFrame:
     """The windows, as ``window_no``, in which each title's ``id`` is filed."""
-    frequencies = materialize(occurrences.groupBy("category", "token").agg(F.count("*").alias("uses")))
+    uses = occurrences.groupBy("category", "token").agg(F.count("*").alias("uses"))
+    frequencies = materialize(uses.join(known, "token"))
     by_rarity = F.sort_array(F.collect_list(F.struct("uses", "token")))
     titles = occurrences.join(frequencies, ["category", "token"]).groupBy("category", "id").agg(by_rarity.alias("keys"))
 

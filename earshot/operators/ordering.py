@@ -54,6 +54,7 @@ def running(
     ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
     ranged = ranged.withColumns({**sums, **maxima, "_piece": F.struct("_range", *group)})
 
+    # A group has one piece per range. The key starts with a constant so that it exists without a group, too.
     whole = Window.partitionBy(F.struct(F.col("_range").isNull(), *group))
     earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     pieces = ranged.groupBy("_range", *group).agg(

@@ -49,6 +49,10 @@ class Shard(NamedTuple):
     ends: tuple[np.ndarray, np.ndarray]
     values: np.ndarray
 
+    def by_pair(self, side: int) -> np.ndarray:
+        """One side's vectors as a matrix with a row per element and a column per pair."""
+        return np.ascontiguousarray(self.vectors[side].T).take(self.ends[side], axis=1)
+
     def add_up(self, side: int, columns: Iterable[np.ndarray]) -> np.ndarray:
         """Sum columns that have a number per pair into a matrix with a row per vector of one side."""
         rows = len(self.vectors[side])

@@ -15,7 +15,7 @@ from earshot.functions.text import tags, words
 from earshot.functions.vectors import cosine
 from earshot.operators.matching import best_titles
 from earshot.operators.meaning import known_words
-from earshot.operators.ordering import top_per_group
+from earshot.operators.ordering import running, top_per_group
 from earshot.scratch import materialize
 from earshot.session import spread
 
@@ -45,7 +45,8 @@ def album_lists(sources: DataFrame, tracks: DataFrame) -> DataFrame:
     """For each source, all other tracks of its ``subordinated_album_id`` by popularity.
 
     An album is sorted once, however many sources it has. Its list is then copied to a few salts, so the
-    sources of a long album do not all expand in one task.
+    sources of a long album do not all expand in one task. A list is still one value; where an album may not fit
+    into one, use ``album_order``.
     """
     album = "subordinated_album_id"
     sources = materialize(sources.select(*SOURCE, album, (F.col("track_rank") % _ALBUM_SALTS).alias("salt")))
@@ -56,6 +57,13 @@ def album_lists(sources: DataFrame, tracks: DataFrame) -> DataFrame:
     return sources.join(copies, [album, "salt"], "left").select(*SOURCE, others.alias("similar_tracks"))
 
 
+def album_order(tracks: DataFrame) -> DataFrame:
+    """Every album's tracks by popularity, a row each. Unlike a list, this works for an album of any length."""
+    members = tracks.selectExpr("subordinated_album_id as album_id", "id", "play_count").where("album_id is not null")
+    placed = running(members, ["album_id"], popularity(), {"place": F.lit(1)}, group_size="n_tracks")
+    return placed.selectExpr("album_id", "place", "id as track_id", "n_tracks")
+
+
 def tag_lists(sources: DataFrame, tracks: DataFrame, per_tag: int = 10) -> DataFrame:
     """For each of a source's ``track_tags`` in turn, the most played other tracks that have only that tag.
 

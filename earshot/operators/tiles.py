@@ -55,6 +55,6 @@ def cut_into_tiles(rows: DataFrame, max_probes: int, max_candidates: int) -> Til
         )
 
     # Twice as many tasks as tiles, so that hashing seldom puts two tiles into one task.
-    tasks = min(2 * max(needed, int(comparisons / share), 1), _MAX_TASKS, 1 + int(comparisons / _MIN_COMPARISONS))
+    tasks = min(2 * max(needed, int(comparisons / share), 1), _MAX_TASKS, 2 + int(comparisons / _MIN_COMPARISONS))
     tiled = copies("probe", "candidate").unionByName(copies("candidate", "probe"))
     return Tiles(tiled.repartition(tasks, *TILE), widest > max_candidates)

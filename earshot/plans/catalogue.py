@@ -9,6 +9,7 @@ from earshot.operators.categories import effective_edits
 from earshot.operators.loading import last_lines, read_copy, refused_lines, resume_copy
 from earshot.operators.ordering import top_per_group
 from earshot.operators.related import popularity
+from earshot.scratch import materialize
 from earshot.session import concurrently
 from earshot.sources.keyed_table import KeyedTable
 from earshot.sources.lines import input_lines, read_text
@@ -53,8 +54,8 @@ def category_upsert(
 ) -> DataFrame:
     """Apply files of new and renamed categories to the stored category table, and keep the refused lines."""
     categories = read_table(spark, data_dir, "categories").select("id", "category_name")
-    edits = parse_category_edits(input_lines(spark, data_dir, "category_edits", files))
-    applied = effective_edits(categories, edits)
+    edits = materialize(parse_category_edits(input_lines(spark, data_dir, "category_edits", files)))
+    applied = materialize(effective_edits(categories, edits))
     output = Output(spark, out_dir)
     table = KeyedTable(spark, output.path("categories"), "id bigint, category_name string", ["id"])
     concurrently(

@@ -13,6 +13,7 @@ from earshot.functions.text import one_line, page_words
 from earshot.operators import corpus
 from earshot.operators.loading import first_lines
 from earshot.operators.meaning import QUESTION, closest_words, first_guess, known_words, with_guesses
+from earshot.operators.projection import principal_plane
 from earshot.operators.segmentation import segment
 from earshot.operators.skipgram import train_vectors
 from earshot.scratch import materialize, materialize_with
@@ -130,6 +131,13 @@ def nearest_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return closest_words(read_table(spark, data_dir, "word_vectors"), k)
 
 
+def catalogue_word_map(spark: SparkSession, data_dir: str, size: int = 400, min_count: int = 5) -> DataFrame:
+    """Project the known words that the catalogue uses onto a plane, each with its number of occurrences."""
+    counts = corpus.word_counts(input_sentences(spark, data_dir), min_count)
+    used = materialize(counts.join(known_words(read_table(spark, data_dir, "word_vectors")), "token"))
+    return principal_plane(used, "vec", size).project(used, "vec")
+
+
 def analogy_answers(spark: SparkSession, data_dir: str, question_files: str | None = None) -> DataFrame:
     """Answer a batch of 'a is to b as c is to what' questions; 'unknown' if a word has no vector."""
     questions = parse_analogies(input_lines(spark, data_dir, "analogies", question_files)).where("is_good")

@@ -3,8 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from earshot.sources import folders
 
@@ -43,10 +42,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_with(rows: DataFrame, *aggregates: str) -> tuple:
-    """``materialize`` followed by the values of some SQL aggregates, which are taken during the same pass."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, *[F.expr(text).alias(text) for text in aggregates]))
-    return stored, *(seen.get[text] for text in aggregates)
+    """``materialize``, followed by the values of some SQL aggregates over the stored rows.
+
+    An ``Observation`` would save this second look, but in Spark 4.1 using one leaves the session unserialisable,
+    which breaks every Spark ML model that holds a training summary.
+    """
+    stored = materialize(rows)
+    return stored, *stored.selectExpr(*aggregates).first()
 
 
 def remove_scratch(spark: SparkSession) -> None:

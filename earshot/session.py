@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SPLIT_BYTES = 32 << 20
+
 
 def build_session(
     name: str = "earshot", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,10 +38,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has few splits but costly rows. Large scans are not shuffled."""
-    wanted = cores(scan.sparkSession)
-    return scan.repartition(wanted) if scan.rdd.getNumPartitions() <= wanted else scan
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a small input with costly rows. A large one has enough splits as it is."""
+    wanted = cores(rows.sparkSession)
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(wanted) if size < wanted * _SPLIT_BYTES else rows
 
 
 def deal_out(rows: DataFrame, *key: str) -> DataFrame:

@@ -57,14 +57,7 @@ class KeyedTable:
             return
         rows.write.parquet(f"{self.path}/{version:012d}-changes", mode="overwrite")
         if len(self._current()) > self.compact_after:
-            self._write_snapshot(self.read(), version)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make the rows the table's whole content. Readers see the old content until the write is complete."""
-        self._write_snapshot(rows, self.version() + 1)
-
-    def _write_snapshot(self, rows: DataFrame, version: int) -> None:
-        rows.write.parquet(f"{self.path}/{version:012d}-snapshot", mode="overwrite")
+            self.read().write.parquet(f"{self.path}/{version:012d}-snapshot", mode="overwrite")
 
     def _current(self) -> list[str]:
         names = folders.complete_children(self.spark, self.path)

@@ -22,9 +22,14 @@ def save_model(path: str, rows: DataFrame, settings: dict[str, Any], id_maps: Da
     folders.write_json(rows.sparkSession, f"{path}/{_SETTINGS}", {**settings, "schema": rows.schema.jsonValue()})
 
 
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a whole model lies at the path."""
+    return folders.exists(spark, f"{path}/{_SETTINGS}")
+
+
 def load_model(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, Any]]:
     """A saved model's parameters and settings."""
-    if not folders.exists(spark, f"{path}/{_SETTINGS}"):
+    if not is_saved(spark, path):
         raise FileNotFoundError(f"there is no saved model at {path}")
     settings = folders.read_json(spark, f"{path}/{_SETTINGS}")
     return spark.read.schema(StructType.fromJson(settings.pop("schema"))).parquet(f"{path}/parameters"), settings

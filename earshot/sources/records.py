@@ -17,7 +17,7 @@ def write_records(records: DataFrame, folder: str) -> int:
     Spark's own writers all frame their rows. A task writes under a hidden name and then renames the file, so a
     retried task replaces its earlier attempt and readers never see half a file.
     """
-    uri = folders.create_new(records.sparkSession, folder)
+    uri = folders.create_new(records.sparkSession, folder).replace("s3a://", "s3://")
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, path = FileSystem.from_uri(uri)

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 
@@ -52,6 +53,7 @@ def starter_factors(data_dir):
     return [{row["entity_id"]: np.array(row["factors"]) for row in sides[side]} for side in ("user", "song")]
 
 
+@cache
 def known_vectors(data_dir):
     return {row["token"]: np.array(row["vec"]) for row in stored(data_dir, "word_vectors") if any(row["vec"])}
 
@@ -121,7 +123,7 @@ class Titles:
     def __init__(self, vectors):
         matrix = np.array(list(vectors.values()))
         lengths = np.sqrt((matrix**2).sum(axis=1))
-        self.cosines = (matrix @ matrix.T / np.outer(lengths, lengths)).tolist()
+        self.cosines = matrix @ matrix.T / np.outer(lengths, lengths)
         self.numbers = {token: n for n, token in enumerate(vectors)}
 
     def known(self, text):
@@ -146,6 +148,11 @@ class Titles:
         return [other for other in best[:length] if other != source]
 
 
+@cache
+def title_scores(data_dir):
+    return Titles(known_vectors(data_dir))
+
+
 def best_pairing(weights):
     """The best total of any partial pairing, by trying every set of columns."""
     totals = {frozenset(): 0}

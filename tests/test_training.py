@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
+from earshot.operators.als import LeastSquares, Solves, solve_in_shards
 from earshot.operators.boltzmann import train_machine, visible_units
-from earshot.operators.descent import Descent, DivergenceError, descend, solve_implicit, starting_model
+from earshot.operators.descent import Descent, DivergenceError, descend, starting_model
 from earshot.operators.ids import IdMaps
 from earshot.plans import boltzmann, training
 from earshot.sources.models import load_factors, load_id_maps
@@ -134,14 +135,35 @@ def test_steps_chain_like_one_longer_run(spark, tmp_path):
     assert sorted(row["factors"] for row in kept) == sorted(row["factors"] for row in first)
 
 
-def test_alternating_solves_leave_no_gradient_on_the_last_side(spark):
-    pairs = pairs_frame(spark, SKEWED)
-    model = solve_implicit(pairs, starting_model(IdMaps.of(pairs), 3), sweeps=1)
+def test_the_learning_curve_runs_across_steps(result, data_dir):
+    pairs = brute.rated_pairs(data_dir, "song_plays")
+    found = sorted(tuple(row.values()) for row in result(training.chain_learning_curve, data_dir))
+    _, costs = brute.descend(pairs, brute.fresh_factors(pairs, 10), 1e-4, 20)
+    assert_allclose(found, [(n, n // 10, n % 10, cost, 1e-4) for n, cost in enumerate(costs)])
+
+
+def song_gradient(model, penalty, gain):
+    """The songs' factors, and the gradient of the cost of SKEWED with respect to them."""
     users, songs = (np.array([row["vec"] for row in rows(side.orderBy("id"))]) for side in (model.users, model.songs))
-    weighted = users @ songs.T
+    predicted = users @ songs.T
+    slopes = predicted * (gain is not None)
     for pair, rating in SKEWED.items():
-        weighted[pair] = (1 + 40 * rating) * (weighted[pair] - 1)
-    assert_allclose(weighted.T @ users + songs, 0, atol=1e-8)
+        slopes[pair] = predicted[pair] - rating if gain is None else (1 + gain * rating) * (predicted[pair] - 1)
+    return songs, slopes.T @ users + penalty * songs
+
+
+def test_implicit_solves_leave_no_gradient_on_the_last_side(spark):
+    pairs = pairs_frame(spark, SKEWED)
+    model = solve_in_shards(pairs, starting_model(IdMaps.of(pairs), 3), Solves(1.0, 40.0, penalty_per_pair=False), 1)
+    assert_allclose(song_gradient(model, 1.0, 40.0)[1], 0, atol=1e-8)
+
+
+@pytest.mark.parametrize("gain, nonnegative", [(None, False), (2.0, True)])
+def test_least_squares_with_a_song_too_hot_for_one_task(spark, gain, nonnegative):
+    problem = LeastSquares(pairs_frame(spark, SKEWED), max_pairs_per_id=10)
+    model = problem.fit(rank=3, reg_lambda=0.5, iterations=2, nonnegative=nonnegative, gain=gain)
+    songs, gradient = song_gradient(model, 0.5 * np.bincount([song for _, song in SKEWED])[:, None], gain)
+    assert_allclose(np.minimum(gradient, songs) if nonnegative else gradient, 0, atol=1e-2 if nonnegative else 1e-8)
 
 
 def test_boltzmann_weights(result, data_dir):
