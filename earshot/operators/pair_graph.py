@@ -29,8 +29,8 @@ LEFT, RIGHT = 0, 1
 
 SHARD_PAIRS = 1_000_000
 
-# A shard with less arithmetic than this, in vector elements per step, is not worth a task of its own.
-_MIN_SHARD_WORK = 400_000
+# Fewer vector elements per step than this are not worth a task of their own.
+_MIN_TASK_NUMBERS = 400_000
 
 # The most vector elements in one block, and in what one shard receives.
 _BLOCK_NUMBERS = 4_000_000
@@ -103,12 +103,8 @@ class PairGraph:
         self._spark = pairs.sparkSession
         self._types = [data_type for _, data_type in left.dtypes]
         shared_folder(self._spark)
-        n_pairs, *sizes = concurrently(self._spark, pairs.count, left.count, right.count)
-        if sum(sizes) * width > _SHARD_NUMBERS:
-            shard_pairs = min(shard_pairs, _SHARD_NUMBERS // (2 * width))
-        busy = min(cores(self._spark), n_pairs * width // _MIN_SHARD_WORK)
-        self._n_shards = max(math.ceil(n_pairs / shard_pairs), busy, 2)
-        blocks = [max(math.ceil(size * width / _BLOCK_NUMBERS), self._n_shards // 2) for size in sizes]
+        counts = concurrently(self._spark, pairs.count, left.count, right.count)
+        self._n_shards, *blocks = _layout(*counts, width, shard_pairs, cores(self._spark))
         self._n_left, self._n_blocks = blocks[LEFT], sum(blocks)
 
         def block_of(side: int, column: str) -> str:
@@ -178,6 +174,21 @@ class PairGraph:
         return rows.mapInArrow(partial(_block_rows, n_left=self._n_left), schema)
 
 
+def _layout(n_pairs: int, n_left: int, n_right: int, width: int, shard_pairs: int, n_cores: int) -> tuple[int, ...]:
+    """The numbers of shards, left blocks and right blocks: enough to bound memory, and to use the cores."""
+    if (n_left + n_right) * width > _SHARD_NUMBERS:
+        shard_pairs = min(shard_pairs, _SHARD_NUMBERS // (2 * width))
+    shards = max(math.ceil(n_pairs / shard_pairs), min(n_cores, n_pairs * width // _MIN_TASK_NUMBERS), 2)
+
+    def blocks(vectors: int, copies: int) -> int:
+        sent = min(vectors * copies, n_pairs) * width
+        busy = min(math.ceil(sent / _MIN_TASK_NUMBERS), shards // 2)
+        return max(math.ceil(vectors * width / _BLOCK_NUMBERS), busy, shards // 8, 1)
+
+    # Shards are ranges of left ids, so a left vector goes to about one of them and a right vector to many.
+    return shards, blocks(n_left, 1), blocks(n_right, shards)
+
+
 def _packed(message: Message) -> pa.RecordBatch:
     return pa.record_batch({"packed": [pickle.dumps(message)]})
 

@@ -26,7 +26,8 @@ def audio_feature_images(
 
     The files are named ``<clip id>.wav``. They lie under ``files``, or else in the folder ``audio``.
     """
-    found = spark.read.load(files or f"{data_dir}/audio", "binaryFile", pathGlobFilter="*.wav", recursiveFileLookup=True)
+    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.wav", recursiveFileLookup=True)
+    found = reader.load(files or f"{data_dir}/audio")
     clip_id = to_integer(F.regexp_extract("path", r"/([0-9]+)\.wav\z", 1))
     recordings = found.select(clip_id.alias("clip_id"), F.col("content").alias("audio")).where("clip_id is not null")
     return Output(spark, out_dir).table("sound_pictures", sound_pictures(recordings))
@@ -66,7 +67,8 @@ def mood_records_standardize(spark: SparkSession, data_dir: str, records_dir: st
 
     train, test = concurrently(spark, *[partial(read, name) for name in _SPLITS])
     picture = moods.standardized(moods.record_pixels("record")).alias("picture")
-    described = spread(train.unionByName(test)).select("split_name", moods.record_label("record").alias("label"), picture)
+    label = moods.record_label("record").alias("label")
+    described = spread(train.unionByName(test)).select("split_name", label, picture)
     return described.select("split_name", "label", "picture.*")
 
 

@@ -6,7 +6,8 @@ WITH lines AS (
     WHERE file_kind IN ('catalogue', 'links', 'headlines')
 )
 SELECT file_kind, file_path, line_no, [
-    if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f) FOR f IN regexp_extract_all(line_text || separator, field, 1)
+    if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f)
+    FOR f IN regexp_extract_all(line_text || separator, field, 1)
 ] AS fields
 FROM lines
 WHERE regexp_full_match(line_text || separator, '(?:' || field || ')+')

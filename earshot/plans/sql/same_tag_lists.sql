@@ -8,6 +8,7 @@ WITH sources AS {{most_played}}, pieces AS (
     FROM pieces JOIN tracks ON track_tags = tag AND id <> track_id
     QUALIFY place <= 10
 )
-SELECT cat_id, track_id, track_rank, coalesce(list(id ORDER BY pos, place) FILTER (id IS NOT NULL), []) AS similar_tracks
+SELECT cat_id, track_id, track_rank,
+    coalesce(list(id ORDER BY pos, place) FILTER (id IS NOT NULL), []) AS similar_tracks
 FROM sources LEFT JOIN leaders USING (track_id)
 GROUP BY ALL

@@ -33,7 +33,9 @@ def text_corpus_build(
     stored = read_table(spark, data_dir, "tracks")
     crawled = first_lines(parse_catalogue(input_lines(spark, data_dir, "catalogue", catalogue_files)), ["id"])
     line = F.concat_ws(" ", *map(one_line, PROSE_COLUMNS)).alias("corpus_line")
-    both = stored.select(F.lit("stored").alias("origin"), "id", line).union(crawled.select(F.lit("crawled"), "id", line))
+    both = stored.select(F.lit("stored").alias("origin"), "id", line).unionByName(
+        crawled.select(F.lit("crawled").alias("origin"), "id", line)
+    )
     lines = materialize(both)
     Output(spark, out_dir).lines("text_corpus", lines, "corpus_line")
     return lines
@@ -43,7 +45,7 @@ def page_corpus_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write marked-up pages as lines of lower-case words, the general-language corpus."""
     pages = spread(read_table(spark, data_dir, "pages")).select("page_id", page_words("html").alias("tokens"))
     lines, n_pages = materialize_with(
-        pages.selectExpr("page_id", "lower(array_join(tokens, ' ')) as corpus_line", "bigint(size(tokens)) as n_tokens"),
+        pages.selectExpr("page_id", "lower(concat_ws(' ', tokens)) as corpus_line", "bigint(size(tokens)) as n_tokens"),
         "count(*)",
     )
     output = Output(spark, out_dir)
@@ -55,7 +57,7 @@ def page_corpus_build(spark: SparkSession, data_dir: str, out_dir: str | None =
 def segment_tracks(tracks: DataFrame, sentences: DataFrame, output: Output, min_count: int = 2) -> DataFrame:
     """Cut the tracks' titles, tags and intros into the words of some sentences, and write a folder for each."""
     fields = {"title": "track_title", "tags": "track_tags", "intro": "track_intro"}
-    named = tracks.select("id", *[F.translate(column, SEGMENT_MARK, " ").alias(name) for name, column in fields.items()])
+    named = tracks.select("id", *[F.translate(text, SEGMENT_MARK, " ").alias(name) for name, text in fields.items()])
     texts = named.unpivot("id", list(fields), "field", "text")
     segmented = materialize(segment(texts, "text", corpus.word_counts(sentences, min_count)))
     line = F.concat_ws(" ", "id", F.lit(SEGMENT_MARK), "words")
@@ -150,7 +152,8 @@ def analogy_accuracy(spark: SparkSession, data_dir: str, question_files: str | N
     lines = parse_analogies(input_lines(spark, data_dir, "analogies", question_files))
     vectors = read_table(spark, data_dir, "word_vectors")
     answers = known_words(vectors).selectExpr("token as word_d", "true as is_known")
-    is_correct = F.when(F.expr("is_known and guesses is not null"), first_guess(F.col("word_d")).eqNullSafe(F.col("word_d")))
+    is_question, expected = F.expr("is_known and guesses is not null"), F.col("word_d")
+    is_correct = F.when(is_question, first_guess(allowed=expected).eqNullSafe(expected))
     graded = with_guesses(lines, vectors).join(answers, "word_d", "left").select(is_correct.alias("is_correct"))
     return graded.selectExpr(
         "count(is_correct) as n_questions",

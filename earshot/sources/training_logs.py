@@ -42,5 +42,12 @@ def learning_curves(lines: DataFrame) -> DataFrame:
         maxima={"latest": F.when(F.isnotnull("settings"), F.struct(*order, "settings"))},
     )
     return followed.where("settings is null").selectExpr(
-        "file_path", "line_no", "run_name", "step", "epoch", "costs_so_far - 1 as run_epoch", "cost", "latest.settings.*"
+        "file_path",
+        "line_no",
+        "run_name",
+        "step",
+        "epoch",
+        "costs_so_far - 1 as run_epoch",
+        "cost",
+        "latest.settings.*",
     )

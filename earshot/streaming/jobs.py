@@ -35,7 +35,8 @@ def _changed_listeners(table: KeyedTable, events: DataFrame) -> DataFrame:
     after = (
         feeds.latest_views(_seed_rows(before).unionByName(viewed).repartition("user_id"))
         .groupBy("user_id")
-        .agg(ordered_list("track_id", "place").alias("seed_tracks"), ordered_list("last_viewed", "place").alias("seed_times"))
+        .agg(ordered_list("track_id", "place"), ordered_list("last_viewed", "place"))
+        .toDF(*before.columns)
     )
     return after.join(before, before.columns, "left_anti")
 
@@ -89,7 +90,8 @@ def stream_catalogue_merge(
     """
     output = Output(spark, out_dir)
     columns = [*CATALOGUE_COLUMNS, "response_id", "pos"]
-    table = KeyedTable(spark, output.path("live_catalogue"), f"{SCHEMAS['tracks']}, response_id bigint, pos int", ["id"])
+    schema = f"{SCHEMAS['tracks']}, response_id bigint, pos int"
+    table = KeyedTable(spark, output.path("live_catalogue"), schema, ["id"])
     table.upsert(read_table(spark, data_dir, "tracks"), version=0)
     newest_first = [F.desc_nulls_last(column) for column in ("updated_at", "response_id", "pos")]
 

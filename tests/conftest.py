@@ -49,7 +49,7 @@ def as_if_large(configure):
 
 
 @pytest.fixture(scope="session")
-def data_dir(tmp_path_factory):
+def data_dir(spark, tmp_path_factory):
     """The smallest tables, with awkward rows added."""
     return with_odd_rows(f"{os.environ['TEST_DATA_DIR']}/sf0.001", tmp_path_factory.mktemp("tables"))
 

@@ -52,7 +52,9 @@ def _lines():
             _catalogue_line("-6", '"' + '""' * 20_000 + '"'),
         ),
         *file_lines("titles", "odd/titles.seg", "- 1 2 ， a　b\tc ， cut", "-12，later", "-13，", "-14", "\t-15，x"),
-        *file_lines("headlines", "odd/news.csv", "a,b,c,d", ",,,", 'a,b,c,"east, ""north"" "', "a,b,c,east south", "a,b"),
+        *file_lines(
+            "headlines", "odd/news.csv", "a,b,c,d", ",,,", 'a,b,c,"east, ""north"" "', "a,b,c,east south", "a,b"
+        ),
         *file_lines("searches", "odd/sentences.txt", "north east east", " \t", "nothing-known"),
         *file_lines("vectors", "odd/vectors.txt", f"twice 1 {numbers}", f"twice 2. {numbers}", f"twice n/a {numbers}"),
         *file_lines(
@@ -86,7 +88,9 @@ def _lines():
             "Debug: epoch 1 the total cost function is two words",
         ),
         *file_lines("logs", "odd/run.log", "Debug: epoch 0 the total cost function is 5"),
-        *file_lines("lists", f"odd/a/{match_file.format(-1)}", "-1 -2 -1 404404 -2 -3\r", "-2 -1", "-2 -3", "-3 x", " "),
+        *file_lines(
+            "lists", f"odd/a/{match_file.format(-1)}", "-1 -2 -1 404404 -2 -3\r", "-2 -1", "-2 -3", "-3 x", " ", "1-2"
+        ),
         *file_lines("lists", f"odd/b/{match_file.format(-1)}", "-2"),
         *file_lines("lists", f"odd/b/{match_file.format(5)}", "-1 -3 -4"),
         *file_lines("lists", f"odd/back_up_old/{match_file.format(5)}", "-4 -1"),

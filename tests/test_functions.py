@@ -22,7 +22,7 @@ def applied(spark, function, values, data_type="string"):
 @pytest.mark.parametrize(
     "function, cases",
     [
-        (parsing.to_integer, {"-07": -7, str(2**63 - 1): 2**63 - 1, str(2**63): None, "+1": None, "1\n": None, "١": None}),
+        (parsing.to_integer, {"-07": -7, str(2**63 - 1): 2**63 - 1, **dict.fromkeys([str(2**63), "+1", "1\n", "١"])}),
         (parsing.to_number, {"1e-2": 0.01, "-.5": -0.5, "2.": 2.0, "1e999": None, "NaN": None, "1f": None, " 1": None}),
         (text.words, {" a\vb　c,d ": ["a", "b　c,d"], "": [], None: []}),
         (text.terms, {"a,,b， c": ["a", "b，", "c"]}),
@@ -50,7 +50,8 @@ def test_csv_lines_read_back_as_written(spark, separator):
 
 
 def test_vector_arithmetic(spark):
-    table = small_table(spark, [([3.0, 4.0], [4.0, 3.0], [0.0, 0.0])], "a array<float>, b array<float>, zero array<float>")
+    schema = "a array<float>, b array<float>, zero array<float>"
+    table = small_table(spark, [([3.0, 4.0], [4.0, 3.0], [0.0, 0.0])], schema)
     found = table.select(
         vectors.dot("a", "b"),
         vectors.short_dot("a", "b", 1, start=1),

@@ -26,11 +26,12 @@ def test_least_squares_predicts_held_out_play_counts(result, larger_dir):
     splits = brute.grouped(found, "split_name")
     train, users, songs = splits["train"], *map(set, zip(*pairs_of(splits["train"])))
     assert abs(len(splits["test"]) - 0.33 * len(found)) < 3 * len(found) ** 0.5
-    assert all((row["prediction"] is not None) == (row["user_id"] in users and row["song_id"] in songs) for row in found)
+    for row in found:
+        assert (row["prediction"] is not None) == (row["user_id"] in users and row["song_id"] in songs)
     misses = column(train, "prediction") - column(train, "rating")
     assert np.sqrt(np.mean(misses**2)) <= 0.8 * column(train, "rating").std()
     test = [row for row in splits["test"] if row["prediction"] is not None]
-    assert np.corrcoef(brute.mid_ranks(column(test, "prediction")), brute.mid_ranks(column(test, "rating")))[0, 1] >= 0.5
+    assert np.corrcoef([brute.mid_ranks(column(test, name)) for name in ("prediction", "rating")])[0, 1] >= 0.5
 
 
 def test_non_negative_model_scores_held_out_pairs_near_one(result, larger_dir):

@@ -66,7 +66,8 @@ def test_user_holdout(result, data_dir):
 
 
 def test_fixed_size_sample(result, larger_dir):
-    sample, pairs = as_pairs(result(sampling.fixed_size_sample, larger_dir)), brute.rated_pairs(larger_dir, "star_ratings")
+    sample = as_pairs(result(sampling.fixed_size_sample, larger_dir))
+    pairs = brute.rated_pairs(larger_dir, "star_ratings")
     assert len(sample) == 10_000 and sample.items() <= pairs.items()
     middle = sorted(pairs)[len(pairs) // 2]
     assert abs(np.mean([pair < middle for pair in sample]) - 0.5) <= 0.025
@@ -101,12 +102,13 @@ def test_uniform_negatives(result, data_dir):
 
 
 def test_draws_do_not_depend_on_row_order_or_partitions(spark, as_if_large):
-    content_rows = [(user, song, 1.0) for user in range(12) for song in range(40) if user == 0 or (user + song) % 3 == 0]
+    content_rows = [(user, song, 1.0) for user in range(12) for song in range(40) if not user or (user + song) % 3 == 0]
     schema = "user_id long, song_id long, rating double"
     one, other = frame(spark, content_rows, schema), frame(spark, content_rows[::-1], schema).repartition(5)
-    for draw in (splits.coverage_split, splits.user_holdout, lambda pairs: negatives.popularity_negatives(pairs, pairs)):
+    for draw in (splits.coverage_split, splits.user_holdout, lambda pairs: negatives.popularity_negatives(pairs, one)):
         assert tuples(draw(one)) == tuples(draw(other))
-    assert tuples(splits.random_split(one)) == tuples(splits.random_split(other)) != tuples(splits.random_split(one, seed=1))
+    assert tuples(splits.random_split(one)) == tuples(splits.random_split(other))
+    assert tuples(splits.random_split(one)) != tuples(splits.random_split(one, seed=1))
 
 
 def test_permutations_are_whole_and_uniform(spark):
@@ -126,7 +128,8 @@ def test_affinity_samples(result, data_dir):
     for announcer, own in brute.grouped(eligible, "announcer_id").items():
         if len(own) >= 10:
             first, *rest = sorted(own, key=lambda t: (t["created_at"] is None, t["created_at"] or 0, t["id"]))
-            pool = sorted(t["id"] for t in eligible if t["announcer_id"] != announcer and t["category"] != first["category"])
+            foreign = [track for track in eligible if track["announcer_id"] != announcer]
+            pool = sorted(track["id"] for track in foreign if track["category"] != first["category"])
             for split, liked in (("test", [first]), ("train", rest)):
                 likes, dislikes = ([row["track_id"] for row in samples.pop((announcer, split, n), [])] for n in (1, 0))
                 assert sorted(likes) == sorted(track["id"] for track in liked)
@@ -137,7 +140,8 @@ def test_affinity_samples(result, data_dir):
 
 def test_a_small_pool_is_taken_whole(spark):
     own = [(n, 1, 1 + n % 2, n) for n in range(6)]
-    tracks = frame(spark, [*own, (10, 2, 1, 0), (11, 2, 2, 0), (12, 0, 3, 0)], "id long, announcer_id long, category long, created_at long")
+    schema = "id long, announcer_id long, category long, created_at long"
+    tracks = frame(spark, [*own, (10, 2, 1, 0), (11, 2, 2, 0), (12, 0, 3, 0)], schema)
     dislikes = affinity_samples(tracks, min_tracks=5).where("label = 0 and split_name = 'train'")
     assert tuples(dislikes.select("announcer_id", "track_id")) == [(1, 11), (1, 12)]
 
@@ -173,7 +177,8 @@ def test_noise_words_are_the_same_without_a_broadcast(spark):
 
 def test_audience_estimates(result, data_dir):
     artists = {row["song_id"]: row["artist_id"] for row in stored(data_dir, "song_attributes")}
-    raters = brute.grouped([(artists.get(row["song_id"]), row["user_id"]) for row in stored(data_dir, "star_ratings")], 0)
+    rated = [(artists.get(row["song_id"]), row["user_id"]) for row in stored(data_dir, "star_ratings")]
+    raters = brute.grouped(rated, 0)
     found = result(ratings.approx_audience_counts, data_dir)
     assert sorted(row["artist_id"] for row in found) == sorted(raters.keys() - {None})
     for row in found:

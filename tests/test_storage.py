@@ -53,7 +53,8 @@ def test_id_maps_go_from_and_to_a_database(spark):
     connection = {"url": "jdbc:derby:memory:plays;create=true"}
     plays = [("b", "x", None), ("a", "y", -1), ("B", "x", 10**12), ("a", "z", 5)]
     types = {"createTableColumnTypes": "USER_ID VARCHAR(9), SONG_ID VARCHAR(9)"}
-    write_database(frame(spark, plays, "USER_ID string, SONG_ID string, ARTIST_VENDOR_ID long"), connection | types, "song_plays")
+    schema = "USER_ID string, SONG_ID string, ARTIST_VENDOR_ID long"
+    write_database(frame(spark, plays, schema), connection | types, "song_plays")
     narrow = read_database(spark, connection, "song_plays", "artist_vendor_id", ranges=3, bounds=(0, 9))
     assert (narrow.rdd.getNumPartitions(), tuples(narrow)) == (3, sorted(plays))
     assert ratings.id_maps_publish(spark, "", database=connection).count() == 6
@@ -68,7 +69,8 @@ def test_link_files_load_back_and_every_line_is_accounted_for(spark, data_dir, t
     (tmp_path / "link_files" / "z.csv").write_text(f"{matched[0]['song_id']},,,,,,,,\ntoo,short\n")
     for _ in range(2):
         assert_same_rows(rows(loads.song_links_load(spark, "", out, f"{out}/link_files")), matched)
-    assert report(out, "song_links_load") == {"n_lines": len(matched) + 2, "n_loaded": len(matched), "n_repeated": 1, "n_bad": 1}
+    counts = {"n_lines": len(matched) + 2, "n_loaded": len(matched), "n_repeated": 1, "n_bad": 1}
+    assert report(out, "song_links_load") == counts
     refused = spark.read.parquet(f"{out}/song_links_refused").select("line_no", "reason")
     assert tuples(refused) == [(0, "repeated key"), (1, "bad line")]
 
@@ -77,9 +79,11 @@ def test_exported_triplets_and_maps_load_back(spark, data_dir, tmp_path):
     out = str(tmp_path)
     exported = ratings.play_triplets_export(spark, data_dir, out)
     loaded = loads.triplet_file_load(spark, "", out, f"{out}/triplet_files")
-    assert tuples(loaded.select("user_id", "song_id", "rating")) == tuples(exported.select("user_index", "song_index", "rating"))
+    numbered = exported.select("user_index", "song_index", "rating")
+    assert tuples(loaded.select("user_id", "song_id", "rating")) == tuples(numbered)
     for side in ("user", "song"):
-        assert tuples(spark.read.parquet(f"{out}/{side}_map")) == tuples(exported.select(f"{side}_index", f"{side}_id").distinct())
+        used = exported.select(f"{side}_index", f"{side}_id").distinct()
+        assert tuples(spark.read.parquet(f"{out}/{side}_map")) == tuples(used)
 
 
 def test_a_backup_resumes_without_touching_what_is_committed(spark, data_dir, tmp_path):
@@ -88,7 +92,8 @@ def test_a_backup_resumes_without_touching_what_is_committed(spark, data_dir, tm
     assert_same_rows(copied, stored(data_dir, "tracks"))
     before = file_states(tmp_path)
     grown = write_tables(tmp_path / "grown", tracks=[*stored(data_dir, "tracks"), {"id": -1000}])
-    assert tuples(catalogue.catalogue_backup(spark, grown, str(tmp_path)).where("copy_run = 3").select("id")) == [(-1000,)]
+    backup = catalogue.catalogue_backup(spark, grown, str(tmp_path))
+    assert tuples(backup.where("copy_run = 3").select("id")) == [(-1000,)]
     assert before.items() <= file_states(tmp_path).items()
 
 
@@ -145,6 +150,7 @@ def test_scoring_in_binary_mode_is_logged(spark, tmp_path):
 
 def test_the_command_line_stores_the_result_and_clears_its_scratch(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "_RUN_FOLDER", f"earshot-{tmp_path.parent.name}-{tmp_path.name}")
-    cli.main(["same_album_lists", "--data-dir", data_dir, "--out-dir", str(tmp_path), "--categories", "1", "2", "--pool-size", "1"])
+    options = ["--categories", "1", "2", "--pool-size", "1"]
+    cli.main(["same_album_lists", "--data-dir", data_dir, "--out-dir", str(tmp_path), *options])
     assert tuples(spark.read.parquet(f"{tmp_path}/results/same_album_lists").select("cat_id")) == [(1,), (2,)]
     assert not scratch.folders.exists(spark, scratch.scratch_path(spark).rsplit("/", 1)[0])

@@ -25,7 +25,8 @@ SKEWED = {
 
 
 def pairs_frame(spark, pairs):
-    return frame(spark, [(*pair, rating) for pair, rating in pairs.items()], "user_id long, song_id long, rating double")
+    schema = "user_id long, song_id long, rating double"
+    return frame(spark, [(*pair, rating) for pair, rating in pairs.items()], schema)
 
 
 def assert_factors(found, expected, id_column):
@@ -95,7 +96,7 @@ def test_a_diverging_setting_does_not_stop_the_others(spark, tmp_path):
 @pytest.mark.parametrize("gain", [None, 2.0])
 def test_hot_users_and_songs_are_split_over_shards_and_blocks(spark, gain):
     pairs = pairs_frame(spark, SKEWED)
-    model = descend(pairs, starting_model(IdMaps.of(pairs), 3), Descent(3, 0.001, gain=gain), 3, shard_pairs=10)
+    model = descend(pairs, starting_model(IdMaps.of(pairs), 3), Descent(3, 0.001, gain=gain), 3, shard_pairs=7)
     factors, costs = brute.descend(SKEWED, brute.fresh_factors(SKEWED, 3), 0.001, 3, gain)
     assert_factors(rows(model.vectors), factors, "id")
     assert_allclose(model.settings["costs"], costs)
