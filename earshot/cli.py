@@ -20,6 +20,26 @@ from earshot.session import build_session
 from earshot.sources.output import Output
 from earshot.streaming import jobs as streaming_jobs
 
+# What the options mean that several jobs share.
+_HELP = {
+    "files": "a file, glob or folder of text to read instead of the job's input table",
+    "database": "a file of JDBC options, to read the plays from a database",
+    "model_dir": "the folder of a saved model",
+    "published_dir": "the output folder in which the similarity tables were published",
+    "inbox": "a folder in which Parquet files arrive; without it, the input table is worked off",
+    "every": "keep running, and look for new files at this interval, such as '1 minute'",
+    "categories": "rebuild only these categories",
+    "pool_size": "how many of a category's most played tracks get lists",
+    "step": "the number of the step in a chain of training runs",
+    "rank": "the number of factors",
+    "alpha": "the step size",
+    "reg_lambda": "the penalty on squared factors",
+    "gain": "how much confidence each play adds",
+    "k": "the length of each list",
+    "min_count": "how often a word must occur to count",
+    "seed": "the seed of all random draws",
+}
+
 
 def all_jobs() -> dict[str, Callable]:
     """Every batch and streaming job by name."""
@@ -43,13 +63,16 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     kind = parameter.annotation
     if isinstance(kind, UnionType):
         kind = get_args(kind)[0]
+    default = "" if parameter.default is None else " (default: %(default)s)"
+    option = {"default": parameter.default, "help": (_HELP.get(parameter.name, "") + default).strip()}
     if kind is bool:
-        return {"action": "store_true"}
+        return {**option, "action": "store_true"}
     if get_origin(kind) is Mapping:
         # From a file, so that passwords do not show up in the list of processes.
-        return {"type": _json_file, "metavar": "JSON_FILE"}
-    shape = {"type": get_args(kind)[0], "nargs": "+"} if get_origin(kind) is Sequence else {"type": kind}
-    return {**shape, "default": parameter.default, "help": "default: %(default)s"}
+        return {**option, "type": _json_file, "metavar": "JSON_FILE"}
+    if get_origin(kind) is Sequence:
+        return {**option, "type": get_args(kind)[0], "nargs": "+"}
+    return {**option, "type": kind}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -3,6 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The catalogue's columns that people write, in the order in which they form a track's text.
+PROSE_COLUMNS = (
+    "track_title",
+    "track_tags",
+    "track_intro",
+    "announcer_nickname",
+    "subordinated_album_album_title",
+)
+
 # What a page holds besides its text, in the order of trying: comments, scripts and styles, tags, entities.
 _MARKUP = r"(?is)<!--.*?-->|<(script|style)(?=[\s/>]).*?</\1\s*>|<[^>]*+>|&[a-z0-9#]++;"
 

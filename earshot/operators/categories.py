@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.text import terms
+from earshot.functions.text import PROSE_COLUMNS, terms
 from earshot.functions.vectors import cosine
 from earshot.operators.meaning import known_words
 from earshot.operators.nearest import best_matches
 from earshot.scratch import materialize
 from earshot.session import spread
-from earshot.sources.tables import PROSE_COLUMNS
 
 NO_CATEGORY = -1
 

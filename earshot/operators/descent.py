@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from earshot.functions.vectors import short_dot
 from earshot.operators.factors import FactorModel
 from earshot.operators.ids import IdMaps
-from earshot.operators.pair_graph import LEFT, RIGHT, SHARD_PAIRS, PairGraph, Progress, Rule, Shard
+from earshot.operators.pair_graph import SHARD_PAIRS, PairGraph, Progress
+from earshot.operators.shards import LEFT, RIGHT, Rule, Shard
 from earshot.scratch import materialize
 from earshot.session import concurrently
 
@@ -41,17 +42,14 @@ class Descent(Rule):
         return None if self.gain is None else vectors.T @ vectors
 
     def pair_sums(self, shard: Shard, step: int) -> tuple[np.ndarray, np.ndarray, float]:
-        users, songs = shard.by_pair(LEFT), shard.by_pair(RIGHT)
-        predicted = np.einsum("kn,kn->n", users, songs)
+        predicted = shard.products()
         if self.gain is None:
             slope = predicted - shard.values
             squares = slope * slope
         else:
             pull = (1 + self.gain * shard.values) * (predicted - 1)
             slope, squares = pull - predicted, pull * (predicted - 1) - predicted * predicted
-        user_sums = shard.add_up(LEFT, (slope * factor for factor in songs))
-        song_sums = shard.add_up(RIGHT, (slope * factor for factor in users))
-        return user_sums, song_sums, squares.sum() / 2
+        return shard.weighted_partners(LEFT, slope), shard.weighted_partners(RIGHT, slope), squares.sum() / 2
 
     def block_cost(self, vectors: np.ndarray, other_side: np.ndarray | None) -> float:
         # Both sides see the cost of all combinations, so each counts half of it.
@@ -71,10 +69,7 @@ class _SideBySide(Rule):
         self.parts = [(descent, slice(end - descent.rank, end)) for descent, end in zip(descents, ends)]
 
     def pair_sums(self, shard: Shard, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        results = [
-            descent.pair_sums(shard._replace(vectors=tuple(side[:, own] for side in shard.vectors)), step)
-            for descent, own in self.parts
-        ]
+        results = [descent.pair_sums(shard.with_elements(own), step) for descent, own in self.parts]
         user_sums, song_sums, costs = zip(*results)
         return np.hstack(user_sums), np.hstack(song_sums), np.array(costs)
 

@@ -1,6 +1,6 @@
 """Listeners' feeds: the lists of the tracks they viewed last, interleaved."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.lists import interleave, ordered_list
@@ -19,13 +19,18 @@ def views(affinity_log: DataFrame) -> DataFrame:
     return viewed.where("user_id is not null and track_id is not null and last_viewed is not null")
 
 
+def latest_first() -> list[Column]:
+    """The order of a user's viewed tracks."""
+    return [F.desc("last_viewed"), F.asc("track_id")]
+
+
 def latest_views(viewed: DataFrame, count: int = SEEDS) -> DataFrame:
     """Each user's last viewed distinct tracks with their ``place``.
 
     Its result can be fed in again together with newer or older views, in any order and any number of times.
     """
     per_track = viewed.groupBy("user_id", "track_id").agg(F.max("last_viewed").alias("last_viewed"))
-    latest = top_per_group(per_track, ["user_id"], [F.desc("last_viewed"), "track_id"], count)
+    latest = top_per_group(per_track, ["user_id"], latest_first(), count)
     return latest.select("user_id", "place", "track_id", "last_viewed")
 
 

@@ -22,11 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.matrices import contiguous, from_matrix, to_matrix
+from earshot.operators.shards import LEFT, RIGHT, Rule, Shard
 from earshot.scratch import shared_folder
 from earshot.session import concurrently, cores
 
-LEFT, RIGHT = 0, 1
-
 SHARD_PAIRS = 1_000_000
 
 # Fewer vector elements per step than this are not worth a task of their own.
@@ -42,47 +41,6 @@ _CHECKPOINT_STEPS = 10
 Message = tuple[int, tuple[str, int, Any]]
 
 
-class Shard(NamedTuple):
-    """Some pairs, sorted by left end. ``ends`` are rows of the ``vectors``, for the left and right side."""
-
-    vectors: tuple[np.ndarray, np.ndarray]
-    ends: tuple[np.ndarray, np.ndarray]
-    values: np.ndarray
-
-    def by_pair(self, side: int) -> np.ndarray:
-        """One side's vectors as a matrix with a row per element and a column per pair."""
-        return np.ascontiguousarray(self.vectors[side].T).take(self.ends[side], axis=1)
-
-    def add_up(self, side: int, columns: Iterable[np.ndarray]) -> np.ndarray:
-        """Sum columns that have a number per pair into a matrix with a row per vector of one side."""
-        rows = len(self.vectors[side])
-        return np.stack([np.bincount(self.ends[side], column, rows) for column in columns], axis=1)
-
-
-class Rule:
-    """What a step computes. Each cost is a number or an array, and the costs of a step are added up."""
-
-    def summary(self, side: int, vectors: np.ndarray, step: int) -> Any:
-        """Something small about a block that every update of the other side needs, if anything."""
-        return None
-
-    def combine(self, summary: Any, other: Any) -> Any:
-        """The summary of two blocks together."""
-        return summary + other
-
-    def pair_sums(self, shard: Shard, step: int) -> tuple[np.ndarray | None, np.ndarray | None, Any]:
-        """A row of sums for each left and each right vector, and a cost. None leaves a side as it is."""
-        raise NotImplementedError
-
-    def block_cost(self, vectors: np.ndarray, other_side: Any) -> Any:
-        """The part of the cost that does not come from pairs, before the update."""
-        return 0.0
-
-    def update(self, vectors: np.ndarray, sums: np.ndarray, other_side: Any) -> np.ndarray:
-        """A block's next vectors, given its sums over all pairs and the other side's summary."""
-        raise NotImplementedError
-
-
 class Progress(NamedTuple):
     """The checkpointed blocks after some steps, and the cost of each step so far."""
 
@@ -113,8 +71,8 @@ class PairGraph:
         packed_shards = (
             pairs.toDF("id_0", "id_1", "value")
             .repartitionByRange(self._n_shards, "id_0", "id_1")
-            .sortWithinPartitions("id_0", "id_1")
             .selectExpr("*", *[f"{block_of(side, f'id_{side}')} as block_{side}" for side in (LEFT, RIGHT)])
+            .sortWithinPartitions("block_0", "id_0", "id_1")
             .withColumn("shard", F.spark_partition_id())
             .mapInArrow(_pack_shard, "packed binary")
         )
@@ -213,7 +171,8 @@ def _pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, first, count in zip(*np.unique(distinct["block"], return_index=True, return_counts=True)):
             wanted[int(block)] = ids.take(np.arange(first, first + count))
     number = pairs["shard"][0].as_py()
-    yield _packed((number, ("pairs", number, (tuple(ends), pairs["value"].to_numpy(), wanted))))
+    order_by_right = np.argsort(ends[RIGHT], kind="stable").astype(np.int32)
+    yield _packed((number, ("pairs", number, (wanted, ends, pairs["value"].to_numpy(), order_by_right))))
 
 
 def _pack_block(rows: pa.Table) -> pa.Table:
@@ -230,7 +189,7 @@ def _block_rows(batches: Iterator[pa.RecordBatch], n_left: int) -> Iterator[pa.R
 
 
 def _ask_for_vectors(shard: Message) -> Iterator[Message]:
-    number, (_, _, (_, _, wanted)) = shard
+    number, (_, _, (wanted, *_)) = shard
     return ((block, ("wish", number, ids)) for block, ids in wanted.items())
 
 
@@ -284,11 +243,11 @@ def _send_sums(
             yield block, ("summary", side, summary)
     if pairs is None:
         return
-    ends, values, _ = pairs
+    _, ends, *rest = pairs
     parts = [sorted(side.items()) for side in received]
     stacked = tuple(np.concatenate([vectors for _, (vectors, _, _) in side]) for side in parts)
     with np.errstate(all="ignore"):
-        *sums, cost = rule.pair_sums(Shard(stacked, tuple(end.astype(np.intp) for end in ends), values), step)
+        *sums, cost = rule.pair_sums(Shard(stacked, tuple(end.astype(np.intp) for end in ends), *rest), step)
     yield min(received[LEFT]), ("cost", shard, cost)
     for side, remaining in zip(parts, sums):
         if remaining is not None:

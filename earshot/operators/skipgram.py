@@ -7,7 +7,6 @@ is spread over the cluster, so unlike with Spark ML's Word2Vec the vocabulary ne
 import logging
 import math
 import zlib
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +16,10 @@ from pyspark.sql import functions as F
 from earshot.functions.draws import SEED, lot
 from earshot.functions.matrices import logistic
 from earshot.operators.corpus import NOISE_POWER, keep_probability, occurrences, window_pairs
-from earshot.operators.pair_graph import LEFT, RIGHT, PairGraph, Rule, Shard
+from earshot.operators.pair_graph import PairGraph
+from earshot.operators.shards import LEFT, RIGHT, Rule, Shard
 from earshot.scratch import materialize, materialize_with
+from earshot.session import spread
 
 log = logging.getLogger(__name__)
 
@@ -49,17 +50,11 @@ class _SkipGram(Rule):
         return self._highest(*map(np.concatenate, zip(summary, other)))
 
     def pair_sums(self, shard: Shard, step: int) -> tuple[np.ndarray, np.ndarray, float]:
-        centres, contexts = (np.ascontiguousarray(side[:, _VECTOR]) for side in shard.vectors)
-        centre_sums, context_sums = np.zeros_like(centres), np.zeros_like(contexts)
-        counts, doubts = shard.values.astype(centres.dtype), np.empty(len(shard.values), centres.dtype)
-        for centre, own in _pairs_by_word(shard.ends[LEFT]):
-            partners = contexts[shard.ends[RIGHT][own]]
-            doubts[own] = 1 - self._belief(partners @ centres[centre])
-            centre_sums[centre] = (counts[own] * doubts[own]) @ partners
-        pulls = counts * doubts
-        for context, own in _pairs_by_word(shard.ends[RIGHT]):
-            context_sums[context] = pulls[own] @ centres[shard.ends[LEFT][own]]
-        return centre_sums, context_sums, -float(shard.values @ np.log(np.maximum(1 - doubts, 1e-7)))
+        shard = shard.with_elements(_VECTOR)
+        beliefs = self._belief(shard.products())
+        pulls = shard.values.astype(beliefs.dtype) * (1 - beliefs)
+        loss = -float(shard.values @ np.log(np.maximum(beliefs, 1e-7)))
+        return shard.weighted_partners(LEFT, pulls), shard.weighted_partners(RIGHT, pulls), loss
 
     def update(self, vectors: np.ndarray, sums: np.ndarray, other_side: tuple) -> np.ndarray:
         priorities, sample = other_side
@@ -82,10 +77,6 @@ class _SkipGram(Rule):
         return priorities[kept], vectors[kept]
 
 
-def _pairs_by_word(ends: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    return enumerate(np.split(np.argsort(ends, kind="stable"), np.cumsum(np.bincount(ends))[:-1]))
-
-
 def train_vectors(
     sentences: DataFrame,
     words: DataFrame,
@@ -115,7 +106,7 @@ def train_vectors(
     def starting(purpose: str, weight: str) -> DataFrame:
         scale = 0.1 / math.sqrt(size) / 2**63
         values = f"transform(sequence(1, {size}), k -> xxhash64(key, k) * {scale}d)"
-        return weighted.withColumn("key", lot(purpose, seed, "token_index")).selectExpr(
+        return spread(weighted).withColumn("key", lot(purpose, seed, "token_index")).selectExpr(
             "token_index", f"cast(concat({values}, array({weight}, 0d)) as array<float>) as vector"
         )
 

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from earshot.functions.text import one_line
 from earshot.functions.times import upload_calendar
 from earshot.operators.categories import effective_edits
-from earshot.operators.loading import last_lines, read_copy, refused_lines, resume_copy
 from earshot.operators.ordering import top_per_group
 from earshot.operators.related import popularity
 from earshot.scratch import materialize
-from earshot.session import concurrently
+from earshot.session import concurrently, spread
+from earshot.sources.backups import read_copy, resume_copy
 from earshot.sources.keyed_table import KeyedTable
-from earshot.sources.lines import input_lines, read_text
+from earshot.sources.lines import input_lines, last_lines, read_text, refused_lines
 from earshot.sources.output import Output
 from earshot.sources.tables import CATALOGUE_COLUMNS, read_table
 from earshot.sources.text_formats import parse_catalogue, parse_category_edits
@@ -25,7 +25,7 @@ def catalogue_export(
     tracks = read_table(spark, data_dir, "tracks")
     chosen = tracks if include_untagged else tracks.where("track_tags != ''")
     texts = {name: one_line(name) for name, data_type in CATALOGUE_COLUMNS.items() if data_type == "string"}
-    folder = Output(spark, out_dir).delimited("catalogue_export", chosen.withColumns(texts), "|")
+    folder = Output(spark, out_dir).delimited("catalogue_export", spread(chosen).withColumns(texts), "|")
     return parse_catalogue(read_text(spark, folder)).select(*CATALOGUE_COLUMNS)
 
 

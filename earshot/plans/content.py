@@ -116,5 +116,5 @@ def uploader_affinity_model(
     scored = score_by_group(samples.join(features, "track_id"), "announcer_id", ["track_id"], trees, seed)
     output = Output(spark, out_dir)
     scores = output.table("affinity_scores", scored.select("announcer_id", "label", "track_id", "score"))
-    report_curves(output, scores, "score")
+    report_curves(output, "affinity", scores, "score")
     return scores

@@ -11,7 +11,7 @@ from earshot.operators import moods
 from earshot.operators.audio import sound_pictures
 from earshot.operators.metrics import is_among_best
 from earshot.scratch import materialize, materialize_with
-from earshot.session import concurrently, spread
+from earshot.session import concurrently
 from earshot.sources.output import Output
 from earshot.sources.records import read_records, write_records
 from earshot.sources.tables import read_table
@@ -68,7 +68,7 @@ def mood_records_standardize(spark: SparkSession, data_dir: str, records_dir: st
     train, test = concurrently(spark, *[partial(read, name) for name in _SPLITS])
     picture = moods.standardized(moods.record_pixels("record")).alias("picture")
     label = moods.record_label("record").alias("label")
-    described = spread(train.unionByName(test)).select("split_name", label, picture)
+    described = train.unionByName(test).select("split_name", label, picture)
     return described.select("split_name", "label", "picture.*")
 
 

@@ -1,46 +1,29 @@
 """Jobs that publish the lists of related tracks as tables, and serve listeners from them."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators import feeds
-from earshot.operators.loading import first_lines, last_lines, refused_lines
 from earshot.operators.related import audit_lists, blend_lists
 from earshot.plans.related import title_match_lists
-from earshot.scratch import materialize, materialize_with
+from earshot.scratch import materialize_with
 from earshot.session import concurrently
-from earshot.sources.lines import input_lines
+from earshot.sources.inputs import input_lists, input_match_lists
+from earshot.sources.lines import first_lines, input_lines, last_lines, refused_lines
 from earshot.sources.output import Output, require_unique
-from earshot.sources.similarity import LIST_COLUMNS, LIST_KEY, LIST_KINDS, parse_list_files, similarity_table
+from earshot.sources.similarity import (
+    LIST_COLUMNS,
+    LIST_KEY,
+    LIST_KINDS,
+    parse_list_files,
+    read_published,
+    similarity_table,
+)
 from earshot.sources.tables import read_table
 
 
-def _list_lines(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
-    return parse_list_files(input_lines(spark, data_dir, "lists", files))
-
-
-def _read_published(output: Output) -> DataFrame:
-    tables = [similarity_table(output, kind).read().select(F.lit(kind).alias("list_kind"), "*") for kind in LIST_KINDS]
-    return reduce(DataFrame.unionByName, tables)
-
-
-def _all_lists(spark: SparkSession, data_dir: str, published_dir: str | None) -> DataFrame:
-    """The tables published in a folder, or what publishing the list files would put into them."""
-    if published_dir:
-        return _read_published(Output(spark, published_dir))
-    lists = first_lines(_list_lines(spark, data_dir, None), ["list_kind", *LIST_KEY])
-    return materialize(lists.select("list_kind", *LIST_COLUMNS))
-
-
-def current_match_lists(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
-    """The match table published in a folder, or what merging all match list files would put into it."""
-    if published_dir:
-        return similarity_table(Output(spark, published_dir), "match").read()
-    return last_lines(_list_lines(spark, data_dir, None).where("list_kind = 'match'"), LIST_KEY).select(*LIST_COLUMNS)
-
-
 def similarity_tables_publish(
     spark: SparkSession,
     data_dir: str,
@@ -52,12 +35,12 @@ def similarity_tables_publish(
 
     Nothing is overwritten: a line whose key is taken, by an earlier line or an earlier run, is refused.
     """
-    parsed, output = _list_lines(spark, data_dir, files), Output(spark, out_dir)
+    parsed, output = parse_list_files(input_lines(spark, data_dir, "lists", files)), Output(spark, out_dir)
     if category is not None:
         parsed = parsed.where(F.col("cat_id") == category)
     parsed, n_lines, n_bad = materialize_with(parsed, "count(*)", "count_if(not is_good)")
     key = ["list_kind", *LIST_KEY]
-    fresh = first_lines(parsed, key).join(_read_published(output), key, "left_anti")
+    fresh = first_lines(parsed, key).join(read_published(output), key, "left_anti")
     fresh, n_published = materialize_with(fresh, "count(*)")
 
     def insert(kind: str) -> None:
@@ -66,7 +49,7 @@ def similarity_tables_publish(
     refuse = partial(output.table, "list_lines_refused", refused_lines(parsed, fresh, "key violation"))
     concurrently(spark, refuse, *[partial(insert, kind) for kind in LIST_KINDS])
     output.report("publication", n_published=n_published, n_key_violations=n_lines - n_bad - n_published, n_bad=n_bad)
-    return _read_published(output)
+    return read_published(output)
 
 
 def similarity_match_upsert(
@@ -76,8 +59,8 @@ def similarity_match_upsert(
 
     Files count in the order of their paths. The first folder is committed as the base, then all its updates.
     """
-    parsed = _list_lines(spark, data_dir, files).where("list_kind = 'match'").drop("line_text")
-    parsed, first_path = materialize_with(parsed, "coalesce(min(file_path), '')")
+    parsed = parse_list_files(input_lines(spark, data_dir, "lists", files)).where("list_kind = 'match'")
+    parsed, first_path = materialize_with(parsed.drop("line_text"), "coalesce(min(file_path), '')")
     is_base = F.col("file_path").startswith(first_path[: first_path.rfind("/") + 1])
     table = similarity_table(Output(spark, out_dir), "match")
     for delivery in (parsed.where(is_base), parsed.where(~is_base)):
@@ -89,12 +72,12 @@ def similarity_match_upsert(
 
 def related_tracks_blend(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """Blend each track's published match, album and tag lists into one list of related tracks."""
-    return blend_lists(_all_lists(spark, data_dir, published_dir), read_table(spark, data_dir, "tracks"), LIST_KINDS)
+    return blend_lists(input_lists(spark, data_dir, published_dir), read_table(spark, data_dir, "tracks"), LIST_KINDS)
 
 
 def similarity_tables_audit(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """Count the published lists per kind and category, and the ids in them that the catalogue lacks."""
-    counts = audit_lists(_all_lists(spark, data_dir, published_dir), read_table(spark, data_dir, "tracks"))
+    counts = audit_lists(input_lists(spark, data_dir, published_dir), read_table(spark, data_dir, "tracks"))
     names = read_table(spark, data_dir, "categories").selectExpr("id as cat_id", "category_name")
     return counts.join(names, "cat_id", "left").select("list_kind", *names.columns, *counts.columns[2:])
 
@@ -107,7 +90,7 @@ def _feeds(spark: SparkSession, data_dir: str, lists: DataFrame) -> DataFrame:
 
 def history_recommendations(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """Give every listener a feed: the published matches of their three latest viewed tracks, interleaved."""
-    return _feeds(spark, data_dir, current_match_lists(spark, data_dir, published_dir))
+    return _feeds(spark, data_dir, input_match_lists(spark, data_dir, published_dir))
 
 
 def catalogue_to_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -36,7 +36,7 @@ def bucket_split(
     names = ("train", "validation", "test")
     split = splits.bucket_split(rated_pairs(_ratings(spark, data_dir, files)))
     split, *sizes = materialize_with(split, *[f"count_if(split_name = '{name}')" for name in names])
-    Output(spark, out_dir).report("split_sizes", **dict(zip(names, sizes)))
+    Output(spark, out_dir).report("bucket_sizes", **dict(zip(names, sizes)))
     return split
 
 
@@ -65,7 +65,7 @@ def user_holdout_split(
     )
     if n_train + n_test != n_pairs:
         raise RuntimeError(f"{n_train} train and {n_test} test lines were written for {n_pairs} pairs")
-    output.report("split_sizes", train=n_train, test=n_test)
+    output.report("holdout_sizes", train=n_train, test=n_test)
     return split
 
 

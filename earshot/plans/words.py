@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.draws import SEED
-from earshot.functions.text import one_line, page_words
+from earshot.functions.text import PROSE_COLUMNS, one_line, page_words
 from earshot.operators import corpus
-from earshot.operators.loading import first_lines
 from earshot.operators.meaning import QUESTION, closest_words, first_guess, known_words, with_guesses
 from earshot.operators.projection import principal_plane
 from earshot.operators.segmentation import segment
@@ -19,10 +18,10 @@ from earshot.operators.skipgram import train_vectors
 from earshot.scratch import materialize, materialize_with
 from earshot.session import concurrently, spread
 from earshot.sources.inputs import input_sentences
-from earshot.sources.lines import LINE_KEY, input_lines
+from earshot.sources.lines import LINE_KEY, first_lines, input_lines
 from earshot.sources.models import load_model, save_model
 from earshot.sources.output import Output
-from earshot.sources.tables import PROSE_COLUMNS, read_table
+from earshot.sources.tables import read_table
 from earshot.sources.text_formats import SEGMENT_MARK, parse_analogies, parse_catalogue
 
 

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.sources import folders
+from earshot import folders
 
 _RUN_FOLDER = f"earshot-{uuid.uuid4().hex}"
 

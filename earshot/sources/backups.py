@@ -1,34 +1,16 @@
-"""From parsed lines to one row per key, and copying a table in resumable batches."""
+"""Copying a table in resumable batches."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.ordering import first_per_group, with_position
-from earshot.sources import folders
-from earshot.sources.lines import LINE_KEY
+from earshot import folders
+from earshot.operators.ordering import with_position
 
 log = logging.getLogger(__name__)
 
 
-def first_lines(parsed: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's first good line, as when lines are inserted under a primary key."""
-    return first_per_group(parsed.where("is_good"), key, LINE_KEY)
-
-
-def last_lines(parsed: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's last good line, as when every line replaces the one before."""
-    return first_per_group(parsed.where("is_good"), key, [F.desc(column) for column in LINE_KEY])
-
-
-def refused_lines(parsed: DataFrame, accepted: DataFrame, conflict: str = "repeated key") -> DataFrame:
-    """The lines that were not accepted, with the reason: 'bad line', or ``conflict`` for a good one."""
-    reason = F.when(F.col("is_good"), conflict).otherwise("bad line")
-    return parsed.join(accepted, LINE_KEY, "left_anti").select(*LINE_KEY, "line_text", reason.alias("reason"))
-
-
 def read_copy(source: DataFrame, folder: str) -> DataFrame:
     """The rows that ``resume_copy`` has committed, with the number of the run that wrote each."""
     empty = source.withColumn("copy_run", F.lit(0)).limit(0)

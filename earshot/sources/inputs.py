@@ -5,15 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.functions.text import terms
+from earshot import folders
+from earshot.functions.text import PROSE_COLUMNS, terms
 from earshot.operators.factors import FactorModel
 from earshot.scratch import materialize
 from earshot.session import spread
-from earshot.sources import folders
 from earshot.sources.database import read_database
-from earshot.sources.lines import read_text
+from earshot.sources.lines import first_lines, input_lines, last_lines, read_text
 from earshot.sources.models import load_factors, step_path
-from earshot.sources.tables import PROSE_COLUMNS, read_table, table_path
+from earshot.sources.output import Output
+from earshot.sources.similarity import LIST_COLUMNS, LIST_KEY, parse_list_files, read_published, similarity_table
+from earshot.sources.tables import read_table, table_path
 from earshot.sources.text_formats import parse_triplets
 
 
@@ -57,3 +59,25 @@ def input_sentences(spark: SparkSession, data_dir: str, files: str | None = None
         return materialize(numbered.select("id", terms("line_text").alias("tokens")))
     texts = read_table(spark, data_dir, "tracks").select("id", F.concat_ws(" ", *PROSE_COLUMNS).alias("text"))
     return spread(texts).select("id", terms("text").alias("tokens"))
+
+
+def input_lists(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
+    """The lists published in a folder, or else those that publishing the list files would insert."""
+    if published_dir:
+        return read_published(_existing(spark, published_dir))
+    lists = first_lines(parse_list_files(input_lines(spark, data_dir, "lists")), ["list_kind", *LIST_KEY])
+    return materialize(lists.select("list_kind", *LIST_COLUMNS))
+
+
+def input_match_lists(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
+    """The match lists published in a folder, or else those that merging all match list files would leave."""
+    if published_dir:
+        return similarity_table(_existing(spark, published_dir), "match").read()
+    parsed = parse_list_files(input_lines(spark, data_dir, "lists"))
+    return last_lines(parsed.where("list_kind = 'match'"), LIST_KEY).select(*LIST_COLUMNS)
+
+
+def _existing(spark: SparkSession, folder: str) -> Output:
+    if not folders.exists(spark, folder):
+        raise FileNotFoundError(f"nothing is published at {folder}")
+    return Output(spark, folder)

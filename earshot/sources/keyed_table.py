@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot import folders
 from earshot.operators.ordering import first_per_group
 from earshot.session import small_table
-from earshot.sources import folders
 
 
 class KeyedTable:
@@ -38,13 +38,17 @@ class KeyedTable:
         commits = [self.spark.read.schema(self.schema).parquet(f"{self.path}/{n}") for n in self._current()]
         if not commits:
             return small_table(self.spark, [], self.schema)
-        rows, *later = commits
-        if later:
-            numbered = [commit.withColumn("_commit", F.lit(n)) for n, commit in enumerate(later)]
-            changes = reduce(DataFrame.unionByName, numbered)
-            latest = first_per_group(changes, self.key, [F.desc("_commit")]).drop("_commit")
-            rows = latest.unionByName(rows.join(changes, self.key, "left_anti"))
-        return rows if keys is None else rows.join(keys, self.key, "left_semi").select(rows.columns)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.join(keys, self.key, "left_semi")
+
+        base, *later = commits
+        if not later:
+            return wanted(base).select(base.columns)
+        numbered = [commit.withColumn("_commit", F.lit(n)) for n, commit in enumerate(later)]
+        changes = wanted(reduce(DataFrame.unionByName, numbered))
+        latest = first_per_group(changes, self.key, [F.desc("_commit")]).select(base.columns)
+        return latest.unionByName(wanted(base).join(changes, self.key, "left_anti"))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or wholly replace rows, which must have distinct keys.

@@ -5,9 +5,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from earshot import folders
 from earshot.operators.factors import FactorModel
 from earshot.session import concurrently
-from earshot.sources import folders
 
 # Written last and inside the table's folder, so a model that has settings is whole.
 _SETTINGS = "parameters/_settings.json"

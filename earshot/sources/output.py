@@ -6,9 +6,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from earshot import folders
 from earshot.functions.parsing import csv_line
 from earshot.scratch import scratch_path
-from earshot.sources import folders
 
 log = logging.getLogger(__name__)
 

@@ -8,7 +8,8 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.sources import folders
+from earshot import folders
+from earshot.session import cores
 
 
 def write_records(records: DataFrame, folder: str) -> int:
@@ -40,4 +41,5 @@ def read_records(spark: SparkSession, folder: str, length: int) -> DataFrame:
     if broken:
         raise ValueError(f"the size of {broken} is no multiple of the record length {length}")
     records = spark.sparkContext.binaryRecords(folder, length) if count else spark.sparkContext.emptyRDD()
-    return spark.createDataFrame(records.map(lambda record: (record,)), "record binary")
+    rows = spark.createDataFrame(records.map(lambda record: (record,)), "record binary")
+    return rows.repartition(cores(spark)) if 0 < records.getNumPartitions() < cores(spark) else rows

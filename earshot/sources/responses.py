@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.text import without_separators
+from earshot.functions.text import PROSE_COLUMNS, without_separators
 from earshot.operators.ordering import first_per_group
-from earshot.sources.tables import CATALOGUE_COLUMNS, PROSE_COLUMNS
+from earshot.sources.tables import CATALOGUE_COLUMNS
 from earshot.sources.text_formats import LINK_COLUMNS
 
 _TRACKS_BODY = """struct<tracks: array<struct<

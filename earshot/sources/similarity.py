@@ -1,5 +1,8 @@
 """Lists of related tracks as text files and as published tables."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,3 +50,14 @@ def write_list_files(output: Output, kind: str, lists: DataFrame) -> None:
 def similarity_table(output: Output, kind: str) -> KeyedTable:
     """The published table of one kind of list."""
     return KeyedTable(output.spark, output.path(f"similarity_{kind}"), _LIST_SCHEMA, LIST_KEY)
+
+
+def stack_kinds(lists: Sequence[DataFrame]) -> DataFrame:
+    """One table of lists for each of ``LIST_KINDS`` as a single table with ``list_kind``."""
+    named = [own.select(F.lit(kind).alias("list_kind"), *LIST_COLUMNS) for kind, own in zip(LIST_KINDS, lists)]
+    return reduce(DataFrame.unionByName, named)
+
+
+def read_published(output: Output) -> DataFrame:
+    """The published lists of all kinds."""
+    return stack_kinds([similarity_table(output, kind).read() for kind in LIST_KINDS])

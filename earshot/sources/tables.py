@@ -37,15 +37,6 @@ CATALOGUE_COLUMNS = {
     "created_at": "bigint",
 }
 
-# The catalogue's columns that people write, in the order in which they form a track's text.
-PROSE_COLUMNS = (
-    "track_title",
-    "track_tags",
-    "track_intro",
-    "announcer_nickname",
-    "subordinated_album_album_title",
-)
-
 SCHEMAS = {
     "star_ratings": "user_id bigint, song_id bigint, rating double",
     "starter_factors": "side string, entity_id bigint, factors array<double>",

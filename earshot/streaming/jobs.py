@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from earshot.functions.lists import ordered_list
 from earshot.operators import feeds
-from earshot.operators.ordering import first_per_group
-from earshot.plans.publishing import current_match_lists
-from earshot.scratch import materialize
-from earshot.session import concurrently
+from earshot.operators.ordering import first_per_group, top_per_group
+from earshot.session import cached, concurrently
+from earshot.sources.inputs import input_match_lists
 from earshot.sources.keyed_table import KeyedTable
 from earshot.sources.output import Output
 from earshot.sources.responses import track_records
@@ -29,16 +28,30 @@ def _seed_rows(listeners: DataFrame) -> DataFrame:
 
 
 def _changed_listeners(table: KeyedTable, events: DataFrame) -> DataFrame:
-    """The listeners whose latest views a batch of events changes, with those views after it."""
-    viewed = materialize(feeds.latest_views(feeds.views(events)))
-    before = materialize(table.read(viewed.where("place = 1")).select("user_id", "seed_tracks", "seed_times"))
-    after = (
-        feeds.latest_views(_seed_rows(before).unionByName(viewed).repartition("user_id"))
+    """The listeners whose latest views a batch of events changes, with those views after it.
+
+    The batch is first cut down to each listener's latest views, so no listener brings more than a few rows.
+    """
+    viewed = feeds.views(events)
+    before = _seed_rows(table.read(viewed.select("user_id").distinct())).withColumn("is_stored", F.lit(True))
+    together = before.unionByName(feeds.latest_views(viewed).withColumn("is_stored", F.lit(False)))
+    per_track = (
+        together.repartition("user_id")
+        .groupBy("user_id", "track_id")
+        .agg(F.max(F.struct("last_viewed", "is_stored")).alias("latest"))
+        .select("user_id", "track_id", "latest.*")
+    )
+    return (
+        top_per_group(per_track, ["user_id"], feeds.latest_first(), feeds.SEEDS)
         .groupBy("user_id")
-        .agg(ordered_list("track_id", "place"), ordered_list("last_viewed", "place"))
-        .toDF(*before.columns)
+        .agg(
+            ordered_list("track_id", "place").alias("seed_tracks"),
+            ordered_list("last_viewed", "place").alias("seed_times"),
+            F.bool_and("is_stored").alias("is_unchanged"),
+        )
+        .where("not is_unchanged")
+        .drop("is_unchanged")
     )
-    return after.join(before, before.columns, "left_anti")
 
 
 def stream_latest_views(
@@ -67,7 +80,7 @@ def stream_history_recommendations(
     """Refresh listeners' feeds from the published match lists as their views arrive."""
     output = Output(spark, out_dir)
     table = KeyedTable(spark, output.path("live_feeds"), f"{_LISTENER}, feed_tracks array<bigint>", ["user_id"])
-    lists = current_match_lists(spark, data_dir, published_dir)
+    lists = input_match_lists(spark, data_dir, published_dir)
     queues, events = concurrently(
         spark,
         lambda: feeds.track_queues(lists, read_table(spark, data_dir, "tracks")),
@@ -81,6 +94,15 @@ def stream_history_recommendations(
     return table.read().drop("seed_times")
 
 
+def _newer_versions(table: KeyedTable, records: DataFrame) -> DataFrame:
+    """Each track's newest record, if it is newer than the stored row. In the comparison, null is lowest."""
+    age = F.struct("updated_at", "response_id", "pos")
+    stored = table.read(records.select("id").distinct()).select("id", age.alias("stored_age"))
+    newest = first_per_group(records, ["id"], [age.desc()]).join(stored, "id", "left")
+    is_newer = F.isnull("stored_age") | (age > F.col("stored_age"))
+    return newest.where(is_newer).select(*CATALOGUE_COLUMNS, "response_id", "pos")
+
+
 def stream_catalogue_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -89,23 +111,14 @@ def stream_catalogue_merge(
     Responses without records, and records without an id, are kept aside in ``responses_refused``.
     """
     output = Output(spark, out_dir)
-    columns = [*CATALOGUE_COLUMNS, "response_id", "pos"]
     schema = f"{SCHEMAS['tracks']}, response_id bigint, pos int"
     table = KeyedTable(spark, output.path("live_catalogue"), schema, ["id"])
     table.upsert(read_table(spark, data_dir, "tracks"), version=0)
-    newest_first = [F.desc_nulls_last(column) for column in ("updated_at", "response_id", "pos")]
 
     def commit(responses: DataFrame, number: int) -> None:
-        records = materialize(track_records(responses, keep_unusable=True))
-        incoming = first_per_group(records.where("id is not null"), ["id"], newest_first)
-        stored = table.read(records).selectExpr("id", "struct(updated_at, response_id, pos) as stored_age")
-        is_newer = "stored_age is null or struct(updated_at, response_id, pos) > stored_age"
-        winners = incoming.join(stored, "id", "left").where(is_newer).select(*columns)
-        concurrently(
-            spark,
-            lambda: table.upsert(winners, number + 1),
-            lambda: output.table(f"responses_refused/batch={number}", records.where("id is null")),
-        )
+        with cached(track_records(responses, keep_unusable=True)) as records:
+            output.table(f"responses_refused/batch={number}", records.where("id is null"))
+            table.upsert(_newer_versions(table, records.where("id is not null")), number + 1)
 
     responses = arriving(spark, data_dir, "api_responses", output, inbox)
     work_off(responses, output.path("live_catalogue_progress"), commit, every)
@@ -129,8 +142,10 @@ def stream_song_popularity(
     )
 
     def commit(changed: DataFrame, number: int) -> None:
-        # A repeated batch must still be computed, or its state would be missing from the checkpoint.
-        table.upsert(materialize(changed) if number <= table.version() else changed, number)
+        if number <= table.version():
+            # A repeated batch must still be computed, or its state would be missing from the checkpoint.
+            changed.write.format("noop").mode("overwrite").save()
+        table.upsert(changed, number)
 
     work_off(totals, output.path("song_popularity_progress"), commit, every)
     return table.read()

@@ -6,7 +6,7 @@ from functools import cache
 
 import numpy as np
 
-from earshot.sources.tables import PROSE_COLUMNS
+from earshot.functions.text import PROSE_COLUMNS
 from tests.support import stored
 
 

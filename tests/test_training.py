@@ -8,7 +8,7 @@ from numpy.testing import assert_allclose
 
 from earshot.operators.als import LeastSquares, Solves, solve_in_shards
 from earshot.operators.boltzmann import train_machine, visible_units
-from earshot.operators.descent import Descent, DivergenceError, descend, starting_model
+from earshot.operators.descent import Descent, DivergenceError, descend, factor_graph, factor_rows, starting_model
 from earshot.operators.ids import IdMaps
 from earshot.plans import boltzmann, training
 from earshot.sources.models import load_factors, load_id_maps
@@ -102,6 +102,16 @@ def test_hot_users_and_songs_are_split_over_shards_and_blocks(spark, gain):
     assert_allclose(model.settings["costs"], costs)
 
 
+def test_training_survives_the_loss_of_everything_cached(spark):
+    pairs = pairs_frame(spark, SKEWED)
+    with factor_graph(pairs, starting_model(IdMaps.of(pairs), 2), 2, shard_pairs=40) as graph:
+        for progress in graph.run(Descent(2, 0.001), 11):
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+        found = rows(factor_rows(graph, progress))
+    assert_factors(found, brute.descend(SKEWED, brute.fresh_factors(SKEWED, 2), 0.001, 11)[0], "id")
+
+
 def test_divergence_restarts_with_a_tenth_of_the_step_size(spark, caplog):
     pairs = pairs_frame(spark, SKEWED)
     with caplog.at_level(logging.INFO, "earshot"):
@@ -130,7 +140,7 @@ def test_steps_chain_like_one_longer_run(spark, tmp_path):
     second = rows(training.train_explicit_model(spark, "", out, f"{out}/second.txt", step=1, **settings))
 
     assert_factors(second, brute.descend(SKEWED, brute.fresh_factors(SKEWED, 2), 0.001, 4)[0], "raw_id")
-    assert report(out, "step_1_pairs")["n_skipped"] == 1
+    assert report(out, "explicit_model/step_1/pairs")["n_skipped"] == 1
     assert load_id_maps(spark, f"{out}/explicit_model/step_1").count() == 50
     kept = rows(load_factors(spark, f"{out}/explicit_model/step_0").vectors)
     assert sorted(row["factors"] for row in kept) == sorted(row["factors"] for row in first)
