@@ -48,7 +48,7 @@ def best_titles(
 
     Each tile is sent the vectors of its own words only, so the vocabulary may be of any size.
     """
-    tiles = cut_into_tiles(titles, _TILE_SOURCES, tile_candidates)
+    tiles = cut_into_tiles(titles, ["id"], _TILE_SOURCES, tile_candidates)
     needed = tiles.rows.select(*TILE, F.explode_outer("words").alias("token")).distinct()
     lexicons = needed.join(vectors.where(is_nonzero("vec")), "token").selectExpr(
         *[f"{column} as tile_{column}" for column in TILE], "token", "vec"

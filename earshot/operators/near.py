@@ -14,7 +14,7 @@ from earshot.functions.draws import SEED
 from earshot.functions.matrices import to_lists, to_matrix
 from earshot.functions.vectors import is_nonzero, norm
 from earshot.operators import nearest
-from earshot.operators.nearest import Measure, directions
+from earshot.operators.candidates import Measure, directions
 from earshot.operators.splits import sample_rows
 from earshot.scratch import materialize, materialize_with
 from earshot.session import spread
@@ -99,7 +99,7 @@ def _assign(candidates: DataFrame, centres: np.ndarray, measure: Measure) -> tup
     def home(vectors: pa.Array) -> pa.Array:
         return pa.array(_closest(directions(vectors, measure), centres))
 
-    members = materialize(candidates.withColumn("cell", home("vec")))
+    members = materialize(candidates.toDF("match_id", "vec").withColumn("cell", home("vec")))
     counted = members.groupBy("cell").count().toArrow()
     return members, np.bincount(counted["cell"], counted["count"], len(centres))
 
@@ -137,4 +137,4 @@ def _route(queries: DataFrame, centres: np.ndarray, sizes: np.ndarray, visits: i
     def itinerary(vectors: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(chosen(to_matrix(vectors))))
 
-    return spread(queries).withColumn("cell", F.explode(itinerary("vec")))
+    return spread(queries).toDF("query_id", "vec").withColumn("cell", F.explode(itinerary("vec")))

@@ -4,9 +4,7 @@ Results have ``query_id``, ``place`` (from 1), ``match_id``, ``score`` and ``rou
 rounded score and then by the smallest ``match_id``.
 """
 
-import sys
 from collections.abc import Iterator
-from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -14,25 +12,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.matrices import contiguous, logistic, to_matrix
 from earshot.functions.vectors import is_nonzero, norm
-from earshot.operators.leaderboard import TOLERANCE, Leaderboard, matches_type, reaching
+from earshot.operators.candidates import CandidateBlock, Measure
+from earshot.operators.leaderboard import matches_type
 from earshot.operators.ordering import top_per_group, with_position
 from earshot.operators.tiles import TILE, cut_into_tiles
 from earshot.scratch import materialize
 from earshot.session import spread
 
-Measure = Literal["dot", "cosine", "logistic"]
-
 # The most vector data that is ever broadcast, or held by one side of a tile.
 BLOCK_BYTES = 32 << 20
 _TILE_QUERIES = 50_000
 
-# Inside a task: how many candidates are scored before the bar is raised, at first and at most; how many
-# products are computed at once, so that they stay in the processor's cache; and after how many they are entered.
-_FIRST_STRETCH, _LONGEST_STRETCH = 128, 4096
-_PRODUCT_CELLS, _ENTRY_CELLS = 100_000, 4_000_000
-
 
 def best_matches(
     queries: DataFrame,
@@ -51,38 +42,38 @@ def best_matches(
 
     ``excluded`` lists pairs of ``query_id`` and ``match_id`` that must not be returned.
     """
-    queries, candidates = usable(queries, measure), usable(candidates, measure)
+    queries = usable(queries, measure).withColumnRenamed("id", "query_id")
+    candidates = usable(candidates, measure)
     total, block_rows = count_and_block_rows(candidates, block_bytes)
     if total <= block_rows:
-        blocks, ceilings = candidates.withColumn("cell", F.lit(0)), []
+        blocks, ceilings = candidates.selectExpr("id as match_id", "vec", "0 as cell"), []
     else:
         blocks, ceilings = _blocks_by_length(candidates, block_rows, measure)
     skips = None if excluded is None else _skips_per_block(excluded, blocks)
 
     def visiting(rows: DataFrame, cells: str) -> DataFrame:
-        visits = rows.selectExpr("id", "vec", f"{cells} as cell")
-        return visits if skips is None else visits.join(skips, ["id", "cell"], "left")
+        visits = rows.selectExpr("query_id", "vec", f"{cells} as cell")
+        return visits if skips is None else visits.join(skips, ["query_id", "cell"], "left")
 
-    head = queries.sparkSession.sparkContext.broadcast(blocks.where("cell = 0").select("id", "vec").toArrow())
+    head = queries.sparkSession.sparkContext.broadcast(blocks.where("cell = 0").drop("cell").toArrow())
 
     def search_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = _Block(head.value, measure)
+        """Each query's matches so far and its ``reach``, the number of further blocks that it must visit."""
+        block = CandidateBlock(head.value, measure)
         for batch in batches:
             matches, needed = block.search(batch, k, skip_self)
             reach = np.searchsorted(-np.array(ceilings), -needed, side="right")
-            travelling = pc.if_else(reach > 0, batch["vec"], None)
-            yield pa.record_batch({"id": batch["id"], "matches": matches, "reach": reach, "vec": travelling})
+            found = {"query_id": batch["query_id"], "matches": matches, "reach": reach}
+            yield pa.record_batch({**found, "vec": pc.if_else(reach > 0, batch["vec"], None)})
 
-    schema = f"{_found_schema(queries, candidates)}, reach bigint, vec array<double>"
+    schema = f"{_found_schema(queries, blocks)}, reach bigint, vec array<double>"
     found = visiting(spread(queries), "0").mapInArrow(search_head, schema)
     if not ceilings:
-        return found.selectExpr("id", "posexplode(matches)").selectExpr(
-            "id as query_id", "pos + 1 as place", "col.id as match_id", "col.score", "col.rounded"
-        )
+        return found.selectExpr("query_id", "posexplode(matches)").selectExpr("query_id", "pos + 1 as place", "col.*")
     found = materialize(found)
     visits = visiting(found.where("reach > 0"), "explode(sequence(1, int(reach)))")
     later = search_cells(visits, blocks.where("cell > 0"), k, measure, skip_self, block_rows)
-    return merge_found(found.select("id", "matches").unionByName(later), k)
+    return merge_found(found.select(later.columns).unionByName(later), k)
 
 
 def usable(vectors: DataFrame, measure: Measure) -> DataFrame:
@@ -91,12 +82,6 @@ def usable(vectors: DataFrame, measure: Measure) -> DataFrame:
     return kept.selectExpr("id", "cast(vec as array<double>) as vec")
 
 
-def directions(column: pa.Array | pa.ChunkedArray, measure: Measure) -> np.ndarray:
-    """Vectors as a matrix whose products give the measure: for cosines, scaled to length 1."""
-    vectors = to_matrix(column)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True) if measure == "cosine" else vectors
-
-
 def count_and_block_rows(vectors: DataFrame, block_bytes: int) -> tuple[int, int]:
     """How many vectors there are, and how many of them, with their ids, fit into a block."""
     total, row_bytes = vectors.selectExpr("count(*)", "max(8 * size(vec) + octet_length(string(id)))").first()
@@ -104,41 +89,38 @@ def count_and_block_rows(vectors: DataFrame, block_bytes: int) -> tuple[int, int
 
 
 def search_cells(
-    visits: DataFrame, candidates: DataFrame, k: int, measure: Measure, skip_self: bool, block_rows: int
+    visits: DataFrame, members: DataFrame, k: int, measure: Measure, skip_self: bool, block_rows: int
 ) -> DataFrame:
-    """For each visit of a query to a ``cell``, the best candidates of that cell, as lists to be merged."""
-    probes = visits.selectExpr("*", "id as query_id", "true as is_probe", "false as is_candidate")
-    members = candidates.selectExpr("*", "id as match_id", "false as is_probe", "true as is_candidate")
-    salt = F.xxhash64("id")
-    rows = probes.withColumn("id", salt).unionByName(members.withColumn("id", salt), allowMissingColumns=True)
+    """For each visit of a ``query_id`` to a ``cell``, a list of the cell's best members by ``match_id``."""
 
     def search_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.drop_columns("id")
-        asking = tile.filter(tile["is_probe"]).rename_columns({"query_id": "id"})
-        block = _Block(tile.filter(pc.invert(tile["is_probe"])).rename_columns({"match_id": "id"}), measure)
-        matches, _ = block.search(asking, k, skip_self)
-        return pa.table({"id": asking["id"], "matches": matches})
+        queries, block = tile.filter(tile["is_probe"]), tile.filter(pc.invert(tile["is_probe"]))
+        matches, _ = CandidateBlock(block, measure).search(queries, k, skip_self)
+        return pa.table({"query_id": queries["query_id"], "matches": matches})
 
-    tiles = cut_into_tiles(rows, min(block_rows, _TILE_QUERIES), block_rows).rows
-    return tiles.groupBy(*TILE).applyInArrow(search_tile, _found_schema(visits, candidates))
+    rows = visits.selectExpr("*", "true as is_probe", "false as is_candidate").unionByName(
+        members.selectExpr("*", "false as is_probe", "true as is_candidate"), allowMissingColumns=True
+    )
+    tiles = cut_into_tiles(rows, ["query_id", "match_id"], min(block_rows, _TILE_QUERIES), block_rows)
+    return tiles.rows.groupBy(*TILE).applyInArrow(search_tile, _found_schema(visits, members))
 
 
 def merge_found(found: DataFrame, k: int) -> DataFrame:
     """Each query's best ``k`` among the lists that it brought back from different cells."""
-    entries = found.selectExpr("id as query_id", "inline(matches)").withColumnRenamed("id", "match_id")
+    entries = found.selectExpr("query_id", "inline(matches)")
     best = top_per_group(entries, ["query_id"], [F.desc("rounded"), "match_id"], k)
     return best.select("query_id", "place", "match_id", "score", "rounded")
 
 
-def _found_schema(queries: DataFrame, candidates: DataFrame) -> str:
-    return f"id {dict(queries.dtypes)['id']}, matches {matches_type(candidates.select('id'))}"
+def _found_schema(queries: DataFrame, members: DataFrame) -> str:
+    return f"query_id {dict(queries.dtypes)['query_id']}, matches {matches_type(members.select('match_id'))}"
 
 
-def _blocks_by_length(candidates: DataFrame, block_rows: int, measure: Measure) -> tuple[DataFrame, list]:
+def _blocks_by_length(candidates: DataFrame, block_rows: int, measure: Measure) -> tuple[DataFrame, list[float]]:
     """The candidates with their block as ``cell``, and the greatest length in each block after the first."""
     measured = candidates.withColumn("length", F.lit(1.0) if measure == "cosine" else norm("vec"))
     blocks = with_position(measured, [F.desc("length"), "id"]).selectExpr(
-        "id", "vec", "length", f"int(position div {block_rows}) as cell"
+        "id as match_id", "vec", "length", f"int(position div {block_rows}) as cell"
     )
     longest = sorted(blocks.where("cell > 0").groupBy("cell").max("length").collect())
     return blocks.drop("length"), [length for _, length in longest]
@@ -146,77 +128,4 @@ def _blocks_by_length(candidates: DataFrame, block_rows: int, measure: Measure)
 
 def _skips_per_block(excluded: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each query's excluded candidates, in one list per block, so that no list outgrows a block."""
-    located = excluded.join(blocks.selectExpr("id as match_id", "cell"), "match_id")
-    return located.groupBy(F.col("query_id").alias("id"), "cell").agg(F.collect_set("match_id").alias("skip"))
-
-
-class _Block:
-    """The candidates that one task holds, longest first. A candidate's rank is the position of its id."""
-
-    def __init__(self, candidates: pa.Table, measure: Measure):
-        by_id = candidates.select(["id", "vec"]).sort_by("id")
-        self.measure = measure
-        self.ids = by_id.select(["id"])
-        vectors = directions(by_id["vec"], measure)
-        lengths = np.ones(len(vectors)) if measure == "cosine" else np.linalg.norm(vectors, axis=1)
-        self.ranks = np.argsort(-lengths, kind="stable")
-        self.vectors, self.lengths = vectors[self.ranks], lengths[self.ranks]
-
-    def search(self, queries: pa.Table | pa.RecordBatch, k: int, skip_self: bool) -> tuple[pa.Array, np.ndarray]:
-        """Each query's best candidates, and how long any other must be at least to have a chance with it.
-
-        The search goes through ever larger stretches of ever shorter candidates, and drops a query as soon as the
-        rest are too short for it.
-        """
-        vectors, board = directions(queries["vec"], self.measure), Leaderboard(len(queries), k)
-        lengths = np.linalg.norm(vectors, axis=1) * (1 + 1e-12)
-        skipped, needed, start = self._skipped(queries, skip_self), np.zeros(len(queries)), 0
-        while start < len(self.vectors) and (open_rows := np.flatnonzero(needed <= self.lengths[start])).size:
-            stop = start + max(k, min(max(2 * start, _FIRST_STRETCH), _LONGEST_STRETCH))
-            batches = min(len(open_rows), 1 + len(open_rows) * (stop - start) // _ENTRY_CELLS)
-            here = skipped[:, (skipped[1] >= start) & (skipped[1] < stop) & (needed[skipped[0]] <= self.lengths[start])]
-            for rows in np.array_split(open_rows, batches):
-                found = zip(*self._contenders(board, rows, vectors, slice(start, stop), here))
-                row, column, products = map(np.concatenate, found)
-                board.enter(row, self.ranks[start + column], self._score(products))
-            bars = self._product(board.floors(open_rows))
-            needed[open_rows] = np.divide(bars, lengths[open_rows], out=np.zeros(len(bars)), where=bars > 0)
-            start = stop
-        return board.to_arrow(self.ids), needed
-
-    def _contenders(
-        self, board: Leaderboard, rows: np.ndarray, queries: np.ndarray, stretch: slice, skipped: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The query, place in the stretch and product of the pairs that reach the floor, a few queries at a time."""
-        candidates = np.ascontiguousarray(self.vectors[stretch].T)
-        step = max(_PRODUCT_CELLS // candidates.shape[1], len(candidates))
-        for some in np.split(rows, range(step, len(rows), step)):
-            products, floors = queries[some] @ candidates, board.floors(some)
-            query, place = skipped[:, slice(*np.searchsorted(skipped[0], [some[0], some[-1] + 1]))]
-            products[np.searchsorted(some, query), place - stretch.start] = -np.inf
-            if stretch.start == 0 and products.shape[1] > board.k:
-                floors = self._score(np.partition(products, -board.k, axis=1)[:, -board.k]) - TOLERANCE
-            row, column = reaching(products, np.maximum(self._product(floors), -sys.float_info.max))
-            yield some[row], column, products[row, column]
-
-    def _skipped(self, queries: pa.Table | pa.RecordBatch, skip_self: bool) -> np.ndarray:
-        """The forbidden pairs as two rows: the query's number, ascending, and the candidate's place in this block."""
-        forbidden = [(np.arange(len(queries)), queries["id"])] if skip_self else []
-        if "skip" in queries.column_names:
-            lists = contiguous(queries["skip"])
-            forbidden.append((lists.value_parent_indices().to_numpy(), lists.flatten()))
-        pairs = [np.empty((2, 0), np.int64)]
-        for rows, ids in forbidden:
-            ranks = pc.index_in(ids, self.ids["id"]).fill_null(-1).to_numpy()
-            pairs.append(np.stack([rows[ranks >= 0], np.argsort(self.ranks)[ranks[ranks >= 0]]]))
-        pairs = np.hstack(pairs)
-        return pairs[:, np.argsort(pairs[0], kind="stable")]
-
-    def _score(self, products: np.ndarray) -> np.ndarray:
-        return logistic(products) if self.measure == "logistic" else products
-
-    def _product(self, scores: np.ndarray) -> np.ndarray:
-        if self.measure != "logistic":
-            return scores
-        with np.errstate(divide="ignore"):
-            return 2 * np.arctanh(2 * np.maximum(scores, 0) - 1)
+    return excluded.join(blocks, "match_id").groupBy("query_id", "cell").agg(F.collect_set("match_id").alias("skip"))

@@ -1,18 +1,19 @@
 """Iterating over sparse pairs whose two ends carry vectors, such as users and songs with their factors.
 
 The pairs are cut once into equal shards and then stay where they are; a user or song with very many pairs
-simply spans several shards. The vectors live in blocks. In each step a block sends every shard the vectors it
-needs, and the shard answers with one sum per vector. Neither pairs nor model are ever in one place.
+simply spans several shards. The vectors live in blocks. A step is two shuffles: each block sends the shards the
+vectors they need, and each shard answers with one sum per vector. Neither pairs nor model are ever in one place.
 
-Shards and blocks are RDD partitions holding numpy arrays. With DataFrame joins every step would shuffle a
-vector per pair and be planned anew, which costs far more than the arithmetic.
+Shards and blocks are RDD partitions that hold numpy arrays. Joining DataFrames would shuffle a vector per pair in
+every step, and grouping them into the same blocks spends more time on planning each step than on computing it.
 """
 
 import math
 import pickle
 from collections.abc import Iterable, Iterator
 from functools import partial
-from typing import Any, NamedTuple
+from types import SimpleNamespace as Record
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +29,13 @@ from earshot.session import concurrently, cores
 
 SHARD_PAIRS = 1_000_000
 
-# Fewer vector elements per step than this are not worth a task of their own.
-_MIN_TASK_NUMBERS = 400_000
-
-# The most vector elements in one block, and in what one shard receives.
-_BLOCK_NUMBERS = 4_000_000
-_SHARD_NUMBERS = 32_000_000
+# In vector elements: the least that is worth a task, the most in one block, and the most sent to one shard.
+_MIN_TASK_NUMBERS, _BLOCK_NUMBERS, _SHARD_NUMBERS = 400_000, 4_000_000, 32_000_000
 
 _CHECKPOINT_STEPS = 10
 
-# The shard or block addressed, then the kind of content, the sender and the content.
-Message = tuple[int, tuple[str, int, Any]]
+# The number of a shard or block, which is also its partition, and a record for it.
+Keyed = tuple[int, Record]
 
 
 class Progress(NamedTuple):
@@ -48,6 +45,37 @@ class Progress(NamedTuple):
     costs: np.ndarray
 
 
+class _Layout(NamedTuple):
+    """How many shards there are, and the numbers of the left and of the right blocks."""
+
+    n_shards: int
+    blocks: tuple[range, range]
+
+    @classmethod
+    def fitting(cls, n_pairs: int, n_left: int, n_right: int, width: int, shard_pairs: int, n_cores: int) -> "_Layout":
+        """Enough shards and blocks to bound the memory of a task, and to use the cores."""
+        if (n_left + n_right) * width > _SHARD_NUMBERS:
+            shard_pairs = min(shard_pairs, _SHARD_NUMBERS // (2 * width))
+        shards = max(math.ceil(n_pairs / shard_pairs), min(n_cores, n_pairs * width // _MIN_TASK_NUMBERS), 2)
+
+        def blocks(vectors: int, copies: int) -> int:
+            busy = min(math.ceil(min(vectors * copies, n_pairs) * width / _MIN_TASK_NUMBERS), shards // 2)
+            return max(math.ceil(vectors * width / _BLOCK_NUMBERS), busy, shards // 8, 1)
+
+        # Shards are ranges of left ids, so a left vector goes to about one of them and a right vector to many.
+        left, right = blocks(n_left, 1), blocks(n_right, shards)
+        return cls(shards, (range(left), range(left, left + right)))
+
+    @property
+    def n_blocks(self) -> int:
+        """How many blocks there are on both sides together."""
+        return self.blocks[RIGHT].stop
+
+    def block_of(self, side: int, id_column: str) -> str:
+        """The SQL for the block of an id."""
+        return f"{self.blocks[side].start} + pmod(xxhash64({id_column}), {len(self.blocks[side])})"
+
+
 class PairGraph:
     """Pairs (left id, right id, value) laid out for iteration, with the starting (id, vector) of both sides.
 
@@ -55,38 +83,18 @@ class PairGraph:
     ``width`` is the most numbers sent per vector. Use it in a ``with`` block, which frees the cached layout.
     """
 
-    def __init__(
-        self, pairs: DataFrame, left: DataFrame, right: DataFrame, width: int, shard_pairs: int = SHARD_PAIRS
-    ):
+    def __init__(self, pairs: DataFrame, left: DataFrame, right: DataFrame, width: int, shard_pairs: int = SHARD_PAIRS):
         self._spark = pairs.sparkSession
-        self._types = [data_type for _, data_type in left.dtypes]
+        self._schema = "side bigint, id {}, vector {}".format(*[data_type for _, data_type in left.dtypes])
         shared_folder(self._spark)
         counts = concurrently(self._spark, pairs.count, left.count, right.count)
-        self._n_shards, *blocks = _layout(*counts, width, shard_pairs, cores(self._spark))
-        self._n_left, self._n_blocks = blocks[LEFT], sum(blocks)
-
-        def block_of(side: int, column: str) -> str:
-            return f"{side * self._n_left} + pmod(xxhash64({column}), {blocks[side]})"
-
-        packed_shards = (
-            pairs.toDF("id_0", "id_1", "value")
-            .repartitionByRange(self._n_shards, "id_0", "id_1")
-            .selectExpr("*", *[f"{block_of(side, f'id_{side}')} as block_{side}" for side in (LEFT, RIGHT)])
-            .sortWithinPartitions("block_0", "id_0", "id_1")
-            .withColumn("shard", F.spark_partition_id())
-            .mapInArrow(_pack_shard, "packed binary")
+        self._layout = _Layout.fitting(*counts, width, shard_pairs, cores(self._spark))
+        shards, blocks = concurrently(
+            self._spark, partial(_shards, pairs, self._layout), partial(_blocks, left, right, self._layout)
         )
-        left, right = (
-            vectors.toDF("id", "vector").selectExpr("*", f"{block_of(side, 'id')} as block")
-            for side, vectors in enumerate((left, right))
-        )
-        packed_blocks = left.union(right).groupBy("block").applyInArrow(_pack_block, "packed binary")
-
-        self._shards = packed_shards.rdd.map(_unpack).partitionBy(self._n_shards)
-        self._shards.persist(StorageLevel.MEMORY_AND_DISK)
-        wishes = packed_blocks.rdd.map(_unpack).union(self._shards.flatMap(_ask_for_vectors))
-        self._start = wishes.partitionBy(self._n_blocks).mapPartitions(_note_wishes)
-        self._start.persist(StorageLevel.MEMORY_AND_DISK)
+        self._shards = shards.partitionBy(self._layout.n_shards).persist(StorageLevel.MEMORY_AND_DISK)
+        requested = blocks.union(self._shards.flatMap(_requests)).partitionBy(self._layout.n_blocks)
+        self._start = requested.values().mapPartitions(_with_routes).persist(StorageLevel.MEMORY_AND_DISK)
 
     def __enter__(self) -> "PairGraph":
         return self
@@ -99,184 +107,176 @@ class PairGraph:
         """Apply the rule from the starting vectors on, yielding at every checkpoint and at the end."""
         if steps < 1:
             raise ValueError("at least one step is needed")
-        upcoming = self._planned(self._start, rule, range(steps)[:_CHECKPOINT_STEPS])
+        upcoming = self._after(self._start, rule, range(steps)[:_CHECKPOINT_STEPS])
         for done in range(_CHECKPOINT_STEPS, steps + _CHECKPOINT_STEPS, _CHECKPOINT_STEPS):
             blocks = upcoming.persist(StorageLevel.MEMORY_AND_DISK)
             blocks.checkpoint()
             block_costs, upcoming = concurrently(
                 self._spark,
-                blocks.map(lambda block: block["costs"]).collect,
-                partial(self._planned, blocks, rule, range(done, steps)[:_CHECKPOINT_STEPS]),
+                blocks.map(lambda block: block.costs).collect,
+                partial(self._after, blocks, rule, range(done, steps)[:_CHECKPOINT_STEPS]),
             )
             blocks.unpersist()
             with np.errstate(all="ignore"):
                 costs = np.sum(block_costs, axis=0) if block_costs else np.zeros(min(done, steps))
             yield Progress(blocks, costs)
 
-    def _planned(self, blocks: RDD, rule: Rule, steps: range) -> RDD:
-        """The blocks after some more steps, not yet computed."""
-        for step in steps:
-            common = {"rule": rule, "step": step, "n_left": self._n_left}
-            to_shards = blocks.flatMap(partial(_send_vectors, **common)).partitionBy(self._n_shards)
-            # Both are partitioned alike, so their union brings a shard and its mail into one task.
-            mailed = self._shards.union(to_shards)
-            to_blocks = mailed.mapPartitionsWithIndex(partial(_send_sums, n_blocks=self._n_blocks, **common))
-            blocks = to_blocks.partitionBy(self._n_blocks).mapPartitions(partial(_update, rule=rule))
-        return blocks
-
     def vectors(self, progress: Progress) -> DataFrame:
         """The vectors at a checkpoint, as rows of ``side``, ``id`` and ``vector``."""
-        packed = progress.blocks.map(lambda block: (pickle.dumps({**block, "wishes": None}),))
-        schema = "side bigint, id {}, vector {}".format(*self._types)
-        rows = self._spark.createDataFrame(packed, "packed binary")
-        return rows.mapInArrow(partial(_block_rows, n_left=self._n_left), schema)
 
+        def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for side, ids, vectors in map(pickle.loads, batch["packed"].to_pylist()):
+                    yield pa.record_batch({"side": np.full(len(ids), side), "id": ids, "vector": from_matrix(vectors)})
 
-def _layout(n_pairs: int, n_left: int, n_right: int, width: int, shard_pairs: int, n_cores: int) -> tuple[int, ...]:
-    """The numbers of shards, left blocks and right blocks: enough to bound memory, and to use the cores."""
-    if (n_left + n_right) * width > _SHARD_NUMBERS:
-        shard_pairs = min(shard_pairs, _SHARD_NUMBERS // (2 * width))
-    shards = max(math.ceil(n_pairs / shard_pairs), min(n_cores, n_pairs * width // _MIN_TASK_NUMBERS), 2)
-
-    def blocks(vectors: int, copies: int) -> int:
-        sent = min(vectors * copies, n_pairs) * width
-        busy = min(math.ceil(sent / _MIN_TASK_NUMBERS), shards // 2)
-        return max(math.ceil(vectors * width / _BLOCK_NUMBERS), busy, shards // 8, 1)
-
-    # Shards are ranges of left ids, so a left vector goes to about one of them and a right vector to many.
-    return shards, blocks(n_left, 1), blocks(n_right, shards)
+        packed = progress.blocks.map(lambda block: [pickle.dumps((block.side, block.ids, block.vectors))])
+        return self._spark.createDataFrame(packed, "packed binary").mapInArrow(as_rows, self._schema)
 
+    def _after(self, blocks: RDD, rule: Rule, steps: range) -> RDD:
+        """The blocks after some more steps, not yet computed."""
+        layout = self._layout
+        for step in steps:
+            vectors = blocks.flatMap(partial(_send_vectors, rule=rule, step=step)).partitionBy(layout.n_shards)
+            # Both are partitioned alike, so their union brings a shard and its vectors into one task.
+            together = self._shards.union(vectors).values()
+            sums = together.mapPartitions(partial(_send_sums, rule=rule, step=step, blocks=layout.blocks))
+            blocks = sums.partitionBy(layout.n_blocks).values().mapPartitions(partial(_updated, rule=rule))
+        return blocks
 
-def _packed(message: Message) -> pa.RecordBatch:
-    return pa.record_batch({"packed": [pickle.dumps(message)]})
 
+def _packed(number: int, **fields: object) -> pa.Table:
+    """A whole shard or block as one value, so that it passes from Arrow to an RDD without becoming rows."""
+    return pa.table({"packed": [pickle.dumps((number, Record(number=number, **fields)))]})
 
-def _unpack(row: tuple[bytes]) -> Message:
-    return pickle.loads(row[0])
 
+def _shards(pairs: DataFrame, layout: _Layout) -> RDD:
+    """Equal ranges of pairs. A shard numbers its ids block by block, as their vectors will be stacked."""
 
-def _pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number a shard's ids block by block, which is the order in which their vectors will be stacked."""
-    batches = list(batches)
-    if not batches:
-        return
-    pairs = pa.Table.from_batches(batches)
-    wanted, ends = {}, []
-    for side in (LEFT, RIGHT):
-        named = pairs.select([f"block_{side}", f"id_{side}"]).rename_columns(["block", "id"])
-        distinct = named.group_by(["block", "id"], use_threads=False).aggregate([])
-        distinct = distinct.sort_by([("block", "ascending"), ("id", "ascending")])
-        ids = contiguous(distinct["id"])
-        ends.append(pc.index_in(named["id"], ids).to_numpy())
-        for block, first, count in zip(*np.unique(distinct["block"], return_index=True, return_counts=True)):
-            wanted[int(block)] = ids.take(np.arange(first, first + count))
-    number = pairs["shard"][0].as_py()
-    order_by_right = np.argsort(ends[RIGHT], kind="stable").astype(np.int32)
-    yield _packed((number, ("pairs", number, (wanted, ends, pairs["value"].to_numpy(), order_by_right))))
-
-
-def _pack_block(rows: pa.Table) -> pa.Table:
-    rows, number = rows.sort_by("id"), rows["block"][0].as_py()
-    block = {"number": number, "ids": contiguous(rows["id"]), "vectors": to_matrix(rows["vector"], None)}
-    return pa.Table.from_batches([_packed((number, ("block", number, block)))])
-
-
-def _block_rows(batches: Iterator[pa.RecordBatch], n_left: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in map(pickle.loads, batch["packed"].to_pylist()):
-            side = np.full(len(block["ids"]), int(block["number"] >= n_left))
-            yield pa.record_batch({"side": side, "id": block["ids"], "vector": from_matrix(block["vectors"])})
-
-
-def _ask_for_vectors(shard: Message) -> Iterator[Message]:
-    number, (_, _, (wanted, *_)) = shard
-    return ((block, ("wish", number, ids)) for block, ids in wanted.items())
-
-
-def _note_wishes(mail: Iterable[Message]) -> Iterator[dict]:
-    """Translate the ids that each shard has asked a block for into rows of that block."""
-    block, wishes = None, {}
-    for _, (kind, sender, content) in mail:
-        if kind == "block":
-            block = content
-        else:
-            wishes[sender] = content
-    if wishes:
-        rows = pc.index_in(pa.chunked_array(wishes.values()), block["ids"]) if block else pa.nulls(1)
-        if rows.null_count:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        rows, wanted, ends = pa.Table.from_batches(batches), {}, []
+        for side in (LEFT, RIGHT):
+            named = rows.select([f"block_{side}", f"id_{side}"]).rename_columns(["block", "id"])
+            distinct = named.group_by(["block", "id"], use_threads=False).aggregate([])
+            blocks, ids = distinct.sort_by([("block", "ascending"), ("id", "ascending")]).columns
+            ends.append(pc.index_in(named["id"], ids).to_numpy())
+            for block, first, count in zip(*np.unique(blocks, return_index=True, return_counts=True)):
+                wanted[int(block)] = contiguous(ids.take(np.arange(first, first + count)))
+        by_right = np.argsort(ends[RIGHT], kind="stable").astype(np.int32)
+        fields = {"wanted": wanted, "ends": ends, "values": rows["value"].to_numpy(), "order_by_right": by_right}
+        yield from _packed(rows["shard"][0].as_py(), kind="pairs", **fields).to_batches()
+
+    return (
+        pairs.toDF("id_0", "id_1", "value")
+        .repartitionByRange(layout.n_shards, "id_0", "id_1")
+        .selectExpr("*", *[f"{layout.block_of(side, f'id_{side}')} as block_{side}" for side in (LEFT, RIGHT)])
+        .sortWithinPartitions("block_0", "id_0", "id_1")
+        .withColumn("shard", F.spark_partition_id())
+        .mapInArrow(pack, "packed binary")
+        .rdd.map(lambda row: pickle.loads(row.packed))
+    )
+
+
+def _blocks(left: DataFrame, right: DataFrame, layout: _Layout) -> RDD:
+    """The vectors of both sides, hashed into blocks."""
+
+    def pack(key: tuple, rows: pa.Table) -> pa.Table:
+        (side, number), rows = (part.as_py() for part in key), rows.sort_by("id")
+        ids, vectors = contiguous(rows["id"]), to_matrix(rows["vector"], None)
+        return _packed(number, kind="block", side=side, ids=ids, vectors=vectors, routes={}, costs=[])
+
+    left, right = (
+        vectors.toDF("id", "vector").selectExpr("*", f"{side} as side", f"{layout.block_of(side, 'id')} as block")
+        for side, vectors in enumerate((left, right))
+    )
+    packed = left.union(right).groupBy("side", "block").applyInArrow(pack, "packed binary")
+    return packed.rdd.map(lambda row: pickle.loads(row.packed))
+
+
+def _requests(shard: Keyed) -> Iterator[Keyed]:
+    number, pairs = shard
+    return ((block, Record(kind="request", shard=number, ids=ids)) for block, ids in pairs.wanted.items())
+
+
+def _with_routes(records: Iterable[Record]) -> Iterator[Record]:
+    """A block with ``routes``: for each shard, the rows of the vectors that it has asked for."""
+    records = list(records)
+    blocks, requests = ([record for record in records if record.kind == kind] for kind in ("block", "request"))
+    if requests:
+        asked = pa.chunked_array([request.ids for request in requests])
+        if not blocks or (rows := pc.index_in(asked, blocks[0].ids)).null_count:
             raise ValueError("a pair names an id that has no vector")
-        wishes = dict(zip(wishes, np.split(rows.to_numpy(), np.cumsum([len(ids) for ids in wishes.values()]))))
-    if block:
-        yield {**block, "wishes": wishes, "costs": []}
+        routes = np.split(rows.to_numpy(), np.cumsum([len(request.ids) for request in requests]))
+        blocks[0].routes = {request.shard: route for request, route in zip(requests, routes)}
+    yield from blocks
 
 
-def _send_vectors(block: dict, rule: Rule, step: int, n_left: int) -> Iterator[Message]:
-    number, vectors = block["number"], block["vectors"]
-    for shard, rows in block["wishes"].items():
-        yield shard, ("vectors", number, (vectors[rows], rows, len(vectors)))
+def _send_vectors(block: Record, rule: Rule, step: int) -> Iterator[Keyed]:
+    origin = {"side": block.side, "block": block.number, "block_size": len(block.vectors)}
+    for shard, rows in block.routes.items():
+        yield shard, Record(kind="vectors", rows=rows, vectors=block.vectors.take(rows, axis=0), **origin)
     # The block itself rides along through some shard, so that no step's state has to be cached.
-    yield number, ("block", number, block)
-    side = int(number >= n_left)
+    yield block.number, block
     with np.errstate(all="ignore"):
-        summary = rule.summary(side, vectors, step)
+        summary = rule.summary(block.side, block.vectors, step)
     if summary is not None:
-        yield side, ("summary", side, summary)
+        yield block.side, Record(kind="summary", side=block.side, summary=summary)
 
 
-def _send_sums(
-    shard: int, mail: Iterable[Message], rule: Rule, step: int, n_left: int, n_blocks: int
-) -> Iterator[Message]:
+def _send_sums(records: Iterable[Record], rule: Rule, step: int, blocks: tuple[range, range]) -> Iterator[Keyed]:
     """Answer each block that sent vectors. The first two shards also combine and pass on the summaries."""
-    pairs, received, summaries = None, ({}, {}), {}
-    for _, (kind, sender, content) in mail:
-        if kind == "pairs":
-            pairs = content
-        elif kind == "vectors":
-            received[sender >= n_left][sender] = content
-        elif kind == "summary":
-            summaries[sender] = rule.combine(summaries[sender], content) if sender in summaries else content
-        else:
-            yield sender, (kind, sender, content)
-
-    for side, summary in summaries.items():
-        for block in range(n_left) if side == RIGHT else range(n_left, n_blocks):
-            yield block, ("summary", side, summary)
+    pairs, parcels, summaries = None, [], {}
+    for record in records:
+        match record.kind:
+            case "pairs":
+                pairs = record
+            case "vectors":
+                parcels.append(record)
+            case "block":
+                yield record.number, record
+            case "summary" if record.side in summaries:
+                summaries[record.side].summary = rule.combine(summaries[record.side].summary, record.summary)
+            case "summary":
+                summaries[record.side] = record
+    yield from ((block, summary) for side, summary in summaries.items() for block in blocks[1 - side])
     if pairs is None:
         return
-    _, ends, *rest = pairs
-    parts = [sorted(side.items()) for side in received]
-    stacked = tuple(np.concatenate([vectors for _, (vectors, _, _) in side]) for side in parts)
+
+    parcels.sort(key=lambda parcel: parcel.block)
+    sides = [[parcel for parcel in parcels if parcel.side == side] for side in (LEFT, RIGHT)]
+    vectors = tuple(np.concatenate([parcel.vectors for parcel in side]) for side in sides)
+    ends = tuple(end.astype(np.intp) for end in pairs.ends)
     with np.errstate(all="ignore"):
-        *sums, cost = rule.pair_sums(Shard(stacked, tuple(end.astype(np.intp) for end in ends), *rest), step)
-    yield min(received[LEFT]), ("cost", shard, cost)
-    for side, remaining in zip(parts, sums):
-        if remaining is not None:
-            for block, (_, rows, size) in side:
-                yield block, ("sums", shard, (remaining[: len(rows)], rows, size))
-                remaining = remaining[len(rows) :]
+        *sums, cost = rule.pair_sums(Shard(vectors, ends, pairs.values, pairs.order_by_right), step)
+    yield parcels[0].block, Record(kind="cost", cost=cost)
+    for side, side_sums in zip(sides, sums):
+        if side_sums is not None:
+            for parcel, part in zip(side, np.split(side_sums, np.cumsum([len(parcel.rows) for parcel in side]))):
+                yield parcel.block, Record(kind="sums", rows=parcel.rows, sums=part, block_size=parcel.block_size)
 
 
-def _update(mail: Iterable[Message], rule: Rule) -> Iterator[dict]:
-    """Add up the shards' sums as they arrive, then move the vectors that have pairs."""
+def _updated(records: Iterable[Record], rule: Rule) -> Iterator[Record]:
+    """Add up the shards' sums as they arrive, then move the block's vectors that have pairs."""
     block, other_side, sums, has_pairs, cost = None, None, None, None, 0.0
     with np.errstate(all="ignore"):
-        for _, (kind, _, content) in mail:
-            if kind == "block":
-                block = content
-            elif kind == "summary":
-                other_side = content
-            elif kind == "cost":
-                cost += content
-            else:
-                part, rows, size = content
-                if sums is None:
-                    sums, has_pairs = np.zeros((size, part.shape[1]), part.dtype), np.zeros((size, 1), bool)
-                sums[rows] += part
-                has_pairs[rows] = True
+        for record in records:
+            match record.kind:
+                case "block":
+                    block = record
+                case "summary":
+                    other_side = record.summary
+                case "cost":
+                    cost += record.cost
+                case "sums":
+                    if sums is None:
+                        sums = np.zeros((record.block_size, record.sums.shape[1]), record.sums.dtype)
+                        has_pairs = np.zeros((record.block_size, 1), bool)
+                    sums[record.rows] += record.sums
+                    has_pairs[record.rows] = True
         if block is None:
             return
-        vectors = block["vectors"]
-        cost += rule.block_cost(vectors, other_side)
+        block.costs.append(cost + rule.block_cost(block.vectors, other_side))
         if sums is not None:
-            vectors = np.where(has_pairs, rule.update(vectors, sums, other_side), vectors)
-    yield {**block, "vectors": vectors, "costs": [*block["costs"], cost]}
+            block.vectors = np.where(has_pairs, rule.update(block.vectors, sums, other_side), block.vectors)
+    yield block

@@ -1,5 +1,6 @@
 """Comparing the rows of a group with each other, in pieces of bounded size and similar cost."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -22,10 +23,10 @@ class Tiles(NamedTuple):
     is_split: bool
 
 
-def cut_into_tiles(rows: DataFrame, max_probes: int, max_candidates: int) -> Tiles:
+def cut_into_tiles(rows: DataFrame, key: Sequence[str], max_probes: int, max_candidates: int) -> Tiles:
     """Bring each probe together with each candidate of its ``cell`` in exactly one tile.
 
-    Rows have an ``id`` and the flags ``is_probe`` and ``is_candidate``. A cell's probes and candidates are
+    Rows have a ``key`` and the flags ``is_probe`` and ``is_candidate``. A cell's probes and candidates are
     salted into as many slices as its size asks for, and a tile is one slice of each. In the result, a row that
     is not a probe is a candidate.
     """
@@ -50,7 +51,7 @@ def cut_into_tiles(rows: DataFrame, max_probes: int, max_candidates: int) -> Til
         return sliced.where(f"is_{own}").selectExpr(
             *content,
             f"{own == 'probe'} as is_probe",
-            f"pmod(xxhash64(id), {own}_slices) as {own}_slice",
+            f"pmod(xxhash64({', '.join(key)}), {own}_slices) as {own}_slice",
             f"explode(sequence(0L, {other}_slices - 1)) as {other}_slice",
         )
 

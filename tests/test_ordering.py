@@ -63,7 +63,8 @@ def test_a_long_series_is_expanded_by_several_tasks(spark):
 
 def test_every_pair_of_a_cell_meets_in_exactly_one_small_tile(spark):
     members = [(n % 5 // 4, n, n % 3 > 0, n % 2 > 0) for n in range(400)]
-    tiles = cut_into_tiles(frame(spark, members, "cell int, id long, is_probe boolean, is_candidate boolean"), 40, 40)
+    schema = "cell int, id long, is_probe boolean, is_candidate boolean"
+    tiles = cut_into_tiles(frame(spark, members, schema), ["id"], 40, 40)
     groups = grouped(rows(tiles.rows), *TILE).values()
     met = [(a["id"], b["id"]) for tile in groups for a in tile if a["is_probe"] for b in tile if not b["is_probe"]]
     assert sorted(met) == [(a[1], b[1]) for a in members if a[2] for b in members if b[3] and a[0] == b[0]]
