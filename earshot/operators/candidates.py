@@ -27,15 +27,22 @@ def directions(column: pa.Array | pa.ChunkedArray, measure: Measure) -> np.ndarr
 
 
 class CandidateBlock:
-    """Candidates (``match_id``, ``vec``), longest first. A candidate's rank is the position of its id."""
+    """Candidates (``match_id``, ``vec``), longest first. A candidate's rank is the position of its id.
 
-    def __init__(self, candidates: pa.Table, measure: Measure):
+    Equal vectors always tie, so only the ``copies`` with the smallest ids are kept of each; None keeps all.
+    """
+
+    def __init__(self, candidates: pa.Table, measure: Measure, copies: int | None):
         by_id = candidates.select(["match_id", "vec"]).sort_by("match_id")
         self.measure = measure
         self.ids = by_id.select(["match_id"])
         vectors = directions(by_id["vec"], measure)
         lengths = np.ones(len(vectors)) if measure == "cosine" else np.linalg.norm(vectors, axis=1)
-        self.ranks = np.argsort(-lengths, kind="stable")
+        self.ranks = np.lexsort((vectors.sum(axis=1), -lengths))
+        if copies and len(vectors) > copies:
+            ordered = vectors[self.ranks]
+            run = np.concatenate([[0], np.cumsum((ordered[1:] != ordered[:-1]).any(axis=1))])
+            self.ranks = np.delete(self.ranks, copies + np.flatnonzero(run[copies:] == run[:-copies]))
         self.vectors, self.lengths = vectors[self.ranks], lengths[self.ranks]
 
     def search(self, queries: pa.Table | pa.RecordBatch, k: int, skip_self: bool) -> tuple[pa.Array, np.ndarray]:
@@ -81,11 +88,11 @@ class CandidateBlock:
         if "skip" in queries.column_names:
             lists = contiguous(queries["skip"])
             forbidden.append((lists.value_parent_indices().to_numpy(), lists.flatten()))
-        pairs = [np.empty((2, 0), np.int64)]
-        for rows, ids in forbidden:
-            ranks = pc.index_in(ids, self.ids["match_id"]).fill_null(-1).to_numpy()
-            pairs.append(np.stack([rows[ranks >= 0], np.argsort(self.ranks)[ranks[ranks >= 0]]]))
-        pairs = np.hstack(pairs)
+        # One place more than there are ids, for the ids that are not in this block.
+        places = np.full(len(self.ids) + 1, -1)
+        places[self.ranks] = np.arange(len(self.ranks))
+        found = [(rows, places[pc.index_in(ids, self.ids["match_id"]).fill_null(-1)]) for rows, ids in forbidden]
+        pairs = np.hstack([np.empty((2, 0), np.int64), *found])
         return pairs[:, np.argsort(pairs[0], kind="stable")]
 
     def _score(self, products: np.ndarray) -> np.ndarray:

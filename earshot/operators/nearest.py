@@ -18,7 +18,7 @@ from earshot.operators.leaderboard import matches_type
 from earshot.operators.ordering import top_per_group, with_position
 from earshot.operators.tiles import TILE, cut_into_tiles
 from earshot.scratch import materialize
-from earshot.session import spread
+from earshot.session import deal_out, spread
 
 # The most vector data that is ever broadcast, or held by one side of a tile.
 BLOCK_BYTES = 32 << 20
@@ -50,16 +50,12 @@ def best_matches(
     else:
         blocks, ceilings = _blocks_by_length(candidates, block_rows, measure)
     skips = None if excluded is None else _skips_per_block(excluded, blocks)
-
-    def visiting(rows: DataFrame, cells: str) -> DataFrame:
-        visits = rows.selectExpr("query_id", "vec", f"{cells} as cell")
-        return visits if skips is None else visits.join(skips, ["query_id", "cell"], "left")
-
+    copies = k + 1 if excluded is None else None
     head = queries.sparkSession.sparkContext.broadcast(blocks.where("cell = 0").drop("cell").toArrow())
 
     def search_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each query's matches so far and its ``reach``, the number of further blocks that it must visit."""
-        block = CandidateBlock(head.value, measure)
+        block = CandidateBlock(head.value, measure, copies)
         for batch in batches:
             matches, needed = block.search(batch, k, skip_self)
             reach = np.searchsorted(-np.array(ceilings), -needed, side="right")
@@ -67,11 +63,17 @@ def best_matches(
             yield pa.record_batch({**found, "vec": pc.if_else(reach > 0, batch["vec"], None)})
 
     schema = f"{_found_schema(queries, blocks)}, reach bigint, vec array<double>"
-    found = visiting(spread(queries), "0").mapInArrow(search_head, schema)
+    if skips is None:
+        found = spread(queries).mapInArrow(search_head, schema)
+    else:
+        asking = deal_out(queries, "query_id").join(skips.where("cell = 0"), "query_id", "left")
+        found = asking.mapInArrow(search_head, schema)
     if not ceilings:
         return found.selectExpr("query_id", "posexplode(matches)").selectExpr("query_id", "pos + 1 as place", "col.*")
     found = materialize(found)
-    visits = visiting(found.where("reach > 0"), "explode(sequence(1, int(reach)))")
+    visits = found.where("reach > 0").selectExpr("query_id", "vec", "explode(sequence(1, int(reach))) as cell")
+    if skips is not None:
+        visits = visits.join(skips, ["query_id", "cell"], "left")
     later = search_cells(visits, blocks.where("cell > 0"), k, measure, skip_self, block_rows)
     return merge_found(found.select(later.columns).unionByName(later), k)
 
@@ -95,7 +97,8 @@ def search_cells(
 
     def search_tile(tile: pa.Table) -> pa.Table:
         queries, block = tile.filter(tile["is_probe"]), tile.filter(pc.invert(tile["is_probe"]))
-        matches, _ = CandidateBlock(block, measure).search(queries, k, skip_self)
+        copies = None if "skip" in tile.column_names else k + 1
+        matches, _ = CandidateBlock(block, measure, copies).search(queries, k, skip_self)
         return pa.table({"query_id": queries["query_id"], "matches": matches})
 
     rows = visits.selectExpr("*", "true as is_probe", "false as is_candidate").unionByName(

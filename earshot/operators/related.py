@@ -17,7 +17,7 @@ from earshot.operators.matching import best_titles
 from earshot.operators.meaning import known_words
 from earshot.operators.ordering import running, top_per_group
 from earshot.scratch import materialize
-from earshot.session import spread
+from earshot.session import deal_out, spread
 
 SOURCE = ["cat_id", "track_id", "track_rank"]
 
@@ -54,7 +54,8 @@ def album_lists(sources: DataFrame, tracks: DataFrame) -> DataFrame:
     members = tracks.join(sources, album, "left_semi").groupBy(album).agg(in_order.alias("members"))
     copies = sources.select(album, "salt").distinct().join(members, album)
     others = ids_or_empty(F.array_remove("members", F.col("track_id")))
-    return sources.join(copies, [album, "salt"], "left").select(*SOURCE, others.alias("similar_tracks"))
+    listed = deal_out(sources, album, "salt").join(copies, [album, "salt"], "left")
+    return listed.select(*SOURCE, others.alias("similar_tracks"))
 
 
 def album_order(tracks: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.parsing import to_integer
+from earshot.session import deal_out
 from earshot.sources.keyed_table import KeyedTable
 from earshot.sources.output import Output
 from earshot.sources.text_formats import parse_id_lists
@@ -42,7 +43,7 @@ def write_list_files(output: Output, kind: str, lists: DataFrame) -> None:
     the caller limits.
     """
     line = F.expr("array_join(concat(array(track_id), similar_tracks), ' ')")
-    ordered = lists.repartition("cat_id").sortWithinPartitions("cat_id", "track_rank")
+    ordered = deal_out(lists, "cat_id").sortWithinPartitions("cat_id", "track_rank")
     writer = ordered.select("cat_id", line.alias("line")).write.partitionBy("cat_id")
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(output.path(f"{kind}_list_files"))
 
