@@ -36,6 +36,9 @@ _HELP = {
     "reg_lambda": "the penalty on squared factors",
     "gain": "how much confidence each play adds",
     "k": "the length of each list",
+    "users": "answer only for these user ids",
+    "songs": "answer only for these song ids",
+    "words": "answer only for these words",
     "min_count": "how often a word must occur to count",
     "seed": "the seed of all random draws",
 }

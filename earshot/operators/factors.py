@@ -1,5 +1,6 @@
 """Factor models: a vector for every user and song, whose dot product estimates the rating."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -47,25 +48,29 @@ class FactorModel:
         prediction = short_dot("user_factors", "song_factors", self.rank).alias("prediction")
         return self.attach(pairs, "left" if keep_unknown else "inner").select(*pairs.columns, prediction)
 
-    def top_songs(self, k: int, without: DataFrame | None = None) -> DataFrame:
-        """Each user's ``k`` best scored songs, leaving out the pairs listed in ``without``."""
+    def top_songs(self, k: int, users: Sequence | None = None, without: DataFrame | None = None) -> DataFrame:
+        """The ``k`` best scored songs of every user or of the chosen ones, except the pairs in ``without``."""
         excluded = None if without is None else without.selectExpr("user_id as query_id", "song_id as match_id")
-        return _named(best_matches(self.users, self.songs, k, excluded=excluded), "user_id", "song_id")
+        return _named(best_matches(_chosen(self.users, users), self.songs, k, excluded=excluded), "user_id", "song_id")
 
     def near_top_songs(self, k: int) -> DataFrame:
         """``k`` songs for each user, most of which are among the ``k`` best."""
         return _named(near_matches(self.users, self.songs, k), "user_id", "song_id")
 
-    def top_users(self, k: int) -> DataFrame:
-        """Each song's ``k`` best scored users."""
-        return _named(best_matches(self.songs, self.users, k), "song_id", "user_id")
+    def top_users(self, k: int, songs: Sequence | None = None) -> DataFrame:
+        """The ``k`` best scored users of every song or of the chosen ones."""
+        return _named(best_matches(_chosen(self.songs, songs), self.users, k), "song_id", "user_id")
 
-    def similar_songs(self, k: int, exact: bool = True) -> DataFrame:
-        """The ``k`` other songs with the highest cosine to each song, or most of them."""
+    def similar_songs(self, k: int, songs: Sequence | None = None, exact: bool = True) -> DataFrame:
+        """For every song or the chosen ones, the ``k`` others with the highest cosine, or most of them."""
         search = best_matches if exact else near_matches
-        found = search(self.songs, self.songs, k, "cosine", skip_self=True)
+        found = search(_chosen(self.songs, songs), self.songs, k, "cosine", skip_self=True)
         return _named(found, "song_id", "similar_song_id")
 
 
+def _chosen(vectors: DataFrame, ids: Sequence | None) -> DataFrame:
+    return vectors if ids is None else vectors.where(vectors["id"].isin(list(ids)))
+
+
 def _named(matches: DataFrame, query: str, match: str) -> DataFrame:
     return matches.withColumnsRenamed({"query_id": query, "match_id": match})

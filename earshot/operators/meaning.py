@@ -1,6 +1,7 @@
 """Using word vectors, rows of ``token`` and ``vec``. A word is known if it has a nonzero vector."""
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,10 @@ def known_words(vectors: DataFrame) -> DataFrame:
     return vectors.where(is_nonzero("vec")).select("token", "vec")
 
 
-def closest_words(vectors: DataFrame, k: int, asked: DataFrame | None = None) -> DataFrame:
+def closest_words(vectors: DataFrame, k: int, asked: Sequence[str] | None = None) -> DataFrame:
     """The ``k`` closest words, itself included, of every word or of the ``asked`` tokens."""
     words = vectors.selectExpr("token as id", "vec")
-    queries = words if asked is None else words.join(asked.selectExpr("token as id"), "id", "left_semi")
+    queries = words if asked is None else words.where(F.col("id").isin(list(asked)))
     return best_matches(queries, words, k, "cosine").selectExpr(
         "query_id as token", "place", "match_id as neighbour", "rounded as cosine"
     )

@@ -1,6 +1,8 @@
-WITH known AS {{known_words}}, cosines AS (
-    SELECT a.token, b.token AS neighbour, round(list_cosine_similarity(a.vec, b.vec), 6) AS cosine FROM known a, known b
+WITH known AS {{known_words}}, closest AS (
+    SELECT a.token, min({distance: -round(list_cosine_similarity(a.vec, b.vec), 6), word: b.token}, 20) AS found
+    FROM known a, known b
+    GROUP BY a.token
 )
-SELECT token, (row_number() OVER (PARTITION BY token ORDER BY cosine DESC, neighbour))::INT AS place, neighbour, cosine
-FROM cosines
-QUALIFY place <= 20
+SELECT token, generate_subscripts(found, 1)::INT AS place, unnest(found).word AS neighbour,
+    -unnest(found).distance AS cosine
+FROM closest

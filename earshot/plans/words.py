@@ -3,6 +3,7 @@
 ``files`` are corpus files with one sentence per line; without them each track's text is a sentence.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,9 +128,9 @@ def train_word_vectors(
     return vectors
 
 
-def nearest_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def nearest_words(spark: SparkSession, data_dir: str, k: int = 20, words: Sequence[str] | None = None) -> DataFrame:
     """List for every word the words closest in meaning, itself included."""
-    return closest_words(read_table(spark, data_dir, "word_vectors"), k)
+    return closest_words(read_table(spark, data_dir, "word_vectors"), k, words)
 
 
 def catalogue_word_map(spark: SparkSession, data_dir: str, size: int = 400, min_count: int = 5) -> DataFrame:
