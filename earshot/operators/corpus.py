@@ -10,6 +10,7 @@ from earshot.functions.lists import ordered_list
 from earshot.functions.matrices import from_matrix, to_matrix
 from earshot.operators.ordering import running, with_position
 from earshot.scratch import materialize
+from earshot.session import deal_out
 
 # Noise words are drawn in proportion to this power of their count.
 NOISE_POWER = 0.75
@@ -76,9 +77,8 @@ def with_noise_words(
     weighted = words.selectExpr("token_index", f"bigint(1024 * pow(n, {NOISE_POWER}d)) as weight")
     size, length = weighted.selectExpr("count(*)", "coalesce(sum(weight), 1)").first()
     points = ", ".join(f"pmod(xxhash64(key, {draw}), {length}L)" for draw in range(count))
-    drawn = pairs.withColumn("key", lot("noise", seed, "centre", "context")).selectExpr(
-        "centre", "context", f"array({points}) as points"
-    )
+    keyed = deal_out(pairs, "centre", "context").withColumn("key", lot("noise", seed, "centre", "context"))
+    drawn = keyed.selectExpr("centre", "context", f"array({points}) as points")
     if size > broadcast_words:
         return _words_by_join(drawn, weighted, length // size)
     ends = np.cumsum(weighted.toArrow().sort_by("token_index")["weight"].to_numpy())

@@ -46,6 +46,8 @@ def feed_rows(seeds: DataFrame, queues: DataFrame, tracks: DataFrame, count: int
     A user has at most ``count`` queues, so the groups here are small however active the user is.
     """
     turn = F.expr(f"bigint(pos) * {count} + place")
+    # Seeds that are still grouped by user would not be shuffled again, and would expand in too few tasks.
+    seeds = materialize(seeds)
     entries = (
         deal_out(seeds.join(queues, "track_id"), "user_id")
         .selectExpr("user_id", "place", "track_id as seed", "posexplode(queue) as (pos, entry)")

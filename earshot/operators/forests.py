@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from earshot.functions.draws import SEED, lot
 from earshot.functions.matrices import to_matrix
 from earshot.scratch import materialize, materialize_with, scratch_path
-from earshot.session import deal_out
+from earshot.session import deal_out, spread
 
-# The most rows that are fitted inside one task.
-_TASK_ROWS = 30_000
+# The most rows that one task holds, and the number of rows for which one task grows a whole forest.
+_TASK_ROWS, _WHOLE_FOREST_ROWS = 50_000, 2_000
 
 
 def score_by_group(
@@ -25,44 +25,55 @@ def score_by_group(
 ) -> DataFrame:
     """Fit a forest to each group's train rows, and give its test rows the probability of label 1 as ``score``.
 
-    Samples have an integer ``group``, a ``key`` within it, ``is_test``, ``label`` and ``features``. Small
-    groups are fitted side by side, each in one task. A group too large for that gets Spark ML's distributed
-    forest.
+    Samples have an integer ``group``, a ``key`` within it, ``is_test``, ``label`` and ``features``. Groups that
+    fit into a task are fitted side by side, the larger ones with their trees shared out among several tasks. A
+    group too large for that gets Spark ML's distributed forest.
     """
-    spark, samples = samples.sparkSession, materialize(samples)
-    sizes = samples.groupBy(group).count()
-    large, n_large = materialize_with(sizes.where(F.col("count") > task_rows).select(group), "count(*)")
-    columns = [group, *key, "label"]
-
-    def fit_and_score(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(column, "ascending") for column in key])
-        train, test = rows.filter(pc.invert(rows["is_test"])), rows.filter(rows["is_test"])
-        scores = np.full(len(test), 0.5)
-        if len(train) and len(test):
-            generator = np.random.default_rng(rows["seed"][0].as_py() % 2**64)
-            levels = _grow(to_matrix(train["features"]), train["label"].to_numpy(), trees, generator)
-            scores = _vote(levels, to_matrix(test["features"]), trees)
-        return test.select(columns).append_column("score", pa.array(scores))
-
-    schema = samples.select(*columns, F.lit(None).cast("double").alias("score")).schema
-    small = samples.join(large, group, "left_anti").withColumn("seed", lot("forest", seed, group))
-    scored = deal_out(small, group).groupBy(group).applyInArrow(fit_and_score, schema)
-    if not n_large:
+    samples = materialize(samples)
+    sizes, largest = materialize_with(samples.groupBy(group).count(), "coalesce(max(count), 0)")
+    fits = F.col("count") <= task_rows
+    scored = _score_in_tasks(samples.join(sizes.where(fits), group), group, key, trees, seed)
+    if largest <= task_rows:
         return scored
 
     # Stored by group, so that each distributed fit reads only its own rows.
+    spark, large = samples.sparkSession, sizes.where(~fits).select(group)
     stored, results = scratch_path(spark), scratch_path(spark)
-    samples.join(large, group, "left_semi").write.partitionBy(group).parquet(stored)
+    samples.join(large, group).write.partitionBy(group).parquet(stored)
     for (value,) in large.toLocalIterator():
         rows = spark.read.parquet(f"{stored}/{group}={value}")
         _score_distributed(rows, trees, seed).write.parquet(f"{results}/{group}={value}")
-    return scored.unionByName(spark.read.schema(schema).parquet(results))
+    return scored.unionByName(spark.read.schema(scored.schema).parquet(results))
+
+
+def _score_in_tasks(samples: DataFrame, group: str, key: Sequence[str], trees: int, seed: int) -> DataFrame:
+    columns = [group, *key, "label"]
+
+    def fit_and_vote(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(column, "ascending") for column in key])
+        train, test = rows.filter(pc.invert(rows["is_test"])), rows.filter(rows["is_test"])
+        part, parts, own_seed = (rows[name][0].as_py() for name in ("part", "parts", "seed"))
+        own_trees, scores = len(range(part, trees, parts)), np.full(len(test), 0.5)
+        if len(train) and len(test):
+            generator = np.random.default_rng(own_seed % 2**64)
+            levels = _grow(to_matrix(train["features"]), train["label"].to_numpy(), own_trees, generator)
+            scores = _vote(levels, to_matrix(test["features"]), own_trees)
+        return test.select(columns).append_column("votes", pa.array(own_trees * scores))
+
+    shared_out = (
+        samples.selectExpr("*", f"least(ceil(count / {_WHOLE_FOREST_ROWS}), {trees}) as parts")
+        .selectExpr("*", "explode(sequence(0L, parts - 1)) as part")
+        .withColumn("seed", lot("forest", seed, group, "part"))
+    )
+    schema = samples.selectExpr(*columns, "double(null) as votes").schema
+    votes = deal_out(shared_out, group, "part").groupBy(group, "part").applyInArrow(fit_and_vote, schema)
+    return votes.groupBy(*columns).agg((F.sum("votes") / trees).alias("score"))
 
 
 def _score_distributed(rows: DataFrame, trees: int, seed: int) -> DataFrame:
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     rows = rows.withColumn("features", array_to_vector("features")).withMetadata("label", two_classes)
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=16, seed=seed).fit(rows.where("not is_test"))
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=16, seed=seed).fit(spread(rows.where("not is_test")))
     return forest.transform(rows.where("is_test")).withColumn("score", vector_to_array("probability")[1])
 
 

@@ -72,6 +72,19 @@ def best_titles(
     return best.groupBy(*key.columns).agg(ordered_list("match", "place").alias("matches"))
 
 
+def search_titles(sentences: DataFrame, titles: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """For each sentence (``id``, ``words``), the ``k`` titles with the most ``points``, by ``place``.
+
+    Sentences and titles must have ids of the same type.
+    """
+    asking = sentences.selectExpr("id", "0L as rank", "words", "true as is_probe")
+    both = asking.unionByName(titles.selectExpr("id", "rank", "words", "false as is_probe"))
+    found = best_titles(both.selectExpr("*", "not is_probe as is_candidate", "0 as cell"), vectors, k, "optimal")
+    return found.selectExpr("id", "posexplode(matches) as (pos, match)").selectExpr(
+        "id", "pos + 1 as place", "match.id as match_id", "bigint(match.score) as points"
+    )
+
+
 def _points(cosines: np.ndarray) -> np.ndarray:
     return np.maximum(round_half_away(100 * cosines), 0)
 

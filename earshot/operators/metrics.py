@@ -1,14 +1,12 @@
 """Exact quality measures. Ranking measures take rows with a ``score`` and a ``label`` of 1 or 0."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.scores import improvement
 from earshot.operators.ordering import running, top_per_group
-from earshot.scratch import materialize_with
-
-# Over rows of distinct scores: each negative loses to the positives above it and to half of those beside it.
-_AREA = "try_divide(sum(negatives * (true_pos - positives / 2)), double(sum(positives)) * sum(negatives))"
 
 
 def rating_errors(scored: DataFrame, constant: float | None = None) -> DataFrame:
@@ -27,44 +25,40 @@ def rating_errors(scored: DataFrame, constant: float | None = None) -> DataFrame
     return errors.withColumn("improvement_pct", improvement(F.col("baseline_rmse"), F.col("rmse")))
 
 
-def _label_counts() -> list[Column]:
-    return [F.expr("count_if(label = 1) as positives"), F.expr("count_if(label = 0) as negatives")]
-
-
-class Thresholds:
-    """How many positives and negatives reach each distinct score. Nothing is binned or sampled."""
-
-    def __init__(self, scored: DataFrame, score: str = "score"):
-        counts = scored.groupBy(F.col(score).alias("threshold")).agg(*_label_counts())
-        counts, *totals = materialize_with(counts, "sum(positives)", "sum(negatives)")
-        self.n_positive, self.n_negative = (total or 0 for total in totals)
-        sums = {"point_no": F.lit(1), "true_pos": F.col("positives"), "false_pos": F.col("negatives")}
-        self._points = running(counts, [], [F.desc("threshold")], sums)
-
-    def curves(self) -> DataFrame:
-        """The precision-recall and ROC curves, one point per score after a starting point."""
-        points = self._points.selectExpr(
-            "point_no",
-            "threshold",
-            "true_pos",
-            "false_pos",
-            "true_pos / (true_pos + false_pos) as precision_value",
-            f"try_divide(true_pos, {self.n_positive}) as recall",
-            f"try_divide(false_pos, {self.n_negative}) as false_pos_rate",
-        )
-        return points.union(points.sparkSession.sql("values (0L, double(null), 0L, 0L, 1d, 0d, 0d)"))
-
-    def area(self) -> float | None:
-        """The area under the ROC curve: how often a positive outscores a negative, a tie counting half."""
-        return self._points.selectExpr(_AREA).first()[0]
-
-
-def areas_by_group(scored: DataFrame, group: str) -> DataFrame:
-    """Each group's numbers of positives and negatives, and its exact area under the ROC curve as ``auc``."""
-    counts = scored.groupBy(group, "score").agg(*_label_counts())
-    points = running(counts, [group], [F.desc("score")], {"true_pos": F.col("positives")})
-    return points.groupBy(group).agg(
-        F.sum("positives").alias("n_positive"), F.sum("negatives").alias("n_negative"), F.expr(f"{_AREA} as auc")
+def thresholds(scored: DataFrame, score: str = "score", group: Sequence[str] = ()) -> DataFrame:
+    """For each distinct score, how many positives and negatives have it and reach it. Nothing is binned."""
+    counts = scored.groupBy(*group, F.col(score).alias("threshold")).agg(
+        F.expr("count_if(label = 1) as positives"), F.expr("count_if(label = 0) as negatives")
+    )
+    sums = {"point_no": F.lit(1), "true_pos": F.col("positives"), "false_pos": F.col("negatives")}
+    totals = {"all_positives": "true_pos", "all_negatives": "false_pos"}
+    return running(counts, group, [F.desc("threshold")], sums, totals=totals)
+
+
+def curves(points: DataFrame) -> DataFrame:
+    """From ``thresholds``, the precision-recall and ROC curves: one point per score after a starting point."""
+    rates = points.selectExpr(
+        "point_no",
+        "threshold",
+        "true_pos",
+        "false_pos",
+        "true_pos / (true_pos + false_pos) as precision_value",
+        "try_divide(true_pos, all_positives) as recall",
+        "try_divide(false_pos, all_negatives) as false_pos_rate",
+    )
+    return rates.union(points.sparkSession.sql("values (0L, double(null), 0L, 0L, 1d, 0d, 0d)"))
+
+
+def roc_areas(points: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """From ``thresholds``, the area under the ROC curve: how often a positive outscores a negative.
+
+    Each negative loses to the positives above it, and to half of those with the same score.
+    """
+    wins, contests = "sum(negatives * (true_pos - positives / 2))", "double(sum(positives)) * sum(negatives)"
+    return points.groupBy(*group).agg(
+        F.expr("coalesce(sum(positives), 0) as n_positive"),
+        F.expr("coalesce(sum(negatives), 0) as n_negative"),
+        F.expr(f"try_divide({wins}, {contests}) as auc"),
     )
 
 

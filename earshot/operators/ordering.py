@@ -42,40 +42,37 @@ def running(
     order: Order,
     sums: Mapping[str, Column],
     maxima: Mapping[str, Column] | None = None,
-    group_size: str | None = None,
+    totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add running sums and maxima over each group's rows up to and including the current one.
 
-    ``group`` may be empty, and the order must not leave ties. ``group_size`` names a further column for the
-    number of rows in the whole group.
+    ``group`` may be empty, and the order must not leave ties. ``totals`` adds further columns, each with what
+    one of the sums comes to over the whole group.
     """
-    maxima = maxima or {}
+    maxima, totals = maxima or {}, totals or {}
     combine = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
     ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
     ranged = ranged.withColumns({**sums, **maxima, "_piece": F.struct("_range", *group)})
 
-    # A group has one piece per range. The key starts with a constant so that it exists without a group, too.
+    # A piece is a group's rows in one range. The key starts with a constant so that it exists without a group, too.
+    pieces = ranged.groupBy("_range", *group).agg(*[total(name).alias(name) for name, total in combine.items()])
     whole = Window.partitionBy(F.struct(F.col("_range").isNull(), *group))
     earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = ranged.groupBy("_range", *group).agg(
-        F.count("*").alias("_size"), *[total(name).alias(name) for name, total in combine.items()]
-    )
-    # Only the first and the last group of a range can have rows elsewhere: at most two rows per range.
+    # Only the first and the last group of a range can have other pieces: at most two rows per range are broadcast.
     cut = pieces.select(
         F.struct("_range", *group).alias("_piece"),
-        (F.sum("_size").over(whole) - F.col("_size")).alias("_elsewhere"),
-        F.struct(*[total(name).over(earlier).alias(name) for name, total in combine.items()]).alias("_earlier"),
-    ).where("_elsewhere > 0")
+        F.count("*").over(whole).alias("_pieces"),
+        *[total(name).over(earlier).alias(f"_earlier_{name}") for name, total in combine.items()],
+        *[(F.sum(name).over(whole) - F.col(name)).alias(f"_other_{name}") for name in totals.values()],
+    ).where("_pieces > 1")
 
     piece = Window.partitionBy("_range", *group).orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    results = {name: F.sum(name).over(so_far) + F.expr(f"coalesce(_earlier.{name}, 0)") for name in sums}
-    results |= {name: F.greatest(F.max(name).over(so_far), f"_earlier.{name}") for name in maxima}
-    if group_size:
-        here = F.count("*").over(piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        results[group_size] = here + F.expr("coalesce(_elsewhere, 0)")
-    joined = ranged.join(F.broadcast(cut), "_piece", "left")
-    return joined.withColumns(results).drop("_piece", "_range", "_elsewhere", "_earlier")
+    all_rows = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    results = {name: F.sum(name).over(so_far) + F.zeroifnull(f"_earlier_{name}") for name in sums}
+    results |= {name: F.greatest(F.max(name).over(so_far), f"_earlier_{name}") for name in maxima}
+    results |= {total: F.sum(name).over(all_rows) + F.zeroifnull(f"_other_{name}") for total, name in totals.items()}
+    return ranged.join(F.broadcast(cut), "_piece", "left").withColumns(results).drop("_range", *cut.columns)
 
 
 def top_per_group(

@@ -21,6 +21,9 @@ from earshot.session import deal_out, spread
 
 SOURCE = ["cat_id", "track_id", "track_rank"]
 
+# How many of a category's most played tracks get lists.
+POOL_SIZE = 20_000
+
 # Over how many tasks the sources of one album are spread.
 _ALBUM_SALTS = 64
 
@@ -61,7 +64,7 @@ def album_lists(sources: DataFrame, tracks: DataFrame) -> DataFrame:
 def album_order(tracks: DataFrame) -> DataFrame:
     """Every album's tracks by popularity, a row each. Unlike a list, this works for an album of any length."""
     members = tracks.selectExpr("subordinated_album_id as album_id", "id", "play_count").where("album_id is not null")
-    placed = running(members, ["album_id"], popularity(), {"place": F.lit(1)}, group_size="n_tracks")
+    placed = running(members, ["album_id"], popularity(), {"place": F.lit(1)}, totals={"n_tracks": "place"})
     return placed.selectExpr("album_id", "place", "id as track_id", "n_tracks")
 
 

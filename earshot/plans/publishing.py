@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators import feeds
-from earshot.operators.related import audit_lists, blend_lists
-from earshot.plans.related import title_match_lists
+from earshot.operators.related import POOL_SIZE, audit_lists, blend_lists, match_lists, most_played
 from earshot.scratch import materialize_with
 from earshot.session import concurrently
 from earshot.sources.inputs import input_lists, input_match_lists
@@ -99,6 +98,11 @@ def catalogue_to_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     Started again with the same ``out_dir``, it goes on after the last stage that finished.
     """
     output = Output(spark, out_dir)
+
+    def build() -> DataFrame:
+        sources = most_played(read_table(spark, data_dir, "tracks"), POOL_SIZE, ["track_title"])
+        return match_lists(sources, read_table(spark, data_dir, "word_vectors"))
+
     table = similarity_table(output, "match")
-    table.upsert(output.stage("match_lists", lambda: title_match_lists(spark, data_dir, output.folder)), version=0)
+    table.upsert(output.stage("match_lists", build), version=0)
     return output.stage("feeds", lambda: _feeds(spark, data_dir, table.read()))

@@ -16,11 +16,14 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -41,16 +44,21 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def _is_small(rows: DataFrame) -> bool:
+    """Whether Spark estimates the rows at less than one split for each core."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < cores(rows.sparkSession) * _SPLIT_BYTES
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small input with costly rows. A large one has enough splits as it is."""
-    wanted = cores(rows.sparkSession)
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(wanted) if size < wanted * _SPLIT_BYTES else rows
+    return rows.repartition(cores(rows.sparkSession)) if _is_small(rows) else rows
 
 
 def deal_out(rows: DataFrame, *key: str) -> DataFrame:
     """Shuffle by key ahead of costly or expanding work. Spark does not merge these partitions, however small."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    spark = rows.sparkSession
+    tasks = cores(spark) if _is_small(rows) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *key)
 
 
 @contextmanager

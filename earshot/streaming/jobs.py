@@ -108,7 +108,8 @@ def stream_catalogue_merge(
 ) -> DataFrame:
     """Merge crawled track records into the stored catalogue as they arrive, keeping each track's newest version.
 
-    Responses without records, and records without an id, are kept aside in ``responses_refused``.
+    A response without records is kept aside in ``responses_refused``, and so is one with the ``pos`` of each
+    record that has no id.
     """
     output = Output(spark, out_dir)
     schema = f"{SCHEMAS['tracks']}, response_id bigint, pos int"
@@ -117,8 +118,12 @@ def stream_catalogue_merge(
 
     def commit(responses: DataFrame, number: int) -> None:
         with cached(track_records(responses, keep_unusable=True)) as records:
-            output.table(f"responses_refused/batch={number}", records.where("id is null"))
-            table.upsert(_newer_versions(table, records.where("id is not null")), number + 1)
+            refused = responses.join(records.where("id is null").select("response_id", "pos"), "response_id")
+            concurrently(
+                spark,
+                lambda: output.table(f"responses_refused/batch={number}", refused),
+                lambda: table.upsert(_newer_versions(table, records.where("id is not null")), number + 1),
+            )
 
     responses = arriving(spark, data_dir, "api_responses", output, inbox)
     work_off(responses, output.path("live_catalogue_progress"), commit, every)

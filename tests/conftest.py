@@ -57,7 +57,7 @@ def data_dir(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def larger_dir():
-    """Tables with enough rows to judge the quality of a model."""
+    """Tables with enough rows to measure the quality of a model."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from earshot.functions import parsing, text, vectors
 from earshot.functions.lists import interleave
 from earshot.functions.times import upload_calendar
-from earshot.operators.metrics import Thresholds, precision_at, rating_errors
+from earshot.operators.metrics import precision_at, rating_errors, roc_areas, thresholds
 from earshot.session import small_table
 from tests.support import frame, rows, tuples
 
@@ -78,8 +78,8 @@ def test_the_calendar_ignores_the_session_time_zone(spark, configure):
 def test_ranking_measures_with_ties_and_without_positives(spark):
     cases = [(1, 1, 0.9, 1), (1, 2, 0.5, 0), (1, 3, 0.5, 1), (2, 1, 0.1, 0)]
     scored = frame(spark, cases, "user_id long, song_id long, score double, label int")
-    assert Thresholds(scored).area() == 3.5 / 4
-    assert Thresholds(scored.where("label = 0")).area() is None
+    assert tuples(roc_areas(thresholds(scored))) == [(2, 2, 3.5 / 4)]
+    assert tuples(roc_areas(thresholds(scored.where("label = 0")))) == [(0, 2, None)]
     assert tuples(precision_at(scored, 2)) == [(1, 3, 2, 0.5, 0.5), (2, 1, 0, 0.0, None)]
 
 

@@ -1,4 +1,4 @@
-"""Forests and word segmentation, judged on rows that they were not fitted to."""
+"""Forests and word segmentation, measured on rows that they were not fitted to."""
 
 import numpy as np
 
@@ -12,14 +12,14 @@ from tests.support import frame, rows, stored, tuples, write_tables
 
 def test_each_group_gets_its_own_forest_whatever_its_size(spark):
     generator, samples = np.random.default_rng(5), []
-    for group, size in enumerate([300, 300, 900]):
+    for group, size in enumerate([300, 2100, 2600]):
         for n, features in enumerate(generator.random((size, 4))):
             label = (features[0] > 0.5) ^ (features[1] > 0.3) ^ (group % 2)
             samples.append((group, n, n < 60, int(label), features.tolist()))
     alike = [(3, n, n == 0, n % 2, [1.0] * 4) for n in range(9)]
     only_likes = [(4, n, n == 0, 1, [float(n)] * 4) for n in range(3)]
     schema = "owner long, id long, is_test boolean, label int, features array<double>"
-    scored = score_by_group(frame(spark, samples + alike + only_likes, schema), "owner", ["id"], 25, task_rows=500)
+    scored = score_by_group(frame(spark, samples + alike + only_likes, schema), "owner", ["id"], 25, task_rows=2500)
     groups = brute.grouped(rows(scored), "owner")
     assert all(len(groups[group]) == 60 and brute.auc(groups[group], "score") > 0.9 for group in range(3))
     assert 0.3 < groups[3][0]["score"] < 0.7 and groups[4][0]["score"] == 1

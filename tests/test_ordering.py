@@ -36,7 +36,8 @@ def test_no_rows_have_no_positions(spark):
 @pytest.mark.parametrize("group", [["team"], []])
 def test_running_totals_carry_over_between_ranges(spark, capsys, group):
     sparse = F.when(F.col("id") % 97 == 1, F.col("points"))
-    found = running(frame(spark, MEMBERS, SCHEMA), group, ["id"], {"total": F.col("points")}, {"best": sparse}, "size")
+    sums = {"total": F.col("points"), "n": F.lit(1)}
+    found = running(frame(spark, MEMBERS, SCHEMA), group, ["id"], sums, {"best": sparse}, {"size": "n"})
     expected = []
     for own in grouped(MEMBERS, 0).values() if group else [MEMBERS]:
         for (_, n, _), total in zip(own, accumulate(points for _, _, points in own)):
