@@ -11,7 +11,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import Any, get_args, get_origin
 
 from earshot import plans
@@ -47,9 +47,14 @@ _HELP = {
 def all_jobs() -> dict[str, Callable]:
     """Every batch and streaming job by name."""
     modules = [importlib.import_module(f"{plans.__name__}.{m.name}") for m in pkgutil.iter_modules(plans.__path__)]
+    return jobs_in(*modules, streaming_jobs)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable]:
+    """The jobs that some modules define, by name."""
     return {
         name: function
-        for module in [*modules, streaming_jobs]
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -78,11 +83,11 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     return {**option, "type": kind}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="earshot", description="Recommendation and content matching jobs.")
+    parser = argparse.ArgumentParser(prog="earshot", description="Run one job over a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0], description=inspect.getdoc(job))
         command.set_defaults(job=job)
         command.add_argument("--data-dir", required=True, help="the folder of the input tables")
@@ -93,9 +98,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run one job and store its result as the table ``results/<job>`` in the output folder."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job = options.pop("job")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("earshot").setLevel(logging.INFO)

@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot import folders
 
 _RUN_FOLDER = f"earshot-{uuid.uuid4().hex}"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,6 +54,17 @@ def materialize_with(rows: DataFrame, *aggregates: str) -> tuple:
     return stored, *stored.selectExpr(*aggregates).first()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files as soon as it ends, for steps whose results are all stored."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def remove_scratch(spark: SparkSession) -> None:
     """Remove the scratch tables of this run. DataFrames that read them cannot be used afterwards."""
     filesystem, made = folders.locate(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,11 @@ class Output:
         """The path of one named output."""
         return f"{self.folder}/{name}"
 
+    def new_run(self, name: str) -> str:
+        """The first unused numbered folder under a name, for files that cannot replace older ones in one step."""
+        numbered = (self.path(f"{name}/run_{number:05d}") for number in count())
+        return next(folder for folder in numbered if not folders.exists(self.spark, folder))
+
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a Parquet table and return it as stored."""
         rows.write.parquet(self.path(name), mode="overwrite")
