@@ -7,15 +7,17 @@ fixed in words, so a source misses its target by at most half of the document at
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.draws import SEED, uniform
-from earshot.operators.ordering import running
 from earshot.scratch import materialize
 
 _ADDED = ("size", "source_size", "target", "copies")
 
+# Ranks are integers of this many digits of this many bits. A source's last rank is found digit by digit.
+_DIGITS, _DIGIT_BITS = 3, 14
+
 
 def word_count(text: Column | str) -> Column:
     """How many words lie between a text's ASCII white space; 0 for null."""
@@ -40,7 +42,7 @@ def allot_copies(
     Null is a source like any other. A source without a positive weight, and a document of size 0 or null, get no
     copies. Repeated rows all count; they tie in rank, as do rows of one size with null ids, and ties are taken
     together. Draws hash the id, so reruns agree. Older columns with the four new names are replaced, all others
-    are kept, and an empty table gives no rows. Only ids and sizes are sorted, a large source over many tasks.
+    are kept, and an empty table gives no rows. Only partial sums are grouped by source, so one may be of any size.
     """
     content = F.struct(*[docs[f"`{name}`"] for name in docs.columns if name.lower() not in _ADDED])
     sized = docs.select(content.alias("doc"), "doc_id", "source", F.greatest(size, F.lit(0)).alias("size"))
@@ -48,11 +50,11 @@ def allot_copies(
     quotas = _quotas(sizes, weights, share, max_copies)
 
     draw = uniform("mixing", seed, "doc_id", "size")
-    rank = F.try_divide(draw / (1 - draw), F.col("odds_per_priority") * priority(F.col("size")))
-    ranked = _by_source(sizes.where("size > 0"), quotas).withColumn("rank", rank).where("rank is not null")
-    ties = materialize(ranked.groupBy("source", "rest", "rank").agg(F.sum("size").alias("size")))
-    taken = running(ties, ["source"], ["rank"], {"words": F.col("size")}).where("words - size / 2 <= rest")
-    plan = materialize(_by_source(quotas, taken.groupBy("source").agg(F.max("rank").alias("last_rank"))))
+    ratio = F.try_divide(draw / (1 - draw), F.col("odds_per_priority") * priority(F.col("size")))
+    # The cut lies near a ratio of 1, where this order-preserving scale is finest.
+    rank = F.floor(ratio / (1 + ratio) * float(2 ** (_DIGITS * _DIGIT_BITS) - 1))
+    ranked = _by_source(sizes.where("size > 0"), quotas).select("source", "size", rank.alias("rank"))
+    plan = materialize(_by_source(quotas, _last_ranks(ranked, quotas)))
 
     drawn = F.when(rank <= F.col("last_rank"), 1).otherwise(0)
     copies = F.when(F.col("size") > 0, F.col("certain") + drawn).otherwise(0).cast("int")
@@ -89,6 +91,27 @@ def _quotas(sizes: DataFrame, weights: DataFrame, share: float, max_copies: int)
     )
 
 
+def _last_ranks(ranked: DataFrame, quotas: DataFrame) -> DataFrame:
+    """For each source, the rank up to which its documents' sizes come closest to the words left to draw.
+
+    Each pass adds up the sizes by the next digit of the rank, and keeps the digit at which the words run out.
+    """
+    cuts = quotas.selectExpr("source", "rest", "0L as head")
+    lower = Window.partitionBy("source").orderBy("digits")
+    for shift in reversed(range(0, _DIGITS * _DIGIT_BITS, _DIGIT_BITS)):
+        cuts = materialize(
+            _by_source(ranked, cuts.select("source", "rest", "head"))
+            .where(F.shiftright("rank", shift + _DIGIT_BITS) == F.col("head"))
+            .groupBy("source", "rest", F.shiftright("rank", shift).alias("digits"))
+            .agg(F.sum("size").alias("words"))
+            .withColumn("rest", F.col("rest") - (F.sum("words").over(lower) - F.col("words")))
+            .where("rest >= 0")
+            .groupBy("source")
+            .agg(F.max("digits").alias("head"), F.min("rest").alias("rest"), F.max_by("words", "digits").alias("words"))
+        )
+    return cuts.selectExpr("source", "if(words / 2 <= rest, head, head - 1) as last_rank")
+
+
 def _words_per_weight(sources: DataFrame, share: float) -> float:
     """Raise the words per unit of weight until the sources that are not yet full take up the whole budget."""
     level, full_before = 0.0, -1
