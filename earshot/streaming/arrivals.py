@@ -15,18 +15,24 @@ _MAX_BATCH_FILES = 2_000
 def arriving(spark: SparkSession, data_dir: str, table: str, output: Output, inbox: str | None) -> DataFrame:
     """A stream with a table's schema: of the files that arrive in ``inbox``, or else of the stored table.
 
-    A table stored as a single file is first copied into a folder, once, because only folders can be streamed.
+    The stored table is streamed from a copy. To read a large one in place, name its folder as ``inbox``.
     """
-    if inbox is None:
-        inbox, stored = table_path(data_dir, table), read_table(spark, data_dir, table)
-        if len(stored.inputFiles()) < _MIN_BATCHES:
-            output.stage(f"{table}_backlog", lambda: stored.repartition(_MIN_BATCHES))
-            inbox = output.path(f"{table}_backlog")
+    inbox = inbox or _backlog(spark, data_dir, table, output)
     waiting = len(spark.read.schema(SCHEMAS[table]).parquet(inbox).inputFiles())
     per_batch = min(max(waiting // _MIN_BATCHES, 1), _MAX_BATCH_FILES)
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", per_batch).parquet(inbox)
 
 
+def _backlog(spark: SparkSession, data_dir: str, table: str, output: Output) -> str:
+    """Add the table's new files to a folder, exactly once and cut up so that even one file gives several batches."""
+    folder, rows = output.path(f"{table}_backlog"), read_table(spark, data_dir, table).count()
+    # A stream takes a single file only if it is named by a pattern.
+    files = spark.readStream.schema(SCHEMAS[table]).parquet(table_path(data_dir, f"{{{table}}}"))
+    options = {"checkpointLocation": f"{folder}_progress", "maxRecordsPerFile": -(-rows // _MIN_BATCHES)}
+    files.writeStream.trigger(availableNow=True).start(folder, "parquet", **options).awaitTermination()
+    return folder
+
+
 def work_off(stream: DataFrame, progress: str, commit: Callable[[DataFrame, int], None], every: str | None) -> None:
     """Pass every batch to ``commit`` with its number, keeping the stream's position in the folder ``progress``.
 

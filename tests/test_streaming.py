@@ -1,11 +1,14 @@
 """Streams end with the same table however their input is cut up, and whenever they are stopped."""
 
+import json
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from earshot.sources.keyed_table import KeyedTable
 from earshot.streaming import jobs
-from tests.support import assert_same_rows, rows, run_statement, stored, write_file
+from tests.support import assert_same_rows, file_lines, rows, run_statement, stored, tuples, write_file, write_tables
 
 
 @pytest.mark.parametrize(
@@ -38,3 +41,36 @@ def test_a_crash_around_a_commit_loses_and_doubles_nothing(
 
     write_file(inbox / "2.parquet", table, backwards[2::3])
     assert_same_rows(rows(job(spark, data_dir, str(tmp_path), str(inbox))), run_statement(data_dir, statement))
+
+
+def view(number):
+    return f"listener {number}", 1, 0, datetime(2016, 7, 1, tzinfo=UTC)
+
+
+def response(number):
+    return number, None, "tracks", "", json.dumps({"tracks": [{"id": number}]})
+
+
+@pytest.mark.parametrize(
+    "job, table, make_row, total",
+    [
+        (jobs.stream_latest_views, "affinity_log", view, "count(*)"),
+        (jobs.stream_history_recommendations, "affinity_log", view, "count_if(feed_tracks = array(2))"),
+        (jobs.stream_catalogue_merge, "api_responses", response, "count(response_id)"),
+        (jobs.stream_song_popularity, "star_ratings", lambda number: (number, number % 2, 3.0), "sum(n_rows)"),
+    ],
+)
+def test_a_restart_over_a_grown_table_takes_each_new_row_once(spark, tmp_path, job, table, make_row, total):
+    lists = file_lines("lists", "base/audio_track_similarity_cat_1_match.csv", "1 2")
+    folder, files = write_tables(tmp_path, tracks=[(1,), (2,)], file_lines=lists), tmp_path / f"{table}.parquet"
+    files.mkdir()
+    for added in ([0], [1], [2, 3]):
+        for number in added:
+            write_file(files / f"{number}.parquet", table, [make_row(10 * number + n) for n in range(10)])
+        assert tuples(job(spark, folder, f"{folder}/out").selectExpr(total)) == [(10 * (added[-1] + 1),)]
+
+
+def test_a_table_in_a_single_file_comes_in_several_batches(spark, tmp_path):
+    folder = write_tables(tmp_path, star_ratings=[(user, 1, 2.0) for user in range(10)])
+    assert tuples(jobs.stream_song_popularity(spark, folder, folder)) == [(1, 10, 10, 2.0)]
+    assert len(list(tmp_path.glob("song_popularity/*-changes"))) == 3
