@@ -24,10 +24,28 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, sorted."""
+    filesystem, glob = locate(spark, pattern)
+    return sorted(found.getPath().toString() for found in filesystem.globStatus(glob) or [])
+
+
 def complete_children(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders whose writes have been committed, sorted."""
-    filesystem, pattern = locate(spark, f"{folder}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or [])
+    return sorted(marker.split("/")[-2] for marker in matching(spark, f"{folder}/*/_SUCCESS"))
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Commit a folder that several writes have filled."""
+    filesystem, marker = locate(spark, f"{folder}/_SUCCESS")
+    filesystem.create(marker).close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not taken yet."""
+    filesystem, location = locate(spark, path)
+    if not filesystem.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
 
 
 def create_new(spark: SparkSession, folder: str) -> str:

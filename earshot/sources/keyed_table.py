@@ -1,27 +1,30 @@
 """A Parquet table that takes upserts and survives a stop in the middle of one."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot import folders
 from earshot.operators.ordering import first_per_group
 from earshot.session import small_table
 
+_MAX_BUCKETS = 1024
+_STATE = "_table.json"
+
 
 class KeyedTable:
     """One row per key, stored as numbered commits of which the latest to name a key wins.
 
-    A commit writes only its own rows, into a folder of its own, and counts once Spark has marked that folder
-    complete. Committed files are never touched again. After ``compact_after`` commits the whole table is
-    written as a snapshot; older folders are then no longer read and can be left to a retention policy.
+    Keys are hashed into buckets, as many as the first writer's session has shuffle partitions. A commit writes only
+    its own rows, by bucket, and counts once it has the file that lists each bucket's commits. Looking keys up reads
+    only their buckets, and a bucket is rewritten alone when it has more than ``compact_after`` commits. Committed
+    files are never touched again; those no longer listed can be left to a retention policy.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_after: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_after: int = 16):
         self.spark = spark
         self.path = path
         self.schema = schema
@@ -30,40 +33,66 @@ class KeyedTable:
 
     def version(self) -> int:
         """The number of the latest commit; -1 for a table that does not exist yet."""
-        current = self._current()
-        return int(current[-1].split("-")[0]) if current else -1
+        return self._state()["version"]
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those with the given keys."""
-        commits = [self.spark.read.schema(self.schema).parquet(f"{self.path}/{n}") for n in self._current()]
-        if not commits:
-            return small_table(self.spark, [], self.schema)
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else rows.join(keys, self.key, "left_semi")
-
-        base, *later = commits
-        if not later:
-            return wanted(base).select(base.columns)
-        numbered = [commit.withColumn("_commit", F.lit(n)) for n, commit in enumerate(later)]
-        changes = wanted(reduce(DataFrame.unionByName, numbered))
-        latest = first_per_group(changes, self.key, [F.desc("_commit")]).select(base.columns)
-        return latest.unionByName(wanted(base).join(changes, self.key, "left_anti"))
+        buckets = self._state()["buckets"]
+        commits = dict(enumerate(buckets))
+        if keys is not None and any(buckets):
+            touched = keys.select(self._bucket(len(buckets))).distinct().collect()
+            commits = {number: buckets[number] for (number,) in touched}
+        return self._rows(commits, keys)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or wholly replace rows, which must have distinct keys.
 
         A writer that may repeat its work numbers its commits; a version that is already stored is skipped.
         """
-        latest = self.version()
-        version = latest + 1 if version is None else version
-        if version <= latest:
+        state = self._state()
+        version, buckets = state["version"] + 1 if version is None else version, state["buckets"]
+        if version <= state["version"]:
             return
-        rows.write.parquet(f"{self.path}/{version:012d}-changes", mode="overwrite")
-        if len(self._current()) > self.compact_after:
-            self.read().write.parquet(f"{self.path}/{version:012d}-snapshot", mode="overwrite")
-
-    def _current(self) -> list[str]:
-        names = folders.complete_children(self.spark, self.path)
-        snapshots = [n for n, name in enumerate(names) if name.endswith("-snapshot")]
-        return names[snapshots[-1] :] if snapshots else names
+        changes, snapshot = f"{version:012d}-changes", f"{version:012d}-snapshot"
+        for number in self._write(rows, changes, len(buckets)):
+            buckets[number].append(changes)
+        if crowded := {number: own for number, own in enumerate(buckets) if len(own) > self.compact_after}:
+            for number in self._write(self._rows(crowded), snapshot, len(buckets)):
+                buckets[number] = [snapshot]
+        marker = f"{self.path}/{changes}/{_STATE}"
+        folders.write_json(self.spark, f"{marker}.draft", {"version": version, "buckets": buckets})
+        folders.rename(self.spark, f"{marker}.draft", marker)
+
+    def _state(self) -> dict[str, Any]:
+        if markers := folders.matching(self.spark, f"{self.path}/*/{_STATE}"):
+            return folders.read_json(self.spark, markers[-1])
+        count = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BUCKETS)
+        return {"version": -1, "buckets": [[] for _ in range(count)]}
+
+    def _bucket(self, count: int) -> Column:
+        # As text, a key hashes alike whichever integer type it comes in.
+        return F.pmod(F.xxhash64(*[F.col(name).cast("string") for name in self.key]), F.lit(count)).alias("bucket")
+
+    def _write(self, rows: DataFrame, commit: str, count: int) -> list[int]:
+        """Write a commit's folder, and return the buckets that have rows in it."""
+        dealt = rows.select("*", self._bucket(count)).hint("rebalance", "bucket")
+        dealt.write.option("partitionOverwriteMode", "static").parquet(f"{self.path}/{commit}", "overwrite", "bucket")
+        return [int(path.rpartition("=")[2]) for path in folders.matching(self.spark, f"{self.path}/{commit}/bucket=*")]
+
+    def _rows(self, commits: Mapping[int, Sequence[str]], keys: DataFrame | None = None) -> DataFrame:
+        """Some buckets' rows. Each one's first commit holds most of them, so only the later ones are ranked."""
+
+        def scan(paths: Sequence[str]) -> DataFrame:
+            rows = self.spark.read.schema(self.schema).parquet(*paths)
+            return rows if keys is None else rows.join(keys, self.key, "left_semi").select(rows.columns)
+
+        layers = [
+            scan([f"{self.path}/{own[depth]}/bucket={number}" for number, own in commits.items() if depth < len(own)])
+            for depth in range(max(map(len, commits.values()), default=0))
+        ]
+        base, *later = layers or [small_table(self.spark, [], self.schema)]
+        if not later:
+            return base
+        changes = reduce(DataFrame.union, [layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(later)])
+        latest = first_per_group(changes, self.key, [F.desc("_layer")]).select(base.columns)
+        return latest.unionByName(base.join(changes, self.key, "left_anti"))

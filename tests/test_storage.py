@@ -34,14 +34,22 @@ def test_a_keyed_table_skips_repeated_and_unfinished_commits(spark, tmp_path):
     assert rows(table.read()) == []
     table.upsert(frame(spark, [(1, "old"), (2, "kept")], schema))
     table.upsert(frame(spark, [(1, "repeated")], schema), version=0)
-    frame(spark, [(2, "unfinished")], schema).write.options(
-        **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    ).parquet(str(tmp_path / "000000000001-changes"))
+    frame(spark, [(2, "unfinished")], schema).write.parquet(str(tmp_path / "000000000001-changes" / "bucket=0"))
     assert tuples(table.read()) == [(1, "old"), (2, "kept")]
     for change in [(1, "new"), (3, None), (1, "newest")]:
         table.upsert(frame(spark, [change], schema))
     assert tuples(table.read()) == [(1, "newest"), (2, "kept"), (3, None)]
-    assert (table.version(), [path.name for path in tmp_path.glob("*snapshot")]) == (3, ["000000000002-snapshot"])
+    assert table.version() == 3 and len(list(tmp_path.glob("*snapshot"))) == 1
+
+
+def test_a_keyed_table_reads_and_rewrites_only_the_buckets_touched(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long, turn int", ["id"], compact_after=2)
+    for turn, count in enumerate([200, 1, 1]):
+        table.upsert(spark.range(count).selectExpr("id", f"{turn} as turn"))
+    looked_up = table.read(spark.sql("values (0) as keys (id)"))
+    assert tuples(looked_up) == [(0, 2)] and len(looked_up.inputFiles()) == 1
+    assert tuples(table.read()) == [(0, 2), *[(key, 0) for key in range(1, 200)]]
+    assert [len(list(tmp_path.glob(f"*{name}/bucket=*"))) for name in ("0-changes", "snapshot")] == [8, 1]
 
 
 def test_a_repeated_key_is_an_error(spark):
