@@ -4,8 +4,10 @@ A window puts each group into one task. These operators cut the sorted rows into
 huge group spans many tasks, and add what the earlier ranges hold of it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,38 +43,72 @@ def running(
     group: Sequence[str],
     order: Order,
     sums: Mapping[str, Column],
-    maxima: Mapping[str, Column] | None = None,
+    latest: Mapping[str, Column] | None = None,
     totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add running sums and maxima over each group's rows up to and including the current one.
+    """Add running sums of integers, and the ``latest`` values that are not null, over each group's rows so far.
 
     ``group`` may be empty, and the order must not leave ties. ``totals`` adds further columns, each with what
-    one of the sums comes to over the whole group.
+    one of the sums comes to over the whole group. The rows are shuffled once.
     """
-    maxima, totals = maxima or {}, totals or {}
-    combine = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
-    ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
-    ranged = ranged.withColumns({**sums, **maxima, "_piece": F.struct("_range", *group)})
-
-    # A piece is a group's rows in one range. The key starts with a constant so that it exists without a group, too.
-    pieces = ranged.groupBy("_range", *group).agg(*[total(name).alias(name) for name, total in combine.items()])
-    whole = Window.partitionBy(F.struct(F.col("_range").isNull(), *group))
-    earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    # Only the first and the last group of a range can have other pieces: at most two rows per range are broadcast.
-    cut = pieces.select(
-        F.struct("_range", *group).alias("_piece"),
-        F.count("*").over(whole).alias("_pieces"),
-        *[total(name).over(earlier).alias(f"_earlier_{name}") for name, total in combine.items()],
-        *[(F.sum(name).over(whole) - F.col(name)).alias(f"_other_{name}") for name in totals.values()],
-    ).where("_pieces > 1")
-
-    piece = Window.partitionBy("_range", *group).orderBy(*order)
-    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    all_rows = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    results = {name: F.sum(name).over(so_far) + F.zeroifnull(f"_earlier_{name}") for name in sums}
-    results |= {name: F.greatest(F.max(name).over(so_far), f"_earlier_{name}") for name in maxima}
-    results |= {total: F.sum(name).over(all_rows) + F.zeroifnull(f"_other_{name}") for total, name in totals.items()}
-    return ranged.join(F.broadcast(cut), "_piece", "left").withColumns(results).drop("_range", *cut.columns)
+    latest, totals = latest or {}, totals or {}
+    ordered = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    local = _scan_range(rows, group, sums, latest, totals).alias("_local")
+    piece = F.struct(F.spark_partition_id().alias("number"), F.struct(F.lit(0).alias("_all"), *group).alias("group"))
+    ranged = materialize(ordered.select("*", local).withColumn("_piece", piece))
+
+    # A piece is a group's rows in one range. Only a range's first and last piece can go on in another range, so
+    # at most two rows per range are broadcast.
+    whole = Window.partitionBy("_piece.group")
+    earlier = whole.orderBy("_piece.number").rowsBetween(Window.unboundedPreceding, -1)
+    elsewhere = F.struct(
+        *[F.sum(f"_local.{name}").over(earlier).alias(name) for name in sums],
+        *[F.last(f"_local.{name}", ignorenulls=True).over(earlier).alias(name) for name in latest],
+        *[(F.sum(f"_local.{name}").over(whole) - F.col(f"_local.{name}")).alias(name) for name in totals],
+    )
+    edges = ranged.where("_local._ends_edge_piece").select("_piece", elsewhere.alias("_elsewhere"))
+    results = {name: F.col(f"_local.{name}") + F.zeroifnull(f"_elsewhere.{name}") for name in [*sums, *totals]}
+    results |= {name: F.coalesce(f"_local.{name}", f"_elsewhere.{name}") for name in latest}
+    return ranged.join(F.broadcast(edges), "_piece", "left").withColumns(results).drop("_local", *edges.columns)
+
+
+def _scan_range(
+    rows: DataFrame,
+    group: Sequence[str],
+    sums: Mapping[str, Column],
+    latest: Mapping[str, Column],
+    totals: Mapping[str, str],
+) -> Column:
+    """The running values within one sorted partition. A window would shuffle the partition a second time."""
+    values = [
+        *[F.zeroifnull(value.cast("bigint")).alias(name) for name, value in sums.items()],
+        *[value.alias(name) for name, value in latest.items()],
+    ]
+    flag = F.lit(True).alias("_ends_edge_piece")
+    schema = rows.select(*values, *[F.expr(f"0L as {name}") for name in totals], flag).schema
+    summed, carried = list(sums), list(latest)
+
+    @F.arrow_udf(schema.simpleString())
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        if not (batches := list(batches)):
+            return
+        columns = pa.concat_arrays(batches)
+        keys, numbers = columns.field("_group").to_numpy(), np.arange(len(columns))
+        pieces = np.cumsum(np.append(False, keys[1:] != keys[:-1]))
+        firsts, lasts = pieces.searchsorted(pieces), pieces.searchsorted(pieces, "right") - 1
+        found = {}
+        for name in summed:
+            before = np.append(0, np.cumsum(columns.field(name).to_numpy()))
+            found[name] = before[1:] - before[firsts]
+        for name in carried:
+            seen = np.maximum.accumulate(np.where(columns.field(name).is_valid(), numbers, -1))
+            found[name] = columns.field(name).take(pa.array(seen, mask=seen < firsts))
+        found |= {total: found[name][lasts] for total, name in totals.items()}
+        found["_ends_edge_piece"] = (numbers == lasts[0]) | (numbers == lasts[-1])
+        scanned = pa.StructArray.from_arrays(list(found.values()), list(found))
+        yield from (scanned.slice(start, len(batches[0])) for start in range(0, len(scanned), len(batches[0])))
+
+    return scan(F.struct(F.xxhash64(F.lit(0), *map(F.isnull, group), *group).alias("_group"), *values))
 
 
 def top_per_group(

@@ -6,7 +6,7 @@ Lists are built for sources: tracks with a ``cat_id`` and a ``track_rank`` in it
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.lists import ids_or_empty, interleave, ordered_list
@@ -24,8 +24,11 @@ SOURCE = ["cat_id", "track_id", "track_rank"]
 # How many of a category's most played tracks get lists.
 POOL_SIZE = 20_000
 
-# Over how many tasks the sources of one album are spread.
-_ALBUM_SALTS = 64
+# Over how many tasks the sources of one album are spread, and how many of its ids are gathered at once.
+_ALBUM_SALTS, _ALBUM_CHUNK = 64, 10_000
+
+# Play counts are tallied in this many bands for each doubling: at most about a thousand bands in a category.
+_BANDS_PER_DOUBLING = 16
 
 
 def popularity() -> list[Column]:
@@ -36,10 +39,18 @@ def popularity() -> list[Column]:
 def most_played(
     tracks: DataFrame, limit: int, columns: Sequence[str], categories: Sequence[int] | None = None
 ) -> DataFrame:
-    """As sources, the first ``limit`` tracks of every category or of the chosen ones, with some columns."""
+    """As sources, the first ``limit`` tracks of every category or of the chosen ones, with some columns.
+
+    A tally of the play counts tells which tracks cannot be among them, so that only the others are sorted.
+    """
     chosen = F.col("category").isin(*categories) if categories else F.col("category").isNotNull()
-    slim = tracks.where(chosen).select("category", "id", "play_count", *columns)
-    return top_per_group(slim, ["category"], popularity(), limit).selectExpr(
+    band = f"floor({_BANDS_PER_DOUBLING} * log2(greatest(play_count, 1))) as band"
+    slim = tracks.where(chosen).selectExpr("category", "id", "play_count", band, *columns)
+    higher = Window.partitionBy("category").orderBy(F.desc("band"))
+    tally = slim.groupBy("category", "band").count().withColumn("ahead", F.sum("count").over(higher) - F.col("count"))
+    floors = tally.where(F.col("ahead") < limit).groupBy("category").agg(F.min("band").alias("lowest_band"))
+    contenders = slim.join(materialize(floors), "category").where("band >= lowest_band").drop("band", "lowest_band")
+    return top_per_group(contenders, ["category"], popularity(), limit).selectExpr(
         "category as cat_id", "id as track_id", "place - 1L as track_rank", *columns
     )
 
@@ -47,14 +58,19 @@ def most_played(
 def album_lists(sources: DataFrame, tracks: DataFrame) -> DataFrame:
     """For each source, all other tracks of its ``subordinated_album_id`` by popularity.
 
-    An album is sorted once, however many sources it has. Its list is then copied to a few salts, so the
-    sources of a long album do not all expand in one task. A list is still one value; where an album may not fit
-    into one, use ``album_order``.
+    An album is ranked once, by as many tasks as it needs, and its list is put together from chunks of bare ids.
+    The list is then copied to a few salts, so the sources of a long album do not all expand in one task. It is
+    still one value; where an album may not fit into one, use ``album_order``.
     """
     album = "subordinated_album_id"
     sources = materialize(sources.select(*SOURCE, album, (F.col("track_rank") % _ALBUM_SALTS).alias("salt")))
-    in_order = ordered_list("id", F.isnull("play_count"), F.bitwise_not("play_count"))
-    members = tracks.join(sources, album, "left_semi").groupBy(album).agg(in_order.alias("members"))
+    members = (
+        album_order(tracks.join(sources.select(album).distinct(), album, "left_semi"))
+        .groupBy(F.col("album_id").alias(album), F.expr(f"place div {_ALBUM_CHUNK} as chunk_no"))
+        .agg(ordered_list("track_id", "place").alias("chunk"))
+        .groupBy(album)
+        .agg(F.flatten(ordered_list("chunk", "chunk_no")).alias("members"))
+    )
     copies = sources.select(album, "salt").distinct().join(members, album)
     others = ids_or_empty(F.array_remove("members", F.col("track_id")))
     listed = deal_out(sources, album, "salt").join(copies, [album, "salt"], "left")

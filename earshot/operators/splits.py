@@ -51,7 +51,7 @@ def user_holdout(pairs: DataFrame, percent: int = 20, seed: int = SEED) -> DataF
     """Draw ``percent`` of each user's pairs and hold them out, but leave every song a train pair."""
     order = [lot("holdout", seed, *PAIR), "song_id"]
     shuffled = running(pairs, ["user_id"], order, {"turn": F.lit(1)}, totals={"n": "turn"})
-    marked = materialize(shuffled.selectExpr(*pairs.columns, f"turn <= n * {percent} div 100 as drawn"))
+    marked = shuffled.selectExpr(*pairs.columns, f"turn <= n * {percent} div 100 as drawn")
     return _hold_out_drawn(marked, materialize(_last_of_wholly_drawn(marked, "song_id")))
 
 

@@ -49,7 +49,7 @@ def user_holdout_split(
     seed: int = SEED,
 ) -> DataFrame:
     """Write train and test files, holding out a fifth of each user's songs while every song stays in training."""
-    pairs = rated_pairs(_ratings(spark, data_dir, files))
+    pairs = materialize(rated_pairs(_ratings(spark, data_dir, files)))
     split, output = splits.user_holdout(pairs, percent, seed), Output(spark, out_dir)
 
     def lines_written(name: str) -> int:

@@ -33,13 +33,12 @@ def learning_curves(lines: DataFrame) -> DataFrame:
         to_number(F.regexp_extract("line_text", _COST_LINE, 2)).alias("cost"),
         F.when(is_settings, settings).alias("settings"),
     )
-    order = ["step", "line_no", "file_path"]
     followed = running(
         events,
         ["run_name"],
-        order,
+        ["step", "line_no", "file_path"],
         sums={"costs_so_far": F.isnull("settings").cast("int")},
-        maxima={"latest": F.when(F.isnotnull("settings"), F.struct(*order, "settings"))},
+        latest={"in_force": F.col("settings")},
     )
     return followed.where("settings is null").selectExpr(
         "file_path",
@@ -49,5 +48,5 @@ def learning_curves(lines: DataFrame) -> DataFrame:
         "epoch",
         "costs_so_far - 1 as run_epoch",
         "cost",
-        "latest.settings.*",
+        "in_force.*",
     )

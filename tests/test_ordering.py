@@ -5,6 +5,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from earshot.operators.corpus import occurrences, vocabulary
+from earshot.operators.descent import starting_model
+from earshot.operators.ids import IdMaps
 from earshot.operators.ordering import repeat_rows, running, top_per_group, with_position
 from earshot.operators.ratings import rescale_per_user
 from earshot.operators.tiles import TILE, cut_into_tiles
@@ -37,14 +40,16 @@ def test_no_rows_have_no_positions(spark):
 def test_running_totals_carry_over_between_ranges(spark, capsys, group):
     sparse = F.when(F.col("id") % 97 == 1, F.col("points"))
     sums = {"total": F.col("points"), "n": F.lit(1)}
-    found = running(frame(spark, MEMBERS, SCHEMA), group, ["id"], sums, {"best": sparse}, {"size": "n"})
+    found = running(frame(spark, MEMBERS, SCHEMA), group, ["id"], sums, {"last": sparse}, {"size": "n"})
     expected = []
     for own in grouped(MEMBERS, 0).values() if group else [MEMBERS]:
         for (_, n, _), total in zip(own, accumulate(points for _, _, points in own)):
-            best = max((points for _, m, points in own if m <= n and m % 97 == 1), default=None)
-            expected.append((n, total, best, len(own)))
-    assert tuples(found.select("id", "total", "best", "size")) == sorted(expected)
-    assert "SinglePartition" not in executed_plan(found, capsys)
+            last = [None, *(points for _, m, points in own if m <= n and m % 97 == 1)][-1]
+            expected.append((n, total, last, len(own)))
+    assert tuples(found.select("id", "total", "last", "size")) == sorted(expected)
+    plan = executed_plan(found, capsys)
+    stored_rows_side = plan[: plan.index("BroadcastExchange")]
+    assert "SinglePartition" not in plan and "FileScan" in stored_rows_side and "Exchange" not in stored_rows_side
 
 
 def test_long_and_short_top_lists_agree(spark, configure, capsys):
@@ -72,7 +77,25 @@ def test_every_pair_of_a_cell_meets_in_exactly_one_small_tile(spark):
     assert tiles.is_split and max(map(len, groups)) < 120
 
 
-def test_a_hot_key_is_split_when_totals_are_joined_back(spark, configure, capsys):
+def _predicted(pairs):
+    return starting_model(IdMaps.of(pairs), 2).predict(pairs)
+
+
+def _occurrences(pairs):
+    sentences = pairs.selectExpr("user_id as id", "array(string(song_id)) as tokens")
+    return occurrences(sentences, vocabulary(sentences, 1))
+
+
+@pytest.mark.parametrize(
+    "hot, cold, operator",
+    [
+        ("user_id", "song_id", rescale_per_user),
+        ("song_id", "user_id", lambda pairs: IdMaps.of(pairs).encode(pairs)),
+        ("song_id", "user_id", _predicted),
+        ("song_id", "user_id", _occurrences),
+    ],
+)
+def test_a_hot_user_song_or_token_is_split_in_joins(spark, configure, capsys, hot, cold, operator):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -80,5 +103,5 @@ def test_a_hot_key_is_split_when_totals_are_joined_back(spark, configure, capsys
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         }
     )
-    pairs = spark.range(0, 4000, 1, 8).selectExpr("if(id % 10 = 0, id, 0) as user_id", "id as song_id", "2d as rating")
-    assert "skew=true" in executed_plan(rescale_per_user(pairs), capsys)
+    pairs = spark.range(0, 8000, 1, 8).selectExpr(f"if(id % 10 = 0, id, 0) as {hot}", f"id as {cold}", "2d as rating")
+    assert "skew=true" in executed_plan(operator(pairs), capsys)
