@@ -9,7 +9,7 @@ from earshot.operators.categories import effective_edits
 from earshot.operators.ordering import top_per_group
 from earshot.operators.related import popularity
 from earshot.scratch import materialize
-from earshot.session import concurrently, spread
+from earshot.session import spread
 from earshot.sources.backups import read_copy, resume_copy
 from earshot.sources.keyed_table import KeyedTable
 from earshot.sources.lines import input_lines, last_lines, read_text, refused_lines
@@ -18,14 +18,19 @@ from earshot.sources.tables import CATALOGUE_COLUMNS, read_table
 from earshot.sources.text_formats import parse_catalogue, parse_category_edits
 
 
+def write_catalogue_files(output: Output, name: str, tracks: DataFrame) -> str:
+    """Write tracks as pipe-separated files of one record per line, and return their folder."""
+    texts = {column: one_line(column) for column, data_type in CATALOGUE_COLUMNS.items() if data_type == "string"}
+    return output.delimited(name, tracks.select(*CATALOGUE_COLUMNS).withColumns(texts), "|")
+
+
 def catalogue_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, include_untagged: bool = False
 ) -> DataFrame:
     """Export the tagged tracks as pipe-separated files of one record per line, and read them back."""
     tracks = read_table(spark, data_dir, "tracks")
     chosen = tracks if include_untagged else tracks.where("track_tags != ''")
-    texts = {name: one_line(name) for name, data_type in CATALOGUE_COLUMNS.items() if data_type == "string"}
-    folder = Output(spark, out_dir).delimited("catalogue_export", spread(chosen).withColumns(texts), "|")
+    folder = write_catalogue_files(Output(spark, out_dir), "catalogue_export", spread(chosen))
     return parse_catalogue(read_text(spark, folder)).select(*CATALOGUE_COLUMNS)
 
 
@@ -52,17 +57,17 @@ def catalogue_backup_resume(spark: SparkSession, data_dir: str, out_dir: str | N
 def category_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None
 ) -> DataFrame:
-    """Apply files of new and renamed categories to the stored category table, and keep the refused lines."""
+    """Apply files of new and renamed categories to the stored category table, and keep the refused lines.
+
+    The first run stores the input table. Every delivery is judged against the table as the last one left it.
+    """
     categories = read_table(spark, data_dir, "categories").select("id", "category_name")
     edits = materialize(parse_category_edits(input_lines(spark, data_dir, "category_edits", files)))
-    applied = materialize(effective_edits(categories, edits))
     output = Output(spark, out_dir)
     table = KeyedTable(spark, output.path("categories"), "id bigint, category_name string", ["id"])
-    concurrently(
-        spark,
-        lambda: table.upsert(categories, version=0),
-        lambda: output.table("category_edits_refused", refused_lines(edits, applied, "id taken or unknown")),
-    )
+    table.upsert(categories, version=0)
+    applied = materialize(effective_edits(table.read(), edits))
+    output.table("category_edits_refused", refused_lines(edits, applied, "id taken or unknown"))
     table.upsert(last_lines(applied, ["id"]).select("id", "category_name"))
     marked = table.read().join(categories.selectExpr("id", "true as is_old"), "id", "left")
     return marked.selectExpr("id", "category_name", "is_old is null as is_new")

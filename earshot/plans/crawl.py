@@ -5,18 +5,22 @@ from pyspark.sql import functions as F
 
 from earshot.functions.text import search_term
 from earshot.operators.ordering import first_per_group
+from earshot.plans.catalogue import write_catalogue_files
 from earshot.scratch import materialize
 from earshot.session import concurrently, spread
 from earshot.sources.output import Output
 from earshot.sources.responses import album_records, shop_links, track_records
-from earshot.sources.tables import CATALOGUE_COLUMNS, read_table
+from earshot.sources.tables import read_table
 from earshot.sources.text_formats import LINK_COLUMNS
 
 
 def track_responses_flatten(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn crawled nested track records into flat, pipe-separated catalogue files."""
+    """Turn crawled nested track records into flat, pipe-separated catalogue files.
+
+    Such files hold one record per line, so in them, though not in the result, line breaks become spaces.
+    """
     records = materialize(track_records(spread(read_table(spark, data_dir, "api_responses"))))
-    Output(spark, out_dir).delimited("catalogue_files", records.select(*CATALOGUE_COLUMNS), "|")
+    write_catalogue_files(Output(spark, out_dir), "catalogue_files", records)
     return records
 
 
