@@ -2,8 +2,7 @@
 
 import logging
 import math
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,24 +11,16 @@ from pyspark.sql import functions as F
 
 from earshot.functions.draws import SEED
 from earshot.functions.matrices import to_lists, to_matrix
-from earshot.functions.vectors import is_nonzero, norm
+from earshot.functions.vectors import is_nonzero
 from earshot.operators import nearest
-from earshot.operators.candidates import Measure, directions
+from earshot.operators.candidates import Measure
+from earshot.operators.clusters import fit_centres, in_batches, with_home
 from earshot.operators.splits import sample_rows
-from earshot.scratch import materialize, materialize_with
+from earshot.scratch import materialize
 from earshot.session import spread
 
 log = logging.getLogger(__name__)
 
-# Clusters are fitted to a sample of this many vectors each, which may fill at most this many blocks.
-_SAMPLE_PER_CLUSTER, _SAMPLE_BLOCKS = 32, 2
-
-# Of fewer clusters than this, a query would have to visit so many that the exact search is cheaper.
-_MIN_CLUSTERS = 16
-
-_TRIAL_QUERIES = 500
-_MATRIX_CELLS = 4_000_000
-
 
 def near_matches(
     queries: DataFrame,
@@ -38,96 +29,47 @@ def near_matches(
     measure: Measure = "dot",
     skip_self: bool = False,
     recall: float = 0.97,
-    cluster_rows: int = 2000,
+    max_clusters: int = 16_384,
+    trial_queries: int = 500,
     seed: int = SEED,
 ) -> DataFrame:
     """Like ``nearest.best_matches``, with true scores, but finding only about ``recall`` of the best.
 
-    Two shortcuts share the allowed loss. Candidates too short to win a dot product often are dropped. If many
-    remain, they are clustered, and a query visits only its most promising clusters, but always enough to fill
-    its list. How far both can go is measured, not guessed: a few hundred trial queries are answered exactly.
+    All n candidates are put into √n / 3 clusters, and a query visits only its most promising ones, but always
+    enough to fill its list. ``max_clusters`` bounds the centres and the sample that they are fitted to. How many
+    visits the recall takes is measured, not guessed: some ``trial_queries`` are also answered exactly.
     """
     queries, candidates = nearest.usable(queries, measure), nearest.usable(candidates, measure)
-    exactly = partial(nearest.best_matches, k=k, measure=measure, skip_self=skip_self)
     total, block_rows = nearest.count_and_block_rows(candidates, nearest.BLOCK_BYTES)
-    if total < _MIN_CLUSTERS * cluster_rows or not len(trials := _trial_matches(queries, candidates, exactly, seed)):
-        return exactly(queries, candidates)
-
-    loss = 1 - recall
-    if measure != "cosine":
-        loss /= 2
-        shortest = trials.group_by("query_id").aggregate([("length", "min")])["length_min"]
-        long_enough = candidates.where(norm("vec") >= float(np.quantile(shortest, loss, method="lower")))
-        candidates, total = materialize_with(long_enough, "count(*)")
-    most = _SAMPLE_BLOCKS * block_rows // _SAMPLE_PER_CLUSTER
-    clusters = min(total // cluster_rows, 4 * math.isqrt(total), most)
-    if clusters < _MIN_CLUSTERS:
-        log.info("queries are compared with a shortlist of %d candidates", total)
-        return exactly(queries, candidates)
-
-    sample = sample_rows(candidates, ["id"], _SAMPLE_PER_CLUSTER * clusters, seed + 1).toArrow()
-    centres = _cluster_centres(directions(sample["vec"], measure), clusters)
-    members, sizes = _assign(candidates, centres, measure)
-    needed = _visits_for_recall(trials, centres, measure, 1 - loss)
-    log.info("queries visit %d of %d clusters", needed, len(centres))
-    visits = _route(queries, centres, sizes, needed, k + skip_self)
-    return nearest.merge_found(nearest.search_cells(visits, members, k, measure, skip_self, block_rows), k)
-
-
-def _batches(vectors: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(vectors, 1 + len(vectors) * len(centres) // _MATRIX_CELLS)
-
-
-def _closest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    handicap = 0.5 * np.square(centres).sum(axis=1)
-    return np.concatenate([(part @ centres.T - handicap).argmax(axis=1) for part in _batches(vectors, centres)])
+    trials = materialize(sample_rows(queries.where(is_nonzero("vec")), ["id"], trial_queries, seed))
+    answers = nearest.best_matches(trials, candidates, k, measure, skip_self=skip_self)
+    if not total:
+        return answers
 
-
-def _cluster_centres(sample: np.ndarray, clusters: int, iterations: int = 8) -> np.ndarray:
-    """k-means on a sample of bounded size."""
-    centres = np.unique(sample[:clusters], axis=0)
-    for _ in range(iterations):
-        _, homes, sizes = np.unique(_closest(sample, centres), return_inverse=True, return_counts=True)
-        centres = np.stack([np.bincount(homes, values) for values in sample.T], axis=1) / sizes[:, None]
-    return centres
-
-
-def _assign(candidates: DataFrame, centres: np.ndarray, measure: Measure) -> tuple[DataFrame, np.ndarray]:
-    """The candidates with their cluster as ``cell``, and the size of each cluster."""
-
-    @F.arrow_udf("bigint")
-    def home(vectors: pa.Array) -> pa.Array:
-        return pa.array(_closest(directions(vectors, measure), centres))
-
-    members = materialize(candidates.toDF("match_id", "vec").withColumn("cell", home("vec")))
+    centres = fit_centres(candidates, min(math.isqrt(total) // 3 + 1, max_clusters), measure, seed + 1)
+    members = materialize(with_home(candidates.toDF("match_id", "vec"), centres, measure).drop("closeness"))
     counted = members.groupBy("cell").count().toArrow()
-    return members, np.bincount(counted["cell"], counted["count"], len(centres))
-
+    located = answers.join(trials.toDF("query_id", "query"), "query_id").join(members, "match_id")
+    needed = _visits_for_recall(located.select("query", "cell").toArrow(), centres, recall)
+    log.info("queries visit %d of %d clusters", needed, len(centres))
 
-def _trial_matches(queries: DataFrame, candidates: DataFrame, exactly: Callable, seed: int) -> pa.Table:
-    """The vectors of some random queries, each beside the vectors of its exact matches."""
-    trials = materialize(sample_rows(queries.where(is_nonzero("vec")), ["id"], _TRIAL_QUERIES, seed))
-    return (
-        exactly(trials, candidates)
-        .join(trials.selectExpr("id as query_id", "vec as query"), "query_id")
-        .join(candidates.selectExpr("id as match_id", "vec as match"), "match_id")
-        .select("query_id", "query", "match", norm("match").alias("length"))
-        .toArrow()
-    )
+    sizes = np.bincount(counted["cell"], counted["count"], len(centres))
+    visits = _route(queries, centres, sizes, needed, k + skip_self)
+    return nearest.merge_found(nearest.search_cells(visits, members, k, measure, skip_self, block_rows), k)
 
 
-def _visits_for_recall(trials: pa.Table, centres: np.ndarray, measure: Measure, recall: float) -> int:
-    homes = _closest(directions(trials["match"], measure), centres)
-    promises = (centres @ query for query in to_matrix(trials["query"]))
-    turns = [np.count_nonzero(promise >= promise[home]) for promise, home in zip(promises, homes)]
-    return int(np.quantile(turns, recall, method="higher"))
+def _visits_for_recall(answers: pa.Table, centres: np.ndarray, recall: float) -> int:
+    """How many clusters each ``query`` must visit for that share of them to reach the ``cell`` of their match."""
+    promises = (centres @ query for query in to_matrix(answers["query"]))
+    turns = [np.count_nonzero(promise >= promise[home]) for promise, home in zip(promises, answers["cell"].to_numpy())]
+    return int(np.quantile(turns or [1], recall, method="higher"))
 
 
 def _route(queries: DataFrame, centres: np.ndarray, sizes: np.ndarray, visits: int, at_least: int) -> DataFrame:
     """One row for each query and ``cell`` that it visits."""
 
     def chosen(vectors: np.ndarray) -> Iterator[pa.Array]:
-        for part in _batches(vectors, centres):
+        for part in in_batches(vectors, centres):
             order = np.argsort(-(part @ centres.T), axis=1)
             seen_before = np.cumsum(sizes[order], axis=1) - sizes[order]
             wanted = (np.arange(len(centres)) < visits) | (seen_before < at_least)

@@ -4,7 +4,8 @@ Results have ``query_id``, ``place`` (from 1), ``match_id``, ``score`` and ``rou
 rounded score and then by the smallest ``match_id``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.matrices import to_lists
 from earshot.functions.vectors import is_nonzero, norm
-from earshot.operators.candidates import CandidateBlock, Measure
-from earshot.operators.leaderboard import matches_type
+from earshot.operators.candidates import CandidateBlock, Measure, directions
+from earshot.operators.clusters import SAMPLE_PER_CLUSTER, fit_centres, in_batches, with_home
+from earshot.operators.leaderboard import TOLERANCE, matches_type
 from earshot.operators.ordering import top_per_group, with_position
 from earshot.operators.tiles import TILE, cut_into_tiles
 from earshot.scratch import materialize
@@ -24,6 +27,9 @@ from earshot.session import deal_out, spread
 BLOCK_BYTES = 32 << 20
 _TILE_QUERIES = 50_000
 
+# Into how many cones a block's worth of directions is clustered, and how many blocks the sample for that may fill.
+_CONES_PER_BLOCK, _SAMPLE_BLOCKS = 8, 4
+
 
 def best_matches(
     queries: DataFrame,
@@ -38,7 +44,8 @@ def best_matches(
 
     Candidates are sorted by length and cut into blocks. Only the first block is broadcast. No dot product
     exceeds the product of two lengths, so what a query finds there tells which later blocks can still matter;
-    it is shuffled to those and no others. Zero vectors have no cosine and take no part under that measure.
+    it is shuffled to those and no others. For cosines, lengths tell nothing, so more candidates than one block
+    holds are grouped by direction instead. Zero vectors have no cosine and take no part under that measure.
 
     ``excluded`` lists pairs of ``query_id`` and ``match_id`` that must not be returned.
     """
@@ -47,8 +54,12 @@ def best_matches(
     total, block_rows = count_and_block_rows(candidates, block_bytes)
     if total <= block_rows:
         blocks, ceilings = candidates.selectExpr("id as match_id", "vec", "0 as cell"), []
+    elif measure == "cosine":
+        cones = 1 + min(_CONES_PER_BLOCK * total // block_rows, _SAMPLE_BLOCKS * block_rows // SAMPLE_PER_CLUSTER)
+        search = partial(search_cells, k=k, measure=measure, skip_self=skip_self, block_rows=block_rows)
+        return _search_cones(queries, candidates, fit_centres(candidates, cones, measure), excluded, search, k)
     else:
-        blocks, ceilings = _blocks_by_length(candidates, block_rows, measure)
+        blocks, ceilings = _blocks_by_length(candidates, block_rows)
     skips = None if excluded is None else _skips_per_block(excluded, blocks)
     copies = k + 1 if excluded is None else None
     head = queries.sparkSession.sparkContext.broadcast(blocks.where("cell = 0").drop("cell").toArrow())
@@ -119,9 +130,45 @@ def _found_schema(queries: DataFrame, members: DataFrame) -> str:
     return f"query_id {dict(queries.dtypes)['query_id']}, matches {matches_type(members.select('match_id'))}"
 
 
-def _blocks_by_length(candidates: DataFrame, block_rows: int, measure: Measure) -> tuple[DataFrame, list[float]]:
+def _search_cones(
+    queries: DataFrame,
+    candidates: DataFrame,
+    centres: np.ndarray,
+    excluded: DataFrame | None,
+    search: Callable[[DataFrame, DataFrame], DataFrame],
+    k: int,
+) -> DataFrame:
+    """Search each query's own cone of directions, then only the cones whose rim is closer than its last match."""
+    members = materialize(with_home(candidates.toDF("match_id", "vec"), centres, "cosine"))
+    rims = members.groupBy("cell").agg(F.min("closeness").alias("closeness")).toArrow()
+    radii = np.bincount(rims["cell"], np.arccos(np.clip(rims["closeness"], -1, 1)), len(centres)) + TOLERANCE
+
+    def visit(visits: DataFrame) -> DataFrame:
+        if excluded is not None:
+            visits = visits.join(_skips_per_block(excluded, members), ["query_id", "cell"], "left")
+        return search(visits, members.drop("closeness"))
+
+    @F.arrow_udf("array<bigint>")
+    def within_reach(vectors: pa.Array, bars: pa.Array) -> pa.Array:
+        lists = []
+        for part in in_batches(np.column_stack([bars, directions(vectors, "cosine")]), centres):
+            gaps = np.maximum(np.arccos(np.clip(part[:, 1:] @ centres.T, -1, 1)) - radii, 0)
+            wanted = np.cos(gaps) >= part[:, :1] - TOLERANCE
+            lists.append(to_lists(np.nonzero(wanted)[1], wanted.sum(axis=1)))
+        return pa.concat_arrays(lists)
+
+    homes = materialize(with_home(spread(queries), centres, "cosine").drop("closeness"))
+    found = materialize(visit(homes))
+    bars = found.groupBy("query_id").agg(F.expr(f"max(get(matches, {k - 1}).rounded) as bar"))
+    cones = within_reach("vec", F.expr("coalesce(bar, -1d)"))
+    further = homes.join(bars, "query_id", "left").withColumn("other", F.explode(cones))
+    later = visit(further.where("other != cell").selectExpr("query_id", "vec", "other as cell"))
+    return merge_found(found.unionByName(later), k)
+
+
+def _blocks_by_length(candidates: DataFrame, block_rows: int) -> tuple[DataFrame, list[float]]:
     """The candidates with their block as ``cell``, and the greatest length in each block after the first."""
-    measured = candidates.withColumn("length", F.lit(1.0) if measure == "cosine" else norm("vec"))
+    measured = candidates.withColumn("length", norm("vec"))
     blocks = with_position(measured, [F.desc("length"), "id"]).selectExpr(
         "id as match_id", "vec", "length", f"int(position div {block_rows}) as cell"
     )

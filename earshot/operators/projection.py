@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.matrices import from_matrix, to_matrix
+from earshot.functions.vectors import dot
 
 
 class Plane(NamedTuple):
@@ -21,13 +22,10 @@ class Plane(NamedTuple):
 
     def project(self, rows: DataFrame, vector: str) -> DataFrame:
         """Replace a vector column by its coordinates ``x`` and ``y``."""
-        mean, axes = self
-
-        @F.arrow_udf("struct<x: double, y: double>")
-        def coordinates(vectors: pa.Array) -> pa.Array:
-            return pa.StructArray.from_arrays(list(((to_matrix(vectors) - mean) @ axes).T), ["x", "y"])
-
-        return rows.withColumn(vector, coordinates(vector)).select("*", f"{vector}.*").drop(vector)
+        coordinates = {
+            name: dot(vector, F.lit(axis.tolist())) - float(self.mean @ axis) for name, axis in zip("xy", self.axes.T)
+        }
+        return rows.withColumns(coordinates).drop(vector)
 
 
 def principal_plane(rows: DataFrame, vector: str, size: int) -> Plane:
