@@ -1,7 +1,8 @@
 """Pictures of sound: how spectrum, pitch and tempo develop over a recording.
 
 A recording is cut into excerpts that are analysed wherever there is room, so an hour of speech does not hold
-up one task. The excerpts' frames are then averaged into the columns of the picture.
+up one task. Each excerpt gives rows for the cells of the picture that it overlaps; Spark adds these up, scales
+each picture to its peak and colours it.
 """
 
 import io
@@ -11,66 +12,103 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from earshot.functions.matrices import to_bytes
+from earshot.functions.lists import ordered_list
+from earshot.functions.matrices import from_matrix
+from earshot.functions.vectors import short_sum
 from earshot.operators.moods import COLUMNS, ROWS
-from earshot.session import deal_out
+from earshot.scratch import materialize
+from earshot.session import spread
 
 PICTURE_KINDS = ("spectrum", "pitch", "tempo")
 
 # In seconds: the length of an excerpt, of a frame, and from one frame to the next.
 _EXCERPT, _FRAME, _HOP = 30, 0.128, 0.032
 _HIGHEST_HERTZ = 8000
+_DECIBELS_SHOWN = 80
 
 # The colours of silence, half and full strength, as red, green and blue.
 _PALETTE = np.array([(0, 0, 128), (0, 200, 100), (255, 240, 0)])
 
+_EXCERPTS = pa.schema(
+    {**dict.fromkeys(("clip_id", "start", "total", "rate"), pa.int64()), "pcm": pa.binary(), "reason": pa.string()}
+)
 
-def sound_pictures(recordings: DataFrame, excerpt_seconds: float = _EXCERPT) -> DataFrame:
-    """For each ``clip_id`` with 16-bit WAV ``audio``, one row of ``pixels`` per ``picture_kind``.
 
-    Time runs from left to right. Rows are mel bands, pitch classes from C upwards, or beat lengths from one hop
-    upwards. Recordings that are empty or not such WAV files give no rows.
+def cut_recordings(recordings: DataFrame, excerpt_seconds: float = _EXCERPT) -> tuple[DataFrame, DataFrame]:
+    """The mono excerpts of each ``clip_id`` with ``audio``, and the clips refused, each with its ``reason``.
+
+    Audio is a whole WAV file of integer samples, of any width, rate and number of channels.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [row for recording in batch.to_pylist() for row in _excerpts(recording, excerpt_seconds)]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
+            for clip_id, audio in zip(batch["clip_id"].to_pylist(), batch["audio"]):
+                for row in _excerpts(audio.as_py(), excerpt_seconds):
+                    yield pa.RecordBatch.from_pylist([{"clip_id": clip_id, **row}], _EXCERPTS)
 
-    @F.arrow_udf("binary")
-    def column_sums(*excerpts: pa.Array) -> pa.Array:
-        filters = {rate: _filters(rate) for rate in excerpts[1].unique().to_pylist()}
-        arguments = zip(*[column.to_pylist() for column in excerpts])
-        return to_bytes(_column_sums(pcm, rate, start, total, filters[rate]) for pcm, rate, start, total in arguments)
+    rows = materialize(recordings.select("clip_id", "audio").mapInArrow(cut, from_arrow_schema(_EXCERPTS)))
+    return rows.where("reason is null").drop("reason"), rows.where("reason is not null").select("clip_id", "reason")
 
-    @F.arrow_udf("array<binary>")
-    def painted(parts: pa.Array) -> pa.Array:
-        return pa.array(map(_paint, parts.to_pylist()), pa.list_(pa.binary()))
 
-    schema = "clip_id bigint, start bigint, total bigint, rate bigint, pcm binary"
-    excerpts = deal_out(recordings.select("clip_id", "audio").mapInArrow(cut, schema), "clip_id", "start")
-    sums = excerpts.select("clip_id", column_sums("pcm", "rate", "start", "total").alias("sums"))
-    whole = sums.groupBy("clip_id").agg(F.collect_list("sums").alias("parts"))
-    pictures = whole.select("clip_id", F.posexplode(painted("parts")).alias("kind_no", "pixels"))
-    return pictures.select("clip_id", F.get(F.lit(list(PICTURE_KINDS)), "kind_no").alias("picture_kind"), "pixels")
+def sound_pictures(excerpts: DataFrame) -> DataFrame:
+    """For each ``clip_id``, one row of ``pixels`` per ``picture_kind``.
 
+    Time runs from left to right. Rows are mel bands, pitch classes from C upwards, or beat lengths from one hop
+    upwards.
+    """
 
-def _excerpts(recording: dict, seconds: float) -> Iterator[dict]:
+    def analyse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            filters = {rate: _filters(rate) for rate in batch["rate"].unique().to_pylist()}
+            for row in (batch.slice(number, 1).to_pylist()[0] for number in range(len(batch))):
+                lines = _line_shares(row["pcm"], row["rate"], row["start"], row["total"], filters[row["rate"]])
+                named = {"clip_id": np.full(len(lines), row["clip_id"]), "line": np.arange(len(lines))}
+                yield pa.record_batch({**named, "cells": from_matrix(lines)})
+
+    kind = F.get(F.lit(list(PICTURE_KINDS)), F.expr(f"int(line div {ROWS})"))
+    return (
+        spread(excerpts)
+        .mapInArrow(analyse, "clip_id bigint, line bigint, cells array<float>")
+        .groupBy("clip_id", kind.alias("picture_kind"), "line")
+        .agg(short_sum("cells", COLUMNS).alias("cells"))
+        .withColumn("peak", F.max(F.array_max("cells")).over(Window.partitionBy("clip_id", "picture_kind")))
+        .withColumn("colours", F.array_join(F.transform("cells", _colour), ""))
+        .groupBy("clip_id", "picture_kind")
+        .agg(F.unhex(F.array_join(ordered_list("colours", "line"), "")).alias("pixels"))
+    )
+
+
+def _colour(value: Column) -> Column:
+    """A cell's three bytes in hexadecimal, by its share of the picture's ``peak``; a spectrum's in decibels."""
+    share = F.zeroifnull(F.try_divide(value, "peak"))
+    in_decibels = F.greatest(1 + 10 * F.log10(share) / _DECIBELS_SHOWN, F.lit(0.0))
+    strength = F.when(F.col("picture_kind") == "spectrum", in_decibels).otherwise(share)
+    shades = np.stack([np.interp(range(256), (0, 127.5, 255), channel) for channel in _PALETTE.T], axis=1)
+    return F.get(F.lit([shade.tobytes().hex() for shade in shades.astype(np.uint8)]), (255 * strength).cast("int"))
+
+
+def _excerpts(audio: bytes | None, seconds: float) -> Iterator[dict]:
+    content = io.BytesIO(audio or b"")
     try:
-        sound = wave.open(io.BytesIO(recording["audio"] or b""))
-    except (wave.Error, EOFError):
+        sound = wave.open(content)
+    except (wave.Error, EOFError, RuntimeError):
+        yield {"reason": "no WAV file of integer samples" if audio else "no audio"}
         return
-    channels, sample_bytes, rate, total, *_ = sound.getparams()
-    step = int(rate * seconds)
-    for start in range(0, total, step) if sample_bytes == 2 and rate * _HOP >= 1 else ():
-        raw = sound.readframes(step)
-        samples = np.frombuffer(raw, "<i2", len(raw) // (2 * channels) * channels)
-        mono = samples.reshape(-1, channels).mean(axis=1).astype("<i2")
-        yield {"clip_id": recording["clip_id"], "start": start, "total": total, "rate": rate, "pcm": mono.tobytes()}
+    channels, width, rate, total, *_ = sound.getparams()
+    if not total or rate * _HOP < 1:
+        yield {"reason": "too few samples"}
+    elif len(audio) - content.tell() < total * channels * width:
+        yield {"reason": "cut off"}
+    else:
+        for start in range(0, total, int(rate * seconds)):
+            samples = np.frombuffer(sound.readframes(int(rate * seconds)), np.uint8).reshape(-1, channels, width)
+            # Single bytes are unsigned. Of wider samples, the two highest bytes count.
+            values = 256 * (samples - 128.0) if width == 1 else samples[:, :, -2:].copy().view("<i2")
+            yield {"start": start, "total": total, "rate": rate, "pcm": values.mean(axis=1).astype("<i2").tobytes()}
 
 
 def _filters(rate: int) -> np.ndarray:
@@ -82,8 +120,8 @@ def _filters(rate: int) -> np.ndarray:
     return np.hstack([mel, (pitch_class == np.arange(ROWS) * 12 // ROWS) & (hertz > 60)]).astype(np.float32)
 
 
-def _column_sums(pcm: bytes, rate: int, start: int, total: int, filters: np.ndarray) -> np.ndarray:
-    """For each column of the picture, the number of the excerpt's frames in it and the sums of their rows."""
+def _line_shares(pcm: bytes, rate: int, start: int, total: int, filters: np.ndarray) -> np.ndarray:
+    """What an excerpt adds to each line of the three pictures: its frames, weighed by their time in each column."""
     size, hop = int(rate * _FRAME), int(rate * _HOP)
     samples = np.pad(np.frombuffer(pcm, "<i2") / np.float32(2**15), (size // 2, size - size // 2))
     power = np.square(np.abs(np.fft.rfft(sliding_window_view(samples, size)[::hop] * np.hanning(size).astype("f4"))))
@@ -94,16 +132,6 @@ def _column_sums(pcm: bytes, rate: int, start: int, total: int, filters: np.ndar
     echoes = onsets[:, None] * sliding_window_view(np.pad(onsets[1:], (0, ROWS)), ROWS)
     times = np.arange(len(onsets))
     tempo = (np.abs(times[:, None] - times) <= ROWS).astype("f4") @ echoes
-    columns = np.minimum((start + hop * times) * COLUMNS // total, COLUMNS - 1)
-    rows = np.hstack([np.ones((len(times), 1), "f4"), bands, tempo])
-    return (np.arange(COLUMNS)[:, None] == columns).astype("f4") @ rows
-
-
-def _paint(parts: list[bytes]) -> list[bytes]:
-    sums = sum(np.frombuffer(part, "f4") for part in parts).reshape(COLUMNS, -1).T
-    means = (sums[1:] / np.maximum(sums[0], 1)).reshape(len(PICTURE_KINDS), ROWS, COLUMNS)
-    strengths = means / np.maximum(means.max(axis=(1, 2), keepdims=True), 1e-20)
-    # The spectrum is shown in decibels, down to 80 below its peak.
-    strengths[0] = 1 + np.log10(np.maximum(strengths[0], 1e-8)) / 8
-    channels = [np.interp(strengths, (0, 0.5, 1), shades) for shades in _PALETTE.T]
-    return [picture.tobytes() for picture in np.stack(channels, axis=-1).astype(np.uint8)]
+    edges = (start + np.minimum(hop * np.arange(len(times) + 1), len(pcm) // 2)) * COLUMNS / total
+    overlaps = np.diff(np.clip(edges[:, None] - np.arange(COLUMNS), 0, 1), axis=0)
+    return np.hstack([bands, tempo]).T @ overlaps.astype("f4")

@@ -96,10 +96,15 @@ def band_profile(pixels: Column | str) -> Column:
     return array_to_vector(_per_picture(averaged, "array<double>", pixels))
 
 
-def fit_classifier(train: DataFrame, n_labels: int, iterations: int = 15) -> LogisticRegressionModel:
-    """Softmax regression of ``label`` on ``features``. Labels without a train row still get a score."""
+def fit_classifier(
+    train: DataFrame, n_labels: int, tolerance: float = 1e-4, max_iterations: int = 500
+) -> LogisticRegressionModel:
+    """Softmax regression of ``label`` on ``features``, fitted until it has converged to the ``tolerance``.
+
+    Labels without a train row still get a score.
+    """
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(n_labels, 2)}}
-    regression = LogisticRegression(family="multinomial", regParam=0.1, maxIter=iterations)
+    regression = LogisticRegression(family="multinomial", regParam=0.1, tol=tolerance, maxIter=max_iterations)
     return regression.fit(train.withMetadata("label", classes))
 
 

@@ -6,13 +6,14 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot import folders
 from earshot.functions.parsing import to_integer
 from earshot.operators import moods
-from earshot.operators.audio import sound_pictures
+from earshot.operators.audio import cut_recordings, sound_pictures
 from earshot.operators.metrics import is_among_best
 from earshot.scratch import materialize, materialize_with
 from earshot.session import concurrently
-from earshot.sources.output import Output
+from earshot.sources.output import Output, require_unique
 from earshot.sources.records import read_records, write_records
 from earshot.sources.tables import read_table
 
@@ -24,17 +25,29 @@ def audio_feature_images(
 ) -> DataFrame:
     """Turn each audio file into pictures of its spectrum, pitch and tempo, to be labelled with moods.
 
-    The files are named ``<clip id>.wav``. They lie under ``files``, or else in the folder ``audio``.
+    The audio is that of the table ``audio_files``, or of all ``files``. A file named ``<number>.wav`` has that
+    number as its clip id, and any other the hash of its path. Every clip without pictures is counted, and kept in
+    ``audio_refused`` with the reason.
     """
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.wav", recursiveFileLookup=True)
-    found = reader.load(files or f"{data_dir}/audio")
-    clip_id = to_integer(F.regexp_extract("path", r"/([0-9]+)\.wav\z", 1))
-    recordings = found.select(clip_id.alias("clip_id"), F.col("content").alias("audio")).where("clip_id is not null")
-    return Output(spark, out_dir).table("sound_pictures", sound_pictures(recordings))
+    if files:
+        number = to_integer(F.regexp_extract("path", r"(?i)/([0-9]+)\.wav\z", 1))
+        found = spark.read.load(files, "binaryFile", recursiveFileLookup=True).withColumnRenamed("content", "audio")
+        recordings = found.select(F.coalesce(number, F.xxhash64("path")).alias("clip_id"), "path", "audio")
+    else:
+        recordings = read_table(spark, data_dir, "audio_files")
+    output = Output(spark, out_dir)
+    clips = output.table("audio_clips", recordings.drop("audio"))
+    require_unique(clips, ["clip_id"])
+    excerpts, refused = cut_recordings(recordings)
+    output.report("audio_load", n_clips=clips.count(), n_refused=output.table("audio_refused", refused).count())
+    return output.table("sound_pictures", sound_pictures(excerpts))
 
 
 def mood_records_pack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Number the moods and pack the labelled pictures into new folders of fixed-length binary records."""
+    """Number the moods and pack the labelled pictures into files of fixed-length binary records.
+
+    Each run fills a numbered folder under ``mood_records``, which takes the last one's place once it is complete.
+    """
     clips, labels = moods.labelled_clips(read_table(spark, data_dir, "mood_clips"))
     names = [row.mood for row in labels.orderBy("label").take(moods.MAX_LABELS + 1)]
     if len(names) > moods.MAX_LABELS:
@@ -42,12 +55,14 @@ def mood_records_pack(spark: SparkSession, data_dir: str, out_dir: str | None =
     record = moods.to_record(F.col("label"), "pixels").alias("record_bytes")
     records = materialize(clips.select("clip_id", "mood", "label", "split_name", record))
     output = Output(spark, out_dir)
+    run = output.new_run("mood_records")
 
     def write(name: str) -> int:
         chosen = records.where(F.col("split_name") == name).select("record_bytes")
-        return write_records(chosen, output.path(f"{name}_records"))
+        return write_records(chosen, f"{run}/{name}")
 
     n_train, n_test = concurrently(spark, *[partial(write, name) for name in _SPLITS])
+    folders.mark_complete(spark, run)
     output.report("mood_records", moods=names, n_train=n_train, n_test=n_test)
     return records
 
@@ -60,9 +75,10 @@ def mood_records_standardize(spark: SparkSession, data_dir: str, records_dir: st
     packed = Output(spark, records_dir)
     if not records_dir:
         mood_records_pack(spark, data_dir, packed.folder)
+    run = packed.last_run("mood_records")
 
     def read(name: str) -> DataFrame:
-        records = read_records(spark, packed.path(f"{name}_records"), moods.RECORD_BYTES)
+        records = read_records(spark, f"{run}/{name}", moods.RECORD_BYTES)
         return records.withColumn("split_name", F.lit(name))
 
     train, test = concurrently(spark, *[partial(read, name) for name in _SPLITS])
@@ -82,7 +98,10 @@ def mood_classifier_top3(spark: SparkSession, data_dir: str, out_dir: str | None
     output = Output(spark, out_dir)
     if n_train:
         path = output.path("mood_model")
-        moods.fit_classifier(described.where("split_name = 'train'"), n_labels).write().overwrite().save(path)
+        model = moods.fit_classifier(described.where("split_name = 'train'"), n_labels)
+        iterations = model.summary.totalIterations
+        output.report("mood_training", iterations=iterations, has_converged=iterations < model.getMaxIter())
+        model.write().overwrite().save(path)
         scored = moods.with_scores(described, LogisticRegressionModel.load(path), n_labels)
     else:
         scored = described.selectExpr("*", f"array_repeat(try_divide(1d, {n_labels}), {n_labels}) as scores")

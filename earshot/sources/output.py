@@ -30,6 +30,12 @@ class Output:
         numbered = (self.path(f"{name}/run_{number:05d}") for number in count())
         return next(folder for folder in numbered if not folders.exists(self.spark, folder))
 
+    def last_run(self, name: str) -> str:
+        """The newest complete folder of those that ``new_run`` has numbered."""
+        if not (runs := folders.complete_children(self.spark, self.path(name))):
+            raise FileNotFoundError(f"no run has finished in {self.path(name)}")
+        return self.path(f"{name}/{runs[-1]}")
+
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a Parquet table and return it as stored."""
         rows.write.parquet(self.path(name), mode="overwrite")

@@ -52,6 +52,10 @@ SCHEMAS = {
     "word_vectors": "token string, vec array<float>",
     "affinity_log": "user_id string, track_id bigint, affinity int, event_time timestamp",
     "mood_clips": "clip_id bigint, mood string, pixels binary",
+    "audio_files": "clip_id bigint, mood string, audio binary",
+    "unspaced_tracks": (
+        "id bigint, category bigint, play_count bigint, track_title string, track_tags string, track_intro string"
+    ),
     "api_responses": (
         "response_id bigint, fetched_at timestamp, endpoint string, request_key string, body string"
     ),

@@ -183,4 +183,4 @@ def odd_rows():
 def with_odd_rows(source, folder):
     """Copy a folder of tables, adding the awkward rows."""
     extra = odd_rows()
-    return write_tables(folder, **{name: stored(source, name) + extra[name] for name in SCHEMAS})
+    return write_tables(folder, **{name: stored(source, name) + extra.get(name, []) for name in SCHEMAS})
