@@ -25,6 +25,11 @@ _HELP = {
     "files": "a file, glob or folder of text to read instead of the job's input table",
     "database": "a file of JDBC options, to read the plays from a database",
     "model_dir": "the folder of a saved model",
+    "model_dirs": "the folders of saved models or chains of steps",
+    "train_files": "triplet files of the training ratings, instead of the job's input table",
+    "vectors_dir": "the folder of saved word vectors, instead of the table word_vectors",
+    "title_files": "segmented title files whose words replace the tracks' own titles",
+    "tracks_table": "the input table that holds the tracks",
     "published_dir": "the output folder in which the similarity tables were published",
     "inbox": "a folder in which Parquet files arrive; without it, the input table is worked off",
     "every": "keep running, and look for new files at this interval, such as '1 minute'",

@@ -6,47 +6,28 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.draws import SEED, lot
+from earshot.functions.draws import SEED, lot, uniform
 from earshot.functions.matrices import to_matrix
-from earshot.scratch import materialize, materialize_with, scratch_path
-from earshot.session import deal_out, spread
+from earshot.scratch import materialize
+from earshot.session import deal_out
 
-# The most rows that one task holds, and the number of rows for which one task grows a whole forest.
-_TASK_ROWS, _WHOLE_FOREST_ROWS = 50_000, 2_000
+# The number of rows for which one task grows a whole forest.
+_WHOLE_FOREST_ROWS = 2_000
 
 
 def score_by_group(
-    samples: DataFrame, group: str, key: Sequence[str], trees: int, seed: int = SEED, task_rows: int = _TASK_ROWS
+    samples: DataFrame, group: str, key: Sequence[str], trees: int, seed: int = SEED, max_examples: int = 50_000
 ) -> DataFrame:
     """Fit a forest to each group's train rows, and give its test rows the probability of label 1 as ``score``.
 
-    Samples have an integer ``group``, a ``key`` within it, ``is_test``, ``label`` and ``features``. Groups that
-    fit into a task are fitted side by side, the larger ones with their trees shared out among several tasks. A
-    group too large for that gets Spark ML's distributed forest.
+    Samples have an integer ``group``, a ``key`` within it, ``is_test``, ``label`` and ``features``. All groups are
+    fitted side by side by the same learner, the larger ones with their trees shared out among several tasks. Of
+    a group with more than ``max_examples`` train rows, each such task learns from its own random sample of about
+    that many. All test rows are scored.
     """
-    samples = materialize(samples)
-    sizes, largest = materialize_with(samples.groupBy(group).count(), "coalesce(max(count), 0)")
-    fits = F.col("count") <= task_rows
-    scored = _score_in_tasks(samples.join(sizes.where(fits), group), group, key, trees, seed)
-    if largest <= task_rows:
-        return scored
-
-    # Stored by group, so that each distributed fit reads only its own rows.
-    spark, large = samples.sparkSession, sizes.where(~fits).select(group)
-    stored, results = scratch_path(spark), scratch_path(spark)
-    samples.join(large, group).write.partitionBy(group).parquet(stored)
-    for (value,) in large.toLocalIterator():
-        rows = spark.read.parquet(f"{stored}/{group}={value}")
-        _score_distributed(rows, trees, seed).write.parquet(f"{results}/{group}={value}")
-    return scored.unionByName(spark.read.schema(scored.schema).parquet(results))
-
-
-def _score_in_tasks(samples: DataFrame, group: str, key: Sequence[str], trees: int, seed: int) -> DataFrame:
     columns = [group, *key, "label"]
 
     def fit_and_vote(rows: pa.Table) -> pa.Table:
@@ -60,9 +41,13 @@ def _score_in_tasks(samples: DataFrame, group: str, key: Sequence[str], trees: i
             scores = _vote(levels, to_matrix(test["features"]), own_trees)
         return test.select(columns).append_column("votes", pa.array(own_trees * scores))
 
+    samples = materialize(samples)
+    sizes = materialize(samples.groupBy(group).agg(F.expr("greatest(count_if(not is_test), 1) as count")))
     shared_out = (
-        samples.selectExpr("*", f"least(ceil(count / {_WHOLE_FOREST_ROWS}), {trees}) as parts")
+        samples.join(sizes, group)
+        .selectExpr("*", f"least(ceil(count / {_WHOLE_FOREST_ROWS}), {trees}) as parts")
         .selectExpr("*", "explode(sequence(0L, parts - 1)) as part")
+        .where(F.col("is_test") | (uniform("examples", seed, group, "part", *key) * F.col("count") < max_examples))
         .withColumn("seed", lot("forest", seed, group, "part"))
     )
     schema = samples.selectExpr(*columns, "double(null) as votes").schema
@@ -70,13 +55,6 @@ def _score_in_tasks(samples: DataFrame, group: str, key: Sequence[str], trees: i
     return votes.groupBy(*columns).agg((F.sum("votes") / trees).alias("score"))
 
 
-def _score_distributed(rows: DataFrame, trees: int, seed: int) -> DataFrame:
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    rows = rows.withColumn("features", array_to_vector("features")).withMetadata("label", two_classes)
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=16, seed=seed).fit(spread(rows.where("not is_test")))
-    return forest.transform(rows.where("is_test")).withColumn("score", vector_to_array("probability")[1])
-
-
 def _grow(features: np.ndarray, labels: np.ndarray, trees: int, generator: np.random.Generator) -> list[tuple]:
     """Grow all trees together on bootstrap samples, level by level, until no node can be split.
 

@@ -1,41 +1,42 @@
-"""Approximate title matches for categories too large to compare every title with every other."""
+"""Approximate title matches, without comparing every title of a category with every other."""
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.vectors import is_nonzero
+from earshot.operators.clusters import fit_centres, with_home
 from earshot.operators.matching import best_titles
+from earshot.operators.meaning import known_words
 from earshot.operators.ordering import running, top_per_group
 from earshot.scratch import materialize, materialize_with
 
-# With how many of its title's other words a common word is filed.
-_COMPANIONS = 3
-
 
-def near_titles(titles: DataFrame, vectors: DataFrame, k: int, window: int = 1000) -> DataFrame:
+def near_titles(
+    titles: DataFrame, vectors: DataFrame, k: int, breadth: float = 5.0, max_themes: int = 1024
+) -> DataFrame:
     """For titles (``category``, ``id``, ``words``), about the ``k`` best others, with exact greedy scores.
 
-    Titles that match well mostly share words. So every title is filed under each of its words, and under a
-    common word several times, each with another word as second key. The sorted file of a category is cut into
-    windows, and titles meet only within these: the work grows with the number of titles, not with its square.
-    A category so small that this saves nothing is matched exactly.
+    Titles that match well have words of like meaning. So the words are clustered into themes, related themes are
+    laid side by side, and every title is filed in that order under each of its words. A category's file of n
+    cards is cut into windows of ``breadth`` × √n, and a title meets those filed within half a window of its own.
+    The work thus grows with n to the power 1.5, by one method at every size.
+
+    ``max_themes`` bounds the centres and the sample that they are fitted to; every word is assigned to one.
     """
-    known = vectors.where(is_nonzero("vec")).select("token")
-    occurrences = titles.select("category", "id", F.explode("words").alias("token"))
-    sizes = titles.groupBy("category").count()
-    large, n_large = materialize_with(sizes.where(f"count > {(_COMPANIONS + 1) * window}"), "count(*)")
-    usable = titles.join(occurrences.join(known, "token"), "id", "left_semi")
-    if n_large:
-        placed = usable.join(_windows(occurrences.join(large, "category", "left_semi"), known, window), "id", "left")
-    else:
-        placed = usable.withColumn("window_no", F.lit(0))
-    cells = placed.selectExpr(
-        "concat_ws('/', category, window_no) as cell",
-        "id",
-        "id as rank",
-        "words",
-        "true as is_probe",
-        "true as is_candidate",
+    cards = _cards(titles, vectors, max_themes)
+    order = ["theme", "token", "companions", "id"]
+    filed = running(cards, ["category"], order, {"card_no": F.lit(1)}, totals={"n_cards": "card_no"})
+    width = f"greatest(ceil({breadth}d * sqrt(n_cards)), {2 * k})"
+    windows = (
+        filed.withColumn("place", F.expr(f"(card_no - 1) / {width}"))
+        .selectExpr("id", "place", "explode(array(floor(place + 0.5d) - 1, floor(place + 0.5d))) as window_no")
+        .groupBy("id", "window_no")
+        .agg(F.expr("bool_or(window_no = floor(place)) as is_probe"))
+    )
+    cells = windows.join(titles, "id").selectExpr(
+        "concat_ws('/', category, window_no) as cell", "id", "id as rank", "words", "is_probe", "true as is_candidate"
     )
     scores = (
         best_titles(cells, vectors, k + 1)
@@ -48,21 +49,29 @@ def near_titles(titles: DataFrame, vectors: DataFrame, k: int, window: int = 100
     return top_per_group(scores, ["id"], [F.desc("score"), "match_id"], k)
 
 
-def _windows(occurrences: DataFrame, known: DataFrame, window: int) -> DataFrame:
-    """The windows, as ``window_no``, in which each title's ``id`` is filed."""
-    uses = occurrences.groupBy("category", "token").agg(F.count("*").alias("uses"))
-    frequencies = materialize(uses.join(known, "token"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("uses", "token")))
-    titles = occurrences.join(frequencies, ["category", "token"]).groupBy("category", "id").agg(by_rarity.alias("keys"))
+def _cards(titles: DataFrame, vectors: DataFrame, max_themes: int) -> DataFrame:
+    """A row for each known word of each title. ``companions``, its two commonest other words, order a word's cards."""
+    occurrences = titles.select("category", "id", F.explode(F.array_distinct("words")).alias("token"))
+    uses = materialize(occurrences.groupBy("category", "token").agg(F.count("*").alias("uses")))
+    themes = _themes(known_words(vectors).join(uses, "token", "left_semi"), max_themes)
+    commonest_first = F.sort_array(F.collect_list(F.struct("uses", F.struct("theme", "token").alias("word"))), False)
+    return materialize(
+        occurrences.join(materialize(uses.join(themes, "token")), ["category", "token"])
+        .groupBy("category", "id")
+        .agg(commonest_first.word.alias("words"))
+        .selectExpr("*", "explode(words) as word")
+        .selectExpr("category", "id", "word.*", "slice(array_remove(slice(words, 1, 3), word), 1, 2) as companions")
+    )
 
-    def following(steps: str) -> str:
-        return f"if({steps} < size(keys), keys[(n + {steps}) % size(keys)].token, '')"
 
-    filings = f"if(key.uses > {window}, greatest(least(size(keys) - 1, {_COMPANIONS}), 1), 1)"
-    cards = (
-        titles.selectExpr("*", "posexplode(keys) as (n, key)")
-        .selectExpr("*", f"explode(sequence(1, {filings})) as step")
-        .selectExpr("category", "id", "key.*", f"{following('step')} as second", f"{following('step + 1')} as third")
-    )
-    filed = running(cards, ["category"], ["uses", "token", "second", "third", "id"], {"card_no": F.lit(1)})
-    return filed.selectExpr("id", f"(card_no - 1) div {window} as window_no").distinct()
+def _themes(words: DataFrame, max_themes: int) -> DataFrame:
+    """Each ``token`` with its ``theme``: its cluster, numbered along a tour that always goes to the closest next."""
+    words, count = materialize_with(words.selectExpr("token as id", "vec"), "count(*)")
+    if not count:
+        return words.selectExpr("id as token", "0L as theme")
+    centres = fit_centres(words, min(4 * math.isqrt(count), max_themes), "cosine")
+    closeness, tour = centres @ centres.T, [0]
+    for _ in centres[1:]:
+        closeness[:, tour[-1]] = -np.inf
+        tour.append(closeness[tour[-1]].argmax())
+    return with_home(words, centres[tour], "cosine").selectExpr("id as token", "cell as theme")

@@ -1,60 +1,96 @@
 """Cutting text that is written without spaces into its likeliest words."""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import string
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.text import terms, words
 from earshot.scratch import materialize_with
 from earshot.session import deal_out
 
+# Texts and lexicon are joined on a word's first few letters. The join also compares the letters of a short
+# window; the rare words that are longer are verified afterwards.
+_KEY_LETTERS, _WINDOW_LETTERS = 3, 16
+
+# What stands apart among the characters that no word covers: a run of Han characters, of other letters, or of digits.
+_UNKNOWN_WORD = r"\p{IsHan}+|[\p{L}\p{M}&&[^\p{IsHan}]]+|[0-9]+"
+
 
 def segment(texts: DataFrame, text: str, word_counts: DataFrame) -> DataFrame:
     """Replace a text column by its ``words``, given how often (``n``) each ``token`` occurs in spaced text.
 
     The other columns must identify a row. Every place where a word could start is joined to the lexicon, which
-    may be of any size; of the words found, each text takes the sequence with the greatest probability. White
-    space and commas always separate, and characters that no word covers stay together as a word of their own.
+    may be of any size; of the words found, each text takes the sequence with the greatest probability. Case in A-Z
+    is ignored but kept, and numbers stay whole. White space and commas always separate. Characters that no word
+    covers are split only where the script changes.
     """
     key = [column for column in texts.columns if column != text]
-    lexicon, total, longest = materialize_with(
-        word_counts.select("token", "n"), "coalesce(sum(n), 1)", "coalesce(max(length(token)), 1)"
-    )
     cleaned = deal_out(texts, *key).select(*key, F.array_join(terms(text), " ").alias("text"))
-    # Slicing characters costs the same anywhere in a text, whereas a substring costs more the later it starts.
-    tails = f"transform(letters, (letter, k) -> array_join(slice(letters, k + 1, {longest}), ''))"
-    found = (
-        cleaned.withColumn("letters", F.split("text", ""))
-        .selectExpr(*key, f"posexplode({tails}) as (start, tail)")
-        .selectExpr("*", "explode(sequence(1, greatest(length(tail), 1))) as size")
-        .withColumn("token", F.expr("left(tail, size)"))
-        .join(lexicon, "token")
+    is_whole = f"word.size <= {_WINDOW_LETTERS} or word.hash = xxhash64(slice(folded, word.start + 1, word.size))"
+    verified = F.expr(f"filter(coalesce(found, array()), word -> {is_whole})")
+    return (
+        cleaned.join(_words_found(cleaned, key, word_counts), key, "left")
+        .withColumns({"letters": F.split("text", ""), "folded": F.split(_folded("text"), "")})
+        .withColumn("cuts", _best_cuts(verified, F.length("text")))
+        .select(*key, words(_with_spaces(F.col("letters"), F.col("cuts"))).alias("words"))
+    )
+
+
+def _folded(text: str) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _words_found(texts: DataFrame, key: list[str], word_counts: DataFrame) -> DataFrame:
+    """For each text, the words ``found`` in it by start, each with its ``gain`` over leaving its letters unknown."""
+    counts = word_counts.where("token not rlike '^[0-9]*$'").groupBy(_folded("token").alias("token")).sum("n")
+    lexicon, total, key_sizes = materialize_with(
+        counts.toDF("token", "n").withColumn("head", F.left("token", F.lit(_KEY_LETTERS))),
+        "coalesce(sum(n), 0) + 1",
+        "collect_set(length(head))",
+    )
+    windows = f"transform(letters, (letter, k) -> array_join(slice(letters, k + 1, {_WINDOW_LETTERS}), ''))"
+    # An unknown letter costs as much as two words that occur once.
+    entries = lexicon.selectExpr(
+        "head",
+        f"left(token, {_WINDOW_LETTERS}) as opening",
+        "length(token) as size",
+        f"2 * length(token) * ln({total}) - ln({total} / n) as gain",
+        "xxhash64(split(token, '')) as hash",
+    )
+    return (
+        texts.withColumn("letters", F.split(_folded("text"), ""))
+        .selectExpr(*key, f"posexplode({windows}) as (start, window)")
+        .withColumn("head", F.explode(F.array(*[F.left("window", F.lit(size)) for size in key_sizes or [1]])))
+        .join(entries, "head")
+        .where("startswith(window, opening)")
         .groupBy(*key)
-        .agg(F.expr(f"sort_array(collect_list(struct(start, size, ln({total + 1} / n) as cost))) as found"))
+        .agg(F.expr("sort_array(collect_list(struct(start, size, gain, hash))) as found"))
     )
 
-    @F.arrow_udf("string")
-    def spaced(*columns: pa.Array) -> pa.Array:
-        return pa.array(map(_spaced, *[column.to_pylist() for column in columns]), pa.string())
-
-    unknown_cost = F.lit(2) * F.log(F.lit(total + 1.0))
-    best = spaced("text", "found.start", "found.size", "found.cost", unknown_cost)
-    return cleaned.join(found, key, "left").select(*key, words(best).alias("words"))
-
-
-def _spaced(text: str, starts: list | None, sizes: list | None, costs: list | None, unknown_cost: float) -> str:
-    """The text with spaces around the words on its cheapest path. The words must be sorted by start."""
-    found = list(zip(starts or [], sizes or [], costs or []))
-    rest, word_at = [0.0] * (len(text) + 1), [0] * len(text)
-    for position in reversed(range(len(text))):
-        rest[position] = rest[position + 1] + unknown_cost
-        while found and found[-1][0] == position:
-            _, size, cost = found.pop()
-            if cost + rest[position + size] < rest[position]:
-                rest[position], word_at[position] = cost + rest[position + size], size
-    pieces, position = [], 0
-    while position < len(text):
-        size = word_at[position]
-        pieces.append(f" {text[position : position + size]} " if size else text[position])
-        position += size or 1
-    return "".join(pieces)
+
+def _best_cuts(found: Column, length: Column) -> Column:
+    """0, the start and end of each word on the path of greatest gain, and the text's length (Viterbi's search).
+
+    At each word, only the best path that has ended by its start is kept, beside those that reach further.
+    """
+
+    def path(gain: Column, end: Column, cuts: Column) -> Column:
+        return F.struct(gain.alias("gain"), end.alias("end"), cuts.alias("cuts"))
+
+    def advance(paths: Column, word: Column) -> Column:
+        end, best = word.start + word.size, F.array_max(F.filter(paths, lambda other: other.end <= word.start))
+        extended = path(best.gain + word.gain, end, F.concat_ws(" ", best.cuts, word.start, end))
+        return F.concat(F.filter(paths, lambda other: other.end > word.start), F.array(best, extended))
+
+    # The cuts are kept as text, which Spark copies much faster than an array.
+    best = F.array_max(F.aggregate(found, F.array(path(F.lit(0.0), F.lit(0), F.lit("0"))), advance))
+    return F.split(F.concat_ws(" ", best.cuts, length), " ").cast("array<int>")
+
+
+def _with_spaces(letters: Column, cuts: Column) -> Column:
+    def piece(end: Column, number: Column) -> Column:
+        content = F.array_join(F.slice(letters, cuts[number] + 1, end - cuts[number]), "")
+        return F.when(number % 2 == 0, F.regexp_replace(content, _UNKNOWN_WORD, " $0 ")).otherwise(content)
+
+    return F.array_join(F.transform(F.slice(cuts, 2, F.size(cuts)), piece), " ")

@@ -1,4 +1,7 @@
-"""Jobs that model tracks by their content: categories, tag embeddings and uploaders' tastes."""
+"""Jobs that model tracks by their content: categories, tag embeddings and uploaders' tastes.
+
+``vectors_dir`` names vectors saved by a training job, and ``title_files`` the segmented titles of ``tracks_table``.
+"""
 
 from functools import partial
 
@@ -17,6 +20,7 @@ from earshot.operators.projection import principal_plane
 from earshot.plans.evaluation import report_curves
 from earshot.scratch import materialize
 from earshot.session import concurrently
+from earshot.sources.inputs import input_tracks, input_vectors
 from earshot.sources.output import Output
 from earshot.sources.tables import read_table
 
@@ -24,22 +28,38 @@ from earshot.sources.tables import read_table
 AFFINITY_FEATURES = ("duration", "play_count", "day_of_week", "hour_of_day", "upload_year", "predicted_category")
 
 
-def _content(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _content(
+    spark: SparkSession, data_dir: str, vectors_dir: str | None, title_files: str | None = None, table: str = "tracks"
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The tracks of the listed categories, the categories and the word vectors."""
     categories = read_table(spark, data_dir, "categories")
-    tracks = listed_tracks(read_table(spark, data_dir, "tracks"), categories)
-    return tracks, categories, read_table(spark, data_dir, "word_vectors")
+    tracks = listed_tracks(input_tracks(spark, data_dir, table, title_files), categories)
+    return tracks, categories, input_vectors(spark, data_dir, vectors_dir)
 
 
-def category_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def category_prediction(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    vectors_dir: str | None = None,
+    title_files: str | None = None,
+    tracks_table: str = "tracks",
+) -> DataFrame:
     """Predict each track's category from the meaning of its tags, falling back on its other text."""
-    return Output(spark, out_dir).table("category_predictions", predict_categories(*_content(spark, data_dir)))
+    predicted = predict_categories(*_content(spark, data_dir, vectors_dir, title_files, tracks_table))
+    return Output(spark, out_dir).table("category_predictions", predicted)
 
 
-def category_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_accuracy(
+    spark: SparkSession,
+    data_dir: str,
+    vectors_dir: str | None = None,
+    title_files: str | None = None,
+    tracks_table: str = "tracks",
+) -> DataFrame:
     """Report how often the predicted category is the true one, with its binomial error."""
     is_correct = F.expr("predicted_category = category and basis != 'none'")
-    return predict_categories(*_content(spark, data_dir)).agg(
+    return predict_categories(*_content(spark, data_dir, vectors_dir, title_files, tracks_table)).agg(
         F.count("*").alias("n_tracks"),
         F.count_if(is_correct).alias("n_correct"),
         F.expr("count_if(basis = 'none') as n_unpredicted"),
@@ -47,9 +67,9 @@ def category_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tag_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_category_report(spark: SparkSession, data_dir: str, vectors_dir: str | None = None) -> DataFrame:
     """Show per category how close its tracks' tags come in meaning to the category's own name."""
-    tracks, categories, vectors = _content(spark, data_dir)
+    tracks, categories, vectors = _content(spark, data_dir, vectors_dir)
     figures = [F.expr(f"round({name}(closeness), {DECIMALS}) as {name}_closeness") for name in ("mean", "max", "min")]
     report = (
         tag_closeness(tracks, categories, vectors)
@@ -59,15 +79,17 @@ def tag_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed(categories).join(report, "category")
 
 
-def track_tag_embeddings(spark: SparkSession, data_dir: str, size: int = 400) -> DataFrame:
+def track_tag_embeddings(
+    spark: SparkSession, data_dir: str, size: int = 400, vectors_dir: str | None = None
+) -> DataFrame:
     """Give every track one unit vector for the meaning of its tags."""
     tags = read_table(spark, data_dir, "tracks").select("id", "track_tags")
-    return text_embeddings(tags, "track_tags", read_table(spark, data_dir, "word_vectors"), size)
+    return text_embeddings(tags, "track_tags", input_vectors(spark, data_dir, vectors_dir), size)
 
 
-def track_tag_map(spark: SparkSession, data_dir: str, size: int = 400) -> DataFrame:
+def track_tag_map(spark: SparkSession, data_dir: str, size: int = 400, vectors_dir: str | None = None) -> DataFrame:
     """Project tracks, by the meaning of their tags, and their categories, by their names, onto one plane."""
-    tracks, categories, vectors = _content(spark, data_dir)
+    tracks, categories, vectors = _content(spark, data_dir, vectors_dir)
     in_use = listed(categories).join(tracks.select("category").distinct(), "category")
     texts = tracks.selectExpr("'track' as point_kind", "id", "category", "track_tags as text").union(
         in_use.selectExpr("'category'", "category as id", "category", "category_name")
@@ -97,9 +119,14 @@ def uploader_affinity_model(
     min_tracks: int = 10,
     trees: int = 25,
     seed: int = SEED,
+    max_examples: int = 50_000,
+    vectors_dir: str | None = None,
 ) -> DataFrame:
-    """Fit each uploader's own random forest, and test it on a held-out upload and a foreign track."""
-    tracks, categories, vectors = _content(spark, data_dir)
+    """Fit each uploader's own random forest, and test it on a held-out upload and a foreign track.
+
+    ``max_examples`` bounds the labelled rows from which any one tree is grown.
+    """
+    tracks, categories, vectors = _content(spark, data_dir, vectors_dir)
 
     def track_features() -> DataFrame:
         described = tracks.select("id", "duration", "play_count", *upload_calendar(F.col("created_at")))
@@ -113,7 +140,8 @@ def uploader_affinity_model(
         return samples.agg(F.expr("bool_or(split_name = 'test') as is_test"))
 
     features, samples = concurrently(spark, track_features, labelled_tracks)
-    scored = score_by_group(samples.join(features, "track_id"), "announcer_id", ["track_id"], trees, seed)
+    described = samples.join(features, "track_id")
+    scored = score_by_group(described, "announcer_id", ["track_id"], trees, seed, max_examples)
     output = Output(spark, out_dir)
     scores = output.table("affinity_scores", scored.select("announcer_id", "label", "track_id", "score"))
     report_curves(output, "affinity", scores, "score")

@@ -5,12 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions.lists import ordered_list
 from earshot.operators import feeds
 from earshot.operators.related import POOL_SIZE, audit_lists, blend_lists, match_lists, most_played
+from earshot.plans.related import title_match_lists
+from earshot.plans.words import learn_word_model, text_segmentation
 from earshot.scratch import materialize_with
 from earshot.session import concurrently
-from earshot.sources.inputs import input_lists, input_match_lists
+from earshot.sources.inputs import input_lists, input_match_lists, input_vectors
 from earshot.sources.lines import first_lines, input_lines, last_lines, refused_lines
+from earshot.sources.models import is_saved
 from earshot.sources.output import Output, require_unique
 from earshot.sources.similarity import (
     LIST_COLUMNS,
@@ -106,3 +110,31 @@ def catalogue_to_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     table = similarity_table(output, "match")
     table.upsert(output.stage("match_lists", build), version=0)
     return output.stage("feeds", lambda: _feeds(spark, data_dir, table.read()))
+
+
+def raw_text_to_match_lists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the content chain from unspaced text: cut it, train word vectors on it, match the titles and publish.
+
+    The result has a row for each word and for each list. Other jobs can take ``word_model`` and
+    ``segmented_title`` under ``out_dir`` as their ``vectors_dir`` and ``title_files``. Started again with the same
+    ``out_dir``, it goes on after the last stage that finished.
+    """
+    output = Output(spark, out_dir)
+    learnt = {"vectors_dir": output.path("word_model"), "title_files": output.path("segmented_title")}
+    segmented = output.stage("segmented_text", lambda: text_segmentation(spark, data_dir, output.folder))
+    if not is_saved(spark, learnt["vectors_dir"]):
+        in_order = ordered_list("words", F.array_position(F.lit(["title", "tags", "intro"]), F.col("field")))
+        learn_word_model(output, segmented.groupBy("id").agg(F.flatten(in_order).alias("tokens")))
+    match = partial(title_match_lists, spark, data_dir, output.folder, tracks_table="unspaced_tracks", **learnt)
+    table = similarity_table(output, "match")
+    table.upsert(output.stage("match_lists", match), version=0)
+
+    titles = segmented.where("field = 'title'").selectExpr("id as track_id", "words as title_words")
+    lists = table.read().join(titles, "track_id")
+    vectors = input_vectors(spark, data_dir, learnt["vectors_dir"])
+    return vectors.selectExpr("'word' as row_kind", "token as row_key", "vec").unionByName(
+        lists.selectExpr(
+            "'list' as row_kind", "string(track_id) as row_key", "cat_id", "track_rank", "title_words", "similar_tracks"
+        ),
+        allowMissingColumns=True,
+    )

@@ -1,6 +1,7 @@
 """Jobs that build text corpora, learn word vectors from them, and query word vectors.
 
 ``files`` are corpus files with one sentence per line; without them each track's text is a sentence.
+``vectors_dir`` names vectors saved by a training job, to use instead of the table ``word_vectors``.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ from earshot.operators.segmentation import segment
 from earshot.operators.skipgram import train_vectors
 from earshot.scratch import materialize, materialize_with
 from earshot.session import concurrently, spread
-from earshot.sources.inputs import input_sentences
+from earshot.sources.inputs import input_sentences, input_vectors
 from earshot.sources.lines import LINE_KEY, first_lines, input_lines
 from earshot.sources.models import load_model, save_model
 from earshot.sources.output import Output
@@ -54,26 +55,30 @@ def page_corpus_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     return lines
 
 
-def segment_tracks(tracks: DataFrame, sentences: DataFrame, output: Output, min_count: int = 2) -> DataFrame:
-    """Cut the tracks' titles, tags and intros into the words of some sentences, and write a folder for each."""
+def text_segmentation(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files: str | None = None,
+    vectors_dir: str | None = None,
+) -> DataFrame:
+    """Cut the titles, tags and intros of ``unspaced_tracks`` into words, and write 'id ， words' files of each.
+
+    The lexicon comes from other text: the words of the spaced corpus with their counts, and the words that have
+    a vector.
+    """
     fields = {"title": "track_title", "tags": "track_tags", "intro": "track_intro"}
-    named = tracks.select("id", *[F.translate(text, SEGMENT_MARK, " ").alias(name) for name, text in fields.items()])
-    texts = named.unpivot("id", list(fields), "field", "text")
-    segmented = materialize(segment(texts, "text", corpus.word_counts(sentences, min_count)))
+    named = [F.translate(text, SEGMENT_MARK, " ").alias(name) for name, text in fields.items()]
+    texts = read_table(spark, data_dir, "unspaced_tracks").select("id", *named).unpivot("id", None, "field", "text")
+    counted = corpus.word_counts(input_sentences(spark, data_dir, files), 1)
+    lexicon = counted.union(input_vectors(spark, data_dir, vectors_dir).selectExpr("token", "1L"))
+    segmented, output = materialize(segment(texts, "text", lexicon)), Output(spark, out_dir)
     line = F.concat_ws(" ", "id", F.lit(SEGMENT_MARK), "words")
     writes = [partial(output.lines, f"segmented_{name}", segmented.where(f"field = '{name}'"), line) for name in fields]
-    concurrently(output.spark, *writes)
+    concurrently(spark, *writes)
     return segmented
 
 
-def text_segmentation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None, min_count: int = 2
-) -> DataFrame:
-    """Cut unspaced titles, tags and intros into the words of a spaced corpus, and write 'id ， words' files."""
-    tracks, sentences = read_table(spark, data_dir, "tracks"), input_sentences(spark, data_dir, files)
-    return segment_tracks(tracks, sentences, Output(spark, out_dir), min_count)
-
-
 def corpus_vocabulary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None, min_count: int = 5
 ) -> DataFrame:
@@ -107,6 +112,22 @@ def skipgram_negatives(
     return corpus.with_noise_words(pairs, words, count, seed).toDF("centre_index", "context_index", "negatives")
 
 
+def learn_word_model(
+    output: Output,
+    sentences: DataFrame,
+    size: int = 400,
+    window: int = 5,
+    passes: int = 15,
+    min_count: int = 5,
+    seed: int = SEED,
+) -> DataFrame:
+    """Train vectors on some sentences, save them as ``word_model``, and return them as loaded again."""
+    settings = {"size": size, "window": window, "passes": passes, "seed": seed}
+    learnt = train_vectors(sentences, corpus.vocabulary(sentences, min_count), **settings)
+    save_model(output.path("word_model"), learnt, {**settings, "min_count": min_count})
+    return load_model(output.spark, output.path("word_model"))[0]
+
+
 def train_word_vectors(
     spark: SparkSession,
     data_dir: str,
@@ -120,37 +141,42 @@ def train_word_vectors(
 ) -> DataFrame:
     """Learn skip-gram word vectors, and save them as ``word_model`` and as 'token v1 v2 ...' text."""
     sentences, output = input_sentences(spark, data_dir, files), Output(spark, out_dir)
-    settings = {"size": size, "window": window, "passes": passes, "seed": seed}
-    learnt = train_vectors(sentences, corpus.vocabulary(sentences, min_count), **settings)
-    save_model(output.path("word_model"), learnt, {**settings, "min_count": min_count})
-    vectors, _ = load_model(spark, output.path("word_model"))
+    vectors = learn_word_model(output, sentences, size, window, passes, min_count, seed)
     output.lines("word_vector_files", spread(vectors), F.expr("concat_ws(' ', token, cast(vec as array<string>))"))
     return vectors
 
 
-def nearest_words(spark: SparkSession, data_dir: str, k: int = 20, words: Sequence[str] | None = None) -> DataFrame:
+def nearest_words(
+    spark: SparkSession, data_dir: str, k: int = 20, words: Sequence[str] | None = None, vectors_dir: str | None = None
+) -> DataFrame:
     """List for every word the words closest in meaning, itself included."""
-    return closest_words(read_table(spark, data_dir, "word_vectors"), k, words)
+    return closest_words(input_vectors(spark, data_dir, vectors_dir), k, words)
 
 
-def catalogue_word_map(spark: SparkSession, data_dir: str, size: int = 400, min_count: int = 5) -> DataFrame:
+def catalogue_word_map(
+    spark: SparkSession, data_dir: str, size: int = 400, min_count: int = 5, vectors_dir: str | None = None
+) -> DataFrame:
     """Project the known words that the catalogue uses onto a plane, each with its number of occurrences."""
     counts = corpus.word_counts(input_sentences(spark, data_dir), min_count)
-    used = materialize(counts.join(known_words(read_table(spark, data_dir, "word_vectors")), "token"))
+    used = materialize(counts.join(known_words(input_vectors(spark, data_dir, vectors_dir)), "token"))
     return principal_plane(used, "vec", size).project(used, "vec")
 
 
-def analogy_answers(spark: SparkSession, data_dir: str, question_files: str | None = None) -> DataFrame:
+def analogy_answers(
+    spark: SparkSession, data_dir: str, question_files: str | None = None, vectors_dir: str | None = None
+) -> DataFrame:
     """Answer a batch of 'a is to b as c is to what' questions; 'unknown' if a word has no vector."""
     questions = parse_analogies(input_lines(spark, data_dir, "analogies", question_files)).where("is_good")
-    guessed = with_guesses(questions, read_table(spark, data_dir, "word_vectors"))
+    guessed = with_guesses(questions, input_vectors(spark, data_dir, vectors_dir))
     return guessed.select(*LINE_KEY, *QUESTION, F.coalesce(first_guess(), F.lit("unknown")).alias("answer"))
 
 
-def analogy_accuracy(spark: SparkSession, data_dir: str, question_files: str | None = None) -> DataFrame:
+def analogy_accuracy(
+    spark: SparkSession, data_dir: str, question_files: str | None = None, vectors_dir: str | None = None
+) -> DataFrame:
     """Measure word vectors by the share of analogies they solve. Lines without four known words are skipped."""
     lines = parse_analogies(input_lines(spark, data_dir, "analogies", question_files))
-    vectors = read_table(spark, data_dir, "word_vectors")
+    vectors = input_vectors(spark, data_dir, vectors_dir)
     answers = known_words(vectors).selectExpr("token as word_d", "true as is_known")
     is_question, expected = F.expr("is_known and guesses is not null"), F.col("word_d")
     is_correct = F.when(is_question, first_guess(allowed=expected).eqNullSafe(expected))

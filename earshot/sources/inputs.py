@@ -11,17 +11,18 @@ from earshot.operators.factors import FactorModel
 from earshot.scratch import materialize
 from earshot.session import spread
 from earshot.sources.database import read_database
-from earshot.sources.lines import first_lines, input_lines, last_lines, read_text
-from earshot.sources.models import load_factors, step_path
+from earshot.sources.lines import first_lines, input_lines, last_lines, read_lines, read_text
+from earshot.sources.models import load_factors, load_model, step_path
 from earshot.sources.output import Output
 from earshot.sources.similarity import LIST_COLUMNS, LIST_KEY, parse_list_files, read_published, similarity_table
-from earshot.sources.tables import read_table, table_path
-from earshot.sources.text_formats import parse_triplets
+from earshot.sources.tables import SCHEMAS, read_table, table_path
+from earshot.sources.text_formats import parse_segmented, parse_triplets
 
 
-def read_triplets(spark: SparkSession, files: str, binary: bool = False) -> DataFrame:
-    """The ratings on the good lines of triplet files."""
-    return parse_triplets(read_text(spark, files), binary).where("is_good").select("user_id", "song_id", "rating")
+def input_triplets(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
+    """Held-out ratings: those of triplet ``files``, or else of the triplet files in the ``file_lines`` table."""
+    lines = read_text(spark, files) if files else input_lines(spark, data_dir, "triplets")
+    return parse_triplets(lines).where("is_good").select("user_id", "song_id", "rating")
 
 
 def input_ratings(
@@ -32,7 +33,7 @@ def input_ratings(
     ``database`` holds JDBC options, and may name another ``dbtable``. It is read in ranges of the artist.
     """
     if files:
-        return read_triplets(spark, files)
+        return input_triplets(spark, data_dir, files)
     if database:
         connection = dict(database)
         return read_database(spark, connection, connection.pop("dbtable", table), "artist_vendor_id")
@@ -52,6 +53,28 @@ def input_model(
     return FactorModel.from_table(read_table(spark, data_dir, "starter_factors"))
 
 
+def input_vectors(spark: SparkSession, data_dir: str, vectors_dir: str | None = None) -> DataFrame:
+    """The word vectors that a training job saved in ``vectors_dir``, or else those of the input table."""
+    if vectors_dir:
+        return load_model(spark, vectors_dir)[0].select("token", "vec")
+    return read_table(spark, data_dir, "word_vectors")
+
+
+def input_tracks(
+    spark: SparkSession, data_dir: str, table: str = "tracks", title_files: str | None = None
+) -> DataFrame:
+    """A table of tracks with the catalogue's columns, null where it lacks one.
+
+    A track that has a line in the segmented ``title_files`` gets the words of its last such line as its title.
+    """
+    tracks = spark.read.schema(SCHEMAS["tracks"]).parquet(table_path(data_dir, table))
+    if not title_files:
+        return tracks
+    cut = last_lines(parse_segmented(read_lines(spark, title_files)), ["track_id"])
+    titled = tracks.join(materialize(cut.selectExpr("track_id as id", "array_join(words, ' ') as cut")), "id", "left")
+    return titled.withColumn("track_title", F.coalesce("cut", "track_title")).drop("cut")
+
+
 def input_sentences(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """Sentences as ``id`` and ``tokens``: the lines of corpus ``files``, or else the text of each track."""
     if files:

@@ -19,7 +19,7 @@ def test_each_group_gets_its_own_forest_whatever_its_size(spark):
     alike = [(3, n, n == 0, n % 2, [1.0] * 4) for n in range(9)]
     only_likes = [(4, n, n == 0, 1, [float(n)] * 4) for n in range(3)]
     schema = "owner long, id long, is_test boolean, label int, features array<double>"
-    scored = score_by_group(frame(spark, samples + alike + only_likes, schema), "owner", ["id"], 25, task_rows=2500)
+    scored = score_by_group(frame(spark, samples + alike + only_likes, schema), "owner", ["id"], 25, max_examples=2200)
     groups = brute.grouped(rows(scored), "owner")
     assert all(len(groups[group]) == 60 and brute.auc(groups[group], "score") > 0.9 for group in range(3))
     assert 0.3 < groups[3][0]["score"] < 0.7 and groups[4][0]["score"] == 1
@@ -40,12 +40,22 @@ def test_held_out_intros_are_cut_where_their_spaces_were(spark, larger_dir):
 
 
 def test_segmented_titles_can_be_loaded_again(spark, tmp_path):
-    titles = [(1, "track", "sunlight，flowerxyzsun"), (2, "track", "sunflower, 月光曲"), (3, "track", None)]
-    folder = write_tables(tmp_path, tracks=titles)
-    (tmp_path / "corpus.txt").write_text("sun light flower sunflower 月光 曲\n" * 2, "utf-8")
+    titles = ["Sunlight，flowerxyz246sun", "sunflower, 月光曲", None]
+    unspaced = [(number, None, None, title) for number, title in enumerate(titles, 1)]
+    folder = write_tables(tmp_path, unspaced_tracks=unspaced, word_vectors=[("月光", [1.0])])
+    (tmp_path / "corpus.txt").write_text("sun light flower sunflower 24\n" * 2, "utf-8")
     words.text_segmentation(spark, folder, folder, f"{folder}/corpus.txt")
     assert tuples(loads.segmented_titles_load(spark, "", f"{folder}/segmented_title")) == [
-        (1, ["sun", "light", "flower", "xyz", "sun"]),
+        (1, ["Sun", "light", "flower", "xyz", "246", "sun"]),
         (2, ["sunflower", "月光", "曲"]),
         (3, []),
     ]
+
+
+def test_a_very_long_word_is_verified_in_full_and_costs_other_texts_nothing(spark):
+    endless = "ab" * 50_000
+    lexicon = frame(spark, [(f"x{endless}", 1), ("ab", 5), ("x", 5)], "token string, n long")
+    texts = frame(spark, [(1, "x" + "ab" * 2000), (2, "x" + "q" * 30), (3, "abx" + "q" * 40)], "id long, text string")
+    more = frame(spark, [("x" + "q" * 40, 1)], "token string, n long")
+    expected = [(1, ["x", *["ab"] * 2000]), (2, ["x", "q" * 30]), (3, ["ab", "x" + "q" * 40])]
+    assert tuples(segment(texts, "text", lexicon.union(more))) == expected
