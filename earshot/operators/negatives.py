@@ -12,12 +12,14 @@ from earshot.operators.ordering import repeat_rows, with_position
 from earshot.operators.ratings import PAIR
 
 
-def uniform_negatives(positives: DataFrame, observed: DataFrame, seed: int = SEED) -> DataFrame:
-    """For each positive pair, one song for its user, drawn uniformly from all observed songs.
+def uniform_negatives(
+    positives: DataFrame, observed: DataFrame, seed: int = SEED, among: DataFrame | None = None
+) -> DataFrame:
+    """For each positive pair, one song for its user, drawn uniformly from those ``among`` or else all observed.
 
     Draws that hit an observed pair are dropped and not repeated.
     """
-    songs = number_sorted(observed, "song_id").withColumnRenamed("raw_id", "song_id")
+    songs = number_sorted(observed if among is None else among, "song_id").withColumnRenamed("raw_id", "song_id")
     draws = repeat_rows(positives.groupBy("user_id").count(), "count", "draw_no")
     drawn = draws.withColumn("id_index", below(max(songs.count(), 1), "uniform", seed, "user_id", "draw_no"))
     unobserved = drawn.join(songs, "id_index").join(observed, PAIR, "left_anti")

@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +34,9 @@ _MIN_TASK_NUMBERS, _BLOCK_NUMBERS, _SHARD_NUMBERS = 400_000, 4_000_000, 32_000_0
 
 _CHECKPOINT_STEPS = 10
 
+# How many large summaries one task merges.
+_TREE_FAN_IN = 32
+
 # The number of a shard or block, which is also its partition, and a record for it.
 Keyed = tuple[int, Record]
 
@@ -59,8 +62,8 @@ class _Layout(NamedTuple):
         shards = max(math.ceil(n_pairs / shard_pairs), min(n_cores, n_pairs * width // _MIN_TASK_NUMBERS), 2)
 
         def blocks(vectors: int, copies: int) -> int:
-            busy = min(math.ceil(min(vectors * copies, n_pairs) * width / _MIN_TASK_NUMBERS), shards // 2)
-            return max(math.ceil(vectors * width / _BLOCK_NUMBERS), busy, shards // 8, 1)
+            busy = min(math.ceil(min(vectors * copies, n_pairs) * width / _MIN_TASK_NUMBERS), shards // 2, n_cores)
+            return max(math.ceil(vectors * width / _BLOCK_NUMBERS), busy, 1)
 
         # Shards are ranges of left ids, so a left vector goes to about one of them and a right vector to many.
         left, right = blocks(n_left, 1), blocks(n_right, shards)
@@ -71,6 +74,12 @@ class _Layout(NamedTuple):
         """How many blocks there are on both sides together."""
         return self.blocks[RIGHT].stop
 
+    def relays(self, side: int) -> list[range]:
+        """For each shard that passes a side's small summary on, the blocks of the other side that it serves."""
+        served = self.blocks[1 - side]
+        count = min(math.isqrt(len(served)), self.n_shards)
+        return [served[shard::count] for shard in range(count)]
+
     def block_of(self, side: int, id_column: str) -> str:
         """The SQL for the block of an id."""
         return f"{self.blocks[side].start} + pmod(xxhash64({id_column}), {len(self.blocks[side])})"
@@ -95,13 +104,14 @@ class PairGraph:
         self._shards = shards.partitionBy(self._layout.n_shards).persist(StorageLevel.MEMORY_AND_DISK)
         requested = blocks.union(self._shards.flatMap(_requests)).partitionBy(self._layout.n_blocks)
         self._start = requested.values().mapPartitions(_with_routes).persist(StorageLevel.MEMORY_AND_DISK)
+        self._summarised = self._start
 
     def __enter__(self) -> "PairGraph":
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._shards.unpersist()
-        self._start.unpersist()
+        for cached in (self._shards, self._start, self._summarised):
+            cached.unpersist()
 
     def run(self, rule: Rule, steps: int) -> Iterator[Progress]:
         """Apply the rule from the starting vectors on, yielding at every checkpoint and at the end."""
@@ -136,13 +146,28 @@ class PairGraph:
         """The blocks after some more steps, not yet computed."""
         layout = self._layout
         for step in steps:
-            vectors = blocks.flatMap(partial(_send_vectors, rule=rule, step=step)).partitionBy(layout.n_shards)
+            merged = self._merged_summaries(blocks, rule, step) if rule.has_large_summary else None
+            vectors = blocks.flatMap(partial(_send_vectors, rule=rule, step=step, layout=layout))
             # Both are partitioned alike, so their union brings a shard and its vectors into one task.
-            together = self._shards.union(vectors).values()
-            sums = together.mapPartitions(partial(_send_sums, rule=rule, step=step, blocks=layout.blocks))
-            blocks = sums.partitionBy(layout.n_blocks).values().mapPartitions(partial(_updated, rule=rule))
+            together = self._shards.union(vectors.partitionBy(layout.n_shards)).values()
+            sums = together.mapPartitions(partial(_send_sums, rule=rule, step=step)).partitionBy(layout.n_blocks)
+            blocks = sums.values().mapPartitions(partial(_updated, rule=rule, merged=merged))
         return blocks
 
+    def _merged_summaries(self, blocks: RDD, rule: Rule, step: int) -> Broadcast:
+        """Each side's summary, merged in a tree and broadcast. This computes the blocks, which stay cached."""
+
+        def merge(some: dict, more: dict) -> dict:
+            return some | {side: rule.combine(some[side], own) if side in some else own for side, own in more.items()}
+
+        blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        summaries = blocks.map(lambda block: {block.side: rule.summary(block.side, block.vectors, step)})
+        merged = summaries.treeAggregate({}, merge, merge, math.ceil(math.log(self._layout.n_blocks, _TREE_FAN_IN)))
+        if self._summarised is not blocks:
+            self._summarised.unpersist()
+        self._summarised = blocks
+        return self._spark.sparkContext.broadcast(merged)
+
 
 def _packed(number: int, **fields: object) -> pa.Table:
     """A whole shard or block as one value, so that it passes from Arrow to an RDD without becoming rows."""
@@ -212,20 +237,21 @@ def _with_routes(records: Iterable[Record]) -> Iterator[Record]:
     yield from blocks
 
 
-def _send_vectors(block: Record, rule: Rule, step: int) -> Iterator[Keyed]:
+def _send_vectors(block: Record, rule: Rule, step: int, layout: _Layout) -> Iterator[Keyed]:
     origin = {"side": block.side, "block": block.number, "block_size": len(block.vectors)}
     for shard, rows in block.routes.items():
         yield shard, Record(kind="vectors", rows=rows, vectors=block.vectors.take(rows, axis=0), **origin)
     # The block itself rides along through some shard, so that no step's state has to be cached.
     yield block.number, block
     with np.errstate(all="ignore"):
-        summary = rule.summary(block.side, block.vectors, step)
+        summary = None if rule.has_large_summary else rule.summary(block.side, block.vectors, step)
     if summary is not None:
-        yield block.side, Record(kind="summary", side=block.side, summary=summary)
+        for shard, served in enumerate(layout.relays(block.side)):
+            yield shard, Record(kind="summary", side=block.side, summary=summary, served=served)
 
 
-def _send_sums(records: Iterable[Record], rule: Rule, step: int, blocks: tuple[range, range]) -> Iterator[Keyed]:
-    """Answer each block that sent vectors. The first two shards also combine and pass on the summaries."""
+def _send_sums(records: Iterable[Record], rule: Rule, step: int) -> Iterator[Keyed]:
+    """Answer each block that sent vectors. The first few shards also combine and pass on small summaries."""
     pairs, parcels, summaries = None, [], {}
     for record in records:
         match record.kind:
@@ -239,7 +265,7 @@ def _send_sums(records: Iterable[Record], rule: Rule, step: int, blocks: tuple[r
                 summaries[record.side].summary = rule.combine(summaries[record.side].summary, record.summary)
             case "summary":
                 summaries[record.side] = record
-    yield from ((block, summary) for side, summary in summaries.items() for block in blocks[1 - side])
+    yield from ((block, summary) for summary in summaries.values() for block in summary.served)
     if pairs is None:
         return
 
@@ -256,7 +282,7 @@ def _send_sums(records: Iterable[Record], rule: Rule, step: int, blocks: tuple[r
                 yield parcel.block, Record(kind="sums", rows=parcel.rows, sums=part, block_size=parcel.block_size)
 
 
-def _updated(records: Iterable[Record], rule: Rule) -> Iterator[Record]:
+def _updated(records: Iterable[Record], rule: Rule, merged: Broadcast | None) -> Iterator[Record]:
     """Add up the shards' sums as they arrive, then move the block's vectors that have pairs."""
     block, other_side, sums, has_pairs, cost = None, None, None, None, 0.0
     with np.errstate(all="ignore"):
@@ -276,6 +302,8 @@ def _updated(records: Iterable[Record], rule: Rule) -> Iterator[Record]:
                     has_pairs[record.rows] = True
         if block is None:
             return
+        if merged is not None:
+            other_side = merged.value.get(1 - block.side)
         block.costs.append(cost + rule.block_cost(block.vectors, other_side))
         if sums is not None:
             block.vectors = np.where(has_pairs, rule.update(block.vectors, sums, other_side), block.vectors)

@@ -58,8 +58,11 @@ class Shard(NamedTuple):
 class Rule:
     """What a step computes. Each cost is a number or an array, and the costs of a step are added up."""
 
+    # A summary of a few kilobytes rides along with the shuffles. A large one is worth a job of its own in each step.
+    has_large_summary = False
+
     def summary(self, side: int, vectors: np.ndarray, step: int) -> Any:
-        """Something small about a block that every update of the other side needs, if anything."""
+        """Something of bounded size about a block that every update of the other side needs, if anything."""
         return None
 
     def combine(self, summary: Any, other: Any) -> Any:

@@ -26,8 +26,6 @@ log = logging.getLogger(__name__)
 # During training a vector is followed by its weight in the noise term and its sum of squared gradients.
 _VECTOR, _WEIGHT, _SQUARES = slice(None, -2), -2, -1
 
-_NOISE_SAMPLE = 1024
-
 
 @dataclass(frozen=True)
 class _SkipGram(Rule):
@@ -38,9 +36,12 @@ class _SkipGram(Rule):
     """
 
     negatives: int
+    noise_words: int
     rate: float
     seed: int
 
+    has_large_summary = True
+
     def summary(self, side: int, vectors: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
         weights = vectors[:, _WEIGHT]
         generator = np.random.default_rng([self.seed, step, side, zlib.crc32(weights.tobytes())])
@@ -58,9 +59,9 @@ class _SkipGram(Rule):
 
     def update(self, vectors: np.ndarray, sums: np.ndarray, other_side: tuple) -> np.ndarray:
         priorities, sample = other_side
-        threshold = float(priorities[_NOISE_SAMPLE]) if len(priorities) > _NOISE_SAMPLE else 0.0
-        noise = np.ascontiguousarray(sample[:_NOISE_SAMPLE, _VECTOR])
-        stands_for = np.maximum(sample[:_NOISE_SAMPLE, _WEIGHT], threshold)
+        threshold = float(priorities[self.noise_words]) if len(priorities) > self.noise_words else 0.0
+        noise = np.ascontiguousarray(sample[: self.noise_words, _VECTOR])
+        stands_for = np.maximum(sample[: self.noise_words, _WEIGHT], threshold)
         push = (self._belief(vectors[:, _VECTOR] @ noise.T) * stands_for) @ noise
         gradient = sums - self.negatives * vectors[:, [_WEIGHT]] * push
         moved = vectors.copy()
@@ -73,7 +74,7 @@ class _SkipGram(Rule):
         return logistic(products - math.log(self.negatives))
 
     def _highest(self, priorities: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        kept = np.argsort(-priorities)[: _NOISE_SAMPLE + 1]
+        kept = np.argsort(-priorities)[: self.noise_words + 1]
         return priorities[kept], vectors[kept]
 
 
@@ -84,12 +85,14 @@ def train_vectors(
     window: int = 5,
     passes: int = 15,
     negatives: int = 5,
+    noise_words: int = 1024,
     rate: float = 0.4,
     seed: int = SEED,
 ) -> DataFrame:
     """A ``vec`` for each word of the vocabulary.
 
     Frequent words are not thinned out at random; their pairs are weighted by the share that would remain.
+    ``noise_words`` is the size of the sample that stands for the whole vocabulary as noise, drawn anew in each pass.
     """
     shares = words.select("token_index", keep_probability(words).alias("share"))
     pairs = materialize(
@@ -112,7 +115,7 @@ def train_vectors(
 
     centres, contexts = starting("centres", "weight"), starting("contexts", f"{damped} / {noise_total or 1}d")
     with PairGraph(pairs, centres, contexts, size) as graph:
-        *_, finished = graph.run(_SkipGram(negatives, rate, seed), passes)
+        *_, finished = graph.run(_SkipGram(negatives, noise_words, rate, seed), passes)
         log.info("the loss of the observed pairs went from %g to %g", finished.costs[0], finished.costs[-1])
         learnt = graph.vectors(finished).where(f"side = {LEFT}")
     vectors = learnt.selectExpr("id as token_index", f"slice(vector, 1, {size}) as vec")

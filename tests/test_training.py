@@ -1,19 +1,23 @@
 """Gradient descent and the Boltzmann machine against dense arithmetic."""
 
 import logging
+import pickle
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
+from earshot.operators import pair_graph
 from earshot.operators.als import LeastSquares, Solves, solve_in_shards
 from earshot.operators.boltzmann import train_machine, visible_units
 from earshot.operators.descent import Descent, DivergenceError, descend, factor_graph, factor_rows, starting_model
 from earshot.operators.ids import IdMaps
-from earshot.plans import boltzmann, training
+from earshot.operators.skipgram import _SkipGram
+from earshot.plans import boltzmann, curves, evaluation, least_squares, training
 from earshot.sources.models import load_factors, load_id_maps
 from tests import brute_force as brute
-from tests.support import frame, report, rows, write_tables
+from tests.support import frame, report, rows, run_statement, stored, tuples, write_tables
 
 # One song is heard by everyone and one user has heard everything, so both span several shards.
 SKEWED = {
@@ -127,7 +131,7 @@ def test_an_infinite_starting_cost_is_an_error(spark):
         descend(pairs, starting_model(IdMaps.of(pairs), 2), Descent(2, 0.1), 1)
 
 
-def test_steps_chain_like_one_longer_run(spark, tmp_path):
+def test_a_step_goes_on_from_the_last_and_takes_in_new_ids(spark, tmp_path):
     lines = "".join(f"{user} {song} {rating}\n" for (user, song), rating in SKEWED.items())
     (tmp_path / "first.txt").write_text(lines + "not a triplet\n")
     (tmp_path / "second.txt").write_text(lines + "99 0 5\n")
@@ -139,18 +143,123 @@ def test_steps_chain_like_one_longer_run(spark, tmp_path):
         training.train_explicit_model(spark, "", out, f"{out}/second.txt", step=1, rank=3)
     second = rows(training.train_explicit_model(spark, "", out, f"{out}/second.txt", step=1, **settings))
 
-    assert_factors(second, brute.descend(SKEWED, brute.fresh_factors(SKEWED, 2), 0.001, 4)[0], "raw_id")
-    assert report(out, "explicit_model/step_1/pairs")["n_skipped"] == 1
-    assert load_id_maps(spark, f"{out}/explicit_model/step_1").count() == 50
+    (users, songs), costs = brute.descend(SKEWED, brute.fresh_factors(SKEWED, 2), 0.001, 2)
+    grown = SKEWED | {(99, 0): 5.0}
+    expected, later_costs = brute.descend(grown, [brute.fresh_factors(grown, 2)[0] | users, songs], 0.001, 2)
+    assert_factors(second, expected, "raw_id")
+    assert load_id_maps(spark, f"{out}/explicit_model/step_1").count() == 51
+    curve = curves.model_learning_curves(spark, "", model_dirs=[f"{out}/explicit_model"]).select("epoch", "cost")
+    assert_allclose(tuples(curve), list(enumerate(costs + later_costs)))
     kept = rows(load_factors(spark, f"{out}/explicit_model/step_0").vectors)
     assert sorted(row["factors"] for row in kept) == sorted(row["factors"] for row in first)
 
 
 def test_the_learning_curve_runs_across_steps(result, data_dir):
     pairs = brute.rated_pairs(data_dir, "song_plays")
-    found = sorted(tuple(row.values()) for row in result(training.chain_learning_curve, data_dir))
-    _, costs = brute.descend(pairs, brute.fresh_factors(pairs, 10), 1e-4, 20)
-    assert_allclose(found, [(n, n // 10, n % 10, cost, 1e-4) for n, cost in enumerate(costs)])
+    found = sorted(tuple(row.values()) for row in result(curves.chain_learning_curve, data_dir))
+    _, costs = brute.descend(pairs, brute.fresh_factors(pairs, 10), 1e-4, 100)
+    assert_allclose(found, [(n, n // 50, n % 50, cost, 1e-4) for n, cost in enumerate(costs)])
+
+
+def test_the_curves_of_all_four_models(result, data_dir):
+    heard, plays = brute.heard_pairs(data_dir, "song_plays"), brute.rated_pairs(data_dir, "song_plays")
+    found = brute.grouped(sorted(tuple(row.values()) for row in result(curves.model_learning_curves, data_dir)), 0)
+    assert {name: len(own) for name, own in found.items()} == {"binary": 50, "implicit": 50, "star": 50, "rbm": 3}
+    for name, pairs, rank, gain in [("binary", heard, 10, None), ("implicit", plays, 15, 40)]:
+        _, costs = brute.descend(pairs, brute.fresh_factors(pairs, rank), found[name][0][2], 50, gain)
+        assert_allclose([row[3:] for row in found[name]], list(zip(costs, costs)))
+    for _, epoch, *point in found["rbm"]:
+        dense = brute.Boltzmann(heard, epochs=epoch)
+        cost = (dense.heard * (1 - dense.respond(epoch)[2]) ** 2).sum()
+        assert_allclose(point, [0.0005, cost, (cost / 1000) ** 0.5])
+
+
+def test_models_of_growing_size_are_tested_on_held_out_files(spark, tmp_path):
+    held_out = {(user, song): 1 + (user + song) % 5 for user in range(31) for song in range(5, 21, 3)}
+    (tmp_path / "test.txt").write_text("".join(f"{user} {song} {stars}\n" for (user, song), stars in held_out.items()))
+    ratings = {(user, song): stars for (user, song), stars in SKEWED.items() if user or song < 3}
+    folder = write_tables(tmp_path, star_ratings=[(*pair, stars) for pair, stars in ratings.items()])
+    found = tuples(curves.auc_by_training_size(spark, folder, folder, f"{folder}/test.txt", alpha=0.001, epochs=2))
+    assert [row[0] for row in found] == [1, 2, 3, 4, 5] and len(list(tmp_path.glob("star_model_*_fifths"))) == 5
+    for fifths, *figures in found:
+        train = {pair: stars for pair, stars in ratings.items() if pair[0] % 5 < fifths}
+        (users, songs), _ = brute.descend(train, brute.fresh_factors(ratings, 15), 0.001, 2)
+        trained_users, trained_songs = map(set, zip(*train))
+        scored = [
+            {"score": brute.half_away(users[user] @ songs[song]), "label": int(stars >= 4)}
+            for (user, song), stars in held_out.items()
+            if user in trained_users and song in trained_songs
+        ]
+        assert_allclose(figures, [6 * fifths, len(train), 0.001, len(scored), brute.auc(scored, "score")])
+
+
+def test_held_out_songs_are_ranked_against_unheard_ones(spark, larger_dir, tmp_path):
+    found = rows(evaluation.triplet_file_ranking_eval(spark, larger_dir, str(tmp_path)))
+    (users, songs), pairs = brute.starter_factors(larger_dir), brute.grouped(found, "label", "user_id", "song_id")
+    tested = {(row["user_id"], row["song_id"]) for row in run_statement(larger_dir, "triplet_file_load")}
+    heard = tested | {(row["user_id"], row["song_id"]) for row in stored(larger_dir, "star_ratings")}
+    active = {user for user, own in brute.grouped(heard, 0).items() if len(own) >= 20 and user in users}
+    positives, negatives = ({key[1:] for key in pairs if key[0] == label} for label in (1, 0))
+    assert positives == {(user, song) for user, song in tested if user in active and song in songs}
+    assert len(pairs) == len(found) and not negatives & heard and 0.6 < len(negatives) / len(positives) <= 1
+    precisions = []
+    for user, own in brute.grouped(sorted(found, key=lambda row: (-row["score"], row["song_id"])), "user_id").items():
+        expected = [(place, users[user] @ songs[row["song_id"]]) for place, row in enumerate(own, 1)]
+        assert_allclose([(row["place"], row["score"]) for row in own], expected, atol=1e-6)
+        places = [row["place"] for row in own if row["label"]]
+        precisions.append(sum(n / place for n, place in enumerate(places, 1) if place <= 10) / min(len(places), 10))
+    ((auc, precision),) = {(row["auc"], row["map_at_10"]) for row in found}
+    assert_allclose([auc, precision], [brute.auc(found, "score"), np.mean(precisions)])
+    assert report(tmp_path, "held_out_roc")["auc"] == auc
+
+
+def test_implicit_least_squares_has_settled_and_lists_the_best_songs(result, larger_dir):
+    found = result(least_squares.als_implicit_recommend, larger_dir)
+    sides = brute.grouped(sorted(found, key=lambda row: row["raw_id"]), "side")
+    users, songs = (np.array([row["factors"] for row in sides[side]]) for side in ("user", "song"))
+    numbers = [{row["raw_id"]: n for n, row in enumerate(sides[side])} for side in ("user", "song")]
+    plays = np.zeros((len(users), len(songs)))
+    for (user, song), count in brute.rated_pairs(larger_dir, "song_plays").items():
+        if count > 0:
+            plays[numbers[0][user], numbers[1][song]] = count
+
+    def cost(left, right, counts):
+        penalty = (counts > 0).sum(1) @ np.square(left).sum(1) + (counts > 0).sum(0) @ np.square(right).sum(1)
+        return np.sum((1 + 40 * counts) * (left @ right.T - (counts > 0)) ** 2) + 0.01 * penalty
+
+    def best_vector(others, counts):
+        weighted = others.T * (1 + 40 * counts)
+        return np.linalg.solve(weighted @ others + 0.01 * np.sum(counts > 0) * np.eye(10), weighted @ (counts > 0))
+
+    reached, weights = cost(users, songs, plays), 1 + 40 * plays
+    for others, counts in [(songs, plays), (users, plays.T)]:
+        assert cost(np.array([best_vector(others, own) for own in counts]), others, counts) > 0.98 * reached
+    assert reached <= 0.75 * np.sum(weights * (np.average(plays > 0, 0, weights) - (plays > 0)) ** 2)
+    for row, scores in zip(sides["user"], users @ songs.T):
+        best = np.argsort(-brute.half_away(scores), kind="stable")[:5]
+        assert [numbers[1][song] for song in row["top_songs"]] == best.tolist()
+        assert_allclose(row["top_scores"], scores[best])
+    assert all(row["top_songs"] is None for row in sides["song"])
+
+
+@pytest.mark.parametrize("n_words", [10**4, 10**6, 10**8])
+def test_no_task_passes_on_the_noise_sample_however_many_blocks_there_are(n_words):
+    layout = pair_graph._Layout.fitting(1000 * n_words, n_words, n_words, 400, pair_graph.SHARD_PAIRS, n_cores=4000)
+    block = SimpleNamespace(kind="block", number=0, side=0, vectors=np.ones((2000, 402), np.float32), routes={})
+    sent = list(pair_graph._send_vectors(block, _SkipGram(5, 1024, 0.4, 1), 0, layout))
+    assert len(pickle.dumps(sent)) < 1.01 * block.vectors.nbytes
+    served = layout.relays(0)
+    assert sum(map(len, served)) == len(layout.blocks[1]) and max(map(len, served)) < 2 * len(layout.blocks[1]) ** 0.5
+
+
+@pytest.mark.parametrize("by_tree", [False, True])
+def test_summaries_reach_many_blocks_by_relays_or_by_a_tree(spark, monkeypatch, by_tree):
+    monkeypatch.setattr(pair_graph, "_BLOCK_NUMBERS", 15)
+    monkeypatch.setattr(pair_graph, "_TREE_FAN_IN", 4)
+    monkeypatch.setattr(Descent, "has_large_summary", by_tree, raising=False)
+    pairs = pairs_frame(spark, SKEWED)
+    model = descend(pairs, starting_model(IdMaps.of(pairs), 3), Descent(3, 0.001, gain=2.0), 2, shard_pairs=40)
+    assert_factors(rows(model.vectors), brute.descend(SKEWED, brute.fresh_factors(SKEWED, 3), 0.001, 2, 2.0)[0], "id")
 
 
 def song_gradient(model, penalty, gain):
@@ -170,8 +279,8 @@ def test_implicit_solves_leave_no_gradient_on_the_last_side(spark):
 
 
 @pytest.mark.parametrize("gain, nonnegative", [(None, False), (2.0, True)])
-def test_least_squares_with_a_song_too_hot_for_one_task(spark, gain, nonnegative):
-    problem = LeastSquares(pairs_frame(spark, SKEWED), max_pairs_per_id=10)
+def test_least_squares_with_a_song_that_spans_all_shards(spark, gain, nonnegative):
+    problem = LeastSquares(pairs_frame(spark, SKEWED))
     model = problem.fit(rank=3, reg_lambda=0.5, iterations=2, nonnegative=nonnegative, gain=gain)
     songs, gradient = song_gradient(model, 0.5 * np.bincount([song for _, song in SKEWED])[:, None], gain)
     assert_allclose(np.minimum(gradient, songs) if nonnegative else gradient, 0, atol=1e-2 if nonnegative else 1e-8)
