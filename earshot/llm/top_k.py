@@ -135,9 +135,9 @@ def _narrow(ranged: DataFrame, counts: DataFrame, finer: int) -> DataFrame:
     """Move each query's range to the lowest bin with fewer than the needed scores above it."""
     higher = Window.partitionBy("id").orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, -1)
     histogram = counts.groupBy("id", "bin").agg(F.sum("scores").alias("scores"))
-    steps = histogram.select("id", F.struct("bin", F.zeroifnull(F.sum("scores").over(higher)).alias("above")).alias("s"))
+    steps = histogram.withColumn("above", F.zeroifnull(F.sum("scores").over(higher)))
     return (
-        ranged.join(steps.groupBy("id").agg(F.collect_list("s").alias("steps")), "id")
+        ranged.join(steps.groupBy("id").agg(F.collect_list(F.struct("bin", "above")).alias("steps")), "id")
         .withColumn("step", F.expr("array_min(filter(steps, step -> step.above < needed))"))
         .selectExpr("id", "vector", f"low + shiftleft(step.bin, {finer}) as low", "needed - step.above as needed")
     )

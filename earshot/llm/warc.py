@@ -68,11 +68,8 @@ def write_archives(
     marked = payloads.join(materialize(originals.drop("pages")), "sha1", "left")
     members = marked.mapInArrow(to_members, "value binary").selectExpr("string(value)")
     members.write.option("maxRecordsPerFile", pages_per_file).text(folder, compression="none", lineSep="\0")
-    filesystem, parts = folders.locate(pages.sparkSession, f"{folder}/part-*.txt")
-    for part in filesystem.globStatus(parts):
-        name = part.getPath().toString().removesuffix(".txt") + _SUFFIX
-        if not filesystem.rename(part.getPath(), folders.locate(pages.sparkSession, name)[1]):
-            raise OSError(f"could not name the archive {name}")
+    for part in folders.matching(pages.sparkSession, f"{folder}/part-*.txt"):
+        folders.rename(pages.sparkSession, part, part.removesuffix(".txt") + _SUFFIX)
 
 
 def _without_last_zero(members: bytes) -> bytes:
