@@ -125,7 +125,9 @@ def fit_scanner(
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("kind", pa.string()), ("value", pa.string())]))
 
     strings = materialize(docs.select("text").mapInArrow(extract, "kind string, value string"))
-    labelled = strings.where(F.col("kind") != INFERRED)
+    # Hexadecimal digits mean the same in either case, so each such key is also an example of that format in capitals.
+    capitals = strings.where("kind = 'hex'").selectExpr("'HEX' as kind", "upper(value) as value")
+    labelled = strings.where(F.col("kind") != INFERRED).unionByName(capitals)
     if known is not None:
         labelled = labelled.unionByName(known.select("kind", "value").dropna())
     formats = _infer_formats(labelled, max_examples, seed)
