@@ -14,7 +14,7 @@ from earshot.scratch import materialize, materialize_with
 
 
 def near_titles(
-    titles: DataFrame, vectors: DataFrame, k: int, breadth: float = 5.0, max_themes: int = 1024
+    titles: DataFrame, vectors: DataFrame, k: int, breadth: float = 6.0, max_themes: int = 1024
 ) -> DataFrame:
     """For titles (``category``, ``id``, ``words``), about the ``k`` best others, with exact greedy scores.
 
