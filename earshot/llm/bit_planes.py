@@ -4,6 +4,7 @@ A row of codes is stored as an array of longs: for each 64 codes, one long with
 second bits, and so on.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -11,6 +12,9 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A packed row: an array, or a column for each long, which is several times faster inside a join.
+Planes = Column | Sequence[Column]
+
 
 def pack_planes(codes: np.ndarray, bits: int) -> np.ndarray:
     """The lowest ``bits`` bits (8 at most) of a matrix of codes whose width is a multiple of 64."""
@@ -20,7 +24,7 @@ def pack_planes(codes: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(planes, axis=-1).view(">i8").astype(np.int64).reshape(rows, width // 64 * bits)
 
 
-def differing_codes(left: Column, right: Column, width: int, bits: int) -> Column:
+def differing_codes(left: Planes, right: Planes, width: int, bits: int) -> Column:
     """At how many of their ``width`` places two packed rows hold different codes."""
 
     def differs(first: int) -> Column:

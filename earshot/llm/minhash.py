@@ -61,16 +61,26 @@ class Resemblance:
         schema = f"key {rows.schema['key'].dataType.simpleString()}, n_shingles bigint, digest binary, {arrays}"
         return rows.select("key", "text").mapInArrow(sketch_all, schema)
 
-    def may_link(self, one: Column, other: Column) -> Column:
-        """Whether two structs of n_shingles, codes and parity collide often enough, and could be close enough.
+    def compared_columns(self) -> dict[str, Column]:
+        """What ``may_link`` needs of a sketch, as plain longs by name."""
+        sizes = {"codes": self.coordinates // 64 * _CODE_BITS, "parity": _PARITY_BITS // 64}
+        planes = {f"{name}_{at}": F.col(name)[at] for name, size in sizes.items() for at in range(size)}
+        return {"n_shingles": F.col("n_shingles"), **planes}
+
+    def may_link(self, prefix: str) -> Column:
+        """Whether the ``compared_columns`` and those with a prefix collide often enough, and could be close enough.
 
         Codes can only overstate the collisions. Sizes and parity can only understate how far the sets differ.
         """
-        collisions = self.coordinates - differing_codes(one.codes, other.codes, self.coordinates, _CODE_BITS)
-        unshared = F.greatest(
-            F.abs(one.n_shingles - other.n_shingles), differing_codes(one.parity, other.parity, _PARITY_BITS, 1)
-        )
-        allowed = (100 - self.min_percent) * (one.n_shingles + other.n_shingles)
+
+        def both(start: str) -> list[list[Column]]:
+            names = [name for name in self.compared_columns() if name.startswith(start)]
+            return [[F.col(side + name) for name in names] for side in ("", prefix)]
+
+        (size,), (other_size,) = both("n_shingles")
+        collisions = self.coordinates - differing_codes(*both("codes"), self.coordinates, _CODE_BITS)
+        unshared = F.greatest(F.abs(size - other_size), differing_codes(*both("parity"), _PARITY_BITS, 1))
+        allowed = (100 - self.min_percent) * (size + other_size)
         return (collisions >= self.min_collisions) & (unshared * (100 + self.min_percent) <= allowed)
 
     def confirm(self, pairs: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from earshot.llm.components import component_roots
 from earshot.llm.minhash import Resemblance
 from earshot.operators.ordering import first_per_group
 from earshot.scratch import materialize, materialize_with, short_lived_shuffles
+from earshot.session import deal_out
 
 _FIRST_PIVOTS = 2.0
 _PIVOT_GROWTH = 16
@@ -90,9 +91,8 @@ def _merge_lists(shared: DataFrame, nodes: DataFrame, keyed: DataFrame, resembla
     by_node = shared.groupBy("node").agg(F.collect_list(F.struct("count", "posting")).alias("lists"))
     entries = materialize(by_node.selectExpr(f"explode({prefix}) as posting", "node", "node as label"))
 
-    listed = materialize(
-        nodes.join(entries, "node", "left_semi").selectExpr("node", "key", "struct(n_shingles, codes, parity) as sketch")
-    )
+    compared = [value.alias(name) for name, value in resemblance.compared_columns().items()]
+    listed = materialize(nodes.join(entries, "node", "left_semi").select("node", "key", *compared))
     texts = materialize(first_per_group(keyed, ["key"], [F.lit(0)]).join(listed, "key").select("node", "text"))
 
     classes, pivots = nodes.selectExpr("node", "node as root").limit(0), _FIRST_PIVOTS
@@ -128,20 +128,22 @@ def _choose_pivots(entries: DataFrame, pivots: float) -> DataFrame | None:
 
 def _colliding_pairs(entries: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The pairs of a pivot and an entry of another class that may be linked. Long lists are cut into tiles."""
+    tile, own = ["posting", "row", "column"], entries.drop("posting", "is_pivot", "rows", "columns").columns
     pivots = entries.where("is_pivot").selectExpr(
-        "posting", "node", "label", "sketch", "pmod(node, rows) as row", "explode(sequence(0L, columns - 1)) as column"
+        "posting", *own, "pmod(node, rows) as row", "explode(sequence(0L, columns - 1)) as column"
     )
     others = entries.selectExpr(
         "posting",
         "is_pivot",
-        *[f"{name} as other_{name}" for name in ("node", "label", "sketch")],
+        *[f"{name} as other_{name}" for name in own],
         "pmod(node, columns) as column",
         "explode(sequence(0L, rows - 1)) as row",
     )
     return (
-        pivots.join(others, ["posting", "row", "column"])
+        deal_out(pivots, *tile)
+        .join(deal_out(others, *tile), tile)
         .where("label != other_label and (not is_pivot or node < other_node)")
-        .where(resemblance.may_link(F.col("sketch"), F.col("other_sketch")))
+        .where(resemblance.may_link("other_"))
         .select("node", "label", "other_node", "other_label")
         .distinct()
     )
