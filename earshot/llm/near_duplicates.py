@@ -41,9 +41,8 @@ def duplicate_classes(docs: DataFrame, resemblance: Resemblance = Resemblance())
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """The one row of each class that ``duplicate_classes`` keeps, with all its columns. Repeated rows stay once."""
-    leaders = materialize(_with_leaders(docs, resemblance).where("key <=> leader").select("key"))
-    once = first_per_group(docs.select(_key(), F.struct("*").alias("doc")), ["key"], [F.hash("doc.doc_id")])
-    return once.join(leaders.distinct(), "key", "left_semi").select("doc.*")
+    leaders = _with_leaders(docs, resemblance).where("key <=> leader").select("key").distinct()
+    return _fetch(materialize(leaders), docs.select(_key(), F.struct("*").alias("doc"))).select("doc.*")
 
 
 def _key() -> Column:
@@ -51,6 +50,13 @@ def _key() -> Column:
     return F.expr("struct(doc_id is null as lacks_id, doc_id, xxhash64(text) as text_hash) as key")
 
 
+def _fetch(wanted: DataFrame, content: DataFrame) -> DataFrame:
+    """Join each wanted key to one row of content. Plain key columns let one shuffle serve the choice and the join."""
+    parts = {"id_hash": F.xxhash64("key.doc_id"), "text_hash": F.col("key.text_hash")}
+    wanted, content = (rows.withColumns(parts).drop("key") for rows in (wanted, content))
+    return first_per_group(content, list(parts), ["id_hash"]).join(wanted, list(parts))
+
+
 def _with_leaders(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Every row's key and n_shingles, and as ``leader`` the smallest key of its class."""
     keyed = docs.select(_key(), "text")
@@ -93,7 +99,7 @@ def _merge_lists(shared: DataFrame, nodes: DataFrame, keyed: DataFrame, resembla
 
     compared = [value.alias(name) for name, value in resemblance.compared_columns().items()]
     listed = materialize(nodes.join(entries, "node", "left_semi").select("node", "key", *compared))
-    texts = materialize(first_per_group(keyed, ["key"], [F.lit(0)]).join(listed, "key").select("node", "text"))
+    texts = materialize(_fetch(listed, keyed).select("node", "text"))
 
     classes, pivots = nodes.selectExpr("node", "node as root").limit(0), _FIRST_PIVOTS
     while (entries := _choose_pivots(entries, pivots)) is not None:
