@@ -1,5 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -16,17 +18,23 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, with checkpoints enabled in it.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which ends with the process.
     """
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
         if not named and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="earshot-"))
+        context.setCheckpointDir(named or _temporary_folder())
     return named or context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    made = tempfile.mkdtemp(prefix="earshot-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made
+
+
 def scratch_path(spark: SparkSession) -> str:
     """A new path inside this run's own part of the shared folder."""
     return f"{shared_folder(spark)}/{_RUN_FOLDER}/{uuid.uuid4().hex}"
