@@ -7,9 +7,10 @@ lengths only, not on how many items have them.
 import numpy as np
 
 _TOLERANCE = 1e-9
-# Pricing stops once no pattern could save more than this share of the bins.
+# Pricing stops once no plan could save more than this share of the bins.
 _GAP = 1e-4
 _MAX_PRICINGS = 2_000
+_PIVOTS_PER_OFFER = 4
 
 
 def plan_patterns(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
@@ -46,16 +47,19 @@ def solve_relaxation(lengths: np.ndarray, demand: np.ndarray, capacity: int) ->
     inverse = np.diag(1 / (capacity // lengths))
     # Slightly uneven demands keep the method from cycling among equal corners.
     amounts = inverse @ (demand + 1e-6 * np.random.default_rng(0).random(len(lengths)))
+    offers = _greedy_patterns(lengths, demand, capacity)
     for _ in range(_MAX_PRICINGS):
-        prices = inverse.sum(axis=0)
-        offers = best_patterns(lengths, prices, capacity)
-        if not (offers @ prices > 1 + _GAP).any():
-            break
-        for _ in range(len(offers)):
+        for _ in range(_PIVOTS_PER_OFFER * len(offers)):
             worth = offers @ inverse.sum(axis=0)
             if worth.max() <= 1 + _GAP:
                 break
             _pivot(offers[worth.argmax()], patterns, inverse, amounts)
+        prices = inverse.sum(axis=0)
+        offers = best_patterns(lengths, prices, capacity)
+        # No plan needs fewer bins than the items fill, or than their price over that of the best pattern.
+        fewest = max(lengths @ demand / capacity, amounts.sum() / (offers @ prices).max(initial=1))
+        if amounts.sum() <= (1 + _GAP) * fewest:
+            break
     return patterns, amounts
 
 
@@ -82,6 +86,17 @@ def _pivot(entering: np.ndarray, patterns: np.ndarray, inverse: np.ndarray, amou
     patterns[leaving], amounts[leaving], inverse[leaving] = entering, step, row
 
 
+def _greedy_patterns(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """The patterns of a fractional longest-first packing. Starting from them saves most of the pricing."""
+    patterns, left = [], demand.astype(float)
+    while left.any():
+        pattern = _longest_first(lengths, capacity * (left > 0), capacity)
+        lasts_for = np.divide(left, pattern, out=np.full(len(left), np.inf), where=pattern > 0)
+        left = np.maximum(left - lasts_for.min() * pattern, 0) * (lasts_for > lasts_for.min())
+        patterns.append(pattern)
+    return np.array(patterns, float)
+
+
 def _longest_first(lengths: np.ndarray, left: np.ndarray, capacity: int) -> np.ndarray:
     pattern, waiting = np.zeros_like(left), np.flatnonzero(left)
     for item in waiting[np.argsort(-lengths[waiting])]:
