@@ -23,7 +23,7 @@ from earshot.session import deal_out
 
 _FIRST_PIVOTS = 2.0
 _PIVOT_GROWTH = 16
-_TILE_ENTRIES = 512
+_TILE_ENTRIES = 256
 
 
 def duplicate_classes(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
@@ -63,7 +63,8 @@ def _with_leaders(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     with short_lived_shuffles(docs.sparkSession):
         sketches = materialize(resemblance.sketch(keyed))
         nodes = _nodes(sketches)
-        classes = _merge_lists(_shared_entries(nodes), nodes, keyed, resemblance)
+        listed = _with_prefixes(nodes, resemblance)
+        classes = _merge_lists(listed, materialize(_fetch(listed, keyed).select("node", "text")), resemblance)
         members = materialize(_labelled(nodes.select("node", "digest", "key"), classes))
         smallest = materialize(members.groupBy("label").agg(F.min("key").alias("leader")))
         leaders = materialize(members.join(smallest, "label").select("digest", "leader"))
@@ -79,10 +80,22 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     return materialize(firsts.withColumn("node", number))
 
 
-def _shared_entries(nodes: DataFrame) -> DataFrame:
-    """Every (posting, node) with the length of the posting's list, but for the lists that hold a single node."""
+def _with_prefixes(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The nodes that share enough postings to be linked, with the rarest of these in order as ``prefix``.
+
+    Postings that no other node has are the rarest of all. They use up that many places and are not listed.
+    """
     entries = nodes.select(F.explode("postings").alias("posting"), "node")
-    return entries.join(materialize(entries.groupBy("posting").count().where("count > 1")), "posting")
+    shared = entries.join(materialize(entries.groupBy("posting").count().where("count > 1")), "posting")
+    prefixes = (
+        shared.groupBy("node")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "posting"))).alias("lists"))
+        .withColumn("places", F.size("lists") - resemblance.min_collisions + 1)
+        .where("places > 0")
+        .selectExpr("node", "slice(lists.posting, 1, places) as prefix")
+    )
+    compared = [value.alias(name) for name, value in resemblance.compared_columns().items()]
+    return materialize(nodes.select("node", "key", *compared).join(prefixes, "node"))
 
 
 def _labelled(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -90,18 +103,10 @@ def _labelled(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return rows.join(classes, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
 
 
-def _merge_lists(shared: DataFrame, nodes: DataFrame, keyed: DataFrame, resemblance: Resemblance) -> DataFrame:
+def _merge_lists(listed: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The (node, root) of all nodes that are linked to a smaller one, through any number of links."""
-    # Postings that no other node has are the rarest of all, and use up that many places of the prefix.
-    prefix = f"slice(sort_array(lists), 1, greatest(size(lists) - {resemblance.min_collisions - 1}, 0)).posting"
-    by_node = shared.groupBy("node").agg(F.collect_list(F.struct("count", "posting")).alias("lists"))
-    entries = materialize(by_node.selectExpr(f"explode({prefix}) as posting", "node", "node as label"))
-
-    compared = [value.alias(name) for name, value in resemblance.compared_columns().items()]
-    listed = materialize(nodes.join(entries, "node", "left_semi").select("node", "key", *compared))
-    texts = materialize(_fetch(listed, keyed).select("node", "text"))
-
-    classes, pivots = nodes.selectExpr("node", "node as root").limit(0), _FIRST_PIVOTS
+    entries = listed.selectExpr("explode(prefix) as posting", "node", "node as label")
+    classes, pivots = listed.selectExpr("node", "node as root").limit(0), _FIRST_PIVOTS
     while (entries := _choose_pivots(entries, pivots)) is not None:
         pairs = _colliding_pairs(entries.join(listed.drop("key"), "node"), resemblance)
         with_texts = pairs.join(texts, "node").join(texts.toDF("other_node", "other_text"), "other_node")
@@ -133,7 +138,10 @@ def _choose_pivots(entries: DataFrame, pivots: float) -> DataFrame | None:
 
 
 def _colliding_pairs(entries: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The pairs of a pivot and an entry of another class that may be linked. Long lists are cut into tiles."""
+    """The pairs of a pivot and an entry of another class that may be linked.
+
+    Long lists are cut into tiles. Of the lists that hold a pair, only the rarest reports it.
+    """
     tile, own = ["posting", "row", "column"], entries.drop("posting", "is_pivot", "rows", "columns").columns
     pivots = entries.where("is_pivot").selectExpr(
         "posting", *own, "pmod(node, rows) as row", "explode(sequence(0L, columns - 1)) as column"
@@ -149,9 +157,8 @@ def _colliding_pairs(entries: DataFrame, resemblance: Resemblance) -> DataFrame:
         deal_out(pivots, *tile)
         .join(deal_out(others, *tile), tile)
         .where("label != other_label and (not is_pivot or node < other_node)")
-        .where(resemblance.may_link("other_"))
+        .where(F.when(resemblance.may_link("other_"), F.expr("posting = array_intersect(prefix, other_prefix)[0]")))
         .select("node", "label", "other_node", "other_label")
-        .distinct()
     )
 
 
