@@ -21,7 +21,7 @@ CAPACITY = 2048
 
 # Lengths are rounded up to this many steps, which bounds the histogram, the linear program and its plan.
 _LENGTH_STEPS = 256
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 4 << 20
 _ID_BYTES = 4
 
 
