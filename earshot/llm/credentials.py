@@ -16,10 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.draws import SEED, lot
+from earshot.functions.draws import SEED, uniform
 from earshot.llm.automata import ALPHABET, SYMBOLS, Automaton, infer_automaton, symbols
 from earshot.llm.totals import Batches, sum_over_tasks
-from earshot.operators.ordering import top_per_group
 from earshot.scratch import materialize
 
 # The fixed patterns: for each kind, its expression, the group that is the secret, and the secret's least length.
@@ -169,12 +168,18 @@ def _replace(text: str, spans: list[Span]) -> str:
 
 
 def _infer_formats(labelled: DataFrame, max_examples: int, seed: int) -> dict[str, Automaton]:
-    different = labelled.where(F.length("value") <= _MAX_EXAMPLE_LENGTH).distinct()
-    sample = top_per_group(different, ["kind"], [lot("credentials", seed, "value"), "value"], max_examples)
-    kinds = sample.groupBy("kind").agg(F.collect_list("value")).orderBy("kind").take(_MAX_FORMATS + 1)
-    if len(kinds) > _MAX_FORMATS:
+    different = materialize(labelled.where(F.length("value") <= _MAX_EXAMPLE_LENGTH).distinct())
+    counts = different.groupBy("kind").count().take(_MAX_FORMATS + 1)
+    if len(counts) > _MAX_FORMATS:
         raise ValueError(f"credentials may be of {_MAX_FORMATS} kinds at most")
-    return {kind: infer_automaton(examples) for kind, examples in kinds}
+
+    def sample(kind: str, count: int) -> list[str]:
+        # Thinning comes first, so that the tasks together pass on only about twice the sample.
+        drawn = different.where(F.col("kind") == kind).withColumn("draw", uniform("credentials", seed, "value"))
+        thinned = drawn.where(F.col("draw") * count < 2 * max_examples)
+        return [row.value for row in thinned.orderBy("draw", "value").take(max_examples)]
+
+    return {kind: infer_automaton(sample(kind, count)) for kind, count in sorted(counts)}
 
 
 def _ordinary_automaton(candidates: DataFrame) -> Automaton:
