@@ -30,7 +30,7 @@ from earshot.session import concurrently, cores
 SHARD_PAIRS = 1_000_000
 
 # In vector elements: the least that is worth a task, the most in one block, and the most sent to one shard.
-_MIN_TASK_NUMBERS, _BLOCK_NUMBERS, _SHARD_NUMBERS = 400_000, 4_000_000, 32_000_000
+_MIN_TASK_NUMBERS, _BLOCK_NUMBERS, _SHARD_NUMBERS = 1_000_000, 4_000_000, 32_000_000
 
 _CHECKPOINT_STEPS = 10
 
