@@ -1,14 +1,15 @@
 """Finding licence notices by the Dice coefficient of word bigrams, with Spark's own functions only.
 
-A notice is a small part of a document, so each sentence, line and paragraph, and the whole text, is compared with
-the templates. Two exact bounds spare almost all comparisons: a passage must be of about a template's size, and it
-must hold one of a few anchor bigrams. The scan is one column expression and shuffles nothing.
+A notice is a small part of a document, and may be wrapped, commented out or part of a sentence. So each template is
+compared with windows that slide over the words, whatever stands between them. Two exact bounds spare almost all
+comparisons: a text must hold one of a few anchor words, and a window must hold enough of the template's bigrams.
+The scan is one column expression and shuffles nothing.
 """
 
 import json
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column
@@ -16,12 +17,18 @@ from pyspark.sql import functions as F
 
 from earshot.llm.license_templates import TEMPLATES
 
+_WORD = "[a-z0-9]+"
 _BETWEEN_WORDS = "[^a-z0-9]+"
-# Where a text is cut into sentences, lines and paragraphs.
-_CUTS = (r"[.!?]\s|\n", r"\n", r"\n[ \t\r]*\n")
+# What ends a sentence or a line.
+_BREAK = r"[.!?]\s|\n"
 # The templates are part of the query plan, which must stay small.
 _MAX_TEMPLATE_BIGRAMS = 200_000
 _SLACK = 1e-9
+_TEMPLATE_TABLE = (
+    "array<struct<license: string, bigrams: array<string>, opening: string, closing: string,"
+    " span: int, longest: int, needed: int>>"
+)
+_MATCHES = "array<struct<license: string, dice: double>>"
 
 
 def license_matches(
@@ -30,71 +37,143 @@ def license_matches(
     """The licences that a whole text states, as an array of (license, dice), the best first.
 
     ``templates`` pairs a licence with one wording of it. Texts are lower-cased, and words are runs of a-z and
-    0-9. A passage states the licence of its closest template, if that reaches ``min_dice``; a licence is listed
-    once, with its best passage. Ties go to the first identifier in sort order. Null and empty texts, and texts
-    that state nothing, give an empty array. Other columns and repeated rows are left alone.
+    0-9. A template is compared with every window from its own length up to the length at which so many different
+    bigrams could still reach ``min_dice``. A shorter window counts if each of its ends is that of a sentence, a
+    line or the template; otherwise "this work is licensed under the" would name a licence whatever follows.
+
+    Windows that reach ``min_dice`` are taken best first, and a bigram of the text counts for one of them only.
+    A licence is listed once, with its best window. Ties go to the window that shares more bigrams, then to the
+    first identifier in sort order; licences of equal coefficient are listed in that order. Null and empty texts,
+    and texts that state nothing, give an empty array. Other columns and repeated rows are left alone.
     """
-    sets = [(name, pairs) for name, wording in templates if (pairs := _template_bigrams(wording))]
-    if not 0 < sum(len(pairs) for _, pairs in sets) <= _MAX_TEMPLATE_BIGRAMS or not 0 < min_dice <= 1:
+    wordings = [(name, pairs) for name, wording in templates if (pairs := _template_bigrams(wording))]
+    if not 0 < sum(len(set(pairs)) for _, pairs in wordings) <= _MAX_TEMPLATE_BIGRAMS or not 0 < min_dice <= 1:
         raise ValueError(f"templates need 1 to {_MAX_TEMPLATE_BIGRAMS} bigrams, and min_dice must be in (0, 1]")
     # Sets with a Dice coefficient of min_dice share at least this part of either.
-    least_share = min_dice / (2 - min_dice) - _SLACK
-    anchors = sorted({pair for _, pairs in sets for pair in _anchors(pairs, least_share)})
+    least_share = min_dice / (2 - min_dice) * (1 - _SLACK)
+    rows = [_template_row(name, pairs, least_share) for name, pairs in wordings]
+    anchors = {pair for row in rows for pair in _anchors(row["bigrams"], row["needed"])}
     anchor_words = sorted({max(pair.split(), key=len) for pair in anchors})
-    table = F.from_json(
-        F.lit(json.dumps([{"license": name, "bigrams": pairs} for name, pairs in sets])),
-        "array<struct<license: string, bigrams: array<string>>>",
-    )
+    known = sorted({pair for row in rows for pair in row["bigrams"]})
+    table = F.from_json(F.lit(json.dumps(rows)), _TEMPLATE_TABLE)
 
-    def closest(own: Column) -> Column:
-        """The best template of a fitting size, as (minus its coefficient, its licence), which sorts best first."""
+    def stated(pairs: Column, gaps: Column) -> Column:
+        def hits(known_places: Column) -> Column:
+            def of_template(template: Column) -> Column:
+                own = F.filter(known_places, lambda place: F.array_contains(template.bigrams, pairs[place]))
+                return _let(own, lambda places: _hits(template, places, pairs, gaps, min_dice))
 
-        def fits(template: Column) -> Column:
-            sizes = F.size(own), F.size(template.bigrams)
-            return F.least(*sizes) >= least_share * F.greatest(*sizes)
+            return F.flatten(F.transform(table, of_template))
 
-        def compared(template: Column) -> Column:
-            dice = 2 * F.size(F.array_intersect(own, template.bigrams)) / (F.size(own) + F.size(template.bigrams))
-            return F.struct((-dice).alias("minus_dice"), template.license.alias("license"))
-
-        return F.array_min(F.transform(F.filter(table, fits), compared))
+        known_places = F.array_compact(F.transform(pairs, lambda pair, place: F.when(pair.isin(known), place)))
+        return _best_per_license(F.sort_array(_let(known_places, hits)), F.size(pairs))
 
     lower = F.lower(text)
-    passages = F.array_distinct(F.concat(F.array(lower), *[F.split(lower, cut) for cut in _CUTS]))
-    bigram_sets = F.transform(_holding(F.transform(passages, _words), anchor_words), _bigrams)
-    hits = F.filter(F.transform(_holding(bigram_sets, anchors), closest), lambda hit: -hit.minus_dice >= min_dice)
+    words = F.array_remove(F.split(lower, _BETWEEN_WORDS), "")
+    found = _let(_let(words, _bigrams), lambda pairs: _let(F.split(lower, _WORD), lambda gaps: stated(pairs, gaps)))
     worth_a_look = F.exists(F.split(lower, _BETWEEN_WORDS), lambda word: word.isin(anchor_words))
-    return _best_per_license(F.when(worth_a_look, F.array_sort(hits)).otherwise(F.array()))
+    return F.when(worth_a_look, found).otherwise(F.array().cast(_MATCHES))
 
 
 def _template_bigrams(wording: str) -> list[str]:
-    return sorted({" ".join(pair) for pair in pairwise(re.sub(_BETWEEN_WORDS, " ", wording.lower()).split())})
+    return [" ".join(pair) for pair in pairwise(re.findall(_WORD, wording.lower()))]
+
+
+def _template_row(name: str, pairs: list[str], least_share: float) -> dict:
+    """A template with its length, that of its longest window and how many of its bigrams a match needs."""
+    return {
+        "license": name,
+        "bigrams": sorted(set(pairs)),
+        "opening": pairs[0],
+        "closing": pairs[-1],
+        "span": len(pairs),
+        "longest": min(math.floor(len(pairs) / least_share), 1 << 30),
+        "needed": math.ceil(least_share * len(set(pairs))),
+    }
 
 
-def _anchors(bigrams: list[str], least_share: float) -> list[str]:
+def _anchors(bigrams: list[str], needed: int) -> list[str]:
     """So many of a template's bigrams that a match cannot lack them all. Those with long words are rarest."""
-    spare = len(bigrams) - math.ceil(least_share * len(bigrams))
-    return sorted(bigrams, key=lambda pair: -max(map(len, pair.split())))[: spare + 1]
+    return sorted(bigrams, key=lambda pair: -max(map(len, pair.split())))[: len(bigrams) - needed + 1]
 
 
-def _words(passage: Column) -> Column:
-    return F.array_remove(F.split(passage, _BETWEEN_WORDS), "")
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once. Inside a lambda, Spark would compute it at every mention."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _bigrams(words: Column) -> Column:
     count = F.size(words) - 1
-    pairs = F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(pairs)
+    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
+
+
+def _hits(template: Column, places: Column, pairs: Column, gaps: Column, min_dice: float) -> Column:
+    """The windows that match a template, as (minus_dice, minus_shared, license, places), which sorts best first.
+
+    ``pairs`` are the text's bigrams in order, and ``places`` say which of them the template has. ``gaps`` holds
+    what stands before each word and after the last. A window goes from one bigram to another, both included.
+    """
+    last = F.size(pairs) - 1
+
+    def is_compared(start: Column, end: Column) -> Column:
+        opens = (start == 0) | (pairs[start] == template.opening) | gaps[start].rlike(_BREAK)
+        closes = (end == last) | (pairs[end] == template.closing) | gaps[end + 2].rlike(_BREAK)
+        # A long window with a foreign bigram at one end is no better than it is without.
+        is_tight = F.array_contains(template.bigrams, pairs[start]) & F.array_contains(template.bigrams, pairs[end])
+        excess = end - start + 1 - template.span
+        return F.when(excess < 0, opens & closes).when(excess > 0, is_tight).otherwise(True)
+
+    def led_by(place: Column, number: Column) -> Column:
+        """The matching windows in which this is the first of the places."""
+        least_end = F.get(places, number + template.needed - 1)
+        least_start = F.greatest(F.get(places, number - 1) + 1, least_end - template.span + 1, F.lit(0))
+
+        def compared(start: Column, end: Column) -> Column:
+            window = _run(pairs, start, end)
+
+            def hit(shared: Column) -> Column:
+                return F.struct(
+                    (-2 * shared / (F.size(F.array_distinct(window)) + F.size(template.bigrams))).alias("minus_dice"),
+                    (-shared).alias("minus_shared"),
+                    template.license.alias("license"),
+                    F.filter(_run(places, number, number + end - place), lambda own: own <= end).alias("places"),
+                )
+
+            return _let(F.size(F.array_intersect(window, template.bigrams)), hit)
+
+        def starting_at(start: Column) -> Column:
+            ends = F.sequence(least_end, F.least(start + template.longest - 1, last))
+            windows = F.transform(F.filter(ends, lambda end: is_compared(start, end)), lambda end: compared(start, end))
+            return F.filter(windows, lambda window: -window.minus_dice >= min_dice)
+
+        found = F.flatten(F.transform(F.sequence(F.least(least_start, place), place), starting_at))
+        return F.when(least_end - place < template.longest, found).otherwise(F.array())
+
+    return F.flatten(F.transform(places, led_by))
+
+
+def _run(items: Column, first: Column, last: Column) -> Column:
+    """The items from one index to another, null beyond the end. Spark's ``slice`` would copy the whole array."""
+    return F.transform(F.sequence(first, last), lambda index: F.get(items, index))
+
 
+def _best_per_license(sorted_hits: Column, bigram_count: Column) -> Column:
+    """Each licence's best hit among those whose places no better hit has taken, the best first."""
+    free, taken = F.lit("."), F.lit(b"x")
 
-def _holding(lists: Column, wanted: list[str]) -> Column:
-    """Those of some lists that hold one of the wanted strings."""
-    return F.filter(lists, lambda items: F.exists(items, lambda item: item.isin(wanted)))
+    def state(marks: Column, found: Column) -> Column:
+        return F.struct(marks.alias("marks"), found.alias("found"))
 
+    def add(before: Column, hit: Column) -> Column:
+        is_beaten = F.exists(hit.places, lambda place: F.substring(before.marks, place + 1, 1) == taken)
+        marks = F.aggregate(hit.places, before.marks, lambda marks, place: F.overlay(marks, taken, place + 1))
+        longer = F.array_append(before.found, F.struct(hit.minus_dice.alias("loss"), hit.license.alias("license")))
+        found = F.when(F.array_contains(before.found.license, hit.license), before.found).otherwise(longer)
+        return F.when(is_beaten, before).otherwise(state(marks, found))
 
-def _best_per_license(sorted_hits: Column) -> Column:
-    def add(found: Column, hit: Column) -> Column:
-        entry = F.struct(hit.license.alias("license"), (-hit.minus_dice).alias("dice"))
-        return F.when(F.array_contains(found.license, hit.license), found).otherwise(F.array_append(found, entry))
+    def entry(best: Column) -> Column:
+        return F.struct(best.license.alias("license"), (-best.loss).alias("dice"))
 
-    return F.aggregate(sorted_hits, F.array().cast("array<struct<license: string, dice: double>>"), add)
+    nothing = F.array().cast("array<struct<loss: double, license: string>>")
+    untouched = state(F.repeat(free, bigram_count).cast("binary"), nothing)
+    return F.transform(F.sort_array(F.aggregate(sorted_hits, untouched, add).found), entry)
