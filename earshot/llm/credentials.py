@@ -1,13 +1,14 @@
 """Finding and redacting secrets, by fixed patterns and by grammars inferred from labelled credentials.
 
-Every long run of credential characters is a candidate. It counts as a secret if some format's automaton explains
-it far better than an automaton of the corpus's ordinary long strings does. That finds keys of a known make where
-no ``token =`` gives them away.
+Every long run of credential characters is a candidate, and so is every string with the length and the characters of
+the labelled credentials. It counts as a secret if some format's automaton explains it far better than an automaton
+of the corpus's ordinary strings does. That finds keys of a known make where no ``token =`` gives them away.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,11 @@ BASE_PATTERNS = {
 INFERRED = "inferred"
 PLACEHOLDER = "[SECRET]"
 
-_CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
+_PLAIN = r"A-Za-z0-9+/_=\-"
+_PART = re.compile(f"[{_PLAIN}]+")
+# A part of this length is a candidate even if all labelled credentials are longer.
+_LONG = 16
+_LONG_PART = re.compile(f"[{_PLAIN}]{{{_LONG},}}")
 # Whatever a fixed pattern finds holds a match of this, which Arrow seeks far faster than Python could.
 _BASE_HINT = r"(?i:passw|secret|token|api_?key)|AKIA|[0-9a-f]{24}"
 _MAX_FORMATS = 64
@@ -51,29 +56,62 @@ class Span(NamedTuple):
     end: int
 
 
+@dataclass(frozen=True)
+class Shape:
+    """What may be a credential: parts of plain characters joined by ``marks``, with ``outer_marks`` at its ends."""
+
+    least_length: int
+    most_parts: int
+    marks: str
+    outer_marks: str
+
+    @property
+    def run(self) -> str:
+        """An expression, for Python and Arrow alike, for the stretches of text in which candidates lie."""
+        return f"[{_PLAIN}{re.escape(self.marks)}]{{{self.least_length},}}"
+
+    def candidates(self, text: str) -> Iterator[Span]:
+        """Every series of parts that fits, since a mark may belong to a key as well as to the text around it."""
+        for run in re.finditer(self.run, text):
+            parts = [part.span() for part in _PART.finditer(text, *run.span())]
+            for first, (start, _) in enumerate(parts):
+                for _, end in parts[first : first + self.most_parts]:
+                    left, right = start, end
+                    while left > run.start() and text[left - 1] in self.outer_marks:
+                        left -= 1
+                    while right < run.end() and text[right] in self.outer_marks:
+                        right += 1
+                    for begin, stop in {(start, end), (left, right)}:
+                        if stop - begin >= self.least_length:
+                            yield Span(INFERRED, begin, stop)
+
+
 @dataclass(frozen=True)
 class SecretScanner:
     """The automata of the credential formats and of ordinary strings, and by how many bits a format must win.
 
+    Long parts are held against ``ordinary_long``, because next to short words any long identifier looks like a key.
     Both methods are column expressions over whole texts: they shuffle nothing and leave all other columns and
     repeated rows alone.
     """
 
     formats: dict[str, Automaton]
     ordinary: Automaton
+    ordinary_long: Automaton
+    shape: Shape
     min_bits: float
 
     def evidence(self, candidate: str) -> float:
         """How many bits better the best format explains a string than ordinary text does."""
         path = symbols(candidate)
         best = min((automaton.surprise(path) for automaton in self.formats.values()), default=np.inf)
-        return self.ordinary.surprise(path) - best
+        return (self.ordinary_long if _LONG_PART.fullmatch(candidate) else self.ordinary).surprise(path) - best
 
     def spans(self, text: Column | str) -> Column:
         """All secrets as an array of (kind, start, end); empty for a null or empty text.
 
         They are sorted by start, ties in the order of ``BASE_PATTERNS`` with ``INFERRED`` last. Spans of
-        different kinds may overlap.
+        different kinds may overlap; inferred ones that overlap are joined.
         """
 
         @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint>>")
@@ -94,8 +132,9 @@ class SecretScanner:
         return F.coalesce(redacted_if_changed(text), text)
 
     def _scan(self, texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
-        for row, text, base, candidates in _suspects(texts):
-            inferred = [span for span in candidates if self.evidence(text[span.start : span.end]) >= self.min_bits]
+        evidence = lru_cache(1 << 16)(self.evidence)
+        for row, text, base, candidates in _suspects(texts, self.shape):
+            inferred = _joined([span for span in candidates if evidence(text[span.start : span.end]) >= self.min_bits])
             yield row, text, sorted(base + inferred, key=lambda span: span.start)
 
 
@@ -106,31 +145,32 @@ def fit_scanner(
     min_bits: float = 12.0,
     seed: int = SEED,
 ) -> SecretScanner:
-    """Infer the formats of credentials, and what ordinary long strings look like, from every ``text``.
+    """Infer the formats of credentials, and what ordinary strings look like, from every ``text``.
 
     The labelled credentials are what the fixed patterns find, labelled by kind, and any ``known`` ones (kind,
     value). Each kind's automaton is fitted to a random sample of at most ``max_examples`` different values of up
-    to 256 characters; there may be 64 kinds. Ordinary strings are counted over all other candidates. Null texts,
-    kinds and values add nothing. Without any example, as for an empty table, only the fixed patterns find secrets.
+    to 256 characters; there may be 64 kinds. The shape of the candidates comes from all labelled credentials, and
+    ordinary strings are counted over all other candidates. Null texts, kinds and values add nothing. Without any
+    example, as for an empty table, only the fixed patterns find secrets.
     """
 
     def extract(batches: Batches) -> Batches:
         for batch in batches:
             rows = [
                 {"kind": span.kind, "value": text[span.start : span.end]}
-                for _, text, base, candidates in _suspects(batch["text"])
-                for span in base + candidates
+                for text in batch["text"].filter(pc.match_substring_regex(batch["text"], _BASE_HINT)).to_pylist()
+                for span in base_spans(text)
             ]
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("kind", pa.string()), ("value", pa.string())]))
 
     strings = materialize(docs.select("text").mapInArrow(extract, "kind string, value string"))
     # Hexadecimal digits mean the same in either case, so each such key is also an example of that format in capitals.
     capitals = strings.where("kind = 'hex'").selectExpr("'HEX' as kind", "upper(value) as value")
-    labelled = strings.where(F.col("kind") != INFERRED).unionByName(capitals)
+    labelled = strings.unionByName(capitals)
     if known is not None:
         labelled = labelled.unionByName(known.select("kind", "value").dropna())
-    formats = _infer_formats(labelled, max_examples, seed)
-    return SecretScanner(formats, _ordinary_automaton(strings.where(F.col("kind") == INFERRED)), min_bits)
+    formats, shape = _infer_formats(labelled, max_examples, seed), _infer_shape(labelled)
+    return SecretScanner(formats, *_ordinary_automata(docs, shape), shape, min_bits)
 
 
 def base_spans(text: str) -> list[Span]:
@@ -143,21 +183,31 @@ def base_spans(text: str) -> list[Span]:
     ]
 
 
-def _suspects(texts: pa.Array) -> Iterator[tuple[int, str, list[Span], list[Span]]]:
+def _suspects(texts: pa.Array, shape: Shape) -> Iterator[tuple[int, str, list[Span], list[Span]]]:
     """For each text that may hold a secret: its row, itself, its base spans, and the candidates they do not cover."""
     hinted, has_candidate = (
         pc.match_substring_regex(texts, pattern).fill_null(False).to_numpy(zero_copy_only=False)
-        for pattern in (_BASE_HINT, _CANDIDATE)
+        for pattern in (_BASE_HINT, shape.run)
     )
     for row in np.flatnonzero(hinted | has_candidate).tolist():
         text = texts[row].as_py()
         base, covered = base_spans(text) if hinted[row] else [], np.zeros(len(text), bool)
         for span in base:
             covered[span.start : span.end] = True
-        runs = [Span(INFERRED, *match.span()) for match in re.finditer(_CANDIDATE, text)] if has_candidate[row] else []
+        runs = shape.candidates(text) if has_candidate[row] else []
         yield row, text, base, [span for span in runs if not covered[span.start : span.end].all()]
 
 
+def _joined(spans: list[Span]) -> list[Span]:
+    joined = []
+    for span in sorted(spans):
+        if joined and span.start < joined[-1].end:
+            joined[-1] = joined[-1]._replace(end=max(joined[-1].end, span.end))
+        else:
+            joined.append(span)
+    return joined
+
+
 def _replace(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
     for span in spans:
@@ -182,15 +232,39 @@ def _infer_formats(labelled: DataFrame, max_examples: int, seed: int) -> dict[st
     return {kind: infer_automaton(sample(kind, count)) for kind, count in sorted(counts)}
 
 
-def _ordinary_automaton(candidates: DataFrame) -> Automaton:
-    """An automaton that knows only the class of the last character, and so cannot learn a credential's prefix."""
+def _infer_shape(labelled: DataFrame) -> Shape:
+    # An assignment at the end of a sentence takes in the full stop, which says nothing about the format.
+    values = labelled.select(F.btrim("value", F.lit(".")).alias("value")).where("value != ''")
+    own_marks = F.array_distinct(F.regexp_extract_all("value", F.lit(f"[^{_PLAIN}]"), 0))
+    by_mark = values.withColumn("mark", F.explode_outer(own_marks)).groupBy("mark")
+    rows = by_mark.agg(
+        F.min(F.length("value")).alias("length"),
+        F.max(F.regexp_count("value", F.lit(_PART.pattern))).alias("parts"),
+        F.expr("any(startswith(value, mark) or endswith(value, mark)) as is_outer"),
+    ).collect()
+    return Shape(
+        least_length=min([_LONG, *(row.length for row in rows)]),
+        most_parts=max([1, *(row.parts for row in rows)]),
+        marks="".join(sorted(row.mark for row in rows if row.mark)),
+        outer_marks="".join(sorted(row.mark for row in rows if row.is_outer)),
+    )
+
+
+def _ordinary_automata(docs: DataFrame, shape: Shape) -> list[Automaton]:
+    """The automata of all candidates and of the long parts among them.
+
+    They know only the class of the last character, and so cannot learn a credential's prefix.
+    """
 
     def count(batches: Batches) -> np.ndarray:
-        counts, after = np.zeros(_CLASSES * SYMBOLS), np.array([*_CLASS_AFTER[:-1], 0], np.int16)
+        counts, after = np.zeros((2, _CLASSES * SYMBOLS)), np.array([*_CLASS_AFTER[:-1], 0], np.int16)
         for batch in batches:
-            path = np.frombuffer(b"".join(map(symbols, batch["value"].to_pylist())), np.uint8)
-            counts += np.bincount(np.roll(after[path], 1) * SYMBOLS + path, minlength=len(counts))
+            for _, text, _, candidates in _suspects(batch["text"], shape):
+                values = [text[span.start : span.end] for span in candidates]
+                for own, chosen in zip(counts, [values, filter(_LONG_PART.fullmatch, values)]):
+                    path = np.frombuffer(b"".join([symbols(""), *map(symbols, chosen)]), np.uint8)
+                    own += np.bincount(after[path[:-1]] * SYMBOLS + path[1:], minlength=len(own))
         return counts
 
-    counts = sum_over_tasks(candidates.select("value"), count, _CLASSES * SYMBOLS)
-    return Automaton.from_counts([_CLASS_AFTER] * _CLASSES, counts.reshape(_CLASSES, SYMBOLS))
+    counts = sum_over_tasks(docs.select("text"), count, 2 * _CLASSES * SYMBOLS)
+    return [Automaton.from_counts([_CLASS_AFTER] * _CLASSES, own) for own in counts.reshape(2, _CLASSES, SYMBOLS)]
