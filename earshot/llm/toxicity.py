@@ -4,8 +4,10 @@ FTRL-proximal (McMahan et al., 2013) gives every coordinate its own learning rat
 fast as common ones, and its L1 penalty leaves only a few hundred of the two million weights other than zero.
 """
 
+import tempfile
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from earshot.functions.matrices import logistic
 from earshot.llm.examples import labelled_texts
 from earshot.llm.tokens import GOLDEN, LETTER_RUNS, distinct, hashed_tokens, scramble, slices
 from earshot.llm.totals import Batches, sum_over_tasks
-from earshot.scratch import materialize_with
+from earshot.scratch import materialize, materialize_with
 
 # Words and word pairs are hashed into separate halves, so that the many pairs never take a word's weight.
 _HALF_BITS = 20
@@ -52,7 +54,8 @@ class Ftrl:
         pull, squares = state
         for _ in range(self.epochs):
             for number in random.permutation(len(examples)):
-                present, label = examples[number][0].astype(np.intp), examples[number][1]
+                coordinates, label = examples[number]
+                present = coordinates.astype(np.intp)
                 values, before = feature_values(present), squares[present]
                 weights = self.weights(pull[present], before)
                 gradient = (logistic(weights @ values) - label) * values
@@ -121,18 +124,45 @@ def fit_toxicity(
 ) -> ToxicityClassifier:
     """Learn from a random sample of at most ``max_examples`` of the ``docs`` (doc_id, text) that have ``labels``.
 
-    The sample is dealt at random into shards of about ``shard_bytes``. Each task learns from one shard, and the
-    mean of their states gives the weights, so no text leaves the executors. ``labelled_texts`` says how nulls and
-    repeated ids count. With no labelled document, as for an empty table, every text scores 0.5.
+    The sample is dealt into shards of about ``shard_bytes``, whose texts are hashed in parallel. One task then learns
+    from all of them, so the L1 threshold meets the evidence of the whole sample and the weights do not depend on
+    the number of shards. No text leaves the executors. ``labelled_texts`` says how nulls and repeated ids count.
+    With no labelled document, as for an empty table, every text scores 0.5.
     """
 
-    def learn_shard(batches: Batches) -> np.ndarray:
-        examples = [pair for batch in batches for pair in zip(features(batch["text"]), batch["label"].to_pylist())]
-        return learner.learn(examples, seed)
+    def hash_shard(batches: Batches) -> Batches:
+        for batch in batches:
+            present = pa.array([found.astype(np.int32).tobytes() for found in features(batch["text"])], pa.binary())
+            yield batch.select(["lot", "label"]).append_column("present", present)
+
+    def learn(batches: Batches) -> np.ndarray:
+        with tempfile.TemporaryFile() as file:
+            return learner.weights(*learner.learn(_FiledExamples(batches, file), seed))
 
     sample, size = materialize_with(labelled_texts(docs, labels, max_examples, seed), "sum(octet_length(text))")
     count = (size or 0) // shard_bytes + 1
-    shards = sample.repartitionById(count, F.pmod("lot", F.lit(count)).cast("int")).sortWithinPartitions("lot")
-    weights = learner.weights(*sum_over_tasks(shards, learn_shard, 2 * COORDINATES).reshape(2, -1) / count)
+    shards = sample.repartitionById(count, F.pmod("lot", F.lit(count)).cast("int"))
+    hashed = materialize(shards.mapInArrow(hash_shard, "lot bigint, label int, present binary"))
+    weights = sum_over_tasks(hashed.coalesce(1), learn, COORDINATES)
     kept = np.flatnonzero(weights).astype(np.int32)
     return ToxicityClassifier(docs.sparkSession.sparkContext.broadcast((kept, weights[kept])))
+
+
+class _FiledExamples(Sequence):
+    """Examples in the order of their lots. Their coordinates stay in a file, so they need not fit into memory."""
+
+    def __init__(self, batches: Batches, file: BinaryIO):
+        self._file = file
+        self._entries = sorted(
+            (row["lot"], row["label"], file.tell(), file.write(row["present"]))
+            for batch in batches
+            for row in batch.to_pylist()
+        )
+
+    def __len__(self) -> int:
+        return len(self._entries)
+
+    def __getitem__(self, number: int) -> tuple[np.ndarray, int]:
+        _, label, offset, size = self._entries[number]
+        self._file.seek(offset)
+        return np.frombuffer(self._file.read(size), np.int32), label

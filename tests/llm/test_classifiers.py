@@ -99,3 +99,17 @@ def test_shards_learn_a_sparse_model_that_reads_whole_texts(spark):
     long_ones = documents(spark, [LONG_TEXT, f"{LONG_TEXT} {' '.join(insults)}"])
     (_, clean), (_, toxic) = tuples(long_ones.select("doc_id", classifier.score("text")))
     assert clean < 0.5 < toxic
+
+
+def test_a_rare_insult_is_caught_alike_with_one_shard_and_with_eight(spark):
+    # The insults are made up for the test.
+    insults = {n: ["zzqcommon"] for n in range(0, 1200, 5)} | {n: ["zzqrare"] for n in range(1, 1200, 200)}
+    texts = [" ".join(prose(n, 60) + insults.get(n, [])) for n in range(1200)]
+    docs, labels = documents(spark, texts), frame(spark, [(n, int(n in insults)) for n in range(1200)], LABELS)
+    unseen = documents(spark, [" ".join(prose(2000, 60) + ending) for ending in ([], ["zzqrare"])])
+    one, eight = (
+        tuples(unseen.select("doc_id", fit_toxicity(docs, labels, shard_bytes=size).score("text")))
+        for size in (1 << 30, sum(map(len, texts)) // 8 + 1)
+    )
+    (_, clean), (_, toxic) = eight
+    assert clean < 0.5 < toxic and eight == one
