@@ -44,9 +44,24 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a shuffle deals its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size. It is close for stored tables, and far too high after joins."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def is_broadcast_size(rows: DataFrame) -> bool:
+    """Whether the rows are under the threshold up to which Spark broadcasts the side of a join by itself."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _is_small(rows: DataFrame) -> bool:
     """Whether Spark estimates the rows at less than one split for each core."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < cores(rows.sparkSession) * _SPLIT_BYTES
+    return estimated_bytes(rows) < cores(rows.sparkSession) * _SPLIT_BYTES
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -57,8 +72,7 @@ def spread(rows: DataFrame) -> DataFrame:
 def deal_out(rows: DataFrame, *key: str) -> DataFrame:
     """Shuffle by key ahead of costly or expanding work. Spark does not merge these partitions, however small."""
     spark = rows.sparkSession
-    tasks = cores(spark) if _is_small(rows) else int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *key)
+    return rows.repartition(cores(spark) if _is_small(rows) else shuffle_partitions(spark), *key)
 
 
 @contextmanager
