@@ -5,6 +5,8 @@ import re
 import string
 from itertools import combinations
 
+import duckdb
+
 from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -82,3 +84,11 @@ def near_duplicate_rows(texts, width, percent):
 
 def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+def by_statement(statement, **tables):
+    """The sorted rows that DuckDB gives for a statement over some Parquet files, named by table."""
+    connection = duckdb.connect()
+    for name, files in tables.items():
+        connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+    return sorted(connection.sql(statement).fetchall())
