@@ -6,13 +6,13 @@ huge group spans many tasks, and add what the earlier ranges hold of it.
 
 from collections.abc import Iterator, Mapping, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.functions.scans import SegmentedScan
 from earshot.scratch import materialize
-from earshot.session import deal_out
+from earshot.session import deal_out, estimated_bytes
 
 Order = Sequence[Column | str]
 
@@ -21,6 +21,9 @@ _WINDOW_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 _NUMBERS_PER_ROW = 10_000
 
+# The stored size up to which the corrections of a scan are broadcast.
+_BROADCAST_BYTES = 8 << 20
+
 
 def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Number all rows from 0 in the given order, without gaps. The order must not leave ties."""
@@ -49,27 +52,31 @@ def running(
     """Add running sums of integers, and the ``latest`` values that are not null, over each group's rows so far.
 
     ``group`` may be empty, and the order must not leave ties. ``totals`` adds further columns, each with what
-    one of the sums comes to over the whole group. The rows are shuffled once.
+    one of the sums comes to over the whole group. The rows are shuffled once, and a task's memory depends neither
+    on the size of its range nor on that of a group.
     """
     latest, totals = latest or {}, totals or {}
     ordered = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    local = _scan_range(rows, group, sums, latest, totals).alias("_local")
-    piece = F.struct(F.spark_partition_id().alias("number"), F.struct(F.lit(0).alias("_all"), *group).alias("group"))
-    ranged = materialize(ordered.select("*", local).withColumn("_piece", piece))
-
-    # A piece is a group's rows in one range. Only a range's first and last piece can go on in another range, so
-    # at most two rows per range are broadcast.
-    whole = Window.partitionBy("_piece.group")
-    earlier = whole.orderBy("_piece.number").rowsBetween(Window.unboundedPreceding, -1)
-    elsewhere = F.struct(
+    scanned = ordered.select("*", _scan_range(rows, group, sums, latest, totals).alias("_local"))
+    piece = "shiftleft(bigint(spark_partition_id()), 38) + _local._piece as _piece"
+    ranged = materialize(scanned.selectExpr("*", piece))
+
+    # A group has at most one open piece in each range, so these windows are small.
+    whole = Window.partitionBy(F.struct(F.col("_local._ends_open_piece"), *group))
+    earlier = whole.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    correction = F.struct(
         *[F.sum(f"_local.{name}").over(earlier).alias(name) for name in sums],
         *[F.last(f"_local.{name}", ignorenulls=True).over(earlier).alias(name) for name in latest],
-        *[(F.sum(f"_local.{name}").over(whole) - F.col(f"_local.{name}")).alias(name) for name in totals],
+        *[F.sum(f"_local.{name}").over(whole).alias(total) for total, name in totals.items()],
     )
-    edges = ranged.where("_local._ends_edge_piece").select("_piece", elsewhere.alias("_elsewhere"))
-    results = {name: F.col(f"_local.{name}") + F.zeroifnull(f"_elsewhere.{name}") for name in [*sums, *totals]}
-    results |= {name: F.coalesce(f"_local.{name}", f"_elsewhere.{name}") for name in latest}
-    return ranged.join(F.broadcast(edges), "_piece", "left").withColumns(results).drop("_local", *edges.columns)
+    corrections = materialize(ranged.where("_local._ends_open_piece").select("_piece", correction.alias("_open")))
+    # Beyond the limit the rows are shuffled by piece. That is even too, as no piece is longer than a range.
+    if estimated_bytes(corrections) <= _BROADCAST_BYTES:
+        corrections = F.broadcast(corrections)
+    results = {name: F.col(f"_local.{name}") + F.zeroifnull(f"_open.{name}") for name in sums}
+    results |= {name: F.coalesce(f"_open.{name}", f"_local.{name}") for name in totals}
+    results |= {name: F.coalesce(f"_local.{name}", f"_open.{name}") for name in latest}
+    return ranged.join(corrections, "_piece", "left").withColumns(results).drop("_local", *corrections.columns)
 
 
 def _scan_range(
@@ -84,31 +91,14 @@ def _scan_range(
         *[F.zeroifnull(value.cast("bigint")).alias(name) for name, value in sums.items()],
         *[value.alias(name) for name, value in latest.items()],
     ]
-    flag = F.lit(True).alias("_ends_edge_piece")
-    schema = rows.select(*values, *[F.expr(f"0L as {name}") for name in totals], flag).schema
-    summed, carried = list(sums), list(latest)
-
-    @F.arrow_udf(schema.simpleString())
-    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        if not (batches := list(batches)):
-            return
-        columns = pa.concat_arrays(batches)
-        keys, numbers = columns.field("_group").to_numpy(), np.arange(len(columns))
-        pieces = np.cumsum(np.append(False, keys[1:] != keys[:-1]))
-        firsts, lasts = pieces.searchsorted(pieces), pieces.searchsorted(pieces, "right") - 1
-        found = {}
-        for name in summed:
-            before = np.append(0, np.cumsum(columns.field(name).to_numpy()))
-            found[name] = before[1:] - before[firsts]
-        for name in carried:
-            seen = np.maximum.accumulate(np.where(columns.field(name).is_valid(), numbers, -1))
-            found[name] = columns.field(name).take(pa.array(seen, mask=seen < firsts))
-        found |= {total: found[name][lasts] for total, name in totals.items()}
-        found["_ends_edge_piece"] = (numbers == lasts[0]) | (numbers == lasts[-1])
-        scanned = pa.StructArray.from_arrays(list(found.values()), list(found))
-        yield from (scanned.slice(start, len(batches[0])) for start in range(0, len(scanned), len(batches[0])))
-
-    return scan(F.struct(F.xxhash64(F.lit(0), *map(F.isnull, group), *group).alias("_group"), *values))
+    added = [*[F.expr(f"0L as {name}") for name in [*totals, "_piece"]], F.expr("true as _ends_open_piece")]
+    scan = SegmentedScan(list(sums), list(latest), dict(totals))
+
+    @F.arrow_udf(rows.select(*values, *added).schema.simpleString())
+    def segmented_scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return scan.over(batches)
+
+    return segmented_scan(F.struct(F.xxhash64(F.lit(0), *map(F.isnull, group), *group).alias("_group"), *values))
 
 
 def top_per_group(

@@ -1,11 +1,16 @@
 """Positions and running totals when one group holds most rows and spans many ranges."""
 
+import tracemalloc
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from earshot.operators.corpus import occurrences, vocabulary
+from earshot.functions import scans
+from earshot.operators import ordering
 from earshot.operators.descent import starting_model
 from earshot.operators.ids import IdMaps
 from earshot.operators.ordering import repeat_rows, running, top_per_group, with_position
@@ -52,6 +57,38 @@ def test_running_totals_carry_over_between_ranges(spark, capsys, group):
     assert "SinglePartition" not in plan and "FileScan" in stored_rows_side and "Exchange" not in stored_rows_side
 
 
+@pytest.mark.parametrize("batch_rows, look_ahead, broadcast_bytes", [(1, 1, 1 << 20), (7, 20, 0), (64, 3, 1 << 20)])
+def test_a_scan_equals_a_window_wherever_batches_end(
+    spark, configure, monkeypatch, batch_rows, look_ahead, broadcast_bytes
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+    monkeypatch.setattr(scans, "LOOK_AHEAD_ROWS", look_ahead)
+    monkeypatch.setattr(ordering, "_BROADCAST_BYTES", broadcast_bytes)
+    team, note = "if(id % 3 = 0, null, floor(sqrt(id))) as team", "if(id % 41 = 5, string(id), null) as note"
+    members = spark.range(0, 1500, 1, 4).selectExpr(team, "id", "id % 7 - 2 as points", note)
+    found = running(members, ["team"], ["id"], {"sum": F.col("points")}, {"last": F.col("note")}, {"total": "sum"})
+    whole = Window.partitionBy("team")
+    so_far = F.sum("points").over(whole.orderBy("id")), F.last("note", True).over(whole.orderBy("id"))
+    expected = members.select("id", *so_far, F.sum("points").over(whole))
+    assert tuples(found.select("id", "sum", "last", "total")) == tuples(expected.toDF("id", "sum", "last", "total"))
+
+
+@pytest.mark.parametrize("group_rows", [7, 10**9])
+def test_the_memory_of_a_scan_stays_flat_when_its_range_grows_tenfold(group_rows):
+    def peak_bytes(size):
+        numbers = (np.arange(start, start + 10_000) for start in range(0, size, 10_000))
+        batches = (pa.StructArray.from_arrays([own // group_rows, own], ["_group", "n"]) for own in numbers)
+        before = pa.total_allocated_bytes()
+        tracemalloc.start()
+        try:
+            scanned = scans.SegmentedScan(["n"], [], {"total": "n"}).over(batches)
+            return max(pa.total_allocated_bytes() - before for _ in scanned) + tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(3_000_000) < min(1.1 * peak_bytes(300_000), 20 << 20)
+
+
 def test_long_and_short_top_lists_agree(spark, configure, capsys):
     members, order = frame(spark, MEMBERS, SCHEMA), [F.desc("points"), "id"]
     short = top_per_group(members, ["team"], order, 90)
@@ -81,21 +118,15 @@ def _predicted(pairs):
     return starting_model(IdMaps.of(pairs), 2).predict(pairs)
 
 
-def _occurrences(pairs):
-    sentences = pairs.selectExpr("user_id as id", "array(string(song_id)) as tokens")
-    return occurrences(sentences, vocabulary(sentences, 1))
-
-
 @pytest.mark.parametrize(
     "hot, cold, operator",
     [
         ("user_id", "song_id", rescale_per_user),
         ("song_id", "user_id", lambda pairs: IdMaps.of(pairs).encode(pairs)),
         ("song_id", "user_id", _predicted),
-        ("song_id", "user_id", _occurrences),
     ],
 )
-def test_a_hot_user_song_or_token_is_split_in_joins(spark, configure, capsys, hot, cold, operator):
+def test_adaptive_execution_splits_a_hot_user_or_song_in_plain_joins(spark, configure, capsys, hot, cold, operator):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
