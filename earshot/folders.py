@@ -1,6 +1,10 @@
 """Small operations on any file system that Spark can reach."""
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -24,6 +28,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    filesystem, location = locate(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, sorted."""
     filesystem, glob = locate(spark, pattern)
@@ -57,6 +67,44 @@ def create_new(spark: SparkSession, folder: str) -> str:
     return filesystem.makeQualified(location).toUri().toString()
 
 
+class OwnFolder:
+    """A folder under a fresh random name. Nobody else has put anything there, so its maker may remove it."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._spark = spark
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+
+    def remove(self) -> None:
+        """Remove the folder with all that has been written to it."""
+        filesystem, location = locate(self._spark, self.path)
+        filesystem.delete(location, True)
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The path of a draft that takes the folder's place if the ``with`` block succeeds.
+
+    Until then the folder stays as it is. Afterwards its old content lies under ``_replaced`` beside it, for going
+    back or for a retention policy. The swap is two renames, which object stores carry out by copying.
+    """
+    filesystem, location = locate(spark, folder)
+    parent = filesystem.makeQualified(location).getParent().toString()
+    draft, kept = OwnFolder(spark, parent, "_draft"), None
+    try:
+        yield draft.path
+        if filesystem.exists(location):
+            filesystem.mkdirs(locate(spark, f"{parent}/_replaced")[1])
+            kept = f"{parent}/_replaced/{location.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+            rename(spark, folder, kept)
+        rename(spark, draft.path, folder)
+    except BaseException:
+        if kept and not filesystem.exists(location):
+            rename(spark, kept, folder)
+        draft.remove()
+        raise
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write one small document, such as settings or a report."""
     filesystem, location = locate(spark, path)
@@ -67,6 +115,12 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.close()
 
 
+def commit_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a document under a name that is not taken yet, so that it appears whole or not at all."""
+    write_json(spark, f"{path}.draft", content)
+    rename(spark, f"{path}.draft", path)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a document written by ``write_json``."""
     filesystem, location = locate(spark, path)

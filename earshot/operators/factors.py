@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from earshot.functions.vectors import short_dot
+from earshot.operators.hot_keys import join_each
 from earshot.operators.near import near_matches
 from earshot.operators.nearest import best_matches
 
@@ -18,6 +19,7 @@ class FactorModel:
     vectors: DataFrame
     rank: int
     settings: dict[str, Any] = field(default_factory=dict)
+    is_bucketed: bool = False
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "FactorModel":
@@ -41,7 +43,7 @@ class FactorModel:
     def attach(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
         """Join pairs to their ``user_factors`` and ``song_factors``."""
         users, songs = self.users.toDF("user_id", "user_factors"), self.songs.toDF("song_id", "song_factors")
-        return pairs.join(users, "user_id", how).join(songs, "song_id", how)
+        return join_each(pairs, [users, songs], how, self.is_bucketed)
 
     def predict(self, pairs: DataFrame, keep_unknown: bool = True) -> DataFrame:
         """Add a ``prediction``. Where the model lacks the user or the song it is null, or the pair is dropped."""

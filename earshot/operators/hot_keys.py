@@ -12,6 +12,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.scratch import materialize
 from earshot.session import is_broadcast_size, shuffle_partitions
 
 BROADCAST_BYTES = 64 << 20
@@ -67,6 +68,19 @@ def join_evenly(
     return kept.select(*key, *own, *[F.col("_partner")[name].alias(name) for name in values])
 
 
+def join_each(rows: DataFrame, lookups: Sequence[DataFrame], how: str, are_bucketed: bool) -> DataFrame:
+    """Join rows to several tables, each on its first column, without shuffling those that ``are_bucketed`` by it.
+
+    Beside plain tables, hot keys are left to adaptive execution, which needs no extra pass.
+    """
+    is_sketched = are_bucketed and not all(map(is_broadcast_size, lookups))
+    joined = stored = materialize(rows) if is_sketched else rows
+    for lookup in lookups:
+        key = lookup.columns[0]
+        joined = join_evenly(joined, lookup, key, how, stored) if is_sketched else joined.join(lookup, key, how)
+    return joined
+
+
 def heavy_hitters(rows: DataFrame, value: str, share: float) -> dict:
     """The values of a SQL expression that hold about ``share`` of the rows or more, with estimated counts.
 

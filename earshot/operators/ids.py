@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.operators.hot_keys import join_each
 from earshot.operators.ordering import with_position
 from earshot.session import concurrently
 
@@ -24,10 +25,11 @@ def number_by_frequency(rows: DataFrame, column: str) -> DataFrame:
 
 
 class IdMaps(NamedTuple):
-    """The id maps of users and songs."""
+    """The id maps of users and songs, and whether they are stored in buckets."""
 
     users: DataFrame
     songs: DataFrame
+    are_bucketed: bool = False
 
     @classmethod
     def of(cls, ratings: DataFrame, by_frequency: bool = False) -> "IdMaps":
@@ -43,9 +45,15 @@ class IdMaps(NamedTuple):
         how = "left" if keep_unknown else "inner"
         users = self.users.selectExpr("raw_id as user_id", "id_index as user_index")
         songs = self.songs.selectExpr("raw_id as song_id", "id_index as song_index")
-        encoded = ratings.join(users, "user_id", how).join(songs, "song_id", how)
+        encoded = join_each(ratings, [users, songs], how, self.are_bucketed)
         return encoded.select(*ratings.columns, "user_index", "song_index")
 
+    def decode(self, rows: DataFrame) -> DataFrame:
+        """Replace ``user_index`` and ``song_index`` by the ids that they stand for."""
+        users = self.users.selectExpr("id_index as user_index", "raw_id as user_id")
+        songs = self.songs.selectExpr("id_index as song_index", "raw_id as song_id")
+        return join_each(rows, [users, songs], "inner", self.are_bucketed).drop("user_index", "song_index")
+
     def stacked(self) -> DataFrame:
         """Both maps in one table, told apart by ``side``."""
         users = self.users.selectExpr("'user' as side", "raw_id", "id_index")

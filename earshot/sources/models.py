@@ -1,25 +1,29 @@
 """Saved models: a Parquet table with its settings and, where ids were numbered, the id maps."""
 
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from earshot import folders
 from earshot.operators.factors import FactorModel
 from earshot.session import concurrently
+from earshot.sources.bucketed import open_table, write_table
 
-# Written last and inside the table's folder, so a model that has settings is whole.
-_SETTINGS = "parameters/_settings.json"
+_SETTINGS = "settings.json"
 
 
-def save_model(path: str, rows: DataFrame, settings: dict[str, Any], id_maps: DataFrame | None = None) -> None:
-    """Save a model's parameters, replacing an earlier model at the same path."""
-    writes = [lambda: rows.write.parquet(f"{path}/parameters", mode="overwrite")]
-    if id_maps is not None:
-        writes.append(lambda: id_maps.write.parquet(f"{path}/id_maps", mode="overwrite"))
-    concurrently(rows.sparkSession, *writes)
-    folders.write_json(rows.sparkSession, f"{path}/{_SETTINGS}", {**settings, "schema": rows.schema.jsonValue()})
+def save_model(
+    path: str, rows: DataFrame, settings: dict[str, Any], id_maps: DataFrame | None = None, bucket_by: str | None = None
+) -> None:
+    """Save a model's parameters. An earlier model at the same path gives way only once the new one is whole."""
+    spark = rows.sparkSession
+    with folders.replacing(spark, path) as draft:
+        writes = [partial(write_table, rows, f"{draft}/parameters", bucket_by)]
+        if id_maps is not None:
+            writes.append(partial(write_table, id_maps, f"{draft}/id_maps"))
+        concurrently(spark, *writes)
+        folders.write_json(spark, f"{draft}/{_SETTINGS}", settings)
 
 
 def is_saved(spark: SparkSession, path: str) -> bool:
@@ -31,25 +35,24 @@ def load_model(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, Any
     """A saved model's parameters and settings."""
     if not is_saved(spark, path):
         raise FileNotFoundError(f"there is no saved model at {path}")
-    settings = folders.read_json(spark, f"{path}/{_SETTINGS}")
-    return spark.read.schema(StructType.fromJson(settings.pop("schema"))).parquet(f"{path}/parameters"), settings
+    return open_table(spark, f"{path}/parameters"), folders.read_json(spark, f"{path}/{_SETTINGS}")
 
 
 def load_id_maps(spark: SparkSession, path: str) -> DataFrame | None:
     """The id maps saved with a model, if any."""
-    return spark.read.parquet(f"{path}/id_maps") if folders.is_complete(spark, f"{path}/id_maps") else None
+    return open_table(spark, f"{path}/id_maps") if folders.is_complete(spark, f"{path}/id_maps") else None
 
 
 def save_factors(path: str, model: FactorModel, id_maps: DataFrame | None = None) -> FactorModel:
-    """Save a factor model and return it as loaded again."""
-    save_model(path, model.vectors, {**model.settings, "rank": model.rank}, id_maps)
+    """Save a factor model, bucketed by id so that scoring never shuffles it, and return it as loaded again."""
+    save_model(path, model.vectors, {**model.settings, "rank": model.rank}, id_maps, bucket_by="id")
     return load_factors(model.vectors.sparkSession, path)
 
 
 def load_factors(spark: SparkSession, path: str) -> FactorModel:
     """A saved factor model."""
     vectors, settings = load_model(spark, path)
-    return FactorModel(vectors, settings["rank"], settings)
+    return FactorModel(vectors, settings["rank"], settings, is_bucketed=True)
 
 
 def step_path(folder: str, step: int) -> str:

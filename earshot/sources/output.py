@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import count
 from typing import Any
 
@@ -10,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from earshot import folders
 from earshot.functions.parsing import csv_line
 from earshot.scratch import scratch_path
+from earshot.session import concurrently
+from earshot.sources.bucketed import open_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -36,17 +39,33 @@ class Output:
             raise FileNotFoundError(f"no run has finished in {self.path(name)}")
         return self.path(f"{name}/{runs[-1]}")
 
-    def table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a Parquet table and return it as stored."""
-        rows.write.parquet(self.path(name), mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
-
-    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A table that is built only if no earlier run has finished it."""
-        if folders.is_complete(self.spark, self.path(name)):
+    def table(
+        self, name: str, rows: DataFrame, unique: Sequence[Sequence[str]] = (), bucket_by: str | None = None
+    ) -> DataFrame:
+        """Store a Parquet table and return it as stored. Joins on its column ``bucket_by`` will not shuffle it.
+
+        An older table gives way only once all rows are written and each of the keys has proved ``unique``. After a
+        failure it is therefore still there, and the new rows may be computed from it.
+        """
+        with folders.replacing(self.spark, self.path(name)) as draft:
+            write_table(rows, draft, bucket_by)
+            concurrently(self.spark, *[partial(require_unique, open_table(self.spark, draft), key) for key in unique])
+        return self.read(name)
+
+    def read(self, name: str) -> DataFrame:
+        """A table that this run or an earlier one has stored."""
+        return open_table(self.spark, self.path(name))
+
+    def has(self, *names: str) -> bool:
+        """Whether all these tables or folders of files are complete."""
+        return all(folders.is_complete(self.spark, self.path(name)) for name in names)
+
+    def stage(self, name: str, build: Callable[[], DataFrame], **options: Any) -> DataFrame:
+        """A ``table`` that is built only if no earlier run has finished it."""
+        if self.has(name):
             log.info("%s is already finished", name)
-            return self.spark.read.parquet(self.path(name))
-        return self.table(name, build())
+            return self.read(name)
+        return self.table(name, build(), **options)
 
     def delimited(self, name: str, rows: DataFrame, separator: str) -> str:
         """Write UTF-8 CSV files without header and return their folder."""
