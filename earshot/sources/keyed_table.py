@@ -1,96 +1,90 @@
 """A Parquet table that takes upserts and survives a stop in the middle of one."""
 
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Sequence
 from functools import reduce
-from typing import Any
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot import folders
 from earshot.operators.ordering import first_per_group
 from earshot.session import small_table
 
-_MAX_BUCKETS = 1024
-_STATE = "_table.json"
+# The name of a folder of rows, and its bytes.
+Layer = tuple[str, int]
 
 
 class KeyedTable:
-    """One row per key, stored as numbered commits of which the latest to name a key wins.
+    """One row per key, stored in layers of which the newest to name a key wins. There is one writer at a time.
 
-    Keys are hashed into buckets, as many as the first writer's session has shuffle partitions. A commit writes only
-    its own rows, by bucket, and counts once it has the file that lists each bucket's commits. Looking keys up reads
-    only their buckets, and a bucket is rewritten alone when it has more than ``compact_after`` commits. Committed
-    files are never touched again; those no longer listed can be left to a retention policy.
+    An upsert adds a layer with its own rows and reads nothing. Beyond ``max_layers`` the newest are merged, but an
+    older layer joins in only once they amount to half its size, so the work follows the changes and not the table.
+    A writer removes the layers that it has made itself, one merge after they were superseded, which gives readers
+    time to finish. Superseded layers of earlier runs are left to a retention policy.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_after: int = 16):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_layers: int = 16):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
-        self.compact_after = compact_after
+        self.max_layers = max_layers
+        self._made: dict[str, folders.OwnFolder] = {}
 
     def version(self) -> int:
-        """The number of the latest commit; -1 for a table that does not exist yet."""
-        return self._state()["version"]
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those with the given keys."""
-        buckets = self._state()["buckets"]
-        commits = dict(enumerate(buckets))
-        if keys is not None and any(buckets):
-            touched = keys.select(self._bucket(len(buckets))).distinct().collect()
-            commits = {number: buckets[number] for (number,) in touched}
-        return self._rows(commits, keys)
+        """The version of the latest upsert; -1 for a table that does not exist yet."""
+        return self._latest()[1]
+
+    def read(self) -> DataFrame:
+        """The current rows. Files are sorted by key, so a filter on it skips most of their pages."""
+        return self._rows(self._latest()[2])
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or wholly replace rows, which must have distinct keys.
 
-        A writer that may repeat its work numbers its commits; a version that is already stored is skipped.
+        A writer that may repeat its work numbers its upserts; a version that is already stored is skipped.
         """
-        state = self._state()
-        version, buckets = state["version"] + 1 if version is None else version, state["buckets"]
-        if version <= state["version"]:
+        n_commits, stored_version, before = self._latest()
+        version = stored_version + 1 if version is None else version
+        if version <= stored_version:
             return
-        changes, snapshot = f"{version:012d}-changes", f"{version:012d}-snapshot"
-        for number in self._write(rows, changes, len(buckets)):
-            buckets[number].append(changes)
-        if crowded := {number: own for number, own in enumerate(buckets) if len(own) > self.compact_after}:
-            for number in self._write(self._rows(crowded), snapshot, len(buckets)):
-                buckets[number] = [snapshot]
-        marker = f"{self.path}/{changes}/{_STATE}"
-        folders.write_json(self.spark, f"{marker}.draft", {"version": version, "buckets": buckets})
-        folders.rename(self.spark, f"{marker}.draft", marker)
-
-    def _state(self) -> dict[str, Any]:
-        if markers := folders.matching(self.spark, f"{self.path}/*/{_STATE}"):
-            return folders.read_json(self.spark, markers[-1])
-        count = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BUCKETS)
-        return {"version": -1, "buckets": [[] for _ in range(count)]}
-
-    def _bucket(self, count: int) -> Column:
-        # As text, a key hashes alike whichever integer type it comes in.
-        return F.pmod(F.xxhash64(*[F.col(name).cast("string") for name in self.key]), F.lit(count)).alias("bucket")
-
-    def _write(self, rows: DataFrame, commit: str, count: int) -> list[int]:
-        """Write a commit's folder, and return the buckets that have rows in it."""
-        dealt = rows.select("*", self._bucket(count)).hint("rebalance", "bucket")
-        dealt.write.option("partitionOverwriteMode", "static").parquet(f"{self.path}/{commit}", "overwrite", "bucket")
-        return [int(path.rpartition("=")[2]) for path in folders.matching(self.spark, f"{self.path}/{commit}/bucket=*")]
-
-    def _rows(self, commits: Mapping[int, Sequence[str]], keys: DataFrame | None = None) -> DataFrame:
-        """Some buckets' rows. Each one's first commit holds most of them, so only the later ones are ranked."""
-
-        def scan(paths: Sequence[str]) -> DataFrame:
-            rows = self.spark.read.schema(self.schema).parquet(*paths)
-            return rows if keys is None else rows.join(keys, self.key, "left_semi").select(rows.columns)
-
-        layers = [
-            scan([f"{self.path}/{own[depth]}/bucket={number}" for number, own in commits.items() if depth < len(own)])
-            for depth in range(max(map(len, commits.values()), default=0))
-        ]
-        base, *later = layers or [small_table(self.spark, [], self.schema)]
+        layers = [*before, self._write(rows)]
+        if len(layers) > self.max_layers:
+            for name in self._made.keys() - dict(layers):
+                self._made.pop(name).remove()
+            first = len(layers) - 2
+            while first and layers[first - 1][1] <= 2 * sum(size for _, size in layers[first:]):
+                first -= 1
+            layers[first:] = [self._write(self._rows(layers[first:]).hint("rebalance"))]
+        folders.commit_json(self.spark, self._commit(n_commits), {"version": version, "layers": layers})
+
+    def _commit(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:012d}.json"
+
+    def _latest(self) -> tuple[int, int, list[Layer]]:
+        """The number of commits, found by bisection instead of by listing them, and the last one's content."""
+
+        def is_free(number: int) -> bool:
+            return not folders.exists(self.spark, self._commit(number))
+
+        n_commits = bisect_left(range(next(filter(is_free, (2**n - 1 for n in count())))), True, key=is_free)
+        if not n_commits:
+            return 0, -1, []
+        commit = folders.read_json(self.spark, self._commit(n_commits - 1))
+        return n_commits, commit["version"], commit["layers"]
+
+    def _write(self, rows: DataFrame) -> Layer:
+        folder = folders.OwnFolder(self.spark, self.path, "layer")
+        self._made[folder.name] = folder
+        rows.sortWithinPartitions(*self.key).write.parquet(folder.path)
+        return folder.name, folders.size(self.spark, folder.path)
+
+    def _rows(self, layers: Sequence[Layer]) -> DataFrame:
+        """The rows of some layers. The oldest holds most of them, so only the later ones are ranked."""
+        scans = [self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}") for name, _ in layers]
+        base, *later = scans or [small_table(self.spark, [], self.schema)]
         if not later:
             return base
         changes = reduce(DataFrame.union, [layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(later)])

@@ -77,18 +77,22 @@ def _catalogue_field(column: str) -> Column:
     return without_separators(value) if column in PROSE_COLUMNS else value
 
 
-def track_records(responses: DataFrame, keep_unusable: bool = False) -> DataFrame:
-    """One catalogue row for each record of a 'tracks' response, with ``response_id`` and ``pos``.
-
-    With ``keep_unusable``, a response without records stays as one row whose ``pos`` is null.
-    """
-    generator = "posexplode_outer" if keep_unusable else "posexplode"
+def track_records(responses: DataFrame) -> DataFrame:
+    """One catalogue row for each record of a 'tracks' response, with ``response_id`` and ``pos``."""
     records = _documents(responses, "tracks", _TRACKS_BODY).selectExpr(
-        "response_id", f"{generator}(document.tracks) as (pos, record)"
+        "response_id", "posexplode(document.tracks) as (pos, record)"
     )
     return records.select("response_id", "pos", *[_catalogue_field(c).alias(c) for c in CATALOGUE_COLUMNS])
 
 
+def unusable_responses(responses: DataFrame) -> DataFrame:
+    """The 'tracks' responses without records, with a null ``pos``, and others for the ``pos`` of each missing id."""
+    records = _documents(responses, "tracks", _TRACKS_BODY).selectExpr(
+        *responses.columns, "posexplode_outer(document.tracks) as (pos, record)"
+    )
+    return records.where("record.id is null").drop("record")
+
+
 def album_records(responses: DataFrame) -> DataFrame:
     """One row of text for each track of an album that was found; a missing value is 'NA'."""
     fields = ", ".join(f"{key}: {data_type}" for _, key, data_type in _ALBUM_FIELDS)

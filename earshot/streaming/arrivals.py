@@ -1,44 +1,83 @@
-"""Running a stream over a folder in which Parquet files arrive."""
+"""Streams over folders in which Parquet files arrive, and keeping tables current from them."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from earshot import folders
+from earshot.sources.keyed_table import KeyedTable
 from earshot.sources.output import Output
-from earshot.sources.tables import SCHEMAS, read_table, table_path
+from earshot.sources.tables import SCHEMAS, table_path
 
-# A backlog is worked off in at least this many batches, and a batch has at most this many files.
-_MIN_BATCHES = 3
-_MAX_BATCH_FILES = 2_000
+# A backlog is worked off in about this many batches, or in more if they would exceed this many bytes.
+_BATCHES = 3
+_BATCH_BYTES = 256 << 30
+_FILE = "_metadata.file_path"
+
+
+def table_files(data_dir: str, table: str) -> str:
+    """An input table's path as a pattern, because only then does a stream also take a single file."""
+    return table_path(data_dir, f"{{{table}}}")
 
 
 def arriving(spark: SparkSession, data_dir: str, table: str, output: Output, inbox: str | None) -> DataFrame:
-    """A stream with a table's schema: of the files that arrive in ``inbox``, or else of the stored table.
+    """A stream with a table's schema: of the files that arrive in ``inbox``, or else of the stored table's.
+
+    Files are read where they lie. But Spark never divides one between batches, so a file that is more than half of
+    the backlog at the first start is read from pieces instead.
+    """
+    source, schema, pieces = inbox or table_files(data_dir, table), SCHEMAS[table], output.path(f"{table}_pieces")
+    waiting, dominant = (
+        spark.read.load(source, "binaryFile")
+        .selectExpr("sum(length)", f"if(2 * max(length) > sum(length), max_by({_FILE}, length), null)")
+        .first()
+    )
+    if not folders.exists(spark, f"{pieces}.json"):
+        if dominant:
+            rows = spark.read.schema(schema).parquet(source).where(F.col(_FILE) == dominant)
+            rows.write.option("maxRecordsPerFile", -(-rows.count() // _BATCHES)).parquet(pieces, "overwrite")
+        folders.commit_json(spark, f"{pieces}.json", {"cut_file": dominant})
+
+    limit = min(waiting // _BATCHES + 1, _BATCH_BYTES) if waiting else _BATCH_BYTES
+    in_place = spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(source)
+    if not (cut_file := folders.read_json(spark, f"{pieces}.json")["cut_file"]):
+        return in_place
+    from_pieces = spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(pieces)
+    return in_place.where(F.col(_FILE) != cut_file).union(from_pieces)
+
+
+def upserting(
+    changes: DataFrame, table: KeyedTable, upsert: Callable[[DataFrame, int], None] | None = None
+) -> DataStreamWriter:
+    """A writer that upserts each batch of changed rows into a table, with the batch's number as the version.
 
-    The stored table is streamed from a copy. To read a large one in place, name its folder as ``inbox``.
+    ``upsert`` stands in for the table's own method where rows need more work first. The stream's position and state
+    are kept beside the table.
     """
-    inbox = inbox or _backlog(spark, data_dir, table, output)
-    waiting = len(spark.read.schema(SCHEMAS[table]).parquet(inbox).inputFiles())
-    per_batch = min(max(waiting // _MIN_BATCHES, 1), _MAX_BATCH_FILES)
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", per_batch).parquet(inbox)
 
+    def commit(batch: DataFrame, number: int) -> None:
+        if number > table.version():
+            (upsert or table.upsert)(batch, number)
+        else:
+            # A batch that comes again after a stop must still be computed, or its state would be missing.
+            batch.write.format("noop").mode("overwrite").save()
 
-def _backlog(spark: SparkSession, data_dir: str, table: str, output: Output) -> str:
-    """Add the table's new files to a folder, exactly once and cut up so that even one file gives several batches."""
-    folder, rows = output.path(f"{table}_backlog"), read_table(spark, data_dir, table).count()
-    # A stream takes a single file only if it is named by a pattern.
-    files = spark.readStream.schema(SCHEMAS[table]).parquet(table_path(data_dir, f"{{{table}}}"))
-    options = {"checkpointLocation": f"{folder}_progress", "maxRecordsPerFile": -(-rows // _MIN_BATCHES)}
-    files.writeStream.trigger(availableNow=True).start(folder, "parquet", **options).awaitTermination()
-    return folder
+    writer = changes.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}_progress")
+    return writer.foreachBatch(commit)
 
 
-def work_off(stream: DataFrame, progress: str, commit: Callable[[DataFrame, int], None], every: str | None) -> None:
-    """Pass every batch to ``commit`` with its number, keeping the stream's position in the folder ``progress``.
+def work_off(every: str | None, *writers: DataStreamWriter) -> None:
+    """Run streams side by side until they have caught up, or look for new files ``every`` '1 minute' or the like.
 
-    The stream ends once it has caught up, unless ``every`` gives an interval such as '1 minute' at which to go
-    on looking. After a stop, a batch may come again with the same number and rows; ``commit`` must allow that.
+    If one of them fails, the others are stopped.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress)
-    writer.foreachBatch(commit).trigger(**trigger).start().awaitTermination()
+    trigger, queries = {"processingTime": every} if every else {"availableNow": True}, []
+    try:
+        queries.extend(writer.trigger(**trigger).start() for writer in writers)
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()

@@ -1,72 +1,37 @@
 """Streaming jobs. Each keeps a table under ``out_dir`` current and returns it.
 
 Input is the Parquet files that arrive in ``inbox``; without one, the stored input table is worked off as a
-backlog. Started again with the same ``out_dir``, a job goes on where it stopped, and because a batch's number
-is its commit's version, no batch is applied twice. There are no watermarks: late rows count like any other.
+backlog. What a job must remember lives in the stream's checkpointed state, so a batch only writes to the table.
+Started again with the same ``out_dir``, a job goes on where it stopped, and because a batch's number is its upsert's
+version, no batch is applied twice. There are no watermarks: late rows count like any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.functions.lists import ordered_list
 from earshot.operators import feeds
-from earshot.operators.ordering import first_per_group, top_per_group
 from earshot.session import cached, concurrently
 from earshot.sources.inputs import input_match_lists
 from earshot.sources.keyed_table import KeyedTable
 from earshot.sources.output import Output
-from earshot.sources.responses import track_records
-from earshot.sources.tables import CATALOGUE_COLUMNS, SCHEMAS, read_table
-from earshot.streaming.arrivals import arriving, work_off
+from earshot.sources.responses import track_records, unusable_responses
+from earshot.sources.tables import SCHEMAS, read_table
+from earshot.streaming.arrivals import arriving, table_files, upserting, work_off
+from earshot.streaming.state import changed_listeners, newest_versions
 
 _LISTENER = "user_id string, seed_tracks array<bigint>, seed_times array<timestamp>"
 
 
-def _seed_rows(listeners: DataFrame) -> DataFrame:
-    seeds = listeners.selectExpr("*", "posexplode(seed_tracks) as (pos, track_id)")
-    return seeds.selectExpr("user_id", "pos + 1 as place", "track_id", "seed_times[pos] as last_viewed")
-
-
-def _changed_listeners(table: KeyedTable, events: DataFrame) -> DataFrame:
-    """The listeners whose latest views a batch of events changes, with those views after it.
-
-    The batch is first cut down to each listener's latest views, so no listener brings more than a few rows.
-    """
-    viewed = feeds.views(events)
-    before = _seed_rows(table.read(viewed.select("user_id").distinct())).withColumn("is_stored", F.lit(True))
-    together = before.unionByName(feeds.latest_views(viewed).withColumn("is_stored", F.lit(False)))
-    per_track = (
-        together.repartition("user_id")
-        .groupBy("user_id", "track_id")
-        .agg(F.max(F.struct("last_viewed", "is_stored")).alias("latest"))
-        .select("user_id", "track_id", "latest.*")
-    )
-    return (
-        top_per_group(per_track, ["user_id"], feeds.latest_first(), feeds.SEEDS)
-        .groupBy("user_id")
-        .agg(
-            ordered_list("track_id", "place").alias("seed_tracks"),
-            ordered_list("last_viewed", "place").alias("seed_times"),
-            F.bool_and("is_stored").alias("is_unchanged"),
-        )
-        .where("not is_unchanged")
-        .drop("is_unchanged")
-    )
-
-
 def stream_latest_views(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each listener's three latest viewed tracks up to date as events arrive."""
     output = Output(spark, out_dir)
     table = KeyedTable(spark, output.path("latest_views"), _LISTENER, ["user_id"])
-
-    def commit(events: DataFrame, number: int) -> None:
-        table.upsert(_changed_listeners(table, events), number)
-
     events = arriving(spark, data_dir, "affinity_log", output, inbox)
-    work_off(events, output.path("latest_views_progress"), commit, every)
-    return _seed_rows(table.read())
+    work_off(every, upserting(changed_listeners(feeds.views(events)), table))
+    seeds = table.read().selectExpr("*", "posexplode(seed_tracks) as (pos, track_id)")
+    return seeds.selectExpr("user_id", "pos + 1 as place", "track_id", "seed_times[pos] as last_viewed")
 
 
 def stream_history_recommendations(
@@ -77,66 +42,53 @@ def stream_history_recommendations(
     every: str | None = None,
     published_dir: str | None = None,
 ) -> DataFrame:
-    """Refresh listeners' feeds from the published match lists as their views arrive."""
+    """Refresh listeners' feeds from the published match lists as their views arrive.
+
+    The lists are bucketed by track at the start, so no batch shuffles them.
+    """
     output = Output(spark, out_dir)
     table = KeyedTable(spark, output.path("live_feeds"), f"{_LISTENER}, feed_tracks array<bigint>", ["user_id"])
-    lists = input_match_lists(spark, data_dir, published_dir)
+    lists, tracks = input_match_lists(spark, data_dir, published_dir), read_table(spark, data_dir, "tracks")
     queues, events = concurrently(
         spark,
-        lambda: feeds.track_queues(lists, read_table(spark, data_dir, "tracks")),
+        lambda: Output(spark).table("queues", feeds.track_queues(lists, tracks), bucket_by="track_id"),
         lambda: arriving(spark, data_dir, "affinity_log", output, inbox),
     )
 
-    def commit(batch: DataFrame, number: int) -> None:
-        table.upsert(feeds.with_feed(_changed_listeners(table, batch), queues), number)
+    def upsert_feeds(batch: DataFrame, number: int) -> None:
+        with cached(batch) as listeners:
+            table.upsert(feeds.with_feed(listeners, queues), number)
 
-    work_off(events, output.path("live_feeds_progress"), commit, every)
+    work_off(every, upserting(changed_listeners(feeds.views(events)), table, upsert_feeds))
     return table.read().drop("seed_times")
 
 
-def _newer_versions(table: KeyedTable, records: DataFrame) -> DataFrame:
-    """Each track's newest record, if it is newer than the stored row. In the comparison, null is lowest."""
-    age = F.struct("updated_at", "response_id", "pos")
-    stored = table.read(records.select("id").distinct()).select("id", age.alias("stored_age"))
-    newest = first_per_group(records, ["id"], [age.desc()]).join(stored, "id", "left")
-    is_newer = F.isnull("stored_age") | (age > F.col("stored_age"))
-    return newest.where(is_newer).select(*CATALOGUE_COLUMNS, "response_id", "pos")
-
-
 def stream_catalogue_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Merge crawled track records into the stored catalogue as they arrive, keeping each track's newest version.
 
-    A response without records is kept aside in ``responses_refused``, and so is one with the ``pos`` of each
-    record that has no id.
+    The stored tracks enter once, with the first batch, as versions without a response. A response without records
+    is kept aside in ``responses_refused``, and so is one with the ``pos`` of each record that has no id.
     """
     output = Output(spark, out_dir)
-    schema = f"{SCHEMAS['tracks']}, response_id bigint, pos int"
+    schema = f"{SCHEMAS['tracks']}, response_id bigint"
     table = KeyedTable(spark, output.path("live_catalogue"), schema, ["id"])
-    table.upsert(read_table(spark, data_dir, "tracks"), version=0)
-
-    def commit(responses: DataFrame, number: int) -> None:
-        with cached(track_records(responses, keep_unusable=True)) as records:
-            refused = responses.join(records.where("id is null").select("response_id", "pos"), "response_id")
-            concurrently(
-                spark,
-                lambda: output.table(f"responses_refused/batch={number}", refused),
-                lambda: table.upsert(_newer_versions(table, records.where("id is not null")), number + 1),
-            )
-
     responses = arriving(spark, data_dir, "api_responses", output, inbox)
-    work_off(responses, output.path("live_catalogue_progress"), commit, every)
-    return table.read().drop("pos")
+    stored = spark.readStream.schema(SCHEMAS["tracks"]).parquet(table_files(data_dir, "tracks"))
+    versions = stored.unionByName(track_records(responses).where("id is not null"), allowMissingColumns=True)
+    newest = newest_versions(versions, "id", ["updated_at", "response_id", "pos"]).drop("pos")
+
+    aside = output.path("responses_refused")
+    refused = unusable_responses(responses).writeStream.format("parquet")
+    work_off(every, upserting(newest, table), refused.options(path=aside, checkpointLocation=f"{aside}_progress"))
+    return table.read()
 
 
 def stream_song_popularity(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each song's number of ratings and mean rating current as ratings arrive.
-
-    The running sums live in the stream's checkpointed state, so the table only ever receives whole totals.
-    """
+    """Keep each song's number of ratings and mean rating current as ratings arrive."""
     output = Output(spark, out_dir)
     schema = "song_id bigint, n_rows bigint, n_rated bigint, mean_rating double"
     table = KeyedTable(spark, output.path("song_popularity"), schema, ["song_id"])
@@ -145,12 +97,5 @@ def stream_song_popularity(
         .groupBy("song_id")
         .agg(F.count("*").alias("n_rows"), F.count("rating").alias("n_rated"), F.avg("rating").alias("mean_rating"))
     )
-
-    def commit(changed: DataFrame, number: int) -> None:
-        if number <= table.version():
-            # A repeated batch must still be computed, or its state would be missing from the checkpoint.
-            changed.write.format("noop").mode("overwrite").save()
-        table.upsert(changed, number)
-
-    work_off(totals, output.path("song_popularity_progress"), commit, every)
+    work_off(every, upserting(totals, table))
     return table.read()

@@ -2,15 +2,16 @@
 
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
-from earshot import cli, scratch
+from earshot import cli, folders, scratch
 from earshot.plans import catalogue, crawl, evaluation, loads, publishing, ratings, related, words
 from earshot.sources.database import read_database, write_database
 from earshot.sources.keyed_table import KeyedTable
 from earshot.sources.lines import read_lines
-from earshot.sources.output import require_unique
+from earshot.sources.output import Output, require_unique
 from tests.support import assert_same_rows, frame, report, rows, stored, tuples, write_tables, written_lines
 
 
@@ -28,28 +29,49 @@ def test_lines_keep_their_numbers_across_splits(spark, configure, tmp_path):
     assert found == [*[("long.txt", *line) for line in enumerate(texts)], ("short.txt", 0, "only")]
 
 
-def test_a_keyed_table_skips_repeated_and_unfinished_commits(spark, tmp_path):
+def test_a_keyed_table_skips_repeated_and_unfinished_commits(spark, tmp_path, monkeypatch):
     schema = "id long, name string"
-    table = KeyedTable(spark, str(tmp_path), schema, ["id"], compact_after=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"], max_layers=2)
     assert rows(table.read()) == []
     table.upsert(frame(spark, [(1, "old"), (2, "kept")], schema))
     table.upsert(frame(spark, [(1, "repeated")], schema), version=0)
-    frame(spark, [(2, "unfinished")], schema).write.parquet(str(tmp_path / "000000000001-changes" / "bucket=0"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(folders, "rename", Mock(side_effect=OSError("made-up crash")))
+        table.upsert(frame(spark, [(2, "unfinished")], schema))
     assert tuples(table.read()) == [(1, "old"), (2, "kept")]
     for change in [(1, "new"), (3, None), (1, "newest")]:
         table.upsert(frame(spark, [change], schema))
-    assert tuples(table.read()) == [(1, "newest"), (2, "kept"), (3, None)]
-    assert table.version() == 3 and len(list(tmp_path.glob("*snapshot"))) == 1
-
-
-def test_a_keyed_table_reads_and_rewrites_only_the_buckets_touched(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id long, turn int", ["id"], compact_after=2)
-    for turn, count in enumerate([200, 1, 1]):
-        table.upsert(spark.range(count).selectExpr("id", f"{turn} as turn"))
-    looked_up = table.read(spark.sql("values (0) as keys (id)"))
-    assert tuples(looked_up) == [(0, 2)] and len(looked_up.inputFiles()) == 1
-    assert tuples(table.read()) == [(0, 2), *[(key, 0) for key in range(1, 200)]]
-    assert [len(list(tmp_path.glob(f"*{name}/bucket=*"))) for name in ("0-changes", "snapshot")] == [8, 1]
+    assert tuples(table.read()) == [(1, "newest"), (2, "kept"), (3, None)] and table.version() == 3
+
+
+def test_small_upserts_and_their_merges_never_read_a_large_table(spark, tmp_path):
+    schema = "id long, turn long"
+    KeyedTable(spark, str(tmp_path), schema, ["id"]).upsert(spark.range(100_000).selectExpr("id", "-id as turn"))
+    base = {path: path.read_bytes() for path in tmp_path.rglob("part-*")}
+    for path in base:
+        path.write_bytes(b"made unreadable for the test")
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"], max_layers=3)
+    for turn in range(1, 9):
+        table.upsert(spark.range(turn, 20, 1, 1).selectExpr("id", f"{turn}L as turn"))
+    for path, content in base.items():
+        path.write_bytes(content)
+    assert tuples(table.read()) == [(key, min(key, 8) if key < 20 else -key) for key in range(100_000)]
+    # The base, the last merge, the three layers that it superseded and the newest; all others are gone.
+    assert len(list(tmp_path.glob("layer-*"))) == 6
+
+
+@pytest.mark.parametrize("bucket_by", [None, "id"])
+def test_a_table_gives_way_only_to_a_whole_one_with_a_unique_key(spark, tmp_path, bucket_by):
+    output, options = Output(spark, str(tmp_path)), {"unique": [["id"]], "bucket_by": bucket_by}
+    old = output.table("songs", spark.range(3), **options)
+    for wrong, reason in [("if(id = 90, raise_error('made-up failure'), id)", "made-up"), ("id % 9", "not unique")]:
+        with pytest.raises(Exception, match=reason):
+            output.table("songs", spark.range(0, 100, 1, 1).selectExpr(f"{wrong} as id"), **options)
+        assert tuples(old) == [(0,), (1,), (2,)] and [path.name for path in tmp_path.iterdir()] == ["songs"]
+    output.table("songs", old.selectExpr("id + 5 as id"), **options)
+    assert tuples(spark.read.parquet(f"{tmp_path}/songs")) == [(5,), (6,), (7,)]
+    (replaced,) = tmp_path.glob("_replaced/songs-*")
+    assert tuples(Output(spark, str(replaced.parent)).read(replaced.name)) == [(0,), (1,), (2,)]
 
 
 def test_a_repeated_key_is_an_error(spark):

@@ -3,6 +3,7 @@
 import json
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -73,4 +74,51 @@ def test_a_restart_over_a_grown_table_takes_each_new_row_once(spark, tmp_path, j
 def test_a_table_in_a_single_file_comes_in_several_batches(spark, tmp_path):
     folder = write_tables(tmp_path, star_ratings=[(user, 1, 2.0) for user in range(10)])
     assert tuples(jobs.stream_song_popularity(spark, folder, folder)) == [(1, 10, 10, 2.0)]
-    assert len(list(tmp_path.glob("song_popularity/*-changes"))) == 3
+    assert len(list(tmp_path.glob("song_popularity/layer-*"))) == 3
+
+
+@pytest.mark.parametrize(
+    "job, table, make_row, name",
+    [
+        (jobs.stream_latest_views, "affinity_log", view, "latest_views"),
+        (jobs.stream_catalogue_merge, "api_responses", response, "live_catalogue"),
+    ],
+)
+def test_a_batch_reads_files_in_place_and_nothing_of_the_stored_table(spark, tmp_path, job, table, make_row, name):
+    folder, files = write_tables(tmp_path, tracks=[]), tmp_path / f"{table}.parquet"
+    files.mkdir()
+    for number in range(3):
+        write_file(files / f"{number}.parquet", table, map(make_row, range(number, 600, 3)))
+    job(spark, folder, folder)
+    assert not (tmp_path / f"{table}_pieces").exists()
+    before = {path: path.read_bytes() for path in tmp_path.glob(f"{name}/*/part-*")}
+    for path in before:
+        path.write_bytes(b"made unreadable for the test")
+    write_file(files / "3.parquet", table, map(make_row, [600, 601]))
+    job(spark, folder, folder)
+    assert sum(pq.read_metadata(path).num_rows for path in set(tmp_path.glob(f"{name}/*/part-*")) - set(before)) == 2
+    for path, content in before.items():
+        path.write_bytes(content)
+    assert job(spark, folder, folder).count() == 602
+
+
+def test_a_track_that_dropped_out_returns_by_a_newer_view_only(spark, tmp_path):
+    def at(day):
+        return datetime(2016, 7, day, tzinfo=UTC)
+
+    (tmp_path / "inbox").mkdir()
+    arrivals = [[(1, 1), (2, 2), (3, 3), (4, 4), (4, 1)], [(1, 1), (5, 2), (4, 4)], [(1, 9), (3, 4)]]
+    for number, views in enumerate(arrivals):
+        events = [("guest", track, 0, at(day)) for track, day in views]
+        write_file(tmp_path / f"inbox/{number}.parquet", "affinity_log", events)
+    found = jobs.stream_latest_views(spark, "", str(tmp_path), f"{tmp_path}/inbox")
+    assert tuples(found) == [("guest", 1, 1, at(9)), ("guest", 2, 3, at(4)), ("guest", 3, 4, at(4))]
+
+
+def test_unusable_responses_and_records_without_id_are_kept_aside(spark, tmp_path):
+    bodies = ['{"tracks": [{"id": 7}, {"kind": "track"}]}', '{"tracks": []}', "made up: no JSON"]
+    responses = [(number, None, "tracks", "", body) for number, body in enumerate(bodies)]
+    folder = write_tables(tmp_path, tracks=[(1,)], api_responses=responses)
+    assert tuples(jobs.stream_catalogue_merge(spark, folder, folder).select("id", "response_id")) == [(1, None), (7, 0)]
+    refused = spark.read.parquet(f"{folder}/responses_refused").select("response_id", "pos", "body")
+    assert tuples(refused) == [(0, 1, bodies[0]), (1, None, bodies[1]), (2, None, bodies[2])]
