@@ -1,8 +1,10 @@
 """Iterating over sparse pairs whose two ends carry vectors, such as users and songs with their factors.
 
-The pairs are cut once into equal shards and then stay where they are; a user or song with very many pairs
-simply spans several shards. The vectors live in blocks. A step is two shuffles: each block sends the shards the
-vectors they need, and each shard answers with one sum per vector. Neither pairs nor model are ever in one place.
+The pairs are dealt once onto a grid of shards, left ids by row and right ids by column, and then stay where they are.
+A vector is thus needed in one row or column only, by about √shards of them. A cell that a user or song with very
+many pairs overfills is salted into several shards. The vectors live in blocks. A step is two shuffles: each block
+sends the shards of its row or column the vectors they need, and each shard answers with one sum per vector. Neither
+pairs nor model are ever in one place.
 
 Shards and blocks are RDD partitions that hold numpy arrays. Joining DataFrames would shuffle a vector per pair in
 every step, and grouping them into the same blocks spends more time on planning each step than on computing it.
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from earshot.functions.matrices import contiguous, from_matrix, to_matrix
 from earshot.operators.shards import LEFT, RIGHT, Rule, Shard
 from earshot.scratch import shared_folder
-from earshot.session import concurrently, cores
+from earshot.session import concurrently, cores, small_table
 
 SHARD_PAIRS = 1_000_000
 
@@ -49,25 +51,32 @@ class Progress(NamedTuple):
 
 
 class _Layout(NamedTuple):
-    """How many shards there are, and the numbers of the left and of the right blocks."""
+    """The rows and columns of the grid, how many shards its cells have together, and the blocks of each side."""
 
+    grid: tuple[int, int]
     n_shards: int
     blocks: tuple[range, range]
 
     @classmethod
     def fitting(cls, n_pairs: int, n_left: int, n_right: int, width: int, shard_pairs: int, n_cores: int) -> "_Layout":
-        """Enough shards and blocks to bound the memory of a task, and to use the cores."""
+        """Enough cells and blocks to bound the memory of a task, and to use the cores."""
         if (n_left + n_right) * width > _SHARD_NUMBERS:
             shard_pairs = min(shard_pairs, _SHARD_NUMBERS // (2 * width))
-        shards = max(math.ceil(n_pairs / shard_pairs), min(n_cores, n_pairs * width // _MIN_TASK_NUMBERS), 2)
+        cells = max(math.ceil(n_pairs / shard_pairs), min(n_cores, n_pairs * width // _MIN_TASK_NUMBERS), 2)
+        # A left vector goes to at most all columns and a right one to all rows. This shape makes that sum least.
+        columns = min(max(round(math.sqrt(cells * n_right / max(n_left, 1))), 1), cells)
+        rows = math.ceil(cells / columns)
+        if cells <= n_cores < rows * columns:
+            # Rounding up would cost every step a second wave of tasks.
+            columns = max(count for count in range(1, columns) if cells % count == 0)
+            rows = cells // columns
 
         def blocks(vectors: int, copies: int) -> int:
-            busy = min(math.ceil(min(vectors * copies, n_pairs) * width / _MIN_TASK_NUMBERS), shards // 2, n_cores)
+            busy = min(math.ceil(min(vectors * copies, n_pairs) * width / _MIN_TASK_NUMBERS), cells // 2, n_cores)
             return max(math.ceil(vectors * width / _BLOCK_NUMBERS), busy, 1)
 
-        # Shards are ranges of left ids, so a left vector goes to about one of them and a right vector to many.
-        left, right = blocks(n_left, 1), blocks(n_right, shards)
-        return cls(shards, (range(left), range(left, left + right)))
+        left, right = blocks(n_left, columns), blocks(n_right, rows)
+        return cls((rows, columns), rows * columns, (range(left), range(left, left + right)))
 
     @property
     def n_blocks(self) -> int:
@@ -82,7 +91,17 @@ class _Layout(NamedTuple):
 
     def block_of(self, side: int, id_column: str) -> str:
         """The SQL for the block of an id."""
-        return f"{self.blocks[side].start} + pmod(xxhash64({id_column}), {len(self.blocks[side])})"
+        return f"{self.blocks[side].start} + {_stripe(side, id_column, len(self.blocks[side]))}"
+
+    def cell_of(self, left_column: str, right_column: str) -> str:
+        """The SQL for the cell of a pair."""
+        rows, columns = self.grid
+        return f"int({_stripe(LEFT, left_column, rows)} * {columns} + {_stripe(RIGHT, right_column, columns)})"
+
+
+def _stripe(side: int, id_column: str, count: int) -> str:
+    """One of so many equal ranges of an id's hash. Blocks and grid cut the same hash, so they overlap sparsely."""
+    return f"shiftright(shiftrightunsigned(xxhash64({id_column}, {side}), 32) * {count}, 32)"
 
 
 class PairGraph:
@@ -97,36 +116,42 @@ class PairGraph:
         self._schema = "side bigint, id {}, vector {}".format(*[data_type for _, data_type in left.dtypes])
         shared_folder(self._spark)
         counts = concurrently(self._spark, pairs.count, left.count, right.count)
-        self._layout = _Layout.fitting(*counts, width, shard_pairs, cores(self._spark))
-        shards, blocks = concurrently(
-            self._spark, partial(_shards, pairs, self._layout), partial(_blocks, left, right, self._layout)
+        layout = _Layout.fitting(*counts, width, shard_pairs, cores(self._spark))
+        (self._layout, shards), blocks = concurrently(
+            self._spark, partial(_shards, pairs, counts[0], layout), partial(_blocks, left, right, layout)
         )
         self._shards = shards.partitionBy(self._layout.n_shards).persist(StorageLevel.MEMORY_AND_DISK)
-        requested = blocks.union(self._shards.flatMap(_requests)).partitionBy(self._layout.n_blocks)
-        self._start = requested.values().mapPartitions(_with_routes).persist(StorageLevel.MEMORY_AND_DISK)
+        self._start = self._routed(blocks).persist(StorageLevel.MEMORY_AND_DISK)
         self._summarised = self._start
+        self._broadcasts: list[Broadcast] = []
 
     def __enter__(self) -> "PairGraph":
         return self
 
     def __exit__(self, *_: object) -> None:
-        for cached in (self._shards, self._start, self._summarised):
+        for cached in (self._shards, self._start, self._summarised, *self._broadcasts):
             cached.unpersist()
 
-    def run(self, rule: Rule, steps: int) -> Iterator[Progress]:
-        """Apply the rule from the starting vectors on, yielding at every checkpoint and at the end."""
+    def run(self, rule: Rule, steps: int, resumed: tuple[DataFrame, DataFrame] | None = None) -> Iterator[Progress]:
+        """Apply the rule from the starting vectors on, yielding at every checkpoint and at the end.
+
+        ``resumed`` gives other left and right vectors to start from, such as those of an earlier checkpoint.
+        """
         if steps < 1:
             raise ValueError("at least one step is needed")
-        upcoming = self._after(self._start, rule, range(steps)[:_CHECKPOINT_STEPS])
+        start = self._start if resumed is None else self._routed(_blocks(*resumed, self._layout))
+        upcoming = self._after(start, rule, range(steps)[:_CHECKPOINT_STEPS])
         for done in range(_CHECKPOINT_STEPS, steps + _CHECKPOINT_STEPS, _CHECKPOINT_STEPS):
             blocks = upcoming.persist(StorageLevel.MEMORY_AND_DISK)
             blocks.checkpoint()
+            spent, self._broadcasts = self._broadcasts, []
             block_costs, upcoming = concurrently(
                 self._spark,
                 blocks.map(lambda block: block.costs).collect,
                 partial(self._after, blocks, rule, range(done, steps)[:_CHECKPOINT_STEPS]),
             )
-            blocks.unpersist()
+            for cached in (blocks, *spent):
+                cached.unpersist()
             with np.errstate(all="ignore"):
                 costs = np.sum(block_costs, axis=0) if block_costs else np.zeros(min(done, steps))
             yield Progress(blocks, costs)
@@ -142,6 +167,10 @@ class PairGraph:
         packed = progress.blocks.map(lambda block: [pickle.dumps((block.side, block.ids, block.vectors))])
         return self._spark.createDataFrame(packed, "packed binary").mapInArrow(as_rows, self._schema)
 
+    def _routed(self, blocks: RDD) -> RDD:
+        requested = blocks.union(self._shards.flatMap(_requests)).partitionBy(self._layout.n_blocks)
+        return requested.values().mapPartitions(_with_routes)
+
     def _after(self, blocks: RDD, rule: Rule, steps: range) -> RDD:
         """The blocks after some more steps, not yet computed."""
         layout = self._layout
@@ -166,7 +195,8 @@ class PairGraph:
         if self._summarised is not blocks:
             self._summarised.unpersist()
         self._summarised = blocks
-        return self._spark.sparkContext.broadcast(merged)
+        self._broadcasts.append(self._spark.sparkContext.broadcast(merged))
+        return self._broadcasts[-1]
 
 
 def _packed(number: int, **fields: object) -> pa.Table:
@@ -174,8 +204,23 @@ def _packed(number: int, **fields: object) -> pa.Table:
     return pa.table({"packed": [pickle.dumps((number, Record(number=number, **fields)))]})
 
 
-def _shards(pairs: DataFrame, layout: _Layout) -> RDD:
-    """Equal ranges of pairs. A shard numbers its ids block by block, as their vectors will be stacked."""
+def _dealt(pairs: DataFrame, n_pairs: int, layout: _Layout) -> tuple[int, DataFrame]:
+    """The number of shards, and the pairs with their ``shard``: their cell, or a further one if that is crowded."""
+    placed = pairs.toDF("id_0", "id_1", "value").selectExpr("*", f"{layout.cell_of('id_0', 'id_1')} as shard")
+    needed = F.round(F.count("*") / (max(n_pairs, 1) / layout.n_shards)).cast("int")
+    n_shards, crowded = layout.n_shards, []
+    for cell, parts in sorted(placed.groupBy("shard").agg(needed.alias("parts")).where("parts > 1").collect()):
+        crowded.append((cell, parts, n_shards - 1))
+        n_shards += parts - 1
+    if not crowded:
+        return n_shards, placed
+    further = F.broadcast(small_table(pairs.sparkSession, crowded, "shard int, parts int, after int"))
+    salted = F.expr("coalesce(after + nullif(pmod(hash(id_0, id_1), parts), 0), shard)")
+    return n_shards, placed.join(further, "shard", "left").withColumn("shard", salted).select(placed.columns)
+
+
+def _shards(pairs: DataFrame, n_pairs: int, layout: _Layout) -> tuple[_Layout, RDD]:
+    """The final layout and its shards. A shard numbers its ids block by block, as their vectors will be stacked."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):
@@ -192,15 +237,14 @@ def _shards(pairs: DataFrame, layout: _Layout) -> RDD:
         fields = {"wanted": wanted, "ends": ends, "values": rows["value"].to_numpy(), "order_by_right": by_right}
         yield from _packed(rows["shard"][0].as_py(), kind="pairs", **fields).to_batches()
 
-    return (
-        pairs.toDF("id_0", "id_1", "value")
-        .repartitionByRange(layout.n_shards, "id_0", "id_1")
+    n_shards, dealt = _dealt(pairs, n_pairs, layout)
+    packed = (
+        dealt.repartitionById(n_shards, F.col("shard"))
         .selectExpr("*", *[f"{layout.block_of(side, f'id_{side}')} as block_{side}" for side in (LEFT, RIGHT)])
         .sortWithinPartitions("block_0", "id_0", "id_1")
-        .withColumn("shard", F.spark_partition_id())
         .mapInArrow(pack, "packed binary")
-        .rdd.map(lambda row: pickle.loads(row.packed))
     )
+    return layout._replace(n_shards=n_shards), packed.rdd.map(lambda row: pickle.loads(row.packed))
 
 
 def _blocks(left: DataFrame, right: DataFrame, layout: _Layout) -> RDD:
