@@ -16,6 +16,7 @@ from earshot.operators.pair_graph import SHARD_PAIRS, PairGraph, Progress
 from earshot.operators.shards import LEFT, RIGHT, Rule, Shard
 from earshot.scratch import materialize
 from earshot.session import concurrently
+from earshot.sources.epochs import EpochStore
 
 log = logging.getLogger(__name__)
 
@@ -87,20 +88,27 @@ def starting_model(maps: IdMaps, rank: int) -> FactorModel:
 
 
 def descend(
-    pairs: DataFrame, start: FactorModel, descent: Descent, epochs: int, shard_pairs: int = SHARD_PAIRS
+    pairs: DataFrame,
+    start: FactorModel,
+    descent: Descent,
+    epochs: int,
+    shard_pairs: int = SHARD_PAIRS,
+    progress_dir: str | None = None,
 ) -> FactorModel:
     """Train for some epochs. If a cost is not finite, start over with a tenth of the step size.
 
-    The returned settings hold the step size that worked, and the cost before each of its epochs.
+    The returned settings hold the step size that worked, and the cost before each of its epochs. With a
+    ``progress_dir``, the factors are saved there every ten epochs, and the same call goes on from the last save, also
+    in a new session or on a cluster of another size.
     """
     if start.rank != descent.rank:
         raise ValueError(f"the model to continue has rank {start.rank}, not {descent.rank}")
+    store = EpochStore(progress_dir, pairs, start) if progress_dir else None
     with factor_graph(pairs, start, start.rank, shard_pairs) as graph:
-        while (finished := _attempt(graph, descent, epochs)) is None:
+        while (model := _attempt(graph, descent, epochs, store)) is None:
             log.warning("the cost is no longer finite; starting over with a tenth of alpha %g", descent.alpha)
             descent = replace(descent, alpha=float(f"{descent.alpha / 10:.15g}"))
-        settings = {**asdict(descent), "epochs": epochs, "costs": finished.costs.tolist()}
-        return FactorModel(factor_rows(graph, finished), descent.rank, settings)
+        return model
 
 
 def descend_each(
@@ -145,16 +153,24 @@ def factor_rows(graph: PairGraph, progress: Progress) -> DataFrame:
     return graph.vectors(progress).selectExpr(side, "id", "vector as factors")
 
 
-def _attempt(graph: PairGraph, descent: Descent, epochs: int) -> Progress | None:
+def _attempt(graph: PairGraph, descent: Descent, epochs: int, store: EpochStore | None) -> FactorModel | None:
     """One run with one step size; None if it diverges."""
-    log.info("training %s for %d epochs", descent, epochs)
-    logged = 0
-    for progress in graph.run(descent, epochs):
-        for epoch, cost in enumerate(progress.costs[logged:], logged):
-            log.info("epoch %d starts at cost %r", epoch, float(cost))
+    saved = store.latest(descent, epochs) if store else None
+    costs = earlier = saved.settings["costs"] if saved else []
+    log.info("training %s for %d epochs, of which %d are saved", descent, epochs, len(earlier))
+
+    def reached(progress: Progress) -> FactorModel:
+        settings = {**asdict(descent), "epochs": len(costs), "costs": costs}
+        return FactorModel(factor_rows(graph, progress), descent.rank, settings)
+
+    for progress in graph.run(descent, epochs - len(earlier), (saved.users, saved.songs) if saved else None):
+        logged, costs = len(costs), earlier + progress.costs.tolist()
+        for epoch, cost in enumerate(costs[logged:], logged):
+            log.info("epoch %d starts at cost %r", epoch, cost)
             if not np.isfinite(cost):
                 if epoch == 0:
                     raise DivergenceError(f"the starting cost is {cost}")
                 return None
-        logged = len(progress.costs)
-    return progress
+        if store and len(costs) < epochs:
+            store.save(descent, reached(progress))
+    return reached(progress)
