@@ -9,16 +9,16 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from earshot.functions.lists import ordered_list
-from earshot.functions.matrices import contiguous, round_half_away, to_matrix
+from earshot.functions.matrices import contiguous, ranges, round_half_away, to_matrix
 from earshot.functions.pairings import greedy_totals, optimal_totals
 from earshot.functions.vectors import is_nonzero
 from earshot.operators.leaderboard import Leaderboard, matches_type, reaching
 from earshot.operators.ordering import top_per_group
-from earshot.operators.tiles import TILE, cut_into_tiles
+from earshot.operators.tiles import TILE, Tiles, cut_into_tiles
 
 Pairing = Literal["greedy", "optimal"]
 
@@ -45,14 +45,8 @@ def best_titles(
     optimal score, in points, is the best one-to-one pairing when a pair of words is worth 100 times their
     cosine, rounded. The result has ``cell``, ``id``, ``rank`` and ``matches``, a list of the candidates'
     ``id``, ``rank``, ``score`` and ``rounded`` score, and ``with_points`` also their optimal ``points``.
-
-    Each tile is sent the vectors of its own words only, so the vocabulary may be of any size.
     """
     tiles = cut_into_tiles(titles, ["id"], _TILE_SOURCES, tile_candidates)
-    needed = tiles.rows.select(*TILE, F.explode_outer("words").alias("token")).distinct()
-    lexicons = needed.join(vectors.where(is_nonzero("vec")), "token").selectExpr(
-        *[f"{column} as tile_{column}" for column in TILE], "token", "vec"
-    )
 
     def match_tile(tile: pa.Table, lexicon: pa.Table) -> pa.Table:
         sources = tile.filter(tile["is_probe"])
@@ -63,8 +57,7 @@ def best_titles(
     key = titles.select("cell", "id", "rank")
     list_type = matches_type(key.drop("cell"), *(["points: double"] if with_points else []))
     schema = ", ".join([*map(" ".join, key.dtypes), f"matches {list_type}"])
-    together = tiles.rows.groupBy(*TILE).cogroup(lexicons.groupBy(*lexicons.columns[: len(TILE)]))
-    found = together.applyInArrow(match_tile, schema)
+    found = with_lexicons(tiles, vectors).applyInArrow(match_tile, schema)
     if not tiles.is_split:
         return found
     entries = found.select(*key.columns, F.explode("matches").alias("match"))
@@ -72,6 +65,15 @@ def best_titles(
     return best.groupBy(*key.columns).agg(ordered_list("match", "place").alias("matches"))
 
 
+def with_lexicons(tiles: Tiles, vectors: DataFrame) -> PandasCogroupedOps:
+    """Each tile together with the vectors of its own ``words`` only, so that the vocabulary may be of any size."""
+    needed = tiles.rows.select(*TILE, F.explode_outer("words").alias("token")).distinct()
+    lexicons = needed.join(vectors.where(is_nonzero("vec")), "token").selectExpr(
+        *[f"{column} as tile_{column}" for column in TILE], "token", "vec"
+    )
+    return tiles.rows.groupBy(*TILE).cogroup(lexicons.groupBy(*lexicons.columns[: len(TILE)]))
+
+
 def search_titles(sentences: DataFrame, titles: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """For each sentence (``id``, ``words``), the ``k`` titles with the most ``points``, by ``place``.
 
@@ -93,14 +95,14 @@ def _optimal_points(cosines: np.ndarray) -> np.ndarray:
     return optimal_totals(_points(cosines))
 
 
-class _Words:
+class Words:
     """The known words of several titles, as positions in a lexicon."""
 
     def __init__(self, flat: np.ndarray, lengths: np.ndarray):
         self.flat, self.lengths, self.starts = flat, lengths, np.cumsum(lengths) - lengths
 
     @classmethod
-    def look_up(cls, titles: pa.Table, tokens: pa.ChunkedArray) -> "_Words":
+    def look_up(cls, titles: pa.Table, tokens: pa.ChunkedArray) -> "Words":
         """Find the titles' words among the tokens."""
         lists = contiguous(titles["words"])
         found = pc.index_in(lists.flatten(), contiguous(tokens)).fill_null(-1).to_numpy()
@@ -111,6 +113,27 @@ class _Words:
         """The words of equally long titles, as a matrix with a column per title."""
         return self.flat.take(np.arange(self.lengths[titles[0]])[:, None] + self.starts.take(titles))
 
+    def narrowed(self, titles: np.ndarray) -> tuple[np.ndarray, "Words"]:
+        """The different words of some titles, and those titles as positions among these words."""
+        used, local = np.unique(self.flat[ranges(self.starts[titles], self.lengths[titles])], return_inverse=True)
+        return used, Words(local, self.lengths[titles])
+
+
+def pair_scores(
+    totals: Callable, cosines: np.ndarray, sources: Words, titles: Words, rows: np.ndarray, ranks: np.ndarray
+) -> np.ndarray:
+    """The exact scores of some sources and titles, taking all pairs with the same two lengths together."""
+    scores = np.zeros(len(rows))
+    own, other = sources.lengths[rows], titles.lengths[ranks]
+    shapes = own << 32 | other
+    order = np.argsort(shapes)
+    for alike in np.split(order, np.flatnonzero(np.diff(shapes[order], prepend=-1)))[1:]:
+        if cells := own[alike[0]] * other[alike[0]]:
+            for part in np.array_split(alike, min(len(alike), 1 + len(alike) * cells // _PAIRING_CELLS)):
+                left, right = sources.of(rows[part]), titles.of(ranks[part])
+                scores[part] = totals(cosines.take(left[:, None] * cosines.shape[1] + right))
+    return scores
+
 
 class _Matcher:
     """The search of one tile.
@@ -124,13 +147,13 @@ class _Matcher:
         self.tokens, self.vectors = lexicon["token"], to_matrix(lexicon["vec"])
         self.norms = np.linalg.norm(self.vectors, axis=1)
         self.keys = candidates.select(["id", "rank"])
-        self.titles = _Words.look_up(candidates, self.tokens)
+        self.titles = Words.look_up(candidates, self.tokens)
         self.longest_first = np.argsort(-self.titles.lengths, kind="stable")
         self.longer_than = len(candidates) - np.cumsum(np.bincount(self.titles.lengths))[:-1]
 
     def matches(self, sources: pa.Table) -> pa.ListArray:
         """The list of each source."""
-        words = _Words.look_up(sources, self.tokens)
+        words = Words.look_up(sources, self.tokens)
         budget = max(_MATRIX_CELLS // max(len(self.keys), len(self.tokens), 1), 1)
         cuts = np.flatnonzero(np.diff(np.cumsum(np.maximum(words.lengths, 1)) // budget)) + 1
         batches = zip(np.split(words.flat, words.starts[cuts]), np.split(words.lengths, cuts))
@@ -138,16 +161,17 @@ class _Matcher:
 
     def _match_batch(self, flat: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
         used, local = np.unique(flat, return_inverse=True)
-        sources, board = _Words(local, lengths), Leaderboard(len(lengths), self.k)
+        sources, board = Words(local, lengths), Leaderboard(len(lengths), self.k)
         cosines = self.vectors[used] @ self.vectors.T
         cosines /= np.outer(self.norms[used], self.norms)
         if len(self.keys):
             self._fill(board, sources, cosines)
         if not self.with_points:
             return board.to_arrow(self.keys)
-        return board.to_arrow(self.keys, points=self._scores(_optimal_points, cosines, sources, *board.entries()))
+        points = pair_scores(_optimal_points, cosines, sources, self.titles, *board.entries())
+        return board.to_arrow(self.keys, points=points)
 
-    def _fill(self, board: Leaderboard, sources: _Words, cosines: np.ndarray) -> None:
+    def _fill(self, board: Leaderboard, sources: Words, cosines: np.ndarray) -> None:
         """Pair the candidates with the highest bounds first: each wave raises the bar for the next."""
         bounds, everyone = self._bounds(sources, cosines), np.arange(len(sources.lengths))
         totals = greedy_totals if self.is_greedy else _optimal_points
@@ -155,7 +179,7 @@ class _Matcher:
         def examine(rows: np.ndarray, columns: np.ndarray) -> None:
             hopeful = board.admits(rows, self.longest_first[columns], bounds[rows, columns])
             rows, ranks = rows[hopeful], self.longest_first[columns[hopeful]]
-            board.enter(rows, ranks, self._scores(totals, cosines, sources, rows, ranks))
+            board.enter(rows, ranks, pair_scores(totals, cosines, sources, self.titles, rows, ranks))
 
         size = min(2 * _WAVES * self.k, len(self.keys))
         likeliest = np.argpartition(bounds, -size)[:, -size:]
@@ -169,7 +193,7 @@ class _Matcher:
         rows, columns = reaching(bounds[unsettled], board.floors(unsettled))
         examine(unsettled[rows], columns)
 
-    def _bounds(self, sources: _Words, cosines: np.ndarray) -> np.ndarray:
+    def _bounds(self, sources: Words, cosines: np.ndarray) -> np.ndarray:
         """Upper bounds of all scores, with the candidates in the order ``longest_first``."""
         weights = cosines if self.is_greedy else _points(cosines)
         starts = self.titles.starts[self.longest_first]
@@ -184,18 +208,3 @@ class _Matcher:
             for word, count in zip(title, reached):
                 bound[:count] += closest[word, :count]
         return bounds
-
-    def _scores(
-        self, totals: Callable, cosines: np.ndarray, sources: _Words, rows: np.ndarray, ranks: np.ndarray
-    ) -> np.ndarray:
-        """The exact scores of some pairs, taking all pairs with the same two lengths together."""
-        scores = np.zeros(len(rows))
-        own, other = sources.lengths[rows], self.titles.lengths[ranks]
-        shapes = own << 32 | other
-        order = np.argsort(shapes)
-        for alike in np.split(order, np.flatnonzero(np.diff(shapes[order], prepend=-1)))[1:]:
-            if cells := own[alike[0]] * other[alike[0]]:
-                for part in np.array_split(alike, min(len(alike), 1 + len(alike) * cells // _PAIRING_CELLS)):
-                    left, right = sources.of(rows[part]), self.titles.of(ranks[part])
-                    scores[part] = totals(cosines.take(left[:, None] * cosines.shape[1] + right))
-        return scores

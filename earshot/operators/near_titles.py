@@ -1,77 +1,89 @@
-"""Approximate title matches, without comparing every title of a category with every other."""
+"""Approximate title matches with a measured recall, without comparing every title of a category with every other."""
 
 import math
+from functools import reduce
+from typing import Any, NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.clusters import fit_centres, with_home
+from earshot.functions.draws import SEED, lot
+from earshot.operators.hot_keys import join_evenly
 from earshot.operators.matching import best_titles
-from earshot.operators.meaning import known_words
-from earshot.operators.ordering import running, top_per_group
+from earshot.operators.ordering import top_per_group
+from earshot.operators.title_index import TitleIndex
 from earshot.scratch import materialize, materialize_with
+from earshot.session import concurrently
+
+# The first depth, in lengths of a list, and the most by which one round multiplies it.
+_FIRST_DEPTH, _MOST_DEEPENING = 3, 8
+
+
+class NearTitles(NamedTuple):
+    """The ``matches`` as id, match_id, place and score, and ``figures`` on their quality and on the work done."""
+
+    matches: DataFrame
+    figures: dict[str, Any]
 
 
 def near_titles(
-    titles: DataFrame, vectors: DataFrame, k: int, breadth: float = 6.0, max_themes: int = 1024
-) -> DataFrame:
+    titles: DataFrame, vectors: DataFrame, k: int, min_recall: float = 0.93, sample_size: int = 200, seed: int = SEED
+) -> NearTitles:
     """For titles (``category``, ``id``, ``words``), about the ``k`` best others, with exact greedy scores.
 
-    Titles that match well have words of like meaning. So the words are clustered into themes, related themes are
-    laid side by side, and every title is filed in that order under each of its words. A category's file of n
-    cards is cut into windows of ``breadth`` × √n, and a title meets those filed within half a window of its own.
-    The work thus grows with n to the power 1.5, by one method at every size.
-
-    ``max_themes`` bounds the centres and the sample that they are fitted to; every word is assigned to one.
+    A ``TitleIndex`` is read in ever deeper rounds. A title stops once its list is proven best. A category stops once
+    a random sample of ``sample_size`` of its titles, whose exact lists are computed apart, has ``min_recall``: that
+    share of the exact lists' length in entries that score as high as their last. So the depth follows from the
+    vocabulary, and no structure of the word vectors is presumed.
     """
-    cards = _cards(titles, vectors, max_themes)
-    order = ["theme", "token", "companions", "id"]
-    filed = running(cards, ["category"], order, {"card_no": F.lit(1)}, totals={"n_cards": "card_no"})
-    width = f"greatest(ceil({breadth}d * sqrt(n_cards)), {2 * k})"
-    windows = (
-        filed.withColumn("place", F.expr(f"(card_no - 1) / {width}"))
-        .selectExpr("id", "place", "explode(array(floor(place + 0.5d) - 1, floor(place + 0.5d))) as window_no")
-        .groupBy("id", "window_no")
-        .agg(F.expr("bool_or(window_no = floor(place)) as is_probe"))
-    )
-    cells = windows.join(titles, "id").selectExpr(
-        "concat_ws('/', category, window_no) as cell", "id", "id as rank", "words", "is_probe", "true as is_candidate"
-    )
-    scores = (
-        best_titles(cells, vectors, k + 1)
-        .repartition("id")
-        .selectExpr("id", "inline(matches) as (match_id, rank, score, rounded)")
-        .where("match_id != id")
-        .groupBy("id", "match_id")
-        .agg(F.max("rounded").alias("score"))
-    )
-    return top_per_group(scores, ["id"], [F.desc("score"), "match_id"], k)
-
-
-def _cards(titles: DataFrame, vectors: DataFrame, max_themes: int) -> DataFrame:
-    """A row for each known word of each title. ``companions``, its two commonest other words, order a word's cards."""
-    occurrences = titles.select("category", "id", F.explode(F.array_distinct("words")).alias("token"))
-    uses = materialize(occurrences.groupBy("category", "token").agg(F.count("*").alias("uses")))
-    themes = _themes(known_words(vectors).join(uses, "token", "left_semi"), max_themes)
-    commonest_first = F.sort_array(F.collect_list(F.struct("uses", F.struct("theme", "token").alias("word"))), False)
-    return materialize(
-        occurrences.join(materialize(uses.join(themes, "token")), ["category", "token"])
-        .groupBy("category", "id")
-        .agg(commonest_first.word.alias("words"))
-        .selectExpr("*", "explode(words) as word")
-        .selectExpr("category", "id", "word.*", "slice(array_remove(slice(words, 1, 3), word), 1, 2) as companions")
+    index, depth, settled, n_scored = TitleIndex.of(titles, vectors), _FIRST_DEPTH * k, [], 0
+    bars, lists = concurrently(
+        titles.sparkSession, lambda: _exact_bars(index, k, sample_size, seed), lambda: index.search(k, depth)
     )
+    while True:
+        graded = lists.join(bars, "id", "left").withColumn("n_hits", F.expr("size(filter(scores, s -> s >= bar))"))
+        graded, newly_scored = materialize_with(graded, "coalesce(sum(n_scored), 0)")
+        everyone, n_scored = reduce(DataFrame.unionByName, settled, graded), n_scored + newly_scored
+        categories, lowest = materialize_with(_recalls(everyone, min_recall), "min(recall) filter (where is_short)")
+        if lowest is None:
+            break
+        marked = join_evenly(graded, categories.select("category", "is_short"), "category")
+        settled.append(marked.where("is_proven or not is_short").drop("is_short"))
+        depth = _deepened(depth, lowest, min_recall)
+        lists = index.search(k, depth, marked.where("is_short and not is_proven").select("id"))
+
+    figures = categories.selectExpr(
+        "try_divide(sum(recall * n_titles), sum(n_titles)) as sampled_recall",
+        "min(recall) as lowest_category_recall",
+        "coalesce(sum(n_titles), 0) as n_titles",
+        "coalesce(sum(n_proven), 0) as n_proven",
+        f"try_divide({n_scored}d, sum(pow(n_titles, 2))) as share_of_pairs_scored",
+    ).first()
+    entries = everyone.selectExpr("id", "scores", "posexplode(match_ids) as (pos, match_id)")
+    matches = entries.selectExpr("id", "match_id", "pos + 1 as place", "scores[pos] as score")
+    return NearTitles(matches, {**figures.asDict(), "n_scored": n_scored, "depth": depth})
+
+
+def _deepened(depth: int, recall: float, min_recall: float) -> int:
+    """The depth at which half of the allowed misses would remain, if they fall off exponentially."""
+    wanted = math.log(max((1 - min_recall) / 2, (1 - recall) ** _MOST_DEEPENING))
+    return math.ceil(depth * (wanted / math.log1p(-recall) if recall else _MOST_DEEPENING))
 
 
-def _themes(words: DataFrame, max_themes: int) -> DataFrame:
-    """Each ``token`` with its ``theme``: its cluster, numbered along a tour that always goes to the closest next."""
-    words, count = materialize_with(words.selectExpr("token as id", "vec"), "count(*)")
-    if not count:
-        return words.selectExpr("id as token", "0L as theme")
-    centres = fit_centres(words, min(4 * math.isqrt(count), max_themes), "cosine")
-    closeness, tour = centres @ centres.T, [0]
-    for _ in centres[1:]:
-        closeness[:, tour[-1]] = -np.inf
-        tour.append(closeness[tour[-1]].argmax())
-    return with_home(words, centres[tour], "cosine").selectExpr("id as token", "cell as theme")
+def _exact_bars(index: TitleIndex, k: int, sample_size: int, seed: int) -> DataFrame:
+    """For a sample of each category, the length ``n_wanted`` and the last score, ``bar``, of the exact list."""
+    sample = top_per_group(index.titles, ["category"], [lot("recall", seed, "id"), "id"], sample_size).drop("place")
+    both = sample.withColumn("is_probe", F.lit(True)).union(index.titles.withColumn("is_probe", F.lit(False)))
+    cells = both.selectExpr("category as cell", "id", "id as rank", "words", "is_probe", "not is_probe as is_candidate")
+    others = F.slice(F.filter("matches", lambda match: match.id != F.col("id")), 1, k)
+    exact = best_titles(cells, index.vectors, k + 1).select("id", others.rounded.alias("scores"))
+    return materialize(exact.selectExpr("id", "size(scores) as n_wanted", "array_min(scores) as bar"))
+
+
+def _recalls(lists: DataFrame, min_recall: float) -> DataFrame:
+    categories = lists.groupBy("category").agg(
+        F.expr("coalesce(try_divide(sum(n_hits), sum(n_wanted)), 1d) as recall"),
+        F.count("*").alias("n_titles"),
+        F.count_if("is_proven").alias("n_proven"),
+    )
+    return categories.withColumn("is_short", F.expr(f"recall < {min_recall}d and n_proven < n_titles"))
