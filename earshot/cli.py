@@ -45,6 +45,9 @@ _HELP = {
     "songs": "answer only for these song ids",
     "words": "answer only for these words",
     "min_count": "how often a word must occur to count",
+    "min_recall": "the share of the exact matches that a sample of each category must reach",
+    "min_share": "the share of a table's rows from which a key counts as hot",
+    "pictures": "the kind of picture to learn from: pitch, tempo or spectrum",
     "seed": "the seed of all random draws",
 }
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.text import PROSE_COLUMNS, terms
 from earshot.functions.vectors import cosine
+from earshot.operators.hot_keys import join_evenly
 from earshot.operators.meaning import known_words
 from earshot.operators.nearest import best_matches
 from earshot.scratch import materialize
@@ -43,7 +44,7 @@ def predict_categories(tracks: DataFrame, categories: DataFrame, vectors: DataFr
 
     def best_match(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
         words = rows.select("id", F.explode(terms(text)).alias("token"))
-        return words.join(best, "token").groupBy("id").agg(F.min("match").alias(name))
+        return join_evenly(words, best, "token").groupBy("id").agg(F.min("match").alias(name))
 
     by_tags = materialize(best_match(tracks, "track_tags", "by_tags").where("by_tags.distance < 0"))
     by_text = best_match(tracks.join(by_tags, "id", "left_anti"), F.concat_ws(" ", *PROSE_COLUMNS), "by_text")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from earshot.functions.draws import SEED, lot, uniform
 from earshot.functions.lists import ordered_list
 from earshot.functions.matrices import from_matrix, to_matrix
+from earshot.operators.hot_keys import join_evenly
 from earshot.operators.ordering import running, with_position
 from earshot.scratch import materialize
 from earshot.session import deal_out
@@ -32,7 +33,7 @@ def vocabulary(sentences: DataFrame, min_count: int = 5) -> DataFrame:
 
 def occurrences(sentences: DataFrame, words: DataFrame) -> DataFrame:
     """Every occurrence of a vocabulary word, with its ``pos`` among all tokens of the sentence."""
-    return sentences.selectExpr("id", "posexplode(tokens) as (pos, token)").join(words, "token")
+    return join_evenly(sentences.selectExpr("id", "posexplode(tokens) as (pos, token)"), words, "token")
 
 
 def keep_probability(words: DataFrame, threshold: float = 0.001) -> Column:

@@ -1,9 +1,10 @@
 """Listeners' feeds: the lists of the tracks they viewed last, interleaved."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.lists import interleave, ordered_list
+from earshot.operators.hot_keys import join_evenly
 from earshot.operators.ordering import top_per_group
 from earshot.operators.related import known_members
 from earshot.scratch import materialize
@@ -19,18 +20,13 @@ def views(affinity_log: DataFrame) -> DataFrame:
     return viewed.where("user_id is not null and track_id is not null and last_viewed is not null")
 
 
-def latest_first() -> list[Column]:
-    """The order of a user's viewed tracks."""
-    return [F.desc("last_viewed"), F.asc("track_id")]
-
-
 def latest_views(viewed: DataFrame, count: int = SEEDS) -> DataFrame:
     """Each user's last viewed distinct tracks with their ``place``.
 
     Its result can be fed in again together with newer or older views, in any order and any number of times.
     """
     per_track = viewed.groupBy("user_id", "track_id").agg(F.max("last_viewed").alias("last_viewed"))
-    latest = top_per_group(per_track, ["user_id"], latest_first(), count)
+    latest = top_per_group(per_track, ["user_id"], [F.desc("last_viewed"), "track_id"], count)
     return latest.select("user_id", "place", "track_id", "last_viewed")
 
 
@@ -47,23 +43,24 @@ def feed_rows(seeds: DataFrame, queues: DataFrame, tracks: DataFrame, count: int
     """
     turn = F.expr(f"bigint(pos) * {count} + place")
     # Seeds that are still grouped by user would not be shuffled again, and would expand in too few tasks.
-    seeds = materialize(seeds)
+    queued = join_evenly(materialize(seeds), queues, "track_id")
     entries = (
-        deal_out(seeds.join(queues, "track_id"), "user_id")
+        deal_out(queued, "user_id")
         .selectExpr("user_id", "place", "track_id as seed", "posexplode(queue) as (pos, entry)")
         .groupBy("user_id", F.col("entry").alias("track_id"))
         .agg(F.min(turn).alias("turn"), F.min_by("seed", turn).alias("seed_track_id"))
         .withColumn("place", F.row_number().over(Window.partitionBy("user_id").orderBy("turn")))
     )
-    shown = entries.join(tracks.selectExpr("id as track_id", *DISPLAY_COLUMNS), "track_id")
+    displays = tracks.selectExpr("id as track_id", *DISPLAY_COLUMNS)
+    shown = join_evenly(entries, displays, "track_id", sketched=queued.selectExpr("explode(queue) as track_id"))
     return shown.select("user_id", "place", "track_id", "seed_track_id", *DISPLAY_COLUMNS)
 
 
 def with_feed(listeners: DataFrame, queues: DataFrame, count: int = SEEDS) -> DataFrame:
     """Add ``feed_tracks`` to rows that have one listener each, with a list of ``seed_tracks``."""
+    seeds = listeners.select("*", F.posexplode("seed_tracks").alias("pos", "track_id"))
     queued = (
-        listeners.select("*", F.posexplode("seed_tracks").alias("pos", "track_id"))
-        .join(queues, "track_id", "left")
+        join_evenly(seeds, queues, "track_id", "left")
         .groupBy(*listeners.columns)
         .agg(ordered_list("queue", "pos").alias("queues"))
     )

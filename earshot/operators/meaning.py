@@ -12,6 +12,7 @@ from earshot.functions.lists import ordered_list
 from earshot.functions.matrices import from_matrix, to_matrix
 from earshot.functions.text import terms
 from earshot.functions.vectors import is_nonzero, unit
+from earshot.operators.hot_keys import join_evenly
 from earshot.operators.nearest import best_matches
 from earshot.scratch import materialize
 from earshot.session import deal_out, spread
@@ -73,9 +74,10 @@ def text_embeddings(texts: DataFrame, text: str, vectors: DataFrame, size: int =
         return from_matrix(np.divide(sums, lengths, np.full_like(sums, 1 / math.sqrt(size)), where=lengths > 0))
 
     key = [column for column in texts.columns if column != text]
+    token = F.explode_outer(terms(text)).alias("token")
     # If the vectors are small enough to be broadcast, this is the only shuffle, and it moves no vectors.
-    words = deal_out(texts, *key).select(*key, F.explode_outer(terms(text)).alias("token"))
-    grouped = words.join(known_words(vectors), "token", "left").groupBy(*key)
+    words = deal_out(texts, *key).select(*key, token)
+    grouped = join_evenly(words, known_words(vectors), "token", "left", texts.select(token)).groupBy(*key)
     return grouped.agg(F.collect_list("vec").alias("vectors")).select(
         *key, F.size("vectors").alias("n_known"), unit_sum("vectors").alias("embedding")
     )

@@ -13,6 +13,7 @@ from earshot.functions.lists import ids_or_empty, interleave, ordered_list
 from earshot.functions.scores import DECIMALS
 from earshot.functions.text import tags, words
 from earshot.functions.vectors import cosine
+from earshot.operators.hot_keys import join_evenly
 from earshot.operators.matching import best_titles
 from earshot.operators.meaning import known_words
 from earshot.operators.ordering import running, top_per_group
@@ -175,7 +176,7 @@ def topic_sources(
 def known_members(lists: DataFrame, tracks: DataFrame) -> DataFrame:
     """The entries of the lists that are in the catalogue, one row each, as ``pos`` and ``member``."""
     entries = lists.select("*", F.posexplode("similar_tracks").alias("pos", "member")).drop("similar_tracks")
-    return entries.join(tracks.selectExpr("id as member"), "member", "left_semi")
+    return join_evenly(entries, tracks.selectExpr("id as member"), "member", "left_semi")
 
 
 def blend_lists(lists: DataFrame, tracks: DataFrame, kinds: Sequence[str]) -> DataFrame:
