@@ -1,12 +1,13 @@
 """Random user and song pairs that were not observed, as negatives for evaluation.
 
 Draws are numbers that are joined to numbered rows, so the work grows with the draws and never with the
-product of users and songs.
+product of users and songs. Of the observed pairs, only those that may have been drawn are shuffled.
 """
 
 from pyspark.sql import DataFrame
 
 from earshot.functions.draws import SEED, below
+from earshot.operators.bloom import anti_join
 from earshot.operators.ids import number_sorted
 from earshot.operators.ordering import repeat_rows, with_position
 from earshot.operators.ratings import PAIR
@@ -22,8 +23,7 @@ def uniform_negatives(
     songs = number_sorted(observed if among is None else among, "song_id").withColumnRenamed("raw_id", "song_id")
     draws = repeat_rows(positives.groupBy("user_id").count(), "count", "draw_no")
     drawn = draws.withColumn("id_index", below(max(songs.count(), 1), "uniform", seed, "user_id", "draw_no"))
-    unobserved = drawn.join(songs, "id_index").join(observed, PAIR, "left_anti")
-    return unobserved.select("user_id", "draw_no", "song_id")
+    return anti_join(drawn.join(songs, "id_index").select("user_id", "draw_no", "song_id"), observed, PAIR)
 
 
 def popularity_negatives(positives: DataFrame, observed: DataFrame, seed: int = SEED) -> DataFrame:
@@ -38,7 +38,7 @@ def popularity_negatives(positives: DataFrame, observed: DataFrame, seed: int =
     for side in PAIR:
         chosen = draws.withColumn("position", below(max(total, 1), f"popular {side}", seed, "draw_no"))
         draws = chosen.join(numbered.select("position", side), "position").drop("position")
-    return draws.join(observed, PAIR, "left_anti").select("draw_no", *PAIR)
+    return anti_join(draws.select("draw_no", *PAIR), observed, PAIR)
 
 
 def labelled(positives: DataFrame, negatives: DataFrame) -> DataFrame:

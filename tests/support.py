@@ -4,6 +4,7 @@ import json
 import math
 from datetime import UTC, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -32,6 +33,35 @@ def tuples(table):
     return sorted((tuple(row.values()) for row in rows(table)), key=_sort_key)
 
 
+def plan_nodes(table):
+    """The nodes of the physical plan that computing a DataFrame ends up with."""
+
+    def below(node):
+        yield node
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for number in range(node.children().size()):
+            yield from below(node.children().apply(number))
+
+    table.toArrow()
+    return list(below(table._jdf.queryExecution().executedPlan()))
+
+
+def shuffles(table):
+    """For each shuffle that computing a DataFrame takes: its columns, its rows, and the bytes of each partition."""
+    stages = [node for node in plan_nodes(table) if node.nodeName() == "ShuffleQueryStage"]
+    return [
+        SimpleNamespace(
+            columns=stage.schema().toDDL(),
+            n_rows=stage.getRuntimeStatistics().rowCount().get(),
+            sizes=list(stage.mapStats().get().bytesByPartitionId()),
+        )
+        for stage in stages
+    ]
+
+
 def stored(data_dir, name):
     """An input table's rows, read without Spark."""
     return pq.read_table(table_path(data_dir, name)).to_pylist()
