@@ -1,11 +1,10 @@
-"""Cutting text that is written without spaces into its likeliest words."""
-
-import string
+"""Cutting text that is written without spaces into known words."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.text import terms, words
+from earshot.operators.hot_keys import join_evenly
 from earshot.scratch import materialize_with
 from earshot.session import deal_out
 
@@ -21,70 +20,67 @@ def segment(texts: DataFrame, text: str, word_counts: DataFrame) -> DataFrame:
     """Replace a text column by its ``words``, given how often (``n``) each ``token`` occurs in spaced text.
 
     The other columns must identify a row. Every place where a word could start is joined to the lexicon, which
-    may be of any size; of the words found, each text takes the sequence with the greatest probability. Case in A-Z
-    is ignored but kept, and numbers stay whole. White space and commas always separate. Characters that no word
-    covers are split only where the script changes.
+    may be of any size. Of the words found, a text takes the sequence that covers the most characters; among such
+    sequences the shortest, and among those the likeliest. Case matters. White space and commas always separate.
+    Characters that no word covers are split only where the script changes.
     """
     key = [column for column in texts.columns if column != text]
     cleaned = deal_out(texts, *key).select(*key, F.array_join(terms(text), " ").alias("text"))
-    is_whole = f"word.size <= {_WINDOW_LETTERS} or word.hash = xxhash64(slice(folded, word.start + 1, word.size))"
+    is_whole = f"word.size <= {_WINDOW_LETTERS} or word.hash = xxhash64(slice(letters, word.start + 1, word.size))"
     verified = F.expr(f"filter(coalesce(found, array()), word -> {is_whole})")
     return (
         cleaned.join(_words_found(cleaned, key, word_counts), key, "left")
-        .withColumns({"letters": F.split("text", ""), "folded": F.split(_folded("text"), "")})
+        .withColumn("letters", F.split("text", ""))
         .withColumn("cuts", _best_cuts(verified, F.length("text")))
         .select(*key, words(_with_spaces(F.col("letters"), F.col("cuts"))).alias("words"))
     )
 
 
-def _folded(text: str) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def _words_found(texts: DataFrame, key: list[str], word_counts: DataFrame) -> DataFrame:
-    """For each text, the words ``found`` in it by start, each with its ``gain`` over leaving its letters unknown."""
-    counts = word_counts.where("token not rlike '^[0-9]*$'").groupBy(_folded("token").alias("token")).sum("n")
-    lexicon, total, key_sizes = materialize_with(
-        counts.toDF("token", "n").withColumn("head", F.left("token", F.lit(_KEY_LETTERS))),
-        "coalesce(sum(n), 0) + 1",
+    """For each text, the words ``found`` in it by start, each with the logarithm of its count as ``weight``."""
+    counts = word_counts.where("token != ''").groupBy("token").agg(F.sum("n").alias("n"))
+    lexicon, key_sizes = materialize_with(
+        counts.selectExpr(
+            f"left(token, {_KEY_LETTERS}) as head",
+            f"left(token, {_WINDOW_LETTERS}) as opening",
+            "length(token) as size",
+            "ln(n) as weight",
+            "xxhash64(split(token, '')) as hash",
+        ),
         "collect_set(length(head))",
     )
     windows = f"transform(letters, (letter, k) -> array_join(slice(letters, k + 1, {_WINDOW_LETTERS}), ''))"
-    # An unknown letter costs as much as two words that occur once.
-    entries = lexicon.selectExpr(
-        "head",
-        f"left(token, {_WINDOW_LETTERS}) as opening",
-        "length(token) as size",
-        f"2 * length(token) * ln({total}) - ln({total} / n) as gain",
-        "xxhash64(split(token, '')) as hash",
-    )
+    heads = F.array_distinct(F.array(*[F.left("window", F.lit(size)) for size in key_sizes or [1]]))
+    places = texts.withColumn("letters", F.split("text", "")).selectExpr(*key, f"posexplode({windows}) (start, window)")
     return (
-        texts.withColumn("letters", F.split(_folded("text"), ""))
-        .selectExpr(*key, f"posexplode({windows}) as (start, window)")
-        .withColumn("head", F.explode(F.array(*[F.left("window", F.lit(size)) for size in key_sizes or [1]])))
-        .join(entries, "head")
+        join_evenly(places.withColumn("head", F.explode(heads)), lexicon, "head")
         .where("startswith(window, opening)")
         .groupBy(*key)
-        .agg(F.expr("sort_array(collect_list(struct(start, size, gain, hash))) as found"))
+        .agg(F.expr("sort_array(collect_list(struct(start, size, weight, hash))) as found"))
     )
 
 
 def _best_cuts(found: Column, length: Column) -> Column:
-    """0, the start and end of each word on the path of greatest gain, and the text's length (Viterbi's search).
+    """0, the start and end of each word on the best path, and the text's length (Viterbi's search).
 
     At each word, only the best path that has ended by its start is kept, beside those that reach further.
     """
 
-    def path(gain: Column, end: Column, cuts: Column) -> Column:
-        return F.struct(gain.alias("gain"), end.alias("end"), cuts.alias("cuts"))
+    def path(*values: Column) -> Column:
+        names = "covered", "brevity", "weight", "end", "cuts"
+        return F.struct(*[value.alias(name) for value, name in zip(values, names)])
 
     def advance(paths: Column, word: Column) -> Column:
-        end, best = word.start + word.size, F.array_max(F.filter(paths, lambda other: other.end <= word.start))
-        extended = path(best.gain + word.gain, end, F.concat_ws(" ", best.cuts, word.start, end))
-        return F.concat(F.filter(paths, lambda other: other.end > word.start), F.array(best, extended))
+        def with_word(best: Column) -> Column:
+            end = word.start + word.size
+            merit = best.covered + word.size, best.brevity - 1, best.weight + word.weight
+            return F.array(best, path(*merit, end, F.concat_ws(" ", best.cuts, word.start, end)))
+
+        ended = F.array(F.array_max(F.filter(paths, lambda other: other.end <= word.start)))
+        return F.concat(F.filter(paths, lambda other: other.end > word.start), F.transform(ended, with_word)[0])
 
     # The cuts are kept as text, which Spark copies much faster than an array.
-    best = F.array_max(F.aggregate(found, F.array(path(F.lit(0.0), F.lit(0), F.lit("0"))), advance))
+    best = F.array_max(F.aggregate(found, F.array(path(*map(F.lit, [0, 0, 0.0, 0, "0"]))), advance))
     return F.split(F.concat_ws(" ", best.cuts, length), " ").cast("array<int>")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.draws import SEED
-from earshot.functions.text import PROSE_COLUMNS, one_line, page_words
+from earshot.functions.text import PROSE_COLUMNS, one_line, page_words, terms
 from earshot.operators import corpus
 from earshot.operators.meaning import QUESTION, closest_words, first_guess, known_words, with_guesses
 from earshot.operators.projection import principal_plane
@@ -64,13 +64,17 @@ def text_segmentation(
 ) -> DataFrame:
     """Cut the titles, tags and intros of ``unspaced_tracks`` into words, and write 'id ， words' files of each.
 
-    The lexicon comes from other text: the words of the spaced corpus with their counts, and the words that have
-    a vector.
+    The lexicon comes from other text: the words that have a vector, and those of the same three columns of ``tracks``
+    or of the corpus ``files``, with their counts.
     """
     fields = {"title": "track_title", "tags": "track_tags", "intro": "track_intro"}
     named = [F.translate(text, SEGMENT_MARK, " ").alias(name) for name, text in fields.items()]
     texts = read_table(spark, data_dir, "unspaced_tracks").select("id", *named).unpivot("id", None, "field", "text")
-    counted = corpus.word_counts(input_sentences(spark, data_dir, files), 1)
+    if files:
+        sentences = input_sentences(spark, data_dir, files)
+    else:
+        sentences = read_table(spark, data_dir, "tracks").select(terms(F.concat_ws(" ", *named)).alias("tokens"))
+    counted = corpus.word_counts(sentences, 1)
     lexicon = counted.union(input_vectors(spark, data_dir, vectors_dir).selectExpr("token", "1L"))
     segmented, output = materialize(segment(texts, "text", lexicon)), Output(spark, out_dir)
     line = F.concat_ws(" ", "id", F.lit(SEGMENT_MARK), "words")

@@ -39,6 +39,30 @@ def test_held_out_intros_are_cut_where_their_spaces_were(spark, larger_dir):
     assert len(spans(found) & spans(truth)) >= 0.85 * max(len(spans(found)), len(spans(truth)))
 
 
+def best_cut(run, known, longest):
+    """The most characters that known words can cover, and the fewest such words that do, negated."""
+    best = [(0, 0)]
+    for end in range(1, len(run) + 1):
+        starts = [start for start in range(max(end - longest, 0), end) if run[start:end] in known]
+        best.append(max([best[-1], *[(best[start][0] + end - start, best[start][1] - 1) for start in starts]]))
+    return best[-1]
+
+
+def test_cuts_cover_the_most_characters_with_the_fewest_known_words(result, larger_dir):
+    fields = {"title": "track_title", "tags": "track_tags", "intro": "track_intro"}
+    spaced = [track[column] for track in stored(larger_dir, "tracks") for column in fields.values()]
+    known = {word for text in spaced for word in brute.words(text, ",，")}
+    known |= {row["token"] for row in stored(larger_dir, "word_vectors")}
+    tracks, longest = {track["id"]: track for track in stored(larger_dir, "unspaced_tracks")}, max(map(len, known))
+    found = result(words.text_segmentation, larger_dir)
+    assert len(found) == len(brute.grouped(found, "id", "field")) == 3 * len(tracks)
+    for row in found:
+        runs = brute.words(tracks[row["id"]][fields[row["field"]]], ",，")
+        cut = [word for word in row["words"] if word in known]
+        assert "".join(row["words"]) == "".join(runs)
+        assert (sum(map(len, cut)), -len(cut)) == best_cut(" ".join(runs), known, longest)
+
+
 def test_segmented_titles_can_be_loaded_again(spark, tmp_path):
     titles = ["Sunlight，flowerxyz246sun", "sunflower, 月光曲", None]
     unspaced = [(number, None, None, title) for number, title in enumerate(titles, 1)]
@@ -46,7 +70,7 @@ def test_segmented_titles_can_be_loaded_again(spark, tmp_path):
     (tmp_path / "corpus.txt").write_text("sun light flower sunflower 24\n" * 2, "utf-8")
     words.text_segmentation(spark, folder, folder, f"{folder}/corpus.txt")
     assert tuples(loads.segmented_titles_load(spark, "", f"{folder}/segmented_title")) == [
-        (1, ["Sun", "light", "flower", "xyz", "246", "sun"]),
+        (1, ["Sun", "light", "flower", "xyz", "24", "6", "sun"]),
         (2, ["sunflower", "月光", "曲"]),
         (3, []),
     ]
