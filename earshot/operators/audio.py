@@ -1,21 +1,21 @@
-"""Pictures of sound: how spectrum, pitch and tempo develop over a recording.
+"""Pictures of how spectrum, pitch and tempo develop over a recording, and its tempo as a number.
 
 A recording is cut into excerpts that are analysed wherever there is room, so an hour of speech does not hold
-up one task. Each excerpt gives rows for the cells of the picture that it overlaps; Spark adds these up, scales
-each picture to its peak and colours it.
+up one task. Each excerpt gives partial sums: for the picture columns that it overlaps, or for the lags of its onsets.
+Spark adds these up, and then scales and colours each picture or finds the beat.
 """
 
 import io
 import wave
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from earshot.functions import sound
 from earshot.functions.lists import ordered_list
 from earshot.functions.matrices import from_matrix
 from earshot.functions.vectors import short_sum
@@ -25,20 +25,20 @@ from earshot.session import spread
 
 PICTURE_KINDS = ("spectrum", "pitch", "tempo")
 
-# In seconds: the length of an excerpt, of a frame, and from one frame to the next.
-_EXCERPT, _FRAME, _HOP = 30, 0.128, 0.032
-_HIGHEST_HERTZ = 8000
+_EXCERPT_SECONDS = 30
 _DECIBELS_SHOWN = 80
-
-# The colours of silence, half and full strength, as red, green and blue.
-_PALETTE = np.array([(0, 0, 128), (0, 200, 100), (255, 240, 0)])
+# Onsets are compared over lags of this many frames, 2.3 seconds. A row of the tempo picture spans two of them.
+_LAGS = 2 * ROWS
+_FASTEST_BPM = 300
+# Every multiple of the beat recurs too, so the beat is the shortest lag with this share of the strongest echo.
+_BEAT_SHARE = 0.6
 
 _EXCERPTS = pa.schema(
     {**dict.fromkeys(("clip_id", "start", "total", "rate"), pa.int64()), "pcm": pa.binary(), "reason": pa.string()}
 )
 
 
-def cut_recordings(recordings: DataFrame, excerpt_seconds: float = _EXCERPT) -> tuple[DataFrame, DataFrame]:
+def cut_recordings(recordings: DataFrame, excerpt_seconds: float = _EXCERPT_SECONDS) -> tuple[DataFrame, DataFrame]:
     """The mono excerpts of each ``clip_id`` with ``audio``, and the clips refused, each with its ``reason``.
 
     Audio is a whole WAV file of integer samples, of any width, rate and number of channels.
@@ -55,83 +55,113 @@ def cut_recordings(recordings: DataFrame, excerpt_seconds: float = _EXCERPT) ->
 
 
 def sound_pictures(excerpts: DataFrame) -> DataFrame:
-    """For each ``clip_id``, one row of ``pixels`` per ``picture_kind``.
+    """For each ``clip_id``, one row of ``pixels`` per ``picture_kind``, from black through red and yellow to white.
 
-    Time runs from left to right. Rows are mel bands, pitch classes from C upwards, or beat lengths from one hop
-    upwards.
+    The columns divide the whole clip evenly. The rows show the decibels of the mel bands up to 8,000 Hz; the pitch
+    classes from C upwards, each relative to the column's strongest; or how strongly onsets recur after lags of up to
+    2.3 seconds. Silence is black.
     """
+    kind = F.get(F.lit(list(PICTURE_KINDS)), "kind_no").alias("picture_kind")
+    overall_peak = F.max(F.array_max("cells")).over(Window.partitionBy("clip_id", "picture_kind"))
+    by_row = f"transform(sequence(0, {ROWS * COLUMNS - 1}), n -> by_column[n % {COLUMNS}][int(n div {COLUMNS})])"
+    return (
+        _analysed(excerpts, _column_shares, "kind_no int, column_no bigint, cells array<float>")
+        .groupBy("clip_id", kind, "column_no")
+        .agg(short_sum("cells", ROWS).alias("cells"))
+        .withColumn("peak", F.when(F.col("picture_kind") == "pitch", F.array_max("cells")).otherwise(overall_peak))
+        .withColumn("colours", F.transform(F.transform("cells", _brightness), _colour))
+        .groupBy("clip_id", "picture_kind")
+        .agg(ordered_list("colours", "column_no").alias("by_column"))
+        .selectExpr("clip_id", "picture_kind", f"transform(array(by_column), by_column -> {by_row})[0] as colours")
+        .selectExpr("clip_id", "picture_kind", "unhex(array_join(colours, '')) as pixels")
+    )
 
-    def analyse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            filters = {rate: _filters(rate) for rate in batch["rate"].unique().to_pylist()}
-            for row in (batch.slice(number, 1).to_pylist()[0] for number in range(len(batch))):
-                lines = _line_shares(row["pcm"], row["rate"], row["start"], row["total"], filters[row["rate"]])
-                named = {"clip_id": np.full(len(lines), row["clip_id"]), "line": np.arange(len(lines))}
-                yield pa.record_batch({**named, "cells": from_matrix(lines)})
 
-    kind = F.get(F.lit(list(PICTURE_KINDS)), F.expr(f"int(line div {ROWS})"))
+def tempos(excerpts: DataFrame) -> DataFrame:
+    """For each ``clip_id``, its ``duration_seconds`` and its ``tempo_bpm``, from 26 to 300 beats a minute.
+
+    The beat is the first strong peak of the onsets' autocorrelation over the whole clip, refined by a parabola through
+    its neighbours. The tempo is null where no onset recurs, as in silence.
+    """
+
+    def echo_sums(excerpt: dict) -> dict:
+        onsets = sound.onset_strength(sound.spectra(excerpt["pcm"], excerpt["rate"])[0])
+        sums = sound.echoes(onsets - onsets.mean(), _LAGS).sum(axis=0, keepdims=True)
+        return {"duration_seconds": [excerpt["total"] / excerpt["rate"]], "echo": from_matrix(sums)}
+
+    lags = f"sequence({round(60 / _FASTEST_BPM / sound.HOP)}, {_LAGS - 2})"
+    is_peak = "echo[n] > greatest(echo[n - 1], 0) and echo[n] >= echo[n + 1]"
+    top = "n + (echo[n + 1] - echo[n - 1]) / (2 * (echo[n] - echo[n - 1] + (echo[n] - echo[n + 1])))"
+    # A beat that falls between two lags is shared by both.
+    peak = f"struct({top} as lag, echo[n] + greatest(echo[n - 1], echo[n + 1], 0) as height)"
+    beat = f"get(filter(peaks, peak -> peak.height >= {_BEAT_SHARE}d * array_max(peaks.height)), 0).lag"
     return (
-        spread(excerpts)
-        .mapInArrow(analyse, "clip_id bigint, line bigint, cells array<float>")
-        .groupBy("clip_id", kind.alias("picture_kind"), "line")
-        .agg(short_sum("cells", COLUMNS).alias("cells"))
-        .withColumn("peak", F.max(F.array_max("cells")).over(Window.partitionBy("clip_id", "picture_kind")))
-        .withColumn("colours", F.array_join(F.transform("cells", _colour), ""))
-        .groupBy("clip_id", "picture_kind")
-        .agg(F.unhex(F.array_join(ordered_list("colours", "line"), "")).alias("pixels"))
+        _analysed(excerpts, echo_sums, "duration_seconds double, echo array<float>")
+        .groupBy("clip_id", "duration_seconds")
+        .agg(short_sum("echo", _LAGS).alias("echo"))
+        .withColumn("peaks", F.expr(f"transform(filter({lags}, n -> {is_peak}), n -> {peak})"))
+        .selectExpr("clip_id", "duration_seconds", f"60 / ({beat} * {sound.HOP}d) as tempo_bpm")
     )
 
 
-def _colour(value: Column) -> Column:
-    """A cell's three bytes in hexadecimal, by its share of the picture's ``peak``; a spectrum's in decibels."""
+def _analysed(excerpts: DataFrame, analyse: Callable[[dict], dict], schema: str) -> DataFrame:
+    """The rows that a function makes of each excerpt, each with its ``clip_id``."""
+
+    def analyse_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for excerpt in (batch.slice(number, 1).to_pylist()[0] for number in range(len(batch))):
+                rows = pa.record_batch(analyse(excerpt))
+                yield rows.append_column("clip_id", pa.repeat(excerpt["clip_id"], len(rows)))
+
+    return spread(excerpts).mapInArrow(analyse_all, f"{schema}, clip_id bigint")
+
+
+def _brightness(value: Column) -> Column:
+    """A cell's sum of bytes, by its share of the ``peak``; a spectrum's in decibels."""
     share = F.zeroifnull(F.try_divide(value, "peak"))
     in_decibels = F.greatest(1 + 10 * F.log10(share) / _DECIBELS_SHOWN, F.lit(0.0))
-    strength = F.when(F.col("picture_kind") == "spectrum", in_decibels).otherwise(share)
-    shades = np.stack([np.interp(range(256), (0, 127.5, 255), channel) for channel in _PALETTE.T], axis=1)
-    return F.get(F.lit([shade.tobytes().hex() for shade in shades.astype(np.uint8)]), (255 * strength).cast("int"))
+    return (3 * 255 * F.when(F.col("picture_kind") == "spectrum", in_decibels).otherwise(share)).cast("int")
+
+
+def _colour(brightness: Column) -> Column:
+    """Red, green and blue in hexadecimal, which fill up in this order."""
+    red, green, blue = (F.greatest(F.least(brightness - 255 * n, F.lit(255)), F.lit(0)) for n in range(3))
+    return F.lpad(F.hex((red * 256 + green) * 256 + blue), 6, "0")
 
 
 def _excerpts(audio: bytes | None, seconds: float) -> Iterator[dict]:
     content = io.BytesIO(audio or b"")
     try:
-        sound = wave.open(content)
+        reader = wave.open(content)
     except (wave.Error, EOFError, RuntimeError):
         yield {"reason": "no WAV file of integer samples" if audio else "no audio"}
         return
-    channels, width, rate, total, *_ = sound.getparams()
-    if not total or rate * _HOP < 1:
+    channels, width, rate, total, *_ = reader.getparams()
+    if not total or rate * sound.HOP < 1:
         yield {"reason": "too few samples"}
     elif len(audio) - content.tell() < total * channels * width:
         yield {"reason": "cut off"}
     else:
         for start in range(0, total, int(rate * seconds)):
-            samples = np.frombuffer(sound.readframes(int(rate * seconds)), np.uint8).reshape(-1, channels, width)
+            samples = np.frombuffer(reader.readframes(int(rate * seconds)), np.uint8).reshape(-1, channels, width)
             # Single bytes are unsigned. Of wider samples, the two highest bytes count.
             values = 256 * (samples - 128.0) if width == 1 else samples[:, :, -2:].copy().view("<i2")
             yield {"start": start, "total": total, "rate": rate, "pcm": values.mean(axis=1).astype("<i2").tobytes()}
 
 
-def _filters(rate: int) -> np.ndarray:
-    """How much each frequency of a frame counts for each mel band, and then for each row of pitch classes."""
-    hertz = np.fft.rfftfreq(int(rate * _FRAME), 1 / rate)[:, None]
-    band = (ROWS + 1) * np.log1p(hertz / 700) / np.log1p(min(rate / 2, _HIGHEST_HERTZ) / 700)
-    pitch_class = (np.round(12 * np.log2(np.maximum(hertz, 1) / 440)) + 9) % 12
-    mel = np.maximum(1 - np.abs(band - np.arange(1, ROWS + 1)), 0)
-    return np.hstack([mel, (pitch_class == np.arange(ROWS) * 12 // ROWS) & (hertz > 60)]).astype(np.float32)
-
-
-def _line_shares(pcm: bytes, rate: int, start: int, total: int, filters: np.ndarray) -> np.ndarray:
-    """What an excerpt adds to each line of the three pictures: its frames, weighed by their time in each column."""
-    size, hop = int(rate * _FRAME), int(rate * _HOP)
-    samples = np.pad(np.frombuffer(pcm, "<i2") / np.float32(2**15), (size // 2, size - size // 2))
-    power = np.square(np.abs(np.fft.rfft(sliding_window_view(samples, size)[::hop] * np.hanning(size).astype("f4"))))
-    bands = power @ filters
-    loudness = np.log1p(bands[:, :ROWS])
-    onsets = np.maximum(np.diff(loudness, axis=0, prepend=loudness[:1]), 0).sum(axis=1)
-    # A beat shows as an onset that is followed by another one a beat's length later.
-    echoes = onsets[:, None] * sliding_window_view(np.pad(onsets[1:], (0, ROWS)), ROWS)
-    times = np.arange(len(onsets))
-    tempo = (np.abs(times[:, None] - times) <= ROWS).astype("f4") @ echoes
-    edges = (start + np.minimum(hop * np.arange(len(times) + 1), len(pcm) // 2)) * COLUMNS / total
-    overlaps = np.diff(np.clip(edges[:, None] - np.arange(COLUMNS), 0, 1), axis=0)
-    return np.hstack([bands, tempo]).T @ overlaps.astype("f4")
+def _column_shares(excerpt: dict) -> dict:
+    """What an excerpt adds to the columns of the three pictures: its frames, weighed by their time in each column."""
+    bands, classes = sound.spectra(excerpt["pcm"], excerpt["rate"])
+    frames = np.arange(len(bands))
+    nearby = (np.abs(frames[:, None] - frames) <= _LAGS).astype("f4")
+    tempo = nearby @ sound.echoes(sound.onset_strength(bands), _LAGS)[:, 1::2]
+    pitch = classes[:, (sound.PITCH_CLASSES * (np.arange(ROWS) + 0.5) / ROWS).astype(int)]
+    starts = np.append(np.maximum(frames - 0.5, 0) * excerpt["rate"] * sound.HOP, len(excerpt["pcm"]) // 2)
+    edges = (excerpt["start"] + starts) * COLUMNS / excerpt["total"]
+    overlaps = np.diff(np.clip(edges - np.arange(COLUMNS)[:, None], 0, 1)).astype("f4")
+    columns = np.flatnonzero(overlaps.any(axis=1))
+    return {
+        "kind_no": np.repeat(np.arange(len(PICTURE_KINDS), dtype=np.int32), len(columns)),
+        "column_no": np.tile(columns, len(PICTURE_KINDS)),
+        "cells": from_matrix(np.vstack([overlaps[columns] @ values for values in (bands, pitch, tempo)])),
+    }

@@ -1,4 +1,9 @@
-"""Jobs that prepare sound pictures and learn moods from them."""
+"""Jobs that analyse sound, prepare pictures of it and learn moods from them.
+
+Audio is that of the table ``audio_files``, or of all ``files``. A file named ``<number>.wav`` has that number as its
+clip id and any other the hash of its path, and its mood is the name of its folder. Every clip that is no complete WAV
+file with samples is counted, and kept in ``audio_refused`` with the reason.
+"""
 
 from functools import partial
 
@@ -9,64 +14,85 @@ from pyspark.sql import functions as F
 from earshot import folders
 from earshot.functions.parsing import to_integer
 from earshot.operators import moods
-from earshot.operators.audio import cut_recordings, sound_pictures
+from earshot.operators.audio import PICTURE_KINDS, cut_recordings, sound_pictures, tempos
 from earshot.operators.metrics import is_among_best
 from earshot.scratch import materialize, materialize_with
 from earshot.session import concurrently
-from earshot.sources.output import Output, require_unique
+from earshot.sources.output import Output
 from earshot.sources.records import read_records, write_records
 from earshot.sources.tables import read_table
 
 _SPLITS = ("train", "test")
+# The number of labels and that of train clips.
+_SIZES = ("coalesce(max(label) + 1, 0)", "count_if(split_name = 'train')")
 
 
-def audio_feature_images(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None
-) -> DataFrame:
-    """Turn each audio file into pictures of its spectrum, pitch and tempo, to be labelled with moods.
-
-    The audio is that of the table ``audio_files``, or of all ``files``. A file named ``<number>.wav`` has that
-    number as its clip id, and any other the hash of its path. Every clip without pictures is counted, and kept in
-    ``audio_refused`` with the reason.
-    """
+def _excerpts(output: Output, data_dir: str, files: str | None) -> DataFrame:
     if files:
         number = to_integer(F.regexp_extract("path", r"(?i)/([0-9]+)\.wav\z", 1))
-        found = spark.read.load(files, "binaryFile", recursiveFileLookup=True).withColumnRenamed("content", "audio")
-        recordings = found.select(F.coalesce(number, F.xxhash64("path")).alias("clip_id"), "path", "audio")
+        clip = F.coalesce(number, F.xxhash64("path")).alias("clip_id"), F.expr("split_part(path, '/', -2) as mood")
+        found = output.spark.read.load(files, "binaryFile", recursiveFileLookup=True)
+        recordings = found.select(*clip, "path", F.col("content").alias("audio"))
     else:
-        recordings = read_table(spark, data_dir, "audio_files")
-    output = Output(spark, out_dir)
-    clips = output.table("audio_clips", recordings.drop("audio"))
-    require_unique(clips, ["clip_id"])
-    excerpts, refused = cut_recordings(recordings)
+        recordings = read_table(output.spark, data_dir, "audio_files")
+    clips, (excerpts, refused) = concurrently(
+        output.spark,
+        lambda: output.table("audio_clips", recordings.drop("audio"), unique=[["clip_id"]]),
+        lambda: cut_recordings(recordings),
+    )
     output.report("audio_load", n_clips=clips.count(), n_refused=output.table("audio_refused", refused).count())
-    return output.table("sound_pictures", sound_pictures(excerpts))
+    return excerpts
 
 
-def mood_records_pack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Number the moods and pack the labelled pictures into files of fixed-length binary records.
+def audio_feature_images(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Turn each audio file into pictures of its spectrum, pitch and tempo, stored as a table for each kind."""
+    output = Output(spark, out_dir)
+    pictures = materialize(sound_pictures(_excerpts(output, data_dir, files)))
 
-    Each run fills a numbered folder under ``mood_records``, which takes the last one's place once it is complete.
-    """
-    clips, labels = moods.labelled_clips(read_table(spark, data_dir, "mood_clips"))
+    def store(kind: str) -> None:
+        output.table(f"{kind}_pictures", pictures.where(F.col("picture_kind") == kind).drop("picture_kind"))
+
+    concurrently(spark, *[partial(store, kind) for kind in PICTURE_KINDS])
+    return pictures
+
+
+def audio_tempo_estimate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Give each audio file its duration and its tempo in beats per minute, null if nothing in it recurs."""
+    return tempos(_excerpts(Output(spark, out_dir), data_dir, files))
+
+
+def _pack(output: Output, clips: DataFrame) -> DataFrame:
+    """Label the clips and write their records to a new run under ``mood_records``; return both together."""
+    clips, labels = moods.labelled_clips(clips)
     names = [row.mood for row in labels.orderBy("label").take(moods.MAX_LABELS + 1)]
     if len(names) > moods.MAX_LABELS:
         raise ValueError(f"a label is one byte, so there can be at most {moods.MAX_LABELS} moods")
     record = moods.to_record(F.col("label"), "pixels").alias("record_bytes")
     records = materialize(clips.select("clip_id", "mood", "label", "split_name", record))
-    output = Output(spark, out_dir)
     run = output.new_run("mood_records")
 
     def write(name: str) -> int:
         chosen = records.where(F.col("split_name") == name).select("record_bytes")
         return write_records(chosen, f"{run}/{name}")
 
-    n_train, n_test = concurrently(spark, *[partial(write, name) for name in _SPLITS])
-    folders.mark_complete(spark, run)
+    n_train, n_test = concurrently(output.spark, *[partial(write, name) for name in _SPLITS])
+    folders.mark_complete(output.spark, run)
     output.report("mood_records", moods=names, n_train=n_train, n_test=n_test)
     return records
 
 
+def mood_records_pack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Number the moods and pack the labelled pictures into files of fixed-length binary records.
+
+    Each run fills a numbered folder under ``mood_records``, which takes the last one's place once it is complete.
+    """
+    return _pack(Output(spark, out_dir), read_table(spark, data_dir, "mood_clips"))
+
+
 def mood_records_standardize(spark: SparkSession, data_dir: str, records_dir: str | None = None) -> DataFrame:
     """Read the packed records and standardise each picture by its own mean and deviation.
 
@@ -88,24 +114,60 @@ def mood_records_standardize(spark: SparkSession, data_dir: str, records_dir: st
     return described.select("split_name", "label", "picture.*")
 
 
+def _train(output: Output, train: DataFrame, n_labels: int) -> None:
+    """Fit a classifier to some ``label`` and ``features``, and save it as ``mood_model``."""
+    model = moods.fit_classifier(train, n_labels)
+    iterations = model.summary.totalIterations
+    output.report("mood_training", iterations=iterations, has_converged=iterations < model.getMaxIter())
+    with folders.replacing(output.spark, output.path("mood_model")) as draft:
+        model.save(draft)
+        folders.mark_complete(output.spark, draft)
+
+
+def _test(output: Output, clips: DataFrame, n_labels: int, is_trained: bool) -> DataFrame:
+    """Replace ``features`` by the saved model's ``scores`` and ``hit``. Without a model all labels are equal."""
+    if is_trained:
+        scored = moods.with_scores(clips, LogisticRegressionModel.load(output.path("mood_model")), n_labels)
+    else:
+        scored = clips.selectExpr("*", f"array_repeat(try_divide(1d, {n_labels}), {n_labels}) as scores")
+    graded = scored.withColumn("hit", is_among_best(F.col("scores"), F.col("label"), 3)).drop("features")
+    graded, hit_rate = materialize_with(graded, "avg(if(split_name = 'test', double(hit), null))")
+    output.report("mood_accuracy", top_3_hit_rate=hit_rate)
+    return graded
+
+
 def mood_classifier_top3(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn moods from the pictures, and measure how often the true mood is among the three best guesses."""
     clips, _ = moods.labelled_clips(read_table(spark, data_dir, "mood_clips"))
     described = clips.select("clip_id", "label", "split_name", moods.band_profile("pixels").alias("features"))
-    described, n_labels, n_train = materialize_with(
-        described, "coalesce(max(label) + 1, 0)", "count_if(split_name = 'train')"
-    )
+    described, n_labels, n_train = materialize_with(described, *_SIZES)
     output = Output(spark, out_dir)
     if n_train:
-        path = output.path("mood_model")
-        model = moods.fit_classifier(described.where("split_name = 'train'"), n_labels)
-        iterations = model.summary.totalIterations
-        output.report("mood_training", iterations=iterations, has_converged=iterations < model.getMaxIter())
-        model.write().overwrite().save(path)
-        scored = moods.with_scores(described, LogisticRegressionModel.load(path), n_labels)
-    else:
-        scored = described.selectExpr("*", f"array_repeat(try_divide(1d, {n_labels}), {n_labels}) as scores")
-    graded = scored.withColumn("hit", is_among_best(F.col("scores"), F.col("label"), 3)).drop("features")
-    graded, hit_rate = materialize_with(graded, "avg(if(split_name = 'test', double(hit), null))")
-    output.report("mood_accuracy", top_3_hit_rate=hit_rate)
-    return graded
+        _train(output, described.where("split_name = 'train'"), n_labels)
+    return _test(output, described, n_labels, n_train > 0)
+
+
+def audio_to_moods(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None, pictures: str = "pitch"
+) -> DataFrame:
+    """Run the whole sound chain: picture the labelled audio, pack records, learn moods and test three guesses.
+
+    ``pictures`` may also be 'tempo' or 'spectrum'; records, model and reports lie in ``<pictures>_moods``. Training
+    reads the train files alone. Started again with the same ``out_dir``, it goes on after the last finished stage.
+    """
+    if pictures not in PICTURE_KINDS:
+        raise ValueError(f"pictures must be one of {', '.join(PICTURE_KINDS)}")
+    shared = Output(spark, out_dir)
+    output = Output(spark, shared.path(f"{pictures}_moods"))
+    if not shared.has(f"{pictures}_pictures"):
+        audio_feature_images(spark, data_dir, shared.folder, files)
+    pictured = shared.read(f"{pictures}_pictures").join(shared.read("audio_clips"), "clip_id")
+    packed = output.stage("packed_clips", lambda: _pack(output, pictured))
+    n_labels, n_train = packed.selectExpr(*_SIZES).first()
+    if n_train and not output.has("mood_model"):
+        records = read_records(spark, f"{output.last_run('mood_records')}/train", moods.RECORD_BYTES)
+        features = moods.band_profile(moods.record_pixels("record")).alias("features")
+        _train(output, materialize(records.select(moods.record_label("record").alias("label"), features)), n_labels)
+    clips = packed.withColumn("pixels", moods.record_pixels("record_bytes")).drop("record_bytes")
+    described = clips.withColumn("features", moods.band_profile("pixels"))
+    return output.stage("guesses", lambda: _test(output, described, n_labels, n_train > 0))
