@@ -2,6 +2,10 @@
 
 import logging
 import pickle
+import subprocess
+import sys
+from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -14,7 +18,8 @@ from earshot.operators.boltzmann import train_machine, visible_units
 from earshot.operators.descent import Descent, DivergenceError, descend, factor_graph, factor_rows, starting_model
 from earshot.operators.ids import IdMaps
 from earshot.operators.skipgram import _SkipGram
-from earshot.plans import boltzmann, curves, evaluation, least_squares, training
+from earshot.plans import boltzmann, curves, evaluation, least_squares, recommendations, training
+from earshot.sources.epochs import EpochStore
 from earshot.sources.models import load_factors, load_id_maps
 from tests import brute_force as brute
 from tests.support import frame, report, rows, run_statement, stored, tuples, write_tables
@@ -106,6 +111,82 @@ def test_hot_users_and_songs_are_split_over_shards_and_blocks(spark, gain):
     assert_allclose(model.settings["costs"], costs)
 
 
+@pytest.mark.parametrize("side", [4, 8, 16])
+def test_a_vector_goes_to_the_root_of_the_number_of_shards(spark, monkeypatch, side):
+    size, rule = 512, Descent(2, 1e-4)
+    ratings = {(user, song): 1.0 + song % 5 for user in range(size) for song in range(size) if (user + song) % 3 == 0}
+    pairs = pairs_frame(spark, ratings)
+    monkeypatch.setattr(pair_graph, "_BLOCK_NUMBERS", 2 * size // side)
+    with factor_graph(pairs, starting_model(IdMaps.of(pairs), 2), 2, -(-len(ratings) // side**2)) as graph:
+        layout = graph._layout
+        sent = graph._start.flatMap(partial(pair_graph._send_vectors, rule=rule, step=0, layout=layout)).values()
+        parcels = [len(record.vectors) for record in sent.collect() if record.kind == "vectors"]
+        found = rows(factor_rows(graph, next(graph.run(rule, 1))))
+    assert layout.grid == (side, side) and layout.n_blocks == 2 * side
+    # Each shard hears from one block of each side. With shards by user, it would hear from every block of songs.
+    assert len(parcels) <= 2 * layout.n_shards <= 2.2 * side**2 and sum(parcels) <= 1.1 * side * 2 * size
+    assert_factors(found, brute.descend(ratings, brute.fresh_factors(ratings, 2), 1e-4, 1)[0], "id")
+
+
+@pytest.mark.parametrize("hot, cold", [("user_id", "song_id"), ("song_id", "user_id")])
+def test_no_shard_is_crowded_by_an_id_with_a_third_of_the_pairs(spark, hot, cold):
+    pairs = spark.range(90_000).selectExpr(f"if(id % 3 = 0, -1, id % 30011) as {hot}", f"id div 3 as {cold}")
+    layout = pair_graph._Layout.fitting(90_000, 30_000, 30_000, 2, shard_pairs=900, n_cores=8)
+    n_shards, dealt = pair_graph._dealt(pairs.selectExpr("user_id", "song_id", "1d"), 90_000, layout)
+    sizes = dict(tuples(dealt.groupBy("shard").count()))
+    assert sorted(sizes) == list(range(n_shards)) and n_shards < 150 and max(sizes.values()) < 1.5 * 900
+
+
+def test_a_run_stopped_at_epoch_30_goes_on_from_there_in_a_new_session(spark, tmp_path, monkeypatch):
+    plays = {(f"user {user}", f"song {song}"): count for (user, song), count in SKEWED.items()}
+    folder, save = write_tables(tmp_path, song_plays=[(*pair, n) for pair, n in plays.items()]), EpochStore.save
+
+    def stopping(store, settings, model):
+        save(store, settings, model)
+        if model.settings["epochs"] == 30:
+            raise RuntimeError("made-up stop")
+
+    monkeypatch.setattr(EpochStore, "save", stopping)
+    with pytest.raises(RuntimeError, match="made-up stop"):
+        training.train_explicit_model(spark, folder, folder)
+    assert [path.name[:15] for path in tmp_path.glob("explicit_model/progress/*/*")] == ["epoch_000000030"]
+
+    command = [sys.executable, "-m", "earshot", "train_explicit_model", "--data-dir", folder, "--out-dir", folder]
+    log = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, check=True).stderr
+    assert "epoch 29 " not in log and "epoch 30 " in log
+    found = rows(spark.read.parquet(f"{folder}/results/train_explicit_model"))
+    assert_trained(found, "raw_id", plays, brute.fresh_factors(plays, 10), 1e-4)
+    assert len(load_factors(spark, f"{folder}/explicit_model/step_0").settings["costs"]) == 50
+
+
+def test_saved_epochs_serve_only_the_same_input_and_settings(spark, tmp_path):
+    pairs, descent = pairs_frame(spark, SKEWED), Descent(2, 0.001)
+    start = starting_model(IdMaps.of(pairs), 2)
+    descend(pairs, start, descent, 11, progress_dir=str(tmp_path))
+    store = EpochStore(str(tmp_path), pairs.repartition(3), start)
+    assert store.latest(descent, 50).settings["epochs"] == 10
+    assert store.latest(descent, 10) is store.latest(Descent(2, 0.002), 50) is None
+    assert EpochStore(str(tmp_path), pairs_frame(spark, SKEWED | {(0, 0): 9.0}), start).latest(descent, 50) is None
+
+
+def test_the_collaborative_chain_recommends_linked_songs_and_repeats_no_stage(spark, data_dir, tmp_path):
+    found = brute.grouped(rows(recommendations.plays_to_recommendations(spark, data_dir, str(tmp_path))), "user_id")
+    links = {row["song_id"]: row for row in run_statement(data_dir, "song_links_load")}
+    pairs = {pair: count for pair, count in brute.rated_pairs(data_dir, "song_plays").items() if pair[1] in links}
+    alpha = load_factors(spark, f"{tmp_path}/implicit_model/step_0").settings["alpha"]
+    (users, songs), _ = brute.descend(pairs, brute.fresh_factors(pairs, 15), alpha, 50, 40)
+    assert found.keys() == users.keys()
+    for user, own in found.items():
+        best = sorted(songs, key=lambda song: (-brute.half_away(users[user] @ songs[song]), song))[:10]
+        assert sorted((row["place"], row["song_id"]) for row in own) == list(enumerate(best, 1))
+        assert_allclose([row["score"] for row in own], [users[user] @ songs[row["song_id"]] for row in own])
+        assert all(dict(list(row.items())[4:]).items() <= links[row["song_id"]].items() for row in own)
+
+    written = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("part-*")}
+    assert recommendations.plays_to_recommendations(spark, "", str(tmp_path)).count() == 10 * len(users)
+    assert written == {path: path.stat().st_mtime_ns for path in tmp_path.rglob("part-*")}
+
+
 def test_training_survives_the_loss_of_everything_cached(spark):
     pairs = pairs_frame(spark, SKEWED)
     with factor_graph(pairs, starting_model(IdMaps.of(pairs), 2), 2, shard_pairs=40) as graph:
