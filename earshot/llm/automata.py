@@ -19,33 +19,38 @@ SYMBOLS = END + 1
 
 _SYMBOL_OF_BYTE = bytes(ALPHABET.find(chr(byte)) if chr(byte) in ALPHABET else OTHER for byte in range(256))
 _PSEUDO_COUNT = 0.05
+# At this depth the prefix tree stops branching, and one state counts all the rest of an example.
+_TREE_DEPTH = 128
 
 
-def symbols(value: str) -> bytes:
-    """A string as symbol numbers, closed by ``END``."""
-    return value.encode().translate(_SYMBOL_OF_BYTE) + bytes([END])
+def symbols(data: bytes) -> np.ndarray:
+    """Bytes as symbol numbers."""
+    return np.frombuffer(data.translate(_SYMBOL_OF_BYTE), np.uint8)
 
 
 @dataclass(frozen=True)
 class Automaton:
     """For each state and symbol, the next state and the symbol's surprise in bits. State 0 is the start."""
 
-    moves: list[list[int]]
-    bits: list[list[float]]
+    moves: np.ndarray
+    bits: np.ndarray
 
     @classmethod
     def from_counts(cls, moves: list[list[int]], counts: np.ndarray) -> "Automaton":
         """An automaton with smoothed probabilities, in which no string is impossible."""
         smoothed = counts.astype(float) + _PSEUDO_COUNT
-        return cls(moves, np.log2(smoothed.sum(axis=1, keepdims=True) / smoothed).tolist())
+        return cls(np.array(moves), np.log2(smoothed.sum(axis=1, keepdims=True) / smoothed))
 
-    def surprise(self, path: bytes) -> float:
-        """Minus the binary logarithm of the probability of a string of symbols."""
-        state, total = 0, 0.0
-        for symbol in path:
-            total += self.bits[state][symbol]
-            state = self.moves[state][symbol]
-        return total
+    def surprises(self, path: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Minus the binary logarithm of the probability of each stretch of symbols. All advance in step."""
+        longest_first = np.argsort(starts - ends)
+        places, states, totals = starts[longest_first], np.zeros(len(starts), np.intp), np.zeros(len(starts))
+        for step, n_left in enumerate(len(starts) - np.cumsum(np.bincount(ends - starts))[:-1]):
+            cells = states[:n_left] * SYMBOLS + path[places[:n_left] + step]
+            totals[:n_left] += self.bits.take(cells)
+            states[:n_left] = self.moves.take(cells)
+        totals[longest_first] = totals + self.bits[states, END]
+        return totals
 
 
 @dataclass(eq=False)
@@ -74,11 +79,11 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.05) -> Auto
 def _prefix_tree(examples: Iterable[str]) -> _State:
     root = _State()
     for example in examples:
-        state = root
-        for symbol in symbols(example):
+        state, path = root, [*symbols(example.encode()).tolist(), END]
+        for symbol in path[:-1][:_TREE_DEPTH]:
             state.counts[symbol] += 1
-            if symbol != END:
-                state = state.children.setdefault(symbol, _State())
+            state = state.children.setdefault(symbol, _State())
+        state.counts.update(path[min(len(path) - 1, _TREE_DEPTH) :])
     return root
 
 

@@ -1,14 +1,14 @@
 """Finding and redacting secrets, by fixed patterns and by grammars inferred from labelled credentials.
 
-Every long run of credential characters is a candidate, and so is every string with the length and the characters of
-the labelled credentials. It counts as a secret if some format's automaton explains it far better than an automaton
-of the corpus's ordinary strings does. That finds keys of a known make where no ``token =`` gives them away.
+Every string with the shape of some format is a candidate. It counts as a secret if that format's automaton explains
+it far better than the automata of ordinary strings do. That finds keys of a known make where no ``token =`` gives
+them away. Each different string is scored once for a few megabytes of text, and all of them together.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.draws import SEED, uniform
-from earshot.llm.automata import ALPHABET, SYMBOLS, Automaton, infer_automaton, symbols
-from earshot.llm.totals import Batches, sum_over_tasks
+from earshot.functions.draws import SEED
+from earshot.llm.automata import ALPHABET, Automaton, symbols
+from earshot.llm.key_formats import KeyFormat, infer_formats, ordinary_automata
+from earshot.llm.tokens import slices, substrings, token_spans
+from earshot.llm.totals import Batches
 from earshot.scratch import materialize
 
 # The fixed patterns: for each kind, its expression, the group that is the secret, and the secret's least length.
@@ -31,19 +33,10 @@ BASE_PATTERNS = {
 INFERRED = "inferred"
 PLACEHOLDER = "[SECRET]"
 
-_PLAIN = r"A-Za-z0-9+/_=\-"
-_PART = re.compile(f"[{_PLAIN}]+")
-# A part of this length is a candidate even if all labelled credentials are longer.
-_LONG = 16
-_LONG_PART = re.compile(f"[{_PLAIN}]{{{_LONG},}}")
+_PLAIN_BYTES = bytes(chr(byte) in ALPHABET for byte in range(256))
+_SLICE_BYTES = 2 << 20
 # Whatever a fixed pattern finds holds a match of this, which Arrow seeks far faster than Python could.
 _BASE_HINT = r"(?i:passw|secret|token|api_?key)|AKIA|[0-9a-f]{24}"
-_MAX_FORMATS = 64
-_MAX_EXAMPLE_LENGTH = 256
-
-# The ordinary automaton's state after each symbol: 1 for a digit, 2 and 3 for lower and upper case, else 4.
-_CLASS_AFTER = [1 if c.isdigit() else 2 if c.islower() else 3 if c.isupper() else 4 for c in ALPHABET.ljust(SYMBOLS)]
-_CLASSES = 5
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
@@ -56,57 +49,18 @@ class Span(NamedTuple):
     end: int
 
 
-@dataclass(frozen=True)
-class Shape:
-    """What may be a credential: parts of plain characters joined by ``marks``, with ``outer_marks`` at its ends."""
-
-    least_length: int
-    most_parts: int
-    marks: str
-    outer_marks: str
-
-    @property
-    def run(self) -> str:
-        """An expression, for Python and Arrow alike, for the stretches of text in which candidates lie."""
-        return f"[{_PLAIN}{re.escape(self.marks)}]{{{self.least_length},}}"
-
-    def candidates(self, text: str) -> Iterator[Span]:
-        """Every series of parts that fits, since a mark may belong to a key as well as to the text around it."""
-        for run in re.finditer(self.run, text):
-            parts = [part.span() for part in _PART.finditer(text, *run.span())]
-            for first, (start, _) in enumerate(parts):
-                for _, end in parts[first : first + self.most_parts]:
-                    left, right = start, end
-                    while left > run.start() and text[left - 1] in self.outer_marks:
-                        left -= 1
-                    while right < run.end() and text[right] in self.outer_marks:
-                        right += 1
-                    for begin, stop in {(start, end), (left, right)}:
-                        if stop - begin >= self.least_length:
-                            yield Span(INFERRED, begin, stop)
-
-
 @dataclass(frozen=True)
 class SecretScanner:
-    """The automata of the credential formats and of ordinary strings, and by how many bits a format must win.
+    """The formats of credentials, the automata of ordinary strings, and by how many bits a format must beat these.
 
-    Long parts are held against ``ordinary_long``, because next to short words any long identifier looks like a key.
     Both methods are column expressions over whole texts: they shuffle nothing and leave all other columns and
-    repeated rows alone.
+    repeated rows alone. Their time is linear in a text's length, also where it is one run of dotted parts.
     """
 
-    formats: dict[str, Automaton]
-    ordinary: Automaton
-    ordinary_long: Automaton
-    shape: Shape
+    formats: list[KeyFormat]
+    ordinary: list[Automaton]
     min_bits: float
 
-    def evidence(self, candidate: str) -> float:
-        """How many bits better the best format explains a string than ordinary text does."""
-        path = symbols(candidate)
-        best = min((automaton.surprise(path) for automaton in self.formats.values()), default=np.inf)
-        return (self.ordinary_long if _LONG_PART.fullmatch(candidate) else self.ordinary).surprise(path) - best
-
     def spans(self, text: Column | str) -> Column:
         """All secrets as an array of (kind, start, end); empty for a null or empty text.
 
@@ -132,15 +86,53 @@ class SecretScanner:
         return F.coalesce(redacted_if_changed(text), text)
 
     def _scan(self, texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
-        evidence = lru_cache(1 << 16)(self.evidence)
-        for row, text, base, candidates in _suspects(texts, self.shape):
-            inferred = _joined([span for span in candidates if evidence(text[span.start : span.end]) >= self.min_bits])
-            yield row, text, sorted(base + inferred, key=lambda span: span.start)
+        """For each text that may hold a secret: its row, itself, and its spans."""
+        done = 0
+        for part in slices(texts, _SLICE_BYTES):
+            keys = self._keys(part)
+            for row in {*pc.indices_nonzero(pc.match_substring_regex(part, _BASE_HINT)).to_pylist(), *keys}:
+                base = base_spans(text := part[row].as_py())
+                inferred = _joined(_uncovered(text, keys[row], base)) if row in keys else []
+                yield done + row, text, sorted(base + inferred, key=lambda span: span.start)
+            done += len(part)
+
+    def _keys(self, texts: pa.Array) -> dict[int, list[np.ndarray]]:
+        """For the texts that hold keys of some format, where these start and end, in bytes."""
+        found, marks = defaultdict(list), set(ALPHABET).union(*[own.marks for own in self.formats])
+        classes = bytes(chr(byte) in marks if byte < 128 else not max(marks).isascii() for byte in range(256))
+        data, starts, ends, _ = token_spans(texts, classes)
+        is_long = ends - starts >= min((own.shortest for own in self.formats), default=np.inf)
+        if is_long.any():
+            starts, runs = starts[is_long], substrings(data, starts[is_long], ends[is_long]).dictionary_encode()
+            within, numbers = self._keys_within(runs.dictionary), runs.indices.to_numpy()
+            text_starts, holds_key = np.append(0, np.cumsum(pc.binary_length(texts))), np.isin(numbers, [*within])
+            for start, number in zip(starts[holds_key], numbers[holds_key].tolist()):
+                row = int(text_starts.searchsorted(start, "right")) - 1
+                found[row] += [span + start - text_starts[row] for span in within[number]]
+        return found
+
+    def _keys_within(self, runs: pa.Array) -> dict[int, list[np.ndarray]]:
+        """The same for different runs. A mark may belong to a key or to the text, so every series of parts is tried."""
+        data, starts, ends, counts = token_spans(runs, _PLAIN_BYTES)
+        path, owners = symbols(data), np.repeat(np.arange(len(runs)), counts)
+        found, run_starts = defaultdict(list), np.append(0, np.cumsum(pc.binary_length(runs)))
+        for automaton, parts, _, shortest, longest in self.formats:
+            lasts = np.arange(parts - 1, len(starts))
+            firsts = lasts - (parts - 1)
+            lengths = ends[lasts] - starts[firsts]
+            fits = (owners[firsts] == owners[lasts]) & (lengths >= shortest) & (lengths <= longest)
+            spans = np.stack([starts[firsts[fits]], ends[lasts[fits]]])
+            ordinary = np.min([other.surprises(path, *spans) for other in self.ordinary], axis=0)
+            is_key = ordinary - automaton.surprises(path, *spans) >= self.min_bits
+            for run, span in zip(owners[firsts[fits][is_key]].tolist(), spans.T[is_key]):
+                found[run].append(span - run_starts[run])
+        return found
 
 
 def fit_scanner(
     docs: DataFrame,
     known: DataFrame | None = None,
+    max_formats: int = 64,
     max_examples: int = 500,
     min_bits: float = 12.0,
     seed: int = SEED,
@@ -148,10 +140,9 @@ def fit_scanner(
     """Infer the formats of credentials, and what ordinary strings look like, from every ``text``.
 
     The labelled credentials are what the fixed patterns find, labelled by kind, and any ``known`` ones (kind,
-    value). Each kind's automaton is fitted to a random sample of at most ``max_examples`` different values of up
-    to 256 characters; there may be 64 kinds. The shape of the candidates comes from all labelled credentials, and
-    ordinary strings are counted over all other candidates. Null texts, kinds and values add nothing. Without any
-    example, as for an empty table, only the fixed patterns find secrets.
+    value), of whatever length. The sample that is learnt from has at most ``max_examples`` different values of each
+    of the ``max_formats`` largest families that ``infer_formats`` describes. Null texts, kinds and values add nothing.
+    Without enough examples, as for an empty table, only the fixed patterns find secrets.
     """
 
     def extract(batches: Batches) -> Batches:
@@ -169,8 +160,7 @@ def fit_scanner(
     labelled = strings.unionByName(capitals)
     if known is not None:
         labelled = labelled.unionByName(known.select("kind", "value").dropna())
-    formats, shape = _infer_formats(labelled, max_examples, seed), _infer_shape(labelled)
-    return SecretScanner(formats, *_ordinary_automata(docs, shape), shape, min_bits)
+    return SecretScanner(infer_formats(labelled, max_formats, max_examples, seed), ordinary_automata(docs), min_bits)
 
 
 def base_spans(text: str) -> list[Span]:
@@ -183,19 +173,14 @@ def base_spans(text: str) -> list[Span]:
     ]
 
 
-def _suspects(texts: pa.Array, shape: Shape) -> Iterator[tuple[int, str, list[Span], list[Span]]]:
-    """For each text that may hold a secret: its row, itself, its base spans, and the candidates they do not cover."""
-    hinted, has_candidate = (
-        pc.match_substring_regex(texts, pattern).fill_null(False).to_numpy(zero_copy_only=False)
-        for pattern in (_BASE_HINT, shape.run)
-    )
-    for row in np.flatnonzero(hinted | has_candidate).tolist():
-        text = texts[row].as_py()
-        base, covered = base_spans(text) if hinted[row] else [], np.zeros(len(text), bool)
-        for span in base:
-            covered[span.start : span.end] = True
-        runs = shape.candidates(text) if has_candidate[row] else []
-        yield row, text, base, [span for span in runs if not covered[span.start : span.end].all()]
+def _uncovered(text: str, keys: list[np.ndarray], base: list[Span]) -> list[Span]:
+    """Keys that are given in bytes as spans, without those that the fixed patterns have found whole."""
+    letter_starts = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80)
+    is_covered = np.zeros(len(text), bool)
+    for span in base:
+        is_covered[span.start : span.end] = True
+    spans = (Span(INFERRED, *bounds) for bounds in letter_starts.searchsorted(keys).tolist())
+    return [span for span in spans if not is_covered[span.start : span.end].all()]
 
 
 def _joined(spans: list[Span]) -> list[Span]:
@@ -215,56 +200,3 @@ def _replace(text: str, spans: list[Span]) -> str:
             parts += [text[done : span.start], PLACEHOLDER]
         done = max(done, span.end)
     return "".join([*parts, text[done:]])
-
-
-def _infer_formats(labelled: DataFrame, max_examples: int, seed: int) -> dict[str, Automaton]:
-    different = materialize(labelled.where(F.length("value") <= _MAX_EXAMPLE_LENGTH).distinct())
-    counts = different.groupBy("kind").count().take(_MAX_FORMATS + 1)
-    if len(counts) > _MAX_FORMATS:
-        raise ValueError(f"credentials may be of {_MAX_FORMATS} kinds at most")
-
-    def sample(kind: str, count: int) -> list[str]:
-        # Thinning comes first, so that the tasks together pass on only about twice the sample.
-        drawn = different.where(F.col("kind") == kind).withColumn("draw", uniform("credentials", seed, "value"))
-        thinned = drawn.where(F.col("draw") * count < 2 * max_examples)
-        return [row.value for row in thinned.orderBy("draw", "value").take(max_examples)]
-
-    return {kind: infer_automaton(sample(kind, count)) for kind, count in sorted(counts)}
-
-
-def _infer_shape(labelled: DataFrame) -> Shape:
-    # An assignment at the end of a sentence takes in the full stop, which says nothing about the format.
-    values = labelled.select(F.btrim("value", F.lit(".")).alias("value")).where("value != ''")
-    own_marks = F.array_distinct(F.regexp_extract_all("value", F.lit(f"[^{_PLAIN}]"), 0))
-    by_mark = values.withColumn("mark", F.explode_outer(own_marks)).groupBy("mark")
-    rows = by_mark.agg(
-        F.min(F.length("value")).alias("length"),
-        F.max(F.regexp_count("value", F.lit(_PART.pattern))).alias("parts"),
-        F.expr("any(startswith(value, mark) or endswith(value, mark)) as is_outer"),
-    ).collect()
-    return Shape(
-        least_length=min([_LONG, *(row.length for row in rows)]),
-        most_parts=max([1, *(row.parts for row in rows)]),
-        marks="".join(sorted(row.mark for row in rows if row.mark)),
-        outer_marks="".join(sorted(row.mark for row in rows if row.is_outer)),
-    )
-
-
-def _ordinary_automata(docs: DataFrame, shape: Shape) -> list[Automaton]:
-    """The automata of all candidates and of the long parts among them.
-
-    They know only the class of the last character, and so cannot learn a credential's prefix.
-    """
-
-    def count(batches: Batches) -> np.ndarray:
-        counts, after = np.zeros((2, _CLASSES * SYMBOLS)), np.array([*_CLASS_AFTER[:-1], 0], np.int16)
-        for batch in batches:
-            for _, text, _, candidates in _suspects(batch["text"], shape):
-                values = [text[span.start : span.end] for span in candidates]
-                for own, chosen in zip(counts, [values, filter(_LONG_PART.fullmatch, values)]):
-                    path = np.frombuffer(b"".join([symbols(""), *map(symbols, chosen)]), np.uint8)
-                    own += np.bincount(after[path[:-1]] * SYMBOLS + path[1:], minlength=len(own))
-        return counts
-
-    counts = sum_over_tasks(docs.select("text"), count, 2 * _CLASSES * SYMBOLS)
-    return [Automaton.from_counts([_CLASS_AFTER] * _CLASSES, own) for own in counts.reshape(2, _CLASSES, SYMBOLS)]

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.suffix_trees import Leaves, Suffixes, cut, pack
-from earshot.llm.tokens import slices
+from earshot.llm.suffix_trees import Leaves, Suffixes, pack
+from earshot.llm.tokens import cut, slices
 from earshot.llm.totals import Batches, sum_over_tasks
 from earshot.scratch import materialize, short_lived_shuffles
 from earshot.session import cores, estimated_bytes

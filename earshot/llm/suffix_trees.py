@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from earshot.llm.tokens import GOLDEN, distinct, hash_spans, scramble
+from earshot.llm.tokens import GOLDEN, cut, distinct, hash_spans, scramble, substrings
 
 # What ends a piece of text, and what else stands between words.
 PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -56,7 +56,7 @@ class Leaves(NamedTuple):
         for depth in count(1):
             if not len(below):
                 return
-            nodes = _spans(data, offsets[below], word_ends[first_words[below] + depth - 1]).dictionary_encode()
+            nodes = substrings(data, offsets[below], word_ends[first_words[below] + depth - 1]).dictionary_encode()
             above = nodes.indices.to_numpy()
             counts = np.bincount(above, self.totals[below]).astype(np.int64)
             is_kept = (counts >= min_count) | (depth <= shared_depth)
@@ -98,7 +98,7 @@ class Suffixes:
     def different(self) -> tuple[pa.LargeBinaryArray, np.ndarray, np.ndarray]:
         """The different suffixes, still ending in a space, with their totals and the number of one occurrence."""
         apart = [self.numbers[first :: self.max_words] for first in range(min(self.max_words, len(self.numbers)))]
-        spelt = [_spans(self._data, self._starts[numbers], self._starts[self._stops[numbers]]) for numbers in apart]
+        spelt = [substrings(self._data, self._starts[numbers], self._starts[self._stops[numbers]]) for numbers in apart]
         merged = pa.concat_arrays(spelt).dictionary_encode()
         examples = np.empty(len(merged.dictionary), np.int64)
         examples[merged.indices.to_numpy()] = np.concatenate(apart)
@@ -113,17 +113,6 @@ def pack(suffixes: pa.LargeBinaryArray, bounds: np.ndarray) -> pa.Array:
     return cut(closed, offsets[bounds])
 
 
-def cut(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
-    """The bytes from each offset to the next, without a copy."""
-    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-
-
-def _spans(data: bytes | np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
-    """At least one stretch of bytes; they must be in order and may not overlap."""
-    return cut(data, np.column_stack([starts, ends]).ravel()).take(np.arange(0, 2 * len(starts), 2))
-
-
 def _layout(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of an array that is no slice of another."""
     offsets = np.frombuffer(values.buffers()[1], np.int64, len(values) + 1)

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from earshot.functions.matrices import contiguous
+from earshot.functions.matrices import contiguous, ranges
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -57,9 +57,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """``counts[i]`` consecutive numbers from each ``starts[i]``, in one array."""
-    return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+def cut(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes from each offset to the next, without a copy."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def substrings(data: bytes | np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
+    """At least one stretch of bytes; they must be in order and may not overlap."""
+    return cut(data, np.column_stack([starts, ends]).ravel()).take(np.arange(0, 2 * len(starts), 2))
 
 
 def slices(texts: pa.Array | pa.ChunkedArray, size: int = _SLICE_BYTES) -> Iterator[pa.Array]:

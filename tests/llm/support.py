@@ -13,6 +13,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 
 # Names that the operators use for columns of their own.
 CLASHING = "key node label score size rank copies doc piece serial target offset kept digest weight value".split()
+SECRET_NAMES = ["password", "passwd", "secret", "token", "api_?key"]
 
 
 def prose(seed, length, vocabulary=3000):
@@ -82,6 +83,15 @@ def near_duplicate_rows(texts, width, percent):
     return sorted((key, len(sets[key]), roots[key], key == roots[key]) for key in sets)
 
 
+def plain_secrets(text):
+    """What the fixed patterns find, as (kind, start, end) by start, from the unoptimised expressions."""
+    names = "|".join(re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", name) for name in SECRET_NAMES)
+    assigned = f"""(?:{names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = [("assign", assigned, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
+    found = [(kind, *m.span(1)) for kind, rule, least in rules for m in re.finditer(rule, text) if len(m[1]) >= least]
+    return sorted(found, key=lambda span: span[1])
+
+
 def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString()
 

@@ -7,9 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from earshot.llm.credentials import base_spans
-from tests.llm.support import documents, near_duplicate_rows, odd_documents
-from tests.support import frame, rows, stored
+from tests.llm.support import ODD_ROWS, documents, near_duplicate_rows, odd_documents, plain_secrets
+from tests.support import frame, rows, stored, tuples
 
 
 def test_documents_are_filtered_deduplicated_redacted_mixed_and_packed(spark, larger_dir, tmp_path):
@@ -22,8 +21,8 @@ def test_documents_are_filtered_deduplicated_redacted_mixed_and_packed(spark, la
     assert sum((row["doc_id"] in good) == row["quality"] for row in labels) >= 0.98 * len(labels)
     assert sorted(unique) == [key for key, _, _, kept in near_duplicate_rows(good, 5, 80) if kept] != sorted(good)
     changed = {key for key, text in unique.items() if clean[key] != text}
-    assert changed == {key for key, text in unique.items() if base_spans(text)} != set()
-    assert not any(map(base_spans, clean.values()))
+    assert changed == {key for key, text in unique.items() if plain_secrets(text)} != set()
+    assert not any(map(plain_secrets, clean.values()))
     assert all(row["n_chars"] == len(row["text"]) for row in tables[-1].to_pylist())
 
     copies = Counter(tables[-1]["doc_id"].to_pylist())
@@ -50,5 +49,12 @@ def test_documents_are_filtered_deduplicated_redacted_mixed_and_packed(spark, la
 def test_every_stage_takes_odd_rows_and_no_rows(spark, tmp_path, name, ids):
     frame(spark, [], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     stage = dict(corpus_pipeline.STAGES)[name]
-    assert {row["doc_id"] for row in rows(stage(spark, odd_documents(spark), str(tmp_path)))} == set(ids)
+    found, given = Counter(tuples(stage(spark, odd_documents(spark), str(tmp_path)))), Counter(ODD_ROWS)
+    assert {row[0] for row in found} == set(ids)
+    if name == "packing":
+        assert Counter(row[0] for row in found.elements() if row[1] == 0) == Counter(row[0] for row in ODD_ROWS)
+    elif name == "near_duplicates":
+        assert found <= Counter(set(ODD_ROWS))
+    else:
+        assert found <= given + given + given if name == "source_mix" else found == given
     assert not rows(stage(spark, documents(spark, []), str(tmp_path)))
