@@ -4,15 +4,30 @@ A pattern says how many items of each length share one bin. The problem's size d
 lengths only, not on how many items have them.
 """
 
+import logging
+
 import numpy as np
 
+log = logging.getLogger(__name__)
+
 _TOLERANCE = 1e-9
 # Pricing stops once no plan could save more than this share of the bins.
-_GAP = 1e-4
+_GAP = 5e-4
 _MAX_PRICINGS = 2_000
 _PIVOTS_PER_OFFER = 4
 
 
+def merge_lengths(lengths: np.ndarray, demand: np.ndarray, max_classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """A histogram of rising lengths in at most so many classes, each as long as its longest items.
+
+    A class joins the next longer one where that pads the least, so lengths stay exact where the items are many.
+    """
+    while len(lengths) > max_classes:
+        merged = (demand[:-1] * np.diff(lengths)).argmin()
+        lengths, demand = np.delete(lengths, merged), np.add.reduceat(demand, np.delete(range(len(demand)), merged + 1))
+    return lengths, demand
+
+
 def plan_patterns(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
     """Patterns, each with its number of bins, that together hold exactly ``demand[i]`` items of ``lengths[i]``.
 
@@ -41,7 +56,8 @@ def solve_relaxation(lengths: np.ndarray, demand: np.ndarray, capacity: int) ->
     """Patterns (one per row) and their fractional amounts that meet the demand with the fewest bins.
 
     This is the revised simplex method. Its duals price the items, and a knapsack finds the patterns worth more
-    than one bin. Every basis on the way meets the demand, so stopping early could only cost some padding.
+    than one bin. Every basis on the way meets the demand, so a stop before the bound only costs padding.
+    It is logged with the gap that remains.
     """
     patterns = np.diag(capacity // lengths)
     inverse = np.diag(1 / (capacity // lengths))
@@ -60,19 +76,25 @@ def solve_relaxation(lengths: np.ndarray, demand: np.ndarray, capacity: int) ->
         fewest = max(lengths @ demand / capacity, amounts.sum() / (offers @ prices).max(initial=1))
         if amounts.sum() <= (1 + _GAP) * fewest:
             break
+    else:
+        log.warning("pricing stopped with up to %.3f%% more bins than needed", 100 * (amounts.sum() / fewest - 1))
     return patterns, amounts
 
 
 def best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each length, the most valuable pattern that holds it, from one dynamic program over the room in a bin."""
-    worth, filling = np.zeros(capacity + 1), np.zeros((capacity + 1, len(lengths)))
-    for room in range(lengths.min(initial=capacity + 1), capacity + 1):
-        gains = np.where(lengths <= room, prices + worth[room - lengths], 0)
-        item = gains.argmax()
-        if gains[item] > 0:
-            worth[room], filling[room] = gains[item], filling[room - lengths[item]]
-            filling[room, item] += 1
-    return filling[capacity - lengths] + np.eye(len(lengths))
+    # Room that would be negative is looked up at the end, where nothing is worth having.
+    worth, last_item = np.append(np.zeros(capacity + 1), np.full(capacity, -np.inf)), np.full(capacity + 1, -1)
+    for room, rests in enumerate(np.arange(capacity + 1)[:, None] - lengths if len(lengths) else []):
+        gains = prices + worth[rests]
+        if gains[item := gains.argmax()] > 0:
+            worth[room], last_item[room] = gains[item], item
+    patterns, rooms = np.eye(len(lengths)), capacity - lengths
+    while (growing := np.flatnonzero(last_item[rooms] >= 0)).size:
+        items = last_item[rooms[growing]]
+        patterns[growing, items] += 1
+        rooms[growing] -= lengths[items]
+    return patterns
 
 
 def _pivot(entering: np.ndarray, patterns: np.ndarray, inverse: np.ndarray, amounts: np.ndarray) -> None:

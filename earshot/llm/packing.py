@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.llm.cutting_stock import plan_patterns
+from earshot.functions.matrices import ranges
+from earshot.llm.cutting_stock import merge_lengths, plan_patterns
 from earshot.llm.token_ids import TokenEncoder
-from earshot.llm.tokens import ranges, slices
+from earshot.llm.tokens import slices
 from earshot.llm.totals import Batches
 from earshot.operators.ordering import with_position
 from earshot.scratch import materialize
@@ -19,8 +20,6 @@ from earshot.session import small_table
 
 CAPACITY = 2048
 
-# Lengths are rounded up to this many steps, which bounds the histogram, the linear program and its plan.
-_LENGTH_STEPS = 256
 _SLICE_BYTES = 4 << 20
 _ID_BYTES = 4
 
@@ -60,29 +59,33 @@ def _pieces(doc_ids: pa.Array, ids: pa.ListArray, end_id: int, capacity: int) ->
     )
 
 
-def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, max_classes: int = 256) -> DataFrame:
     """Add to each piece (doc_id, start, length) its sequence_id, from 0, and its offset in that sequence.
 
-    Pieces of like length are ranked by doc_id and start, so reruns agree. Repeated rows are all placed; a length
+    The linear program has a row for each different length; beyond ``max_classes``, the rarest count as a little
+    longer. Pieces of one length are ranked by doc_id and start, so reruns agree. Repeated rows are all placed; a length
     that most pieces share is ranked over many tasks. Other columns are carried along, except older ones with the
     two new names. No pieces give no rows; a length outside 1 to ``capacity`` is an error.
     """
-    step = -(-capacity // _LENGTH_STEPS)
     whole = pieces.drop("sequence_id", "offset")
     stored = materialize(whole.select(F.monotonically_increasing_id().alias("serial"), F.struct("*").alias("piece")))
-    steps = f"if(piece.length between 1 and {capacity}, least(ceil(piece.length / {step}), {capacity // step}), 0)"
-    keys = stored.selectExpr("serial", "piece.doc_id", "piece.start", "piece.length", f"{steps} as steps")
+    length = f"if(piece.length between 1 and {capacity}, piece.length, 0) as length"
+    keys = stored.selectExpr("serial", "piece.doc_id", "piece.start", length)
 
-    histogram = np.array(sorted(keys.groupBy("steps").count().collect()), np.int64).reshape(-1, 2)
+    histogram = np.array(sorted(keys.groupBy("length").count().collect()), np.int64).reshape(-1, 2)
     if 0 in histogram[:, 0]:
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
-    schema = "steps bigint, first_rank bigint, last_rank bigint, first_sequence bigint, per_sequence bigint"
-    runs = small_table(pieces.sparkSession, _runs(*histogram.T, capacity // step), schema)
+    rooms, demand = merge_lengths(*histogram.T, max_classes)
+    schema = "room bigint, first_rank bigint, last_rank bigint, first_sequence bigint, per_sequence bigint"
+    runs = small_table(pieces.sparkSession, _runs(rooms, demand, capacity), schema)
+    allotted = zip(histogram[:, 0].tolist(), rooms[rooms.searchsorted(histogram[:, 0])].tolist())
+    classes = small_table(pieces.sparkSession, list(allotted), "length bigint, room bigint")
 
     earlier = Window.partitionBy("sequence_id").orderBy(F.desc("rank")).rowsBetween(Window.unboundedPreceding, -1)
     places = (
-        with_position(keys, ["steps", "doc_id", "start", "length", "serial"], "rank")
-        .join(F.broadcast(runs), "steps")
+        with_position(keys, ["length", "doc_id", "start", "serial"], "rank")
+        .join(F.broadcast(classes), "length")
+        .join(F.broadcast(runs), "room")
         .where("rank between first_rank and last_rank")
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
         .select("serial", "sequence_id", F.zeroifnull(F.sum("length").over(earlier)).alias("offset"))
@@ -102,11 +105,15 @@ def _runs(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
-    """One row per sequence: sequence_id, its padded ids, and the doc_id, start, offset and length of its pieces."""
+    """One row per sequence: sequence_id, its ids, and the doc_id, start, offset and length of its pieces.
+
+    The ids are padded to the capacity, unless their number is a power of two.
+    """
     parts = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
     content = F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
     padded = F.rpad(content, capacity * _ID_BYTES, F.lit(pad_id.to_bytes(_ID_BYTES, "little")))
     sequences = placed.groupBy("sequence_id").agg(parts.alias("parts"))
+    ids = F.when(F.bit_count(F.length(content)) == 1, content).otherwise(padded)
     return sequences.select(
-        "sequence_id", padded.alias("ids"), F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces")
+        "sequence_id", ids.alias("ids"), F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces")
     )

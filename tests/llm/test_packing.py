@@ -3,7 +3,7 @@
 import os
 import zlib
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, permutations
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from earshot.llm import jobs
+from earshot.llm import cutting_stock, jobs
 from earshot.llm.cutting_stock import plan_patterns, solve_relaxation
 from earshot.llm.packing import assemble_sequences, cut_into_pieces, place_pieces
 from earshot.llm.token_ids import TokenEncoder
@@ -71,6 +71,38 @@ def test_a_plan_holds_every_item_exactly_once(demand):
     assert sum((pattern * bins for pattern, bins in plan), 0 * counts).tolist() == counts.tolist()
 
 
+@given(st.lists(st.integers(1, 20), min_size=1, max_size=7))
+@settings(deadline=None, database=None)
+def test_the_best_of_all_packings_lies_between_the_linear_program_and_the_plan(items):
+    def bins_in_turn(order):
+        loads = accumulate(order, lambda load, item: load + item if load + item <= 20 else item)
+        return sum(load == item for load, item in zip(loads, order))
+
+    histogram, fewest = np.unique(items, return_counts=True), min(map(bins_in_turn, set(permutations(items))))
+    planned = sum(bins for _, bins in plan_patterns(*histogram, 20))
+    assert solve_relaxation(*histogram, 20)[1].sum() - 0.01 <= fewest <= planned <= fewest + 1
+
+
+def test_a_stop_before_the_bound_is_logged(monkeypatch, caplog):
+    monkeypatch.setattr(cutting_stock, "_MAX_PRICINGS", 1)
+    solve_relaxation(np.array([23, 26, 27, 51]), np.array([12_000, 6000, 6000, 6000]), 100)
+    assert "more bins than needed" in caplog.text
+
+
+@pytest.mark.parametrize("length", ["1", "5 + id % 26", "if(id % 50 = 0, 1 + id * 7 % 2048, 1 + id % 37)"])
+def test_empty_short_and_mixed_texts_fill_their_sequences(spark, length):
+    placed = place_pieces(spark.range(204_800).selectExpr("id as doc_id", "0L as start", f"bigint({length}) as length"))
+    fills = placed.groupBy("sequence_id").sum("length").toDF("sequence_id", "fill")
+    mean, most = fills.selectExpr("avg(fill)", "max(fill)").first()
+    assert 0.99 * 2048 < mean and most <= 2048
+
+
+def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):
+    schema = "sequence_id long, offset long, length long, doc_id long, start long, ids binary"
+    placed = frame(spark, [(length, 0, length, 1, 0, bytes(4 * length)) for length in (8, 9)], schema)
+    assert tuples(assemble_sequences(placed, 7).selectExpr("sequence_id", "length(ids) div 4")) == [(8, 8), (9, 2048)]
+
+
 def test_every_id_lies_in_one_piece_and_sequences_are_nearly_full(spark, larger_dir, ids_of):
     pieces = rows(jobs.packed_pieces(spark, larger_dir))
     by_doc = grouped(sorted(pieces, key=lambda piece: piece["start"]), "doc_id")
