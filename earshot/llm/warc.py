@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from earshot import folders
+from earshot.llm.tokens import slices
 from earshot.llm.totals import Batches
 from earshot.llm.warc_format import BLANK_LINE, compressed_record, labelled_digest, record_id, take_records
+from earshot.operators.hot_keys import join_evenly
 from earshot.operators.ordering import first_per_group
 from earshot.scratch import materialize
 
@@ -32,7 +34,6 @@ RECORDS = pa.schema(
 _SUFFIX = ".warc.gz"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HOST_AND_PATH = re.compile(r"(?:[^:/?#]+://(?:[^/?#]*@)?([^/?#]*))?/?([^#]*)")
-_PAGES_AT_ONCE = 1000
 
 
 def write_archives(
@@ -42,34 +43,38 @@ def write_archives(
     pages_per_file: int = 100_000,
     captured_at: datetime | None = None,
 ) -> None:
-    """Write ``pages`` (page_id, url, html) into a new folder of ``.warc.gz`` files.
+    """Write ``pages`` (page_id, url, html) as a folder of ``.warc.gz`` files.
 
     A page becomes a request, a response with the html in UTF-8, and a metadata record with its id. Among pages
     with equal payloads of at least ``min_revisit_bytes``, only the smallest id is a response; the others revisit
     it. Null html is an empty payload, a null url is ``about:blank``, and null ids sort last. Repeated rows give
     records with the same identifiers. Other columns are ignored, and no pages give an empty archive.
 
-    Files go through Spark's commit protocol, so lost and repeated tasks leave no partial or double output.
+    A payload may be of any length; a task converts about a megabyte of them at a time. Files go through Spark's commit
+    protocol, so lost and repeated tasks leave no partial or double output, and the folder appears only when whole.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payloads = pages.selectExpr(
         "struct(page_id is null as lacks_id, page_id, coalesce(nullif(url, ''), 'about:blank') as url) as page",
         "binary(coalesce(html, '')) as payload",
-    ).withColumn("sha1", F.unhex(F.sha1("payload")))
+    ).withColumn("sha1", F.sha1("payload"))
     shared = payloads.where(F.length("payload") >= min_revisit_bytes).groupBy("sha1")
     originals = shared.agg(F.min("page").alias("original"), F.count("*").alias("pages")).where("pages > 1")
 
     def to_members(batches: Batches) -> Batches:
         for batch in batches:
-            for start in range(0, len(batch), _PAGES_AT_ONCE):
-                rows = batch.slice(start, _PAGES_AT_ONCE).to_pylist()
+            done = 0
+            for part in slices(batch["payload"]):
+                rows, done = batch.slice(done, len(part)).to_pylist(), done + len(part)
                 yield pa.record_batch({"value": [_without_last_zero(_transaction(date, **row)) for row in rows]})
 
-    marked = payloads.join(materialize(originals.drop("pages")), "sha1", "left")
-    members = marked.mapInArrow(to_members, "value binary").selectExpr("string(value)")
-    members.write.option("maxRecordsPerFile", pages_per_file).text(folder, compression="none", lineSep="\0")
-    for part in folders.matching(pages.sparkSession, f"{folder}/part-*.txt"):
-        folders.rename(pages.sparkSession, part, part.removesuffix(".txt") + _SUFFIX)
+    marked = join_evenly(payloads, materialize(originals.drop("pages")), "sha1", "left")
+    members = marked.withColumn("sha1", F.unhex("sha1")).mapInArrow(to_members, "value binary")
+    with folders.replacing(pages.sparkSession, folder) as draft:
+        writer = members.selectExpr("string(value)").write.option("maxRecordsPerFile", pages_per_file)
+        writer.text(draft, compression="none", lineSep="\0")
+        for part in folders.matching(pages.sparkSession, f"{draft}/part-*.txt"):
+            folders.rename(pages.sparkSession, part, part.removesuffix(".txt") + _SUFFIX)
 
 
 def _without_last_zero(members: bytes) -> bytes:

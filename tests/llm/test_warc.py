@@ -4,13 +4,15 @@ import base64
 import gzip
 import hashlib
 import zlib
+from unittest.mock import DEFAULT, Mock
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import AnalysisException, PythonException
 
+from earshot import folders
 from earshot.llm import jobs, warc
 from earshot.llm.warc_format import take_records
-from tests.support import frame, rows, tuples
+from tests.support import frame, rows, stored, tuples
 
 PAGES = "page_id long, url string, html string"
 TRICKY = "<p>é😀\x00</p>\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\r\r\n"
@@ -85,3 +87,19 @@ def test_a_broken_archive_is_an_error(spark, tmp_path, content):
 def test_no_pages_give_no_rows(spark, tmp_path):
     frame(spark, [], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     assert not rows(jobs.archived_pages(spark, str(tmp_path)))
+
+
+def test_stored_pages_agree_with_grouping_them_by_payload(spark, larger_dir):
+    firsts, expected = {}, []
+    for page, html in sorted((row["page_id"], (row["html"] or "").encode()) for row in stored(larger_dir, "pages")):
+        first, digest = firsts.setdefault(html, page), base64.b32encode(hashlib.sha1(html).digest()).decode()
+        expected.append((page, len(html), digest, *(("response", None) if first == page else ("revisit", first))))
+    assert tuples(jobs.archived_pages(spark, larger_dir)) == expected
+
+
+def test_a_stop_among_the_renames_leaves_no_archive_to_be_read_in_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "rename", Mock(wraps=folders.rename, side_effect=[DEFAULT, OSError("made-up stop")]))
+    with pytest.raises(OSError, match="made-up stop"):
+        warc.write_archives(frame(spark, [(1, "", "a"), (2, "", "b")], PAGES), f"{tmp_path}/out", pages_per_file=1)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        warc.read_records(spark, f"{tmp_path}/out")
