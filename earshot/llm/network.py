@@ -7,7 +7,8 @@ import numpy as np
 from earshot.functions.matrices import logistic
 
 _FOLDS = 4
-_STEPS = 1200
+# Training passes over all examples this often, or more often if they are too few for so many steps.
+_EPOCHS, _LEAST_STEPS = 8, 1200
 _BATCH_ROWS = 128
 _STEP_SIZE = 0.01
 _WEIGHT_DECAY = 1e-3
@@ -74,12 +75,14 @@ def _train(inputs: np.ndarray, labels: np.ndarray, hidden_units: int, seed: int)
     centre, spread = inputs.mean(axis=0), inputs.std(axis=0) + 1e-3
     layers = [random.normal(0, 0.1 * width**-0.5, (width + 1, hidden_units)), random.normal(0, 0.1, hidden_units + 1)]
     means, squares = [np.zeros_like(layer) for layer in layers], [np.zeros_like(layer) for layer in layers]
-    for step in range(1, _STEPS + 1):
-        batch = random.integers(len(labels), size=_BATCH_ROWS)
+    epochs = max(_EPOCHS, -(-_LEAST_STEPS * _BATCH_ROWS // len(labels)))
+    order = random.permuted(np.tile(np.arange(len(labels)), (epochs, 1)), axis=1).ravel()
+    batches = np.array_split(order, len(order) // _BATCH_ROWS)
+    for step, batch in enumerate(batches, 1):
         first, second, logits = _forward((inputs[batch] - centre) / spread, *layers)
-        errors = (logistic(logits) - labels[batch]) / _BATCH_ROWS
+        errors = (logistic(logits) - labels[batch]) / len(batch)
         gradients = first.T @ (np.outer(errors, layers[1][:-1]) * (second[:, :-1] > 0)), second.T @ errors
-        size = _STEP_SIZE * (1 - step / _STEPS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        size = _STEP_SIZE * (1 - step / len(batches)) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for layer, gradient, mean, square in zip(layers, gradients, means, squares):
             gradient += _WEIGHT_DECAY * layer
             mean += 0.1 * (gradient - mean)

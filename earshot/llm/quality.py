@@ -12,7 +12,7 @@ from earshot.functions.draws import SEED
 from earshot.functions.matrices import from_matrix, to_matrix
 from earshot.llm.examples import labelled_texts
 from earshot.llm.network import Network, fit_network
-from earshot.llm.random_indexing import POOLED_SIZE, learn_word_vectors, pool
+from earshot.llm.random_indexing import POOLED_SIZE, TABLE_BITS, learn_word_vectors, pool
 from earshot.llm.tokens import map_slices
 
 
@@ -42,7 +42,12 @@ class QualityClassifier:
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, hidden_units: int = 32, seed: int = SEED
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 20_000,
+    hidden_units: int = 32,
+    table_bits: int = TABLE_BITS,
+    seed: int = SEED,
 ) -> QualityClassifier:
     """Learn word vectors from all ``docs`` (doc_id, text), and the network from ``labels`` (doc_id, label).
 
@@ -50,7 +55,7 @@ def fit_quality(
     520 bytes each. ``labelled_texts`` says how nulls and repeated ids count. With no labelled document, as for an
     empty table, every text scores 0.5.
     """
-    word_vectors = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(docs, seed))
+    word_vectors = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(docs, seed, table_bits))
 
     @F.arrow_udf("array<float>")
     def pooled(texts: pa.Array) -> pa.Array:

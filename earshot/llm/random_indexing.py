@@ -2,8 +2,8 @@
 
 Every token has a sparse random index vector. Its word vector is the sum of the index vectors of its neighbours in
 the whole corpus (Kanerva, Kristofersson and Holst, 2000), with separate index vectors for the left and the right.
-Words, runs of punctuation and line breaks are all tokens. They are hashed into a table of fixed size, so the
-vectors take 8 MB however large the corpus is, and can always be broadcast.
+Words, runs of punctuation and line breaks are all tokens. They are hashed into a table of 2 ** ``table_bits``
+rows, so the vectors have a known size however large the corpus is, 8 MB by default, and can be broadcast.
 """
 
 import numpy as np
@@ -22,21 +22,21 @@ _SIGNS = (1, -1)
 _TOKENS_AT_ONCE = 1 << 14
 
 
-def table_rows(texts: pa.Array) -> Ragged:
+def table_rows(texts: pa.Array, table_bits: int = TABLE_BITS) -> Ragged:
     """For each token of texts without nulls, its row in the table of vectors."""
     tokens = hashed_tokens(texts, WORDS_AND_MARKS)
-    return Ragged((tokens.values >> np.uint64(64 - TABLE_BITS)).view(np.int64), tokens.counts)
+    return Ragged((tokens.values >> np.uint64(64 - table_bits)).view(np.int64), tokens.counts)
 
 
-def learn_word_vectors(docs: DataFrame, seed: int) -> np.ndarray:
+def learn_word_vectors(docs: DataFrame, seed: int, table_bits: int = TABLE_BITS) -> np.ndarray:
     """The table of unit vectors learnt from every ``text``. Rows of tokens without any neighbour are zero."""
-    size = DIMENSIONS << TABLE_BITS
+    size = DIMENSIONS << table_bits
 
     def add_neighbours(batches: Batches) -> np.ndarray:
-        places = np.random.default_rng(seed).integers(DIMENSIONS, size=(2, len(_SIGNS), 1 << TABLE_BITS))
+        places = np.random.default_rng(seed).integers(DIMENSIONS, size=(2, len(_SIGNS), 1 << table_bits))
         sums = np.zeros(size, np.int64)
         for batch in batches:
-            for tokens in map(table_rows, slices(batch["text"])):
+            for tokens in (table_rows(texts, table_bits) for texts in slices(batch["text"])):
                 inside = np.diff(tokens.owners()) == 0
                 left, right = tokens.values[:-1][inside], tokens.values[1:][inside]
                 for side, (word, neighbour) in zip(places, [(right, left), (left, right)]):
@@ -54,7 +54,7 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     The second vector shrinks as a text repeats itself. A text without tokens gives zeros.
     """
     pooled = np.zeros((len(texts), 2, DIMENSIONS), np.float32)
-    tokens = table_rows(texts)
+    tokens = table_rows(texts, len(vectors).bit_length() - 1)
     for sums, rows in zip(pooled, tokens.rows()):
         for start in range(0, len(rows), _TOKENS_AT_ONCE):
             sums[0] += _sum_of_rows(vectors, rows[start : start + _TOKENS_AT_ONCE])
