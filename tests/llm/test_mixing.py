@@ -1,10 +1,12 @@
 """Targets against hand arithmetic, and what the sample takes of them."""
 
+import math
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from earshot.functions.draws import SEED, uniform
 from earshot.llm import jobs
 from earshot.llm.mixing import allot_copies, repeat_copies, word_count
 from tests.brute_force import grouped
@@ -57,3 +59,13 @@ def test_odd_rows_keep_their_other_columns(spark):
 def test_no_documents_give_no_rows(spark):
     nothing = documents(spark, [])
     assert not rows(allot_copies(nothing, jobs.cycling_weights(nothing), word_count("text")))
+
+
+def test_the_digit_search_takes_what_a_sorted_pareto_sample_takes(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "string(id % 3) as source", "1 + id * id % 97 as size")
+    allotted = allot_copies(docs, frame(spark, [("0", 1), ("1", 2), ("2", 5)], WEIGHTS), F.col("size"))
+    for own in grouped(rows(allotted.withColumn("draw", uniform("mixing", SEED, "doc_id", "size"))), "source").values():
+        certain, rest = divmod(own[0]["target"], own[0]["source_size"])
+        for doc in sorted(own, key=lambda doc: doc["draw"] / (1 - doc["draw"]) / math.log1p(doc["size"])):
+            assert doc["copies"] == certain + (doc["size"] / 2 <= rest)
+            rest -= doc["size"]
