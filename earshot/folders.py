@@ -90,19 +90,18 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     """
     filesystem, location = locate(spark, folder)
     parent = filesystem.makeQualified(location).getParent().toString()
-    draft, kept = OwnFolder(spark, parent, "_draft"), None
+    workplace, kept = OwnFolder(spark, parent, "_draft"), None
     try:
-        yield draft.path
+        yield (draft := f"{workplace.path}/{location.getName()}")
         if filesystem.exists(location):
             filesystem.mkdirs(locate(spark, f"{parent}/_replaced")[1])
             kept = f"{parent}/_replaced/{location.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
             rename(spark, folder, kept)
-        rename(spark, draft.path, folder)
-    except BaseException:
+        rename(spark, draft, folder)
+    finally:
         if kept and not filesystem.exists(location):
             rename(spark, kept, folder)
-        draft.remove()
-        raise
+        workplace.remove()
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:

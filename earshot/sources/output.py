@@ -73,7 +73,8 @@ class Output:
 
     def lines(self, name: str, rows: DataFrame, line: Column | str) -> str:
         """Write UTF-8 text files with one line per row and return their folder."""
-        rows.select(line).write.mode("overwrite").text(self.path(name))
+        with folders.replacing(self.spark, self.path(name)) as draft:
+            rows.select(line).write.text(draft)
         return self.path(name)
 
     def report(self, name: str, **figures: Any) -> None:
