@@ -10,4 +10,4 @@ WITH keys (table_name, column_name, hot_key) AS (
 SELECT *, count(*) AS n_rows, count(*) / (sum(count(*)) OVER (PARTITION BY table_name, column_name))::DOUBLE AS share
 FROM keys
 GROUP BY table_name, column_name, hot_key
-QUALIFY share >= 1e-2 AND hot_key IS NOT NULL
+QUALIFY share >= 1e-2 AND n_rows > 1 AND hot_key IS NOT NULL
