@@ -1,5 +1,33 @@
 """The wording by which documents state their licence."""
 
+# The titles and versions of the GNU licences, by SPDX identifier.
+_GNU = {
+    "GPL-1.0": ("GNU General Public License", "1"),
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+}
+
+# The conditions of the Creative Commons licences, short and spelt out, and the reach of each version.
+_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_REACH = {"3.0": "Unported", "4.0": "International"}
+
+
+def _commons_names(short: str, version: str) -> list[str]:
+    spelt = _CONDITIONS[short] if version == "4.0" else _CONDITIONS[short].replace("NoDerivatives", "NoDerivs")
+    return [f"CC {short} {version}", f"a Creative Commons {spelt} {version} {_REACH[version]} License"]
+
+
 # What notices call each licence, by SPDX identifier.
 _NAMES = {
     "MIT": ["the MIT License"],
@@ -8,25 +36,26 @@ _NAMES = {
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "MPL-2.0": ["the Mozilla Public License 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2", "the GNU GPL v2"],
-    "GPL-3.0": ["the GNU General Public License, version 3", "the GNU GPL v3"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "CC0-1.0": ["CC0 1.0"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
-    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
+    **{
+        spdx: [f"the {title}, version {version}", f"the GNU {spdx.split('-')[0]} v{version}"]
+        for spdx, (title, version) in _GNU.items()
+    },
+    **{f"CC-{short}-{version}": _commons_names(short, version) for short in _CONDITIONS for version in _REACH},
 }
 
+# A reservation of rights, which also heads most texts that go on to grant some.
+NO_GRANT = "LicenseRef-Proprietary"
+
+# The licences whose whole wording is part of that of another.
+CONTAINED_IN = {"BSD-2-Clause": "BSD-3-Clause"}
+
 # How a one-line notice leads up to the name.
 _OPENINGS = ["Licensed under", "Released under", "Distributed under", "This work is licensed under"]
 
 # Notices that name no licence, and the standard headers and grants that the licences themselves give.
 _PASSAGES = [
-    ("LicenseRef-Proprietary", "All rights reserved."),
+    (NO_GRANT, "All rights reserved."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     (
         "MIT",
@@ -57,14 +86,36 @@ _PASSAGES = [
         " promote products derived from this software without specific prior written permission.",
     ),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-1.1", 'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License")'),
+    *[
+        (
+            f"GFDL-{version}",
+            "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free"
+            f" Documentation License, Version {version} or any later version published by the Free Software Foundation",
+        )
+        for version in ("1.2", "1.3")
+    ],
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    (
+        "CC0-1.0",
+        "To the greatest extent permitted by, but not in contravention of, applicable law, Affirmer hereby overtly,"
+        " fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of Affirmer's"
+        " Copyright and Related Rights",
+    ),
+    (
+        "LGPL-3.0",
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of"
+        " the GNU General Public License, supplemented by the additional permissions listed below.",
+    ),
     *[
         (
-            f"GPL-{version}.0",
-            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
-            f" General Public License as published by the Free Software Foundation, either version {version} of the"
-            " License, or (at your option) any later version.",
+            spdx,
+            f"This {work} is free software: you can redistribute it and/or modify it under the terms of the {title}"
+            f" as published by the Free Software Foundation, either version {version} of the License, or (at your"
+            " option) any later version.",
         )
-        for version in (2, 3)
+        for spdx, (title, version) in _GNU.items()
+        for work in ("program", "library")
     ],
 ]
 

@@ -15,7 +15,8 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from earshot.llm.license_templates import TEMPLATES
+from earshot.llm.expressions import let, stretch
+from earshot.llm.license_templates import CONTAINED_IN, NO_GRANT, TEMPLATES
 
 _WORD = "[a-z0-9]+"
 _BETWEEN_WORDS = "[^a-z0-9]+"
@@ -34,17 +35,19 @@ _MATCHES = "array<struct<license: string, dice: double>>"
 def license_matches(
     text: Column | str, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = 0.8
 ) -> Column:
-    """The licences that a whole text states, as an array of (license, dice), the best first.
+    """The licences that a whole text states, as an array of (license, dice), the most fully stated first.
 
     ``templates`` pairs a licence with one wording of it. Texts are lower-cased, and words are runs of a-z and
     0-9. A template is compared with every window from its own length up to the length at which so many different
     bigrams could still reach ``min_dice``. A shorter window counts if each of its ends is that of a sentence, a
     line or the template; otherwise "this work is licensed under the" would name a licence whatever follows.
 
-    Windows that reach ``min_dice`` are taken best first, and a bigram of the text counts for one of them only.
-    A licence is listed once, with its best window. Ties go to the window that shares more bigrams, then to the
-    first identifier in sort order; licences of equal coefficient are listed in that order. Null and empty texts,
-    and texts that state nothing, give an empty array. Other columns and repeated rows are left alone.
+    Of the windows whose first shared bigram is the same, the best counts if it reaches ``min_dice``. These are taken
+    best first, and a bigram of the text counts for one of them only. Ties go to the window that shares more bigrams,
+    then to the first identifier in sort order. A licence is listed once, with its best window, by falling number of
+    shared bigrams and then in that order. "All rights reserved" is listed only where nothing is granted, and a
+    licence whose wording lies within another's only without that one. Null and empty texts, and texts that state
+    nothing, give an empty array. The time is linear in the notices. Other columns and repeated rows are left alone.
     """
     wordings = [(name, pairs) for name, wording in templates if (pairs := _template_bigrams(wording))]
     if not 0 < sum(len(set(pairs)) for _, pairs in wordings) <= _MAX_TEMPLATE_BIGRAMS or not 0 < min_dice <= 1:
@@ -61,16 +64,16 @@ def license_matches(
         def hits(known_places: Column) -> Column:
             def of_template(template: Column) -> Column:
                 own = F.filter(known_places, lambda place: F.array_contains(template.bigrams, pairs[place]))
-                return _let(own, lambda places: _hits(template, places, pairs, gaps, min_dice))
+                return let(own, lambda places: _hits(template, places, pairs, gaps, min_dice))
 
             return F.flatten(F.transform(table, of_template))
 
         known_places = F.array_compact(F.transform(pairs, lambda pair, place: F.when(pair.isin(known), place)))
-        return _best_per_license(F.sort_array(_let(known_places, hits)), F.size(pairs))
+        return _best_per_license(F.sort_array(let(known_places, hits)), F.size(pairs))
 
     lower = F.lower(text)
     words = F.array_remove(F.split(lower, _BETWEEN_WORDS), "")
-    found = _let(_let(words, _bigrams), lambda pairs: _let(F.split(lower, _WORD), lambda gaps: stated(pairs, gaps)))
+    found = let(let(words, _bigrams), lambda pairs: let(F.split(lower, _WORD), lambda gaps: stated(pairs, gaps)))
     worth_a_look = F.exists(F.split(lower, _BETWEEN_WORDS), lambda word: word.isin(anchor_words))
     return F.when(worth_a_look, found).otherwise(F.array().cast(_MATCHES))
 
@@ -97,18 +100,13 @@ def _anchors(bigrams: list[str], needed: int) -> list[str]:
     return sorted(bigrams, key=lambda pair: -max(map(len, pair.split())))[: len(bigrams) - needed + 1]
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once. Inside a lambda, Spark would compute it at every mention."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _bigrams(words: Column) -> Column:
     count = F.size(words) - 1
     return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
 
 
 def _hits(template: Column, places: Column, pairs: Column, gaps: Column, min_dice: float) -> Column:
-    """The windows that match a template, as (minus_dice, minus_shared, license, places), which sorts best first.
+    """The best window from each of the ``places`` on, as (minus_dice, minus_shared, license, places).
 
     ``pairs`` are the text's bigrams in order, and ``places`` say which of them the template has. ``gaps`` holds
     what stands before each word and after the last. A window goes from one bigram to another, both included.
@@ -118,47 +116,67 @@ def _hits(template: Column, places: Column, pairs: Column, gaps: Column, min_dic
     def is_compared(start: Column, end: Column) -> Column:
         opens = (start == 0) | (pairs[start] == template.opening) | gaps[start].rlike(_BREAK)
         closes = (end == last) | (pairs[end] == template.closing) | gaps[end + 2].rlike(_BREAK)
-        # A long window with a foreign bigram at one end is no better than it is without.
-        is_tight = F.array_contains(template.bigrams, pairs[start]) & F.array_contains(template.bigrams, pairs[end])
-        excess = end - start + 1 - template.span
-        return F.when(excess < 0, opens & closes).when(excess > 0, is_tight).otherwise(True)
+        return (end - start + 1 >= template.span) | (opens & closes)
 
     def led_by(place: Column, number: Column) -> Column:
-        """The matching windows in which this is the first of the places."""
         least_end = F.get(places, number + template.needed - 1)
         least_start = F.greatest(F.get(places, number - 1) + 1, least_end - template.span + 1, F.lit(0))
 
-        def compared(start: Column, end: Column) -> Column:
-            window = _run(pairs, start, end)
+        def best_from(start: Column) -> Column:
+            # A long window that opens with a foreign bigram is no better than it is without.
+            stop = F.least(start + F.when(start < place, template.span).otherwise(template.longest) - 1, last)
+            return _best_window(template, pairs, start, (least_end, stop), lambda end: is_compared(start, end))
+
+        def hit(best: Column) -> Column:
+            own = F.filter(stretch(places, number, number + best.end - place), lambda other: other <= best.end)
+            merit = [best[name].alias(name) for name in ("minus_dice", "minus_shared")]
+            fields = F.struct(*merit, template.license.alias("license"), own.alias("places"))
+            return F.when(-best.minus_dice >= min_dice, fields)
+
+        best = F.array_min(F.transform(F.sequence(F.least(least_start, place), place), best_from))
+        return F.when(least_end - place < template.longest, let(best, hit))
+
+    return F.array_compact(F.transform(places, led_by))
+
 
-            def hit(shared: Column) -> Column:
-                return F.struct(
-                    (-2 * shared / (F.size(F.array_distinct(window)) + F.size(template.bigrams))).alias("minus_dice"),
-                    (-shared).alias("minus_shared"),
-                    template.license.alias("license"),
-                    F.filter(_run(places, number, number + end - place), lambda own: own <= end).alias("places"),
-                )
+def _best_window(
+    template: Column, pairs: Column, start: Column, ends: tuple[Column, Column], may_end_at: Callable[[Column], Column]
+) -> Column:
+    """The best window from ``start`` to one of a range of ``ends``, as (minus_dice, minus_shared, end), in one pass.
+
+    Set operations keep the order of first occurrence. So a bigram is new to the window, or newly shared with the
+    template, exactly if it is the next one in the longest window's set or intersection.
+    """
 
-            return _let(F.size(F.array_intersect(window, template.bigrams)), hit)
+    def window(minus_dice: Column, shared: Column, end: Column) -> Column:
+        return F.struct(minus_dice.alias("minus_dice"), (-shared).alias("minus_shared"), end.alias("end"))
 
-        def starting_at(start: Column) -> Column:
-            ends = F.sequence(least_end, F.least(start + template.longest - 1, last))
-            windows = F.transform(F.filter(ends, lambda end: is_compared(start, end)), lambda end: compared(start, end))
-            return F.filter(windows, lambda window: -window.minus_dice >= min_dice)
+    def tally(size: Column, shared: Column, best: Column) -> Column:
+        return F.struct(size.alias("size"), shared.alias("shared"), best.alias("best"))
 
-        found = F.flatten(F.transform(F.sequence(F.least(least_start, place), place), starting_at))
-        return F.when(least_end - place < template.longest, found).otherwise(F.array())
+    def with_sets(end: Column, use: Callable[[Column, Column], Column]) -> Column:
+        different = F.array_distinct(stretch(pairs, start, end))
+        return let(different, lambda own: let(F.array_intersect(own, template.bigrams), lambda both: use(own, both)))
 
-    return F.flatten(F.transform(places, led_by))
+    def judged(size: Column, shared: Column, end: Column, best: Column) -> Column:
+        own = window(-2 * shared / (size + F.size(template.bigrams)), shared, end)
+        return tally(size, shared, F.when(own >= best, best).when(may_end_at(end), own).otherwise(best))
 
+    def scan(different: Column, common: Column) -> Column:
+        def extend(before: Column, end: Column) -> Column:
+            size = before.size + pairs[end].eqNullSafe(F.get(different, before.size)).cast("int")
+            shared = before.shared + pairs[end].eqNullSafe(F.get(common, before.shared)).cast("int")
+            return judged(size, shared, end, before.best)
 
-def _run(items: Column, first: Column, last: Column) -> Column:
-    """The items from one index to another, null beyond the end. Spark's ``slice`` would copy the whole array."""
-    return F.transform(F.sequence(first, last), lambda index: F.get(items, index))
+        nothing = window(F.lit(0.0), F.lit(0), start)
+        shortest = with_sets(ends[0], lambda own, both: tally(F.size(own), F.size(both), nothing))
+        return F.when(F.size(common) >= template.needed, F.aggregate(F.sequence(*ends), shortest, extend).best)
+
+    return with_sets(ends[1], scan)
 
 
 def _best_per_license(sorted_hits: Column, bigram_count: Column) -> Column:
-    """Each licence's best hit among those whose places no better hit has taken, the best first."""
+    """Each licence's best hit among those whose places no better hit has taken, the one that shares most first."""
     free, taken = F.lit("."), F.lit(b"x")
 
     def state(marks: Column, found: Column) -> Column:
@@ -167,13 +185,20 @@ def _best_per_license(sorted_hits: Column, bigram_count: Column) -> Column:
     def add(before: Column, hit: Column) -> Column:
         is_beaten = F.exists(hit.places, lambda place: F.substring(before.marks, place + 1, 1) == taken)
         marks = F.aggregate(hit.places, before.marks, lambda marks, place: F.overlay(marks, taken, place + 1))
-        longer = F.array_append(before.found, F.struct(hit.minus_dice.alias("loss"), hit.license.alias("license")))
+        ranked = F.struct(*[hit[name].alias(name) for name in ("minus_shared", "license", "minus_dice")])
+        longer = F.array_append(before.found, ranked)
         found = F.when(F.array_contains(before.found.license, hit.license), before.found).otherwise(longer)
         return F.when(is_beaten, before).otherwise(state(marks, found))
 
-    def entry(best: Column) -> Column:
-        return F.struct(best.license.alias("license"), (-best.loss).alias("dice"))
+    def listed(found: Column) -> Column:
+        hosts = F.create_map(*[F.lit(name) for pair in CONTAINED_IN.items() for name in pair])
+
+        def counts(best: Column) -> Column:
+            is_contained = F.array_contains(found.license, hosts[best.license]).eqNullSafe(True)
+            return F.when(best.license == NO_GRANT, F.size(found) == 1).otherwise(~is_contained)
+
+        return F.transform(F.filter(found, counts), lambda best: F.struct(best.license, -best.minus_dice))
 
-    nothing = F.array().cast("array<struct<loss: double, license: string>>")
+    nothing = F.array().cast("array<struct<minus_shared: int, license: string, minus_dice: double>>")
     untouched = state(F.repeat(free, bigram_count).cast("binary"), nothing)
-    return F.transform(F.sort_array(F.aggregate(sorted_hits, untouched, add).found), entry)
+    return let(F.sort_array(F.aggregate(sorted_hits, untouched, add).found), listed).cast(_MATCHES)
