@@ -20,7 +20,10 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows whose text the quality classifier scores below 0.5. A null text is scored as an empty one."""
+    """Drop the rows whose text the quality classifier scores below 0.5.
+
+    A null text is scored as an empty one. Equal texts share their fate, and a score of exactly 0.5 stays.
+    """
     classifier = jobs.quality_classifier(docs, jobs.read(spark, sf_dir, "labels"))
     return docs.select(COLUMNS).where(classifier.score("text") >= 0.5)
 
@@ -34,20 +37,29 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder in place of every secret and correct n_chars. All other rows stay as they are."""
+    """Put a placeholder in place of every secret and correct n_chars. All other rows stay as they are.
+
+    Secrets that start together or overlap share one placeholder.
+    """
     redacted = docs.select(*COLUMNS, fit_scanner(docs).redact("text").alias("clean"))
     n_chars = F.expr("if(clean != text, char_length(clean), n_chars)")
     return redacted.withColumns({"text": F.col("clean"), "n_chars": n_chars}).select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each row up to three times, so that the sources meet their weights. Texts without words go."""
+    """Return each row up to three times, so that the sources meet their weights.
+
+    Texts without words go. Rows that tie in rank, as repeated ones do, are taken equally often.
+    """
     allotted = allot_copies(docs.select(COLUMNS), jobs.cycling_weights(docs), word_count("text"))
     return repeat_copies(allotted).select(COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeats included, in sequences of 2,048; one row per piece."""
+    """Place the tokens of every row, repeats included, in sequences of 2,048; one row per piece.
+
+    A null or empty text is its end token alone. Pieces of equal length are placed in the order of id and start.
+    """
     return jobs.packing_manifest(docs)
 
 
