@@ -4,10 +4,9 @@ FTRL-proximal (McMahan et al., 2013) gives every coordinate its own learning rat
 fast as common ones, and its L1 penalty leaves only a few hundred of the two million weights other than zero.
 """
 
-import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import BinaryIO
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,8 @@ from earshot.functions.matrices import logistic
 from earshot.llm.examples import labelled_texts
 from earshot.llm.tokens import GOLDEN, LETTER_RUNS, distinct, hashed_tokens, scramble, slices
 from earshot.llm.totals import Batches, sum_over_tasks
-from earshot.scratch import materialize, materialize_with
+from earshot.scratch import materialize_with
+from earshot.session import cached
 
 # Words and word pairs are hashed into separate halves, so that the many pairs never take a word's weight.
 _HALF_BITS = 20
@@ -48,20 +48,21 @@ class Ftrl:
         """The weights for a state of adjusted gradient sums and squared gradients; zero where the pull is weak."""
         return (np.clip(pull, -self.l1, self.l1) - pull) / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def learn(self, examples: Sequence[tuple[np.ndarray, int]], seed: int) -> np.ndarray:
-        """The state, as two rows, after all epochs over examples of coordinates and a label."""
-        state, random = np.zeros((2, COORDINATES), np.float32), np.random.default_rng(seed)
-        pull, squares = state
-        for _ in range(self.epochs):
-            for number in random.permutation(len(examples)):
-                coordinates, label = examples[number]
-                present = coordinates.astype(np.intp)
-                values, before = feature_values(present), squares[present]
-                weights = self.weights(pull[present], before)
-                gradient = (logistic(weights @ values) - label) * values
-                squares[present] = after = before + gradient**2
-                pull[present] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.alpha * weights
-        return state
+    def changes(self, state: np.ndarray, examples: Iterable[tuple[np.ndarray, int]], n_shards: int) -> np.ndarray:
+        """What one pass over a shard's examples, each of coordinates and a label, adds to the state's two rows.
+
+        The shard goes on as if all others were making the same changes. Otherwise each would correct the same error
+        in full, and their sum would overshoot (Ma et al., 2015).
+        """
+        pull, squares = ahead = state.copy()
+        for coordinates, label in examples:
+            present = coordinates.astype(np.intp)
+            values, before = feature_values(present), squares[present]
+            weights = self.weights(pull[present], before)
+            gradient = (logistic(weights @ values) - label) * values
+            squares[present] = after = before + n_shards * gradient**2
+            pull[present] += n_shards * gradient - (np.sqrt(after) - np.sqrt(before)) / self.alpha * weights
+        return (ahead - state) / n_shards
 
 
 @dataclass(frozen=True)
@@ -124,10 +125,10 @@ def fit_toxicity(
 ) -> ToxicityClassifier:
     """Learn from a random sample of at most ``max_examples`` of the ``docs`` (doc_id, text) that have ``labels``.
 
-    The sample is dealt into shards of about ``shard_bytes``, whose texts are hashed in parallel. One task then learns
-    from all of them, so the L1 threshold meets the evidence of the whole sample and the weights do not depend on
-    the number of shards. No text leaves the executors. ``labelled_texts`` says how nulls and repeated ids count.
-    With no labelled document, as for an empty table, every text scores 0.5.
+    The sample is dealt into shards of about ``shard_bytes``, which learn in parallel. After each epoch their changes
+    are added to one shared state of 16 MB, so the L1 threshold meets the evidence of the whole sample, and a lost
+    executor costs one pass over its shards. No text leaves the executors. ``labelled_texts`` says how nulls and
+    repeated ids count. With no labelled document, as for an empty table, every text scores 0.5.
     """
 
     def hash_shard(batches: Batches) -> Batches:
@@ -135,34 +136,20 @@ def fit_toxicity(
             present = pa.array([found.astype(np.int32).tobytes() for found in features(batch["text"])], pa.binary())
             yield batch.select(["lot", "label"]).append_column("present", present)
 
-    def learn(batches: Batches) -> np.ndarray:
-        with tempfile.TemporaryFile() as file:
-            return learner.weights(*learner.learn(_FiledExamples(batches, file), seed))
+    def learn(shared: Broadcast, epoch: int, batches: Batches) -> np.ndarray:
+        rows = sorted(tuple(row.values()) for batch in batches for row in batch.to_pylist())
+        shuffled = (rows[number] for number in np.random.default_rng([seed, epoch]).permutation(len(rows)))
+        examples = ((np.frombuffer(present, np.int32), label) for _, label, present in shuffled)
+        return learner.changes(shared.value, examples, count)
 
     sample, size = materialize_with(labelled_texts(docs, labels, max_examples, seed), "sum(octet_length(text))")
-    count = (size or 0) // shard_bytes + 1
+    context, count = docs.sparkSession.sparkContext, (size or 0) // shard_bytes + 1
     shards = sample.repartitionById(count, F.pmod("lot", F.lit(count)).cast("int"))
-    hashed = materialize(shards.mapInArrow(hash_shard, "lot bigint, label int, present binary"))
-    weights = sum_over_tasks(hashed.coalesce(1), learn, COORDINATES)
-    kept = np.flatnonzero(weights).astype(np.int32)
-    return ToxicityClassifier(docs.sparkSession.sparkContext.broadcast((kept, weights[kept])))
-
-
-class _FiledExamples(Sequence):
-    """Examples in the order of their lots. Their coordinates stay in a file, so they need not fit into memory."""
-
-    def __init__(self, batches: Batches, file: BinaryIO):
-        self._file = file
-        self._entries = sorted(
-            (row["lot"], row["label"], file.tell(), file.write(row["present"]))
-            for batch in batches
-            for row in batch.to_pylist()
-        )
-
-    def __len__(self) -> int:
-        return len(self._entries)
-
-    def __getitem__(self, number: int) -> tuple[np.ndarray, int]:
-        _, label, offset, size = self._entries[number]
-        self._file.seek(offset)
-        return np.frombuffer(self._file.read(size), np.int32), label
+    state = np.zeros((2, COORDINATES), np.float32)
+    with cached(shards.mapInArrow(hash_shard, "lot bigint, label int, present binary")) as hashed:
+        for epoch in range(learner.epochs):
+            shared = context.broadcast(state)
+            state = state + sum_over_tasks(hashed, partial(learn, shared, epoch), state.size).reshape(state.shape)
+            shared.unpersist()
+    kept = np.flatnonzero(weights := learner.weights(*state)).astype(np.int32)
+    return ToxicityClassifier(context.broadcast((kept, weights[kept])))

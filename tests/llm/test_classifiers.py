@@ -1,6 +1,9 @@
 """Quality and toxicity, measured on documents whose labels were held out."""
 
+import math
 import zlib
+from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +15,7 @@ from earshot.llm.examples import labelled_texts
 from earshot.llm.network import best_temperature, fit_network
 from earshot.llm.quality import fit_quality
 from earshot.llm.random_indexing import learn_word_vectors, table_rows
-from earshot.llm.toxicity import COORDINATES, features, fit_toxicity
+from earshot.llm.toxicity import COORDINATES, Ftrl, feature_values, features, fit_toxicity
 from tests.brute_force import auc
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose
 from tests.support import frame, rows, stored, tuples
@@ -111,5 +114,39 @@ def test_a_rare_insult_is_caught_alike_with_one_shard_and_with_eight(spark):
         tuples(unseen.select("doc_id", fit_toxicity(docs, labels, shard_bytes=size).score("text")))
         for size in (1 << 30, sum(map(len, texts)) // 8 + 1)
     )
-    (_, clean), (_, toxic) = eight
-    assert clean < 0.5 < toxic and eight == one
+    assert all(clean < 0.01 and toxic > 0.7 for (_, clean), (_, toxic) in (one, eight))
+
+
+def test_a_pass_equals_the_scalar_algorithm():
+    texts = [" ".join(prose(n, 20, vocabulary=50) + ["zzq"] * (n % 2)) for n in range(200)]
+    examples, learner = [(own, n % 2) for n, own in enumerate(features(pa.array(texts)))], Ftrl(l1=1.0)
+    z, n = defaultdict(float), defaultdict(float)
+    for present, label in examples:
+        x = dict(zip(present.tolist(), feature_values(present).tolist()))
+        w = {i: (abs(z[i]) > 1) * (math.copysign(1, z[i]) - z[i]) / ((1 + n[i] ** 0.5) / 3 + 0.01) for i in x}
+        error = 1 / (1 + math.exp(-sum(w[i] * x[i] for i in x))) - label
+        for i, gradient in ((i, error * value) for i, value in x.items()):
+            z[i] += gradient - ((n[i] + gradient**2) ** 0.5 - n[i] ** 0.5) / 3 * w[i]
+            n[i] += gradient**2
+    state = learner.changes(np.zeros((2, COORDINATES), np.float32), examples, n_shards=1)
+    assert state[:, list(z)] == pytest.approx(np.array([[z[i], n[i]] for i in z]).T, abs=1e-3)
+    assert np.count_nonzero(state[1]) == len(n)
+
+
+def test_quality_equals_plain_indexing_pooling_and_a_forward_pass(spark):
+    texts, bits = [" ".join(prose(n, 30, vocabulary=(20, 900)[n % 2])) for n in range(40)], 10
+    docs, labels = documents(spark, texts), frame(spark, [(n, n % 2) for n in range(30)], LABELS)
+    classifier = fit_quality(docs, labels, table_bits=bits, seed=1)
+    tokens = [[table_rows(pa.array([word]), bits).values[0] for word in text.split()] for text in texts]
+    index, vectors = np.random.default_rng(1).integers(64, size=(2, 2, 1 << bits)), np.zeros((1 << bits, 64))
+    for left, right in (pair for own in tokens for pair in pairwise(own)):
+        for (plus, minus), word, neighbour in zip(index, (right, left), (left, right)):
+            vectors[word, plus[neighbour]] += 1
+            vectors[word, minus[neighbour]] -= 1
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+    net = classifier.network
+    for number, score in tuples(docs.select("doc_id", classifier.score("text"))):
+        means = [vectors[own].sum(axis=0) / 30 for own in (tokens[number], list(set(tokens[number])))]
+        inputs = (np.concatenate([*means, np.linalg.norm(means, axis=1)]) - net.centre) / net.spread
+        logit = np.maximum(inputs @ net.hidden[:-1] + net.hidden[-1], 0) @ net.output[:-1] + net.output[-1]
+        assert score == pytest.approx(1 / (1 + math.exp(-logit / net.temperature)), abs=1e-5)
