@@ -52,10 +52,12 @@ def phrase_counts(docs: DataFrame, max_words: int, min_count: int, memory_bytes:
     ``text`` is empty, a null ``lang`` is 'und', and repeated rows count again. Other columns are ignored.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
-    plan = docs.sparkSession.sparkContext.broadcast(plan_groups(texts, max_words, memory_bytes))
+    # Unlike a task, a broadcast does not carry its classes along, so it holds plain tuples.
+    plan = docs.sparkSession.sparkContext.broadcast(list(map(tuple, plan_groups(texts, max_words, memory_bytes))))
 
     def parcels(batches: Batches) -> Batches:
-        return (_parcels(suffixes, plan.value) for suffixes in _suffixes(batches, max_words))
+        levels = list(map(Level._make, plan.value))
+        return (_parcels(suffixes, levels) for suffixes in _suffixes(batches, max_words))
 
     def subtree(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, lang, shared_depth = key

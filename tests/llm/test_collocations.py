@@ -1,9 +1,13 @@
 """Phrase counts and collocations against counting every phrase in a dictionary."""
 
+import os
 import random
 import re
 import string
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -120,3 +124,11 @@ def test_the_job_agrees_with_its_statement(spark, larger_dir):
     assert {data_type for _, data_type in found.dtypes} == {"string", "bigint"}
     expected = by_statement(jobs.TOP_COLLOCATIONS_SQL, documents=f"{larger_dir}/documents.parquet")
     assert tuples(found) == expected and expected
+
+
+def test_workers_need_no_copy_of_the_package(larger_dir, tmp_path):
+    start = f"import sys; sys.path.insert(0, {str(Path(__file__).parents[2])!r}); import runpy; "
+    command = [sys.executable, "-c", start + "runpy.run_module('earshot.llm', run_name='__main__')", "top_collocations"]
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([*command, "--data-dir", larger_dir, "--out-dir", "out"], cwd=tmp_path, env=environment, check=True)
+    assert list(tmp_path.glob("out/results/top_collocations/part-*"))
