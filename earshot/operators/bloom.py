@@ -30,11 +30,17 @@ def anti_join(rows: DataFrame, known: DataFrame, key: Sequence[str], filter_byte
     known = known.select(*key)
     if not is_broadcast_size(known):
         rows, count = materialize_with(rows, "count(*)")
-        if count * _LEAST_BITS_PER_KEY <= 8 * filter_bytes:
-            known = possibly_among(known, rows.select(*key), min(count * _BITS_PER_KEY, 8 * filter_bytes))
+        known = thinned(known, rows.select(*key), count, filter_bytes)
     return rows.join(known, list(key), "left_anti").select(rows.columns)
 
 
+def thinned(rows: DataFrame, keys: DataFrame, n_keys: int, filter_bytes: int = FILTER_BYTES) -> DataFrame:
+    """The rows that are ``possibly_among`` so many keys, or all rows if no filter of ``filter_bytes`` would help."""
+    if n_keys * _LEAST_BITS_PER_KEY > 8 * filter_bytes:
+        return rows
+    return possibly_among(rows, keys, min(n_keys * _BITS_PER_KEY, 8 * filter_bytes))
+
+
 def possibly_among(rows: DataFrame, keys: DataFrame, bits: int) -> DataFrame:
     """All rows that agree with a row of ``keys`` in its columns, and a few others, by a filter of so many bits."""
     common_types = keys.unionByName(rows.select(keys.columns)).dtypes

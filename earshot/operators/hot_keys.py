@@ -6,6 +6,7 @@ beforehand. Their rows are scattered over all tasks and meet their partners by b
 joined as usual. Everything is done with Spark's own functions.
 """
 
+import re
 from collections.abc import Sequence
 from typing import Literal
 
@@ -21,6 +22,7 @@ _MAX_HOT_KEYS = 8192
 # Keys are sketched in this many stripes, so that no single task merges the sketches of all others.
 _STRIPES = 64
 _TRACKED_PER_REPORTED = 8
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
 
 def join_evenly(
@@ -38,8 +40,8 @@ def join_evenly(
     broadcast as far as ``broadcast_bytes`` allow; keys that do not fit stay in the shuffle. Nothing is sketched if
     either side is small enough for Spark to broadcast it whole.
 
-    The last key column must be a string or an integer. Rows are scattered by their content, so a retried task
-    scatters them alike, and only rows that are equal in all columns stay together.
+    The last key column must be a string, binary or an integer. Rows are scattered by their content, so a retried task
+    scatters them alike, and only rows that are equal in all columns that Spark can hash stay together.
     """
     key = [key] if isinstance(key, str) else list(key)
     if is_broadcast_size(lookup) or is_broadcast_size(rows):
@@ -56,7 +58,8 @@ def join_evenly(
     partner = F.struct(F.lit(True).alias("_is_found"), *values)
     renamed = [F.col(name).alias(f"_key_{name}") for name in key]
     others = partners.where(~is_hot).select(*renamed, partner.alias("_other"))
-    scattered = F.when(is_hot, F.hash(*rows.columns).cast(types[key[-1]])).otherwise(F.col(key[-1]))
+    content = F.hash(*[name for name, data_type in types.items() if not _UNHASHABLE.search(data_type)])
+    scattered = F.when(is_hot, content.cast("string").cast(types[key[-1]])).otherwise(F.col(key[-1]))
     meets = [route == F.col(f"_key_{name}") for route, name in zip([*map(F.col, key[:-1]), scattered], key)]
     joined = (
         rows.join(others, [*meets, ~is_hot], "left")

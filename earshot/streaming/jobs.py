@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators import feeds
+from earshot.operators.lookups import PAGE_BYTES, Lookup
 from earshot.session import cached, concurrently
 from earshot.sources.inputs import input_match_lists
 from earshot.sources.keyed_table import KeyedTable
@@ -41,23 +42,24 @@ def stream_history_recommendations(
     inbox: str | None = None,
     every: str | None = None,
     published_dir: str | None = None,
+    page_bytes: int = PAGE_BYTES,
 ) -> DataFrame:
     """Refresh listeners' feeds from the published match lists as their views arrive.
 
-    The lists are bucketed by track at the start, so no batch shuffles them.
+    At the start the lists are stored by track in pages of ``page_bytes``; a batch reads only the pages of its seeds.
     """
     output = Output(spark, out_dir)
     table = KeyedTable(spark, output.path("live_feeds"), f"{_LISTENER}, feed_tracks array<bigint>", ["user_id"])
     lists, tracks = input_match_lists(spark, data_dir, published_dir), read_table(spark, data_dir, "tracks")
     queues, events = concurrently(
         spark,
-        lambda: Output(spark).table("queues", feeds.track_queues(lists, tracks), bucket_by="track_id"),
+        lambda: Lookup(feeds.track_queues(lists, tracks), "track_id", page_bytes),
         lambda: arriving(spark, data_dir, "affinity_log", output, inbox),
     )
 
     def upsert_feeds(batch: DataFrame, number: int) -> None:
-        with cached(batch) as listeners:
-            table.upsert(feeds.with_feed(listeners, queues), number)
+        with cached(batch) as listeners, cached(queues.rows_for(listeners.select(F.explode("seed_tracks")))) as needed:
+            table.upsert(feeds.with_feed(listeners, needed), number)
 
     work_off(every, upserting(changed_listeners(feeds.views(events)), table, upsert_feeds))
     return table.read().drop("seed_times")

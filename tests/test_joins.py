@@ -11,6 +11,7 @@ from earshot.operators.corpus import occurrences
 from earshot.operators.descent import starting_model
 from earshot.operators.hot_keys import heavy_hitters, join_evenly
 from earshot.operators.ids import IdMaps
+from earshot.operators.lookups import Lookup
 from earshot.operators.meaning import text_embeddings
 from earshot.operators.negatives import uniform_negatives
 from earshot.operators.splits import sample_active_users, user_holdout
@@ -18,7 +19,7 @@ from earshot.plans import ratings
 from earshot.scratch import materialize
 from earshot.sources.models import load_factors, save_factors
 from earshot.sources.output import Output
-from tests.support import frame, shuffles, tuples, write_tables
+from tests.support import frame, plan_nodes, shuffles, tuples, write_tables
 
 SIZE = 12_000
 
@@ -119,3 +120,24 @@ def test_negatives_for_a_few_users_shuffle_few_of_the_observed_pairs(spark):
     negatives = uniform_negatives(materialize(held_out), split)
     assert sum(shuffle.n_rows for shuffle in shuffles(negatives)) < 2000
     assert 450 < negatives.count() < 500 and negatives.join(pairs, ["user_id", "song_id"]).isEmpty()
+
+
+def test_an_even_join_takes_binary_keys_and_rows_with_maps(spark, skewed):
+    rows = skewed.selectExpr("unhex(md5(string(key))) as key", "md5(string(id)) as note", "struct(map(1, id)) as extra")
+    joined = join_evenly(rows, spark.range(SIZE).selectExpr("unhex(md5(string(id))) as key", "id as partner"), "key")
+    assert is_even(joined) and tuples(joined.selectExpr("count(*)", "count_if(partner = 0)")) == [(SIZE, SIZE / 3)]
+
+
+@pytest.mark.parametrize("n_rows", [5_000, 50_000])
+def test_a_lookup_reads_as_few_rows_from_a_table_ten_times_as_large(spark, n_rows):
+    table = materialize(spark.range(n_rows).selectExpr("id as key", "md5(string(id)) as note"))
+    lookup, keys = Lookup(table, "key", 16 << 10), frame(spark, [(3,), (3,), (77,), (-1,), (None,)], "key int")
+    joined = keys.join(lookup.rows_for(keys), "key", "left")
+    assert tuples(joined) == tuples(keys.join(table, "key", "left"))
+    scans = [node for node in plan_nodes(joined) if node.nodeName().startswith("Scan")]
+    assert 0 < sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 1600
+    assert max(shuffle.n_rows for shuffle in shuffles(joined)) <= 5 and lookup.rows_for(keys.limit(0)).isEmpty()
+
+
+def test_a_lookup_in_an_empty_table_finds_nothing(spark):
+    assert Lookup(frame(spark, [], "key long, note string"), "key").rows_for(spark.range(3)).isEmpty()

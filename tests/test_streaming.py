@@ -122,3 +122,9 @@ def test_unusable_responses_and_records_without_id_are_kept_aside(spark, tmp_pat
     assert tuples(jobs.stream_catalogue_merge(spark, folder, folder).select("id", "response_id")) == [(1, None), (7, 0)]
     refused = spark.read.parquet(f"{folder}/responses_refused").select("response_id", "pos", "body")
     assert tuples(refused) == [(0, 1, bodies[0]), (1, None, bodies[1]), (2, None, bodies[2])]
+
+
+def test_feeds_from_lists_in_many_pages_are_the_same(spark, data_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    found = jobs.stream_history_recommendations(spark, data_dir, page_bytes=256)
+    assert_same_rows(rows(found), run_statement(data_dir, "live_feeds"))
