@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.lists import ordered_list
 from earshot.operators import feeds
+from earshot.operators.bloom import anti_join
 from earshot.operators.related import POOL_SIZE, audit_lists, blend_lists, match_lists, most_played
 from earshot.plans.related import title_match_lists
 from earshot.plans.words import learn_word_model, text_segmentation
@@ -43,7 +44,7 @@ def similarity_tables_publish(
         parsed = parsed.where(F.col("cat_id") == category)
     parsed, n_lines, n_bad = materialize_with(parsed, "count(*)", "count_if(not is_good)")
     key = ["list_kind", *LIST_KEY]
-    fresh = first_lines(parsed, key).join(read_published(output), key, "left_anti")
+    fresh = anti_join(first_lines(parsed, key), read_published(output), key)
     fresh, n_published = materialize_with(fresh, "count(*)")
 
     def insert(kind: str) -> None:
