@@ -60,9 +60,10 @@ class _Layout(NamedTuple):
     @classmethod
     def fitting(cls, n_pairs: int, n_left: int, n_right: int, width: int, shard_pairs: int, n_cores: int) -> "_Layout":
         """Enough cells and blocks to bound the memory of a task, and to use the cores."""
-        if (n_left + n_right) * width > _SHARD_NUMBERS:
-            shard_pairs = min(shard_pairs, _SHARD_NUMBERS // (2 * width))
-        cells = max(math.ceil(n_pairs / shard_pairs), min(n_cores, n_pairs * width // _MIN_TASK_NUMBERS), 2)
+        # Of each side, a shard gets no more vectors than it has pairs, and no more than its row or column has ids.
+        room = max(_SHARD_NUMBERS // (2 * width), 1)
+        roomy = min(math.ceil(n_pairs / room), math.ceil(n_left / room) * math.ceil(n_right / room))
+        cells = max(math.ceil(n_pairs / shard_pairs), roomy, min(n_cores, n_pairs * width // _MIN_TASK_NUMBERS), 2)
         # A left vector goes to at most all columns and a right one to all rows. This shape makes that sum least.
         columns = min(max(round(math.sqrt(cells * n_right / max(n_left, 1))), 1), cells)
         rows = math.ceil(cells / columns)

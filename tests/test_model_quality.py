@@ -5,9 +5,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from earshot.functions.matrices import to_matrix
 from earshot.plans import content, evaluation, least_squares, moods, words
 from tests import brute_force as brute
-from tests.support import stored
+from tests.support import stored, write_tables
 
 
 def column(found, name):
@@ -116,3 +117,32 @@ def test_true_mood_is_mostly_among_three_guesses(result, larger_dir):
         assert row["hit"] == (row["label"] in np.argsort(-np.array(row["scores"]), kind="stable")[:3])
     splits = brute.grouped(found, "split_name")
     assert column(splits["train"], "hit").mean() >= 0.8 and column(splits["test"], "hit").mean() >= 0.65
+
+
+def made_up_tracks(n_words, n_categories):
+    """Tracks that use each word five times or more, mostly in its own category, between a few very common words."""
+    generator, numbers = np.random.default_rng(0), np.arange(n_words)
+    uses = generator.permutation(np.repeat(numbers, 5 + 2000 // (1 + numbers // n_categories)))
+    homes = np.where(generator.random(len(uses)) < 0.8, uses, generator.permutation(uses)) % n_categories
+    order = np.argsort(homes, kind="stable")
+    for number, own in enumerate(np.array_split(order, len(order) // 8)):
+        title = [*(f"w{word}" for word in uses[own]), *(f"common{word}" for word in generator.integers(10, size=2))]
+        yield {"id": number, "category": int(homes[own[0]]), "track_title": " ".join(generator.permutation(title))}
+
+
+def share_with_neighbour_at_home(vectors, tracks, probes=2000):
+    """Of some random tokens, how many have their commonest category in common with their nearest other token."""
+    uses = Counter((token, track["category"]) for track in tracks for token in track["track_title"].split())
+    home = dict(use for use, _ in reversed(uses.most_common()))
+    homes, matrix = np.array([home[token] for token in vectors["token"].to_pylist()]), to_matrix(vectors["vec"], None)
+    matrix = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    asked = np.random.default_rng(1).choice(len(matrix), probes, replace=False)
+    cosines = matrix[asked] @ matrix.T
+    cosines[np.arange(probes), asked] = -2
+    return np.mean(homes[asked] == homes[cosines.argmax(axis=1)])
+
+
+def test_a_vocabulary_of_fifty_thousand_mostly_rare_words_is_learnt(spark, tmp_path):
+    tracks = list(made_up_tracks(50_000, 14))
+    vectors = words.train_word_vectors(spark, write_tables(tmp_path, tracks=tracks), size=32).toArrow()
+    assert len(vectors) == 50_010 and share_with_neighbour_at_home(vectors, tracks) >= 0.4

@@ -399,3 +399,13 @@ def test_boltzmann_states_may_come_in_turns(spark, as_if_large):
     machine, _ = train_machine(visible_units(pairs, maps), maps.songs, 2, 0.5, 1, states_at_once=3)
     found = [row["weights"] for row in rows(machine.weights.orderBy("song_no"))]
     assert_allclose(found, brute.Boltzmann(SKEWED, 2, 0.5, 1).weights, atol=1e-12)
+
+
+@pytest.mark.parametrize("n_left, n_right", [(50_000, 50_000), (3_000_000,) * 2, (5_000_000, 900), (70_000, 10**6)])
+@pytest.mark.parametrize("n_pairs", [5_000_000, 10**10])
+def test_wide_vectors_get_only_the_shards_that_their_memory_needs(n_pairs, n_left, n_right):
+    layout = pair_graph._Layout.fitting(n_pairs, n_left, n_right, 400, pair_graph.SHARD_PAIRS, 8)
+    pairs_each = n_pairs / layout.n_shards
+    numbers = 400 * sum(min(ids / stripes, pairs_each) for ids, stripes in zip((n_left, n_right), layout.grid))
+    assert numbers <= pair_graph._SHARD_NUMBERS and pairs_each <= pair_graph.SHARD_PAIRS
+    assert numbers > pair_graph._SHARD_NUMBERS / 3 or pairs_each > pair_graph.SHARD_PAIRS / 2
