@@ -14,7 +14,7 @@ from earshot.functions.matrices import to_lists, to_matrix
 from earshot.functions.vectors import is_nonzero
 from earshot.operators import nearest
 from earshot.operators.candidates import Measure
-from earshot.operators.clusters import fit_centres, in_batches, with_home
+from earshot.operators.clusters import SAMPLE_PER_CLUSTER, fit_centres, in_batches, with_home
 from earshot.operators.splits import sample_rows
 from earshot.scratch import materialize
 from earshot.session import spread
@@ -32,12 +32,14 @@ def near_matches(
     max_clusters: int = 16_384,
     trial_queries: int = 500,
     seed: int = SEED,
+    sample_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Like ``nearest.best_matches``, with true scores, but finding only about ``recall`` of the best.
 
     All n candidates are put into √n / 3 clusters, and a query visits only its most promising ones, but always
-    enough to fill its list. ``max_clusters`` bounds the centres and the sample that they are fitted to. How many
-    visits the recall takes is measured, not guessed: some ``trial_queries`` are also answered exactly.
+    enough to fill its list. There are at most ``max_clusters``, and fewer if the vectors are so wide that the sample
+    to which the centres are fitted would exceed ``sample_bytes``. How many visits the recall takes is measured, not
+    guessed: some ``trial_queries`` are also answered exactly.
     """
     queries, candidates = nearest.usable(queries, measure), nearest.usable(candidates, measure)
     total, block_rows = nearest.count_and_block_rows(candidates, nearest.BLOCK_BYTES)
@@ -46,7 +48,8 @@ def near_matches(
     if not total:
         return answers
 
-    centres = fit_centres(candidates, min(math.isqrt(total) // 3 + 1, max_clusters), measure, seed + 1)
+    affordable = max(block_rows * sample_bytes // (nearest.BLOCK_BYTES * SAMPLE_PER_CLUSTER), 1)
+    centres = fit_centres(candidates, min(math.isqrt(total) // 3 + 1, max_clusters, affordable), measure, seed + 1)
     members = materialize(with_home(candidates.toDF("match_id", "vec"), centres, measure).drop("closeness"))
     counted = members.groupBy("cell").count().toArrow()
     located = answers.join(trials.toDF("query_id", "query"), "query_id").join(members, "match_id")
