@@ -1,7 +1,9 @@
 """Positions and running totals when one group holds most rows and spans many ranges."""
 
+import mmap
 import tracemalloc
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -136,3 +138,28 @@ def test_adaptive_execution_splits_a_hot_user_or_song_in_plain_joins(spark, conf
     )
     pairs = spark.range(0, 8000, 1, 8).selectExpr(f"if(id % 10 = 0, id, 0) as {hot}", f"id as {cold}", "2d as rating")
     assert "skew=true" in executed_plan(operator(pairs), capsys)
+
+
+@pytest.mark.skipif(not Path("/proc/self/statm").exists(), reason="needs the memory figures of Linux")
+def test_a_workers_memory_stays_flat_when_its_range_grows_tenfold(spark, configure, monkeypatch, tmp_path):
+    def resident():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    class Watched(scans.SegmentedScan):
+        def over(self, batches):
+            most = start = resident()
+            for scanned in super().over(batches):
+                most = max(most, resident())
+                (tmp_path / "growth").write_text(str(most - start))
+                yield scanned
+
+    def growth(n_rows):
+        members = spark.range(n_rows).selectExpr("id", "if(id % 3 = 0, 0, id div 10) as team")
+        counted = running(members, ["team"], ["id"], {"place": F.lit(1)}, totals={"size": "place"})
+        assert counted.where("place = size").selectExpr("sum(size)").first()[0] == n_rows
+        return int((tmp_path / "growth").read_text())
+
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(ordering, "SegmentedScan", Watched)
+    # The larger range's input alone has 48 MB.
+    assert growth(300_000) + (16 << 20) > growth(3_000_000)
