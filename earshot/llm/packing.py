@@ -1,16 +1,20 @@
 """Packing documents into training sequences of equal length, with little padding and no needless cuts.
 
-Only a document longer than a sequence is cut. The histogram of the pieces' lengths is solved as a cutting-stock
-problem, and each piece finds its sequence from its rank among the pieces of its length.
+The histogram of the pieces' lengths is solved as a cutting-stock problem, and each piece finds its sequence from its
+rank among the pieces of its length. A document is cut only if it is longer than a sequence, or if no plan could fill
+the sequences without that.
 """
 
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.matrices import ranges
-from earshot.llm.cutting_stock import merge_lengths, plan_patterns
+from earshot.llm.cutting_plans import Plan, plan_with_cuts
 from earshot.llm.token_ids import TokenEncoder
 from earshot.llm.tokens import slices
 from earshot.llm.totals import Batches
@@ -67,19 +71,57 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, max_classes: int =
     that most pieces share is ranked over many tasks. Other columns are carried along, except older ones with the
     two new names. No pieces give no rows; a length outside 1 to ``capacity`` is an error.
     """
+    stored, histogram = _measured(pieces, capacity)
+    return _placed(stored, Plan.of(histogram, capacity, max_classes))
+
+
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    max_classes: int = 256,
+    max_padding: float = 0.01,
+    reduced: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
+) -> DataFrame:
+    """``place_pieces`` for pieces with ``ids``, of which some are cut again if padding would exceed ``max_padding``.
+
+    ``reduced`` turns the final pieces into what is stored and placed, such as rows with a checksum for their ids.
+    The pieces are computed once, or twice if they need further cuts.
+    """
+    stored, histogram = _measured(reduced(pieces), capacity)
+    plan, cuts = plan_with_cuts(histogram, capacity, max_classes, max_padding)
+    return _placed(_numbered(reduced(_cut_again(pieces, cuts))) if cuts else stored, plan)
+
+
+def _cut_again(pieces: DataFrame, cuts: Mapping[int, Sequence[int]]) -> DataFrame:
+    """Replace the pieces of some lengths by parts of the given lengths."""
+    listed = [(length, *part) for length, own in cuts.items() for part in zip(accumulate(own, initial=0), own)]
+    parts = small_table(pieces.sparkSession, listed, "length bigint, _skipped int, _kept int")
+    changed = {
+        "start": F.expr("start + zeroifnull(_skipped)"),
+        "length": F.coalesce("_kept", "length"),
+        "ids": F.expr(f"coalesce(substring(ids, {_ID_BYTES} * _skipped + 1, {_ID_BYTES} * _kept), ids)"),
+    }
+    return pieces.join(F.broadcast(parts), "length", "left").withColumns(changed).select(pieces.columns)
+
+
+def _numbered(pieces: DataFrame) -> DataFrame:
     whole = pieces.drop("sequence_id", "offset")
-    stored = materialize(whole.select(F.monotonically_increasing_id().alias("serial"), F.struct("*").alias("piece")))
-    length = f"if(piece.length between 1 and {capacity}, piece.length, 0) as length"
-    keys = stored.selectExpr("serial", "piece.doc_id", "piece.start", length)
+    return materialize(whole.select(F.monotonically_increasing_id().alias("serial"), F.struct("*").alias("piece")))
 
-    histogram = np.array(sorted(keys.groupBy("length").count().collect()), np.int64).reshape(-1, 2)
-    if 0 in histogram[:, 0]:
+
+def _measured(pieces: DataFrame, capacity: int) -> tuple[DataFrame, dict[int, int]]:
+    """The stored pieces, and how many there are of each length."""
+    stored, length = _numbered(pieces), F.expr(f"if(piece.length between 1 and {capacity}, piece.length, 0)")
+    if 0 in (histogram := dict(stored.groupBy(length).count().collect())):
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
-    rooms, demand = merge_lengths(*histogram.T, max_classes)
+    return stored, histogram
+
+
+def _placed(stored: DataFrame, plan: Plan) -> DataFrame:
+    keys = stored.select("serial", "piece.doc_id", "piece.start", "piece.length")
     schema = "room bigint, first_rank bigint, last_rank bigint, first_sequence bigint, per_sequence bigint"
-    runs = small_table(pieces.sparkSession, _runs(rooms, demand, capacity), schema)
-    allotted = zip(histogram[:, 0].tolist(), rooms[rooms.searchsorted(histogram[:, 0])].tolist())
-    classes = small_table(pieces.sparkSession, list(allotted), "length bigint, room bigint")
+    runs = small_table(stored.sparkSession, plan.runs(), schema)
+    classes = small_table(stored.sparkSession, plan.classes(), "length bigint, room bigint")
 
     earlier = Window.partitionBy("sequence_id").orderBy(F.desc("rank")).rowsBetween(Window.unboundedPreceding, -1)
     places = (
@@ -93,17 +135,6 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, max_classes: int =
     return stored.join(places, "serial").select("piece.*", "sequence_id", "offset")
 
 
-def _runs(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[int, ...]]:
-    """For each pattern and each length in it, the run of ranks that fills its sequences."""
-    runs, next_rank, next_sequence = [], np.cumsum(demand) - demand, 0
-    for pattern, sequences in plan_patterns(lengths, demand, capacity):
-        for item in np.flatnonzero(pattern):
-            last = next_rank[item] + sequences * pattern[item] - 1
-            runs.append(tuple(map(int, (lengths[item], next_rank[item], last, next_sequence, pattern[item]))))
-        next_rank, next_sequence = next_rank + sequences * pattern, next_sequence + sequences
-    return runs
-
-
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
     """One row per sequence: sequence_id, its ids, and the doc_id, start, offset and length of its pieces.
 

@@ -14,8 +14,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from earshot.llm import cutting_stock, jobs
+from earshot.llm.cutting_plans import plan_with_cuts
 from earshot.llm.cutting_stock import plan_patterns, solve_relaxation
-from earshot.llm.packing import assemble_sequences, cut_into_pieces, place_pieces
+from earshot.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, place_pieces
 from earshot.llm.token_ids import TokenEncoder
 from tests.brute_force import grouped
 from tests.llm.support import ODD_ROWS, documents, odd_documents
@@ -141,3 +142,38 @@ def test_other_columns_are_carried_and_impossible_lengths_refused(spark):
 
 def test_no_documents_give_no_pieces(spark):
     assert not rows(jobs.packing_manifest(documents(spark, [])))
+
+
+@pytest.mark.parametrize("lengths", [[1100], [700], [41], [690, 1400, 2048], range(1025, 2049), range(1050, 1150)])
+def test_lengths_that_no_pattern_suits_are_cut_to_fit(lengths):
+    plan, cuts = plan_with_cuts(dict.fromkeys(lengths, 10**6), 2048, 256, 0.01)
+    assert 10**6 * sum(lengths) > 0.985 * 2048 * sum(bins for _, bins in plan.patterns)
+    assert all(sum(parts) == length and len(parts) <= 3 for length, parts in cuts.items())
+
+
+@pytest.mark.parametrize("histogram", [{}, {1100: 1}, {1100: 2}, {1100: 10**6, 948: 10**6}, {2048: 10**6, 1100: 500}])
+def test_no_cut_is_made_that_would_save_little(histogram):
+    assert not plan_with_cuts(histogram, 2048, 256, 0.01)[1]
+
+
+@given(st.dictionaries(st.integers(1, 60), st.integers(1, 5) | st.integers(1, 10**9), max_size=8))
+@settings(deadline=None, database=None)
+def test_any_histogram_ends_up_with_little_padding(histogram):
+    plan, _ = plan_with_cuts(histogram, 60, 256, 0.01)
+    tokens = sum(length * count for length, count in histogram.items())
+    assert plan.rooms @ plan.demand == tokens and plan.lengths.min(initial=1) > 0
+    assert sum(bins for _, bins in plan.patterns) <= tokens / (0.99 * 60) + len(plan.patterns)
+
+
+def test_texts_of_just_over_half_a_sequence_fill_it_and_lose_no_id(spark, ids_of):
+    texts = [" ".join(map(str, range(n, n + 2000))) for n in range(150)]
+    texts = [text[: 1100 * len(text) // len(ids_of(text))] for text in texts] + [None]
+    docs, ids = documents(spark, texts), [np.array([*ids_of(text), 1], "<u4").tobytes() for text in texts]
+    pieces = sorted(rows(pack_pieces(cut_into_pieces(docs, vocabulary(), 1))), key=lambda piece: piece["start"])
+    by_doc, sequences = grouped(pieces, "doc_id"), grouped(pieces, "sequence_id")
+    assert [b"".join(piece["ids"] for piece in by_doc[n]) for n in range(len(texts))] == ids
+    assert all(piece["ids"] == ids[piece["doc_id"]][4 * piece["start"] :][: 4 * piece["length"]] for piece in pieces)
+    fills = [sum(piece["length"] for piece in own) for own in sequences.values()]
+    assert max(fills) <= 2048 and np.mean(fills) > 0.97 * 2048 and len(pieces) > len(texts)
+    listed = jobs.packing_manifest(docs).select("doc_id", "start", "ids_crc32")
+    assert tuples(listed) == sorted((piece["doc_id"], piece["start"], zlib.crc32(piece["ids"])) for piece in pieces)
