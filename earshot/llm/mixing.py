@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.draws import SEED, uniform
+from earshot.operators.hot_keys import join_evenly
 from earshot.scratch import materialize
 
 _ADDED = ("size", "source_size", "target", "copies")
@@ -68,9 +69,10 @@ def repeat_copies(allotted: DataFrame) -> DataFrame:
 
 
 def _by_source(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add the facts of each row's source. Spark broadcasts them if they are small, or else splits hot sources."""
-    facts = facts.withColumnRenamed("source", "of_source")
-    return rows.join(facts, F.col("source").eqNullSafe(F.col("of_source")), "left").drop("of_source")
+    """Add the facts of each row's source. If they are too many to broadcast, the rows of hot sources are scattered."""
+    name = F.expr("coalesce(concat('=', string(source)), '')")
+    named = facts.withColumn("source_name", name).drop("source")
+    return join_evenly(rows.withColumn("source_name", name), named, "source_name", "left").drop("source_name")
 
 
 def _quotas(sizes: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
@@ -78,7 +80,8 @@ def _quotas(sizes: DataFrame, weights: DataFrame, share: float, max_copies: int)
     totals = sizes.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.expr("try_divide(sum(size * priority), sum(size))").alias("priority")
     )
-    weighed = _by_source(totals, weights.groupBy("source").agg(F.max("weight").cast("double").alias("weight")))
+    greatest = weights.groupBy("source").agg(F.max("weight").cast("double").alias("weight"))
+    weighed = _by_source(totals, materialize(greatest))
     sources = materialize(
         weighed.withColumns({"weight": F.expr("greatest(weight, 0d)"), "most": F.col("source_size") * max_copies})
     )

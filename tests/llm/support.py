@@ -7,7 +7,8 @@ from itertools import combinations
 
 import duckdb
 
-from tests.support import frame
+from earshot.scratch import materialize
+from tests.support import frame, shuffles
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -102,3 +103,15 @@ def by_statement(statement, **tables):
     for name, files in tables.items():
         connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
     return sorted(connection.sql(statement).fetchall())
+
+
+def watch_shuffles(monkeypatch, module):
+    """A list that gathers the shuffles of all the tables that a module goes on to store."""
+    seen = []
+
+    def watching(rows):
+        seen.extend(shuffles(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(f"{module}.materialize", watching)
+    return seen

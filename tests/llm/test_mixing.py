@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from earshot.functions.draws import SEED, uniform
 from earshot.llm import jobs
 from earshot.llm.mixing import allot_copies, repeat_copies, word_count
 from tests.brute_force import grouped
-from tests.llm.support import DOCUMENTS, ODD_ROWS, documents, odd_documents
-from tests.support import frame, rows, tuples
+from tests.llm.support import DOCUMENTS, ODD_ROWS, documents, odd_documents, watch_shuffles
+from tests.support import frame, rows, shuffles, tuples
 
 WEIGHTS = "source string, weight int"
 
@@ -69,3 +70,13 @@ def test_the_digit_search_takes_what_a_sorted_pareto_sample_takes(spark):
         for doc in sorted(own, key=lambda doc: doc["draw"] / (1 - doc["draw"]) / math.log1p(doc["size"])):
             assert doc["copies"] == certain + (doc["size"] / 2 <= rest)
             rest -= doc["size"]
+
+
+def test_a_source_with_a_third_of_the_rows_is_spread_over_all_tasks(spark, as_if_large, configure, monkeypatch):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    seen = watch_shuffles(monkeypatch, allot_copies.__module__)
+    source = "if(id % 3 = 0, null, string(id % 1000)) as source"
+    docs = spark.range(0, 30_000, 1, 2).selectExpr("id as doc_id", source, "1 + id % 97 as size")
+    allotted = allot_copies(docs, jobs.cycling_weights(docs), F.col("size"))
+    whole = [shuffle.sizes for shuffle in [*seen, *shuffles(allotted)] if shuffle.n_rows == 30_000]
+    assert len(whole) >= 4 and all(max(sizes) <= 2 * median(sizes) for sizes in whole)
