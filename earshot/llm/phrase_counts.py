@@ -32,6 +32,7 @@ _SLICE_BYTES = 2 << 20
 _MIN_CELL_BITS, _MAX_CELL_BITS = 14, 22
 # Stored text takes about 64 times its size in a tree, and a group should have about 64 cells.
 _CELLS_PER_BUDGET_OF_TEXT = 4096
+_GROUPS_PER_TASK, _MAX_TASKS = 4, 1 << 17
 _TOTAL = np.dtype("<u4")
 _PARCELS = "group_no int, lang string, shared_depth int, suffixes binary, totals binary"
 _NODES = "lang string, size int, phrase binary, f bigint"
@@ -52,8 +53,10 @@ def phrase_counts(docs: DataFrame, max_words: int, min_count: int, memory_bytes:
     ``text`` is empty, a null ``lang`` is 'und', and repeated rows count again. Other columns are ignored.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
+    planned = plan_groups(texts, max_words, memory_bytes)
+    n_tasks = min(max(_count_groups(planned) // _GROUPS_PER_TASK, cores(docs.sparkSession)), _MAX_TASKS)
     # Unlike a task, a broadcast does not carry its classes along, so it holds plain tuples.
-    plan = docs.sparkSession.sparkContext.broadcast(list(map(tuple, plan_groups(texts, max_words, memory_bytes))))
+    plan = docs.sparkSession.sparkContext.broadcast(list(map(tuple, planned)))
 
     def parcels(batches: Batches) -> Batches:
         levels = list(map(Level._make, plan.value))
@@ -65,8 +68,9 @@ def phrase_counts(docs: DataFrame, max_words: int, min_count: int, memory_bytes:
             named = {"lang": pa.repeat(lang, len(counts)), "size": np.full(len(counts), depth, np.int32)}
             yield pa.record_batch({**named, "phrase": phrases.cast(pa.binary()), "f": counts})
 
-    groups = texts.mapInArrow(parcels, _PARCELS).groupBy("group_no", "lang", "shared_depth")
-    nodes = groups.applyInArrow(subtree, _NODES)
+    # Groups are equally large, so dealing them in turn gives even tasks, whose size does not follow the corpus's.
+    dealt = texts.mapInArrow(parcels, _PARCELS).repartitionById(n_tasks, F.col("group_no"))
+    nodes = dealt.groupBy("group_no", "lang", "shared_depth").applyInArrow(subtree, _NODES)
     whole = nodes.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "size").agg(F.sum("f").alias("f"))
     with short_lived_shuffles(docs.sparkSession):
         return materialize(whole.where(F.col("f") >= min_count))
@@ -81,11 +85,14 @@ def plan_groups(texts: DataFrame, max_words: int, memory_bytes: int) -> list[Lev
         if not plan:
             # A small corpus still gets some groups for every core.
             memory_bytes = min(memory_bytes, max(loads.sum() / (2 * cores(texts.sparkSession)), _SLICE_BYTES))
-        first = int((plan[-1].firsts + plan[-1].counts).max()) if plan else 0
-        plan.append(group_cells(loads, memory_bytes, first, can_extend=len(plan) + 1 < max_words))
+        plan.append(group_cells(loads, memory_bytes, _count_groups(plan), can_extend=len(plan) + 1 < max_words))
     return plan
 
 
+def _count_groups(plan: Sequence[Level]) -> int:
+    return int((plan[-1].firsts + plan[-1].counts).max()) if plan else 0
+
+
 def group_cells(loads: np.ndarray, budget: float, first: int, can_extend: bool) -> Level:
     """Fill groups, numbered from ``first``, with cells by falling load.
 

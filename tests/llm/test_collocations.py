@@ -18,7 +18,7 @@ from earshot.llm import jobs
 from earshot.llm.collocations import collocations, strongest
 from earshot.llm.phrase_counts import _leaves, _parcels, group_cells, phrase_counts, plan_groups
 from earshot.llm.suffix_trees import Suffixes
-from tests.llm.support import DOCUMENTS, ODD_ROWS, by_statement, odd_documents, prose
+from tests.llm.support import DOCUMENTS, ODD_ROWS, by_statement, odd_documents, prose, watch_shuffles
 from tests.support import frame, tuples
 
 TEXTS = "lang string, text string"
@@ -132,3 +132,15 @@ def test_workers_need_no_copy_of_the_package(larger_dir, tmp_path):
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     subprocess.run([*command, "--data-dir", larger_dir, "--out-dir", "out"], cwd=tmp_path, env=environment, check=True)
     assert list(tmp_path.glob("out/results/top_collocations/part-*"))
+
+
+def test_a_larger_corpus_gets_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    def task_sizes(n_texts):
+        seen = watch_shuffles(monkeypatch, phrase_counts.__module__)
+        texts = frame(spark, [("en", " ".join(prose(n, 100))) for n in range(n_texts)], TEXTS)
+        phrase_counts(texts.coalesce(1), 5, 3, 200_000)
+        (dealt,) = [shuffle for shuffle in seen if "suffixes" in shuffle.columns]
+        return dealt.sizes
+
+    small, large = task_sizes(400), task_sizes(1600)
+    assert len(large) >= 3 * len(small) and max(large) < 1.5 * max(small)
