@@ -9,7 +9,8 @@
    are skipped, as is a list that has only one class left. Each turn takes 16 times as many pivots as the last.
 
 So a group of a million near copies costs a few million comparisons, and yet every two nodes that share a list end
-up compared or in one class. Nothing is capped, and no link or class is collected.
+up compared or in one class. Nothing is capped, and no link or class is collected. The rows of a very common set,
+posting, pivot or class are scattered over all tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm.components import component_roots
 from earshot.llm.minhash import Resemblance
+from earshot.operators.hot_keys import join_evenly
 from earshot.operators.ordering import first_per_group
 from earshot.scratch import materialize, materialize_with, short_lived_shuffles
 from earshot.session import deal_out
@@ -64,11 +66,12 @@ def _with_leaders(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
         sketches = materialize(resemblance.sketch(keyed))
         nodes = _nodes(sketches)
         listed = _with_prefixes(nodes, resemblance)
-        classes = _merge_lists(listed, materialize(_fetch(listed, keyed).select("node", "text")), resemblance)
+        texts = _fetch(listed, keyed).select("node", "text")
+        classes = _merge_lists(listed, materialize(texts), resemblance)
         members = materialize(_labelled(nodes.select("node", "digest", "key"), classes))
         smallest = materialize(members.groupBy("label").agg(F.min("key").alias("leader")))
-        leaders = materialize(members.join(smallest, "label").select("digest", "leader"))
-    rows = sketches.select("key", "n_shingles", "digest").join(leaders, "digest", "left")
+        leaders = materialize(join_evenly(members, smallest, "label").select("digest", "leader"))
+    rows = join_evenly(sketches.select("key", "n_shingles", "digest"), leaders, "digest", "left")
     return rows.select("key", "n_shingles", F.coalesce("leader", "key").alias("leader"))
 
 
@@ -86,9 +89,12 @@ def _with_prefixes(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     Postings that no other node has are the rarest of all. They use up that many places and are not listed.
     """
     entries = nodes.select(F.explode("postings").alias("posting"), "node")
-    shared = entries.join(materialize(entries.groupBy("posting").count().where("count > 1")), "posting")
+    counts = materialize(entries.groupBy("posting").count().where("count > 1"))
+    # One random posting of each node shows as well as all of them which are hot.
+    drawn = nodes.selectExpr("postings[int(pmod(node, size(postings)))] as posting")
     prefixes = (
-        shared.groupBy("node")
+        join_evenly(entries, counts, "posting", sketched=drawn)
+        .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("count", "posting"))).alias("lists"))
         .withColumn("places", F.size("lists") - resemblance.min_collisions + 1)
         .where("places > 0")
@@ -108,8 +114,8 @@ def _merge_lists(listed: DataFrame, texts: DataFrame, resemblance: Resemblance)
     entries = listed.selectExpr("explode(prefix) as posting", "node", "node as label")
     classes, pivots = listed.selectExpr("node", "node as root").limit(0), _FIRST_PIVOTS
     while (entries := _choose_pivots(entries, pivots)) is not None:
-        pairs = _colliding_pairs(entries.join(listed.drop("key"), "node"), resemblance)
-        with_texts = pairs.join(texts, "node").join(texts.toDF("other_node", "other_text"), "other_node")
+        pairs = materialize(_colliding_pairs(entries.join(listed.drop("key"), "node"), resemblance))
+        with_texts = join_evenly(pairs, texts, "node").join(texts.toDF("other_node", "other_text"), "other_node")
         links, found = materialize_with(resemblance.confirm(with_texts).select("label", "other_label"), "count(*)")
         if found:
             classes = _united(classes, component_roots(links))
@@ -129,7 +135,7 @@ def _choose_pivots(entries: DataFrame, pivots: float) -> DataFrame | None:
     mixed, count = materialize_with(mixed.where("others > 0"), "count(*)")
     if not count:
         return None
-    return entries.join(mixed, "posting").selectExpr(
+    return join_evenly(entries, mixed, "posting").selectExpr(
         *entries.columns,
         f"label != largest and node / {2.0**64}d + 0.5d <= {pivots}d / others as is_pivot",
         f"ceil(least({pivots}d, others) / {_TILE_ENTRIES}) as rows",
