@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm.components import component_roots
 from earshot.llm.minhash import Resemblance
+from earshot.operators.bloom import thinned
 from earshot.operators.hot_keys import join_evenly
 from earshot.operators.ordering import first_per_group
 from earshot.scratch import materialize, materialize_with, short_lived_shuffles
@@ -66,7 +67,7 @@ def _with_leaders(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
         sketches = materialize(resemblance.sketch(keyed))
         nodes = _nodes(sketches)
         listed = _with_prefixes(nodes, resemblance)
-        texts = _fetch(listed, keyed).select("node", "text")
+        texts = _fetch(listed, thinned(keyed, listed.select("key"), listed.count())).select("node", "text")
         classes = _merge_lists(listed, materialize(texts), resemblance)
         members = materialize(_labelled(nodes.select("node", "digest", "key"), classes))
         smallest = materialize(members.groupBy("label").agg(F.min("key").alias("leader")))

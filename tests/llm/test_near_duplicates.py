@@ -1,13 +1,14 @@
 """Classes of near duplicates against comparing all pairs."""
 
 import random
+from statistics import median
 
 from earshot.llm import jobs, near_duplicates
 from earshot.llm.components import component_roots
 from earshot.llm.minhash import Resemblance
 from earshot.llm.near_duplicates import drop_near_duplicates, duplicate_classes
-from tests.llm.support import components, documents, near_duplicate_rows, odd_documents, prose
-from tests.support import frame, rows, stored, tuples
+from tests.llm.support import components, documents, near_duplicate_rows, odd_documents, prose, watch_shuffles
+from tests.support import frame, rows, shuffles, stored, tuples
 
 
 def edited(words, seed, changes):
@@ -71,3 +72,16 @@ def test_components_of_a_chain_a_star_and_random_links(spark):
     links += [(generator.randrange(200, 400), generator.randrange(200, 400)) for _ in range(120)]
     expected = sorted((node, root) for node, root in components(range(501), links).items() if node != root)
     assert tuples(component_roots(frame(spark, links, "a long, b long"))) == expected
+
+
+def test_large_groups_are_spread_and_lone_texts_are_never_shuffled(spark, as_if_large, configure, monkeypatch):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    seen, base = watch_shuffles(monkeypatch, near_duplicates.__name__), prose(1, 200)
+    lone = [" ".join(f"w{n}x{place}" for place in range(20)) for n in range(2000)]
+    texts = [" ".join(edited(base, n, 1)) for n in range(2000)] + [" ".join(prose(2, 50))] * 2000 + lone
+    found = duplicate_classes(documents(spark, texts))
+    by_class = [shuffle for shuffle in seen if "label" in shuffle.columns and "digest" in shuffle.columns]
+    by_set = [shuffle for shuffle in shuffles(found) if shuffle.n_rows == len(texts)]
+    assert by_class and by_set and all(max(own.sizes) <= 2 * median(own.sizes) for own in by_class + by_set)
+    assert 2000 <= max(shuffle.n_rows for shuffle in seen if "text STRING" in shuffle.columns) < 2100
+    assert found.where("kept").count() == 2 + len(lone)
