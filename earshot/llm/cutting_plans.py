@@ -43,7 +43,7 @@ class Plan(NamedTuple):
         return runs
 
     def awkward_lengths(self, capacity: int, max_padding: float) -> set[int]:
-        """The lengths in the emptiest patterns, without which ``max_padding`` would be kept, give or take a sequence."""
+        """The lengths in the emptiest patterns, without which ``max_padding`` would hold, within one sequence."""
         fills = sorted(((pattern @ self.rooms, bins, pattern) for pattern, bins in self.patterns), key=lambda p: p[0])
         excess, rooms = sum(bins * ((1 - max_padding) * capacity - fill) for fill, bins, _ in fills) - capacity, set()
         for fill, bins, pattern in fills:
