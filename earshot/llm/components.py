@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.operators.hot_keys import join_evenly
 from earshot.scratch import materialize, materialize_with
 
 
@@ -10,16 +11,17 @@ def component_roots(links: DataFrame) -> DataFrame:
     """For links in two columns, each ``node`` that is not its component's smallest, with that smallest as ``root``.
 
     In each step every node hooks onto its smallest neighbour, hooks skip a generation, and the other links move
-    to the parents of their ends (Liu and Tarjan, 2019). Links never multiply, and a chain takes a logarithmic
-    number of steps. A node with very many links meets only partial aggregates and joins that Spark can split.
+    to the parents of their ends (Liu and Tarjan, 2019). Links never multiply, those that come to coincide are merged,
+    and a chain takes a logarithmic number of steps. The links of a node that has very many are scattered over all
+    tasks. Links with a null end are ignored.
     """
     ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("lower"))
-    edges = ends.where("node != lower")
+    edges = materialize(ends.where("node != lower").distinct())
     while True:
         parents = materialize(edges.groupBy("node").agg(F.min("lower").alias("root")))
+        hooked = join_evenly(edges.select("node", "lower"), parents, "node")
         moved = (
-            edges.join(parents, "node")
-            .join(parents.toDF("lower", "above"), "lower", "left")
+            join_evenly(hooked, parents.toDF("lower", "above"), "lower", "left", sketched=edges)
             .selectExpr("node", "root", "lower = root as is_hook", "coalesce(above, lower) as other")
             .where("is_hook or root != other")
             .selectExpr(
@@ -27,6 +29,8 @@ def component_roots(links: DataFrame) -> DataFrame:
                 "least(root, other) as lower",
                 "root != other as has_moved",
             )
+            .groupBy("node", "lower")
+            .agg(F.bool_or("has_moved").alias("has_moved"))
         )
         edges, changes = materialize_with(moved, "count_if(has_moved)")
         if not changes:

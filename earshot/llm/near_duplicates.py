@@ -171,5 +171,5 @@ def _colliding_pairs(entries: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 def _united(classes: DataFrame, merged: DataFrame) -> DataFrame:
     """The classes after some of their roots, and some single nodes, have got new roots."""
-    moved = classes.join(merged.toDF("root", "new_root"), "root", "left")
+    moved = join_evenly(classes, merged.toDF("root", "new_root"), "root", "left")
     return materialize(moved.selectExpr("node", "coalesce(new_root, root) as root").unionByName(merged))

@@ -85,3 +85,27 @@ def test_large_groups_are_spread_and_lone_texts_are_never_shuffled(spark, as_if_
     assert by_class and by_set and all(max(own.sizes) <= 2 * median(own.sizes) for own in by_class + by_set)
     assert 2000 <= max(shuffle.n_rows for shuffle in seen if "text STRING" in shuffle.columns) < 2100
     assert found.where("kept").count() == 2 + len(lone)
+
+
+def test_the_links_of_a_hub_are_spread_in_every_step(spark, as_if_large, configure, monkeypatch):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    links = [(10_000, n) for n in range(4000)] + [(20_000 + 2 * n, 20_001 + 2 * n) for n in range(4000)]
+    repeated = frame(spark, links + [(20_000, 20_001)] * 4000 + [(None, 5)], "a long, b long")
+    seen = watch_shuffles(monkeypatch, "earshot.scratch")
+    assert tuples(component_roots(repeated)) == [
+        *[(n, 0) for n in [*range(1, 4000), 10_000]],
+        *[(high, low) for low, high in links[4000:]],
+    ]
+    whole = [shuffle for shuffle in seen if shuffle.n_rows >= len(links)]
+    assert len(whole) >= 4 and all(max(own.sizes) <= 2 * median(own.sizes) for own in whole)
+
+
+def test_a_huge_class_gets_its_new_root_in_even_tasks(spark, as_if_large, configure, monkeypatch):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    members = [(10_000 + n, n if n % 3 else 3) for n in range(1, 9000)]
+    classes, merged = (frame(spark, content, "node long, root long") for content in (members, [(3, 0)]))
+    seen = watch_shuffles(monkeypatch, near_duplicates.__name__)
+    found = tuples(near_duplicates._united(classes, merged))
+    assert found == [(3, 0), *[(node, 0 if root == 3 else root) for node, root in members]]
+    (by_root,) = [shuffle for shuffle in seen if shuffle.n_rows == len(members)]
+    assert max(by_root.sizes) <= 2 * median(by_root.sizes)
