@@ -10,9 +10,10 @@ Shards and blocks are RDD partitions that hold numpy arrays. Joining DataFrames
 every step, and grouping them into the same blocks spends more time on planning each step than on computing it.
 """
 
+import logging
 import math
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from types import SimpleNamespace as Record
 from typing import NamedTuple
@@ -28,6 +29,9 @@ from earshot.functions.matrices import contiguous, from_matrix, to_matrix
 from earshot.operators.shards import LEFT, RIGHT, Rule, Shard
 from earshot.scratch import shared_folder
 from earshot.session import concurrently, cores, small_table
+from earshot.sources.epochs import StepStore, Unfinished
+
+log = logging.getLogger(__name__)
 
 SHARD_PAIRS = 1_000_000
 
@@ -113,7 +117,7 @@ class PairGraph:
     """
 
     def __init__(self, pairs: DataFrame, left: DataFrame, right: DataFrame, width: int, shard_pairs: int = SHARD_PAIRS):
-        self._spark = pairs.sparkSession
+        self._spark, self._width = pairs.sparkSession, width
         self._schema = "side bigint, id {}, vector {}".format(*[data_type for _, data_type in left.dtypes])
         shared_folder(self._spark)
         counts = concurrently(self._spark, pairs.count, left.count, right.count)
@@ -133,29 +137,51 @@ class PairGraph:
         for cached in (self._shards, self._start, self._summarised, *self._broadcasts):
             cached.unpersist()
 
-    def run(self, rule: Rule, steps: int, resumed: tuple[DataFrame, DataFrame] | None = None) -> Iterator[Progress]:
-        """Apply the rule from the starting vectors on, yielding at every checkpoint and at the end.
-
-        ``resumed`` gives other left and right vectors to start from, such as those of an earlier checkpoint.
+    def run(
+        self,
+        rule: Rule,
+        steps: int,
+        resumed: Sequence[DataFrame] | None = None,
+        first_step: int = 0,
+        every: int = _CHECKPOINT_STEPS,
+    ) -> Iterator[Progress]:
+        """Apply the rule from the starting vectors on, yielding at a checkpoint ``every`` few steps and at the end.
+
+        ``resumed`` gives other left and right vectors to start from, such as those of an earlier checkpoint. The rule
+        is told the steps' numbers from ``first_step`` on.
         """
         if steps < 1:
             raise ValueError("at least one step is needed")
         start = self._start if resumed is None else self._routed(_blocks(*resumed, self._layout))
-        upcoming = self._after(start, rule, range(steps)[:_CHECKPOINT_STEPS])
-        for done in range(_CHECKPOINT_STEPS, steps + _CHECKPOINT_STEPS, _CHECKPOINT_STEPS):
+        numbers = range(first_step, first_step + steps)
+        upcoming = self._after(start, rule, numbers[:every])
+        for done in range(every, steps + every, every):
             blocks = upcoming.persist(StorageLevel.MEMORY_AND_DISK)
             blocks.checkpoint()
             spent, self._broadcasts = self._broadcasts, []
-            block_costs, upcoming = concurrently(
-                self._spark,
-                blocks.map(lambda block: block.costs).collect,
-                partial(self._after, blocks, rule, range(done, steps)[:_CHECKPOINT_STEPS]),
-            )
+            plan = partial(self._after, blocks, rule, numbers[done : done + every])
+            # The next steps are planned meanwhile, unless that means computing them and holding back this checkpoint.
+            meanwhile = [] if rule.has_large_summary else [plan]
+            block_costs, *planned = concurrently(self._spark, blocks.map(lambda block: block.costs).collect, *meanwhile)
             for cached in (blocks, *spent):
                 cached.unpersist()
             with np.errstate(all="ignore"):
                 costs = np.sum(block_costs, axis=0) if block_costs else np.zeros(min(done, steps))
             yield Progress(blocks, costs)
+            upcoming = planned[0] if planned else plan()
+
+    def finish(self, rule: Rule, steps: int, store: StepStore | None, every: int = _CHECKPOINT_STEPS) -> Progress:
+        """``run`` to the end. With a store, go on from its last save, and save at each checkpoint on the way."""
+        settings, earlier, resumed = (rule, self._width), [], None
+        if store and (saved := store.latest(settings, steps)):
+            earlier = saved.costs
+            resumed = [saved.parameters.where(f"side = {side}").select("id", "vector") for side in (LEFT, RIGHT)]
+            log.info("going on after %d saved steps of %s", len(earlier), rule)
+        for progress in self.run(rule, steps - len(earlier), resumed, len(earlier), every):
+            costs = earlier + progress.costs.tolist()
+            if store and len(costs) < steps:
+                store.save(settings, Unfinished(self.vectors(progress), costs))
+        return Progress(progress.blocks, np.array(costs))
 
     def vectors(self, progress: Progress) -> DataFrame:
         """The vectors at a checkpoint, as rows of ``side``, ``id`` and ``vector``."""

@@ -16,16 +16,20 @@ from pyspark.sql import functions as F
 from earshot.functions.draws import SEED, lot
 from earshot.functions.matrices import logistic
 from earshot.operators.corpus import NOISE_POWER, keep_probability, occurrences, window_pairs
+from earshot.operators.hot_keys import join_evenly
 from earshot.operators.pair_graph import PairGraph
 from earshot.operators.shards import LEFT, RIGHT, Rule, Shard
 from earshot.scratch import materialize, materialize_with
-from earshot.session import spread
+from earshot.session import is_broadcast_size, spread
+from earshot.sources.epochs import StepStore
 
 log = logging.getLogger(__name__)
 
 # During training a vector is followed by its weight in the noise term and its sum of squared gradients.
 _VECTOR, _WEIGHT, _SQUARES = slice(None, -2), -2, -1
 
+_CHECKPOINT_PASSES = 5
+
 
 @dataclass(frozen=True)
 class _SkipGram(Rule):
@@ -88,19 +92,17 @@ def train_vectors(
     noise_words: int = 1024,
     rate: float = 0.4,
     seed: int = SEED,
+    progress_dir: str | None = None,
 ) -> DataFrame:
     """A ``vec`` for each word of the vocabulary.
 
     Frequent words are not thinned out at random; their pairs are weighted by the share that would remain.
     ``noise_words`` is the size of the sample that stands for the whole vocabulary as noise, drawn anew in each pass.
+    With a ``progress_dir``, both sides' vectors and their AdaGrad sums are saved there every five passes, and the same
+    call goes on from the last save, also in a new session.
     """
-    shares = words.select("token_index", keep_probability(words).alias("share"))
-    pairs = materialize(
-        window_pairs(occurrences(sentences, words), "token_index", window)
-        .join(shares.toDF("centre", "centre_share"), "centre")
-        .join(shares.toDF("context", "context_share"), "context")
-        .selectExpr("centre", "context", "n * centre_share * context_share as weight")
-    )
+    pairs = _weighted_pairs(sentences, words, window)
+    store = StepStore(progress_dir, pairs, words) if progress_dir else None
     sums = pairs.groupBy(F.col("centre").alias("token_index")).agg(F.sum("weight").alias("weight"))
     weighted = words.select("token_index").join(sums, "token_index", "left").fillna({"weight": 0.0})
     damped = f"pow(weight, {NOISE_POWER}d)"
@@ -115,8 +117,19 @@ def train_vectors(
 
     centres, contexts = starting("centres", "weight"), starting("contexts", f"{damped} / {noise_total or 1}d")
     with PairGraph(pairs, centres, contexts, size) as graph:
-        *_, finished = graph.run(_SkipGram(negatives, noise_words, rate, seed), passes)
+        finished = graph.finish(_SkipGram(negatives, noise_words, rate, seed), passes, store, _CHECKPOINT_PASSES)
         log.info("the loss of the observed pairs went from %g to %g", finished.costs[0], finished.costs[-1])
         learnt = graph.vectors(finished).where(f"side = {LEFT}")
     vectors = learnt.selectExpr("id as token_index", f"slice(vector, 1, {size}) as vec")
     return words.join(vectors, "token_index").select("token", "n", "vec")
+
+
+def _weighted_pairs(sentences: DataFrame, words: DataFrame, window: int) -> DataFrame:
+    """The stored pairs of words, each with the ``weight`` that its count would keep if frequent words were thinned."""
+    shares = words.select("token_index", keep_probability(words).alias("share"))
+    shared = counted = window_pairs(occurrences(sentences, words), "token_index", window)
+    if not is_broadcast_size(shares):
+        shared = counted = materialize(counted)
+    for end in ("centre", "context"):
+        shared = join_evenly(shared, shares.toDF(end, f"{end}_share"), end, sketched=counted)
+    return materialize(shared.selectExpr("centre", "context", "n * centre_share * context_share as weight"))

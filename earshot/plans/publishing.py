@@ -13,6 +13,7 @@ from earshot.plans.related import title_match_lists
 from earshot.plans.words import learn_word_model, text_segmentation
 from earshot.scratch import materialize_with
 from earshot.session import concurrently
+from earshot.sources.epochs import progress_path
 from earshot.sources.inputs import input_lists, input_match_lists, input_vectors
 from earshot.sources.lines import first_lines, input_lines, last_lines, refused_lines
 from earshot.sources.models import is_saved
@@ -125,7 +126,8 @@ def raw_text_to_match_lists(spark: SparkSession, data_dir: str, out_dir: str | N
     segmented = output.stage("segmented_text", lambda: text_segmentation(spark, data_dir, output.folder))
     if not is_saved(spark, learnt["vectors_dir"]):
         in_order = ordered_list("words", F.array_position(F.lit(["title", "tags", "intro"]), F.col("field")))
-        learn_word_model(output, segmented.groupBy("id").agg(F.flatten(in_order).alias("tokens")))
+        sentences = segmented.groupBy("id").agg(F.flatten(in_order).alias("tokens"))
+        learn_word_model(output, sentences, progress_dir=progress_path(out_dir, "word_model"))
     match = partial(title_match_lists, spark, data_dir, output.folder, tracks_table="unspaced_tracks", **learnt)
     table = similarity_table(output, "match")
     table.upsert(output.stage("match_lists", match), version=0)

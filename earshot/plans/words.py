@@ -19,6 +19,7 @@ from earshot.operators.segmentation import segment
 from earshot.operators.skipgram import train_vectors
 from earshot.scratch import materialize, materialize_with
 from earshot.session import concurrently, spread
+from earshot.sources.epochs import progress_path
 from earshot.sources.inputs import input_sentences, input_vectors
 from earshot.sources.lines import LINE_KEY, first_lines, input_lines
 from earshot.sources.models import load_model, save_model
@@ -124,10 +125,11 @@ def learn_word_model(
     passes: int = 15,
     min_count: int = 5,
     seed: int = SEED,
+    progress_dir: str | None = None,
 ) -> DataFrame:
     """Train vectors on some sentences, save them as ``word_model``, and return them as loaded again."""
     settings = {"size": size, "window": window, "passes": passes, "seed": seed}
-    learnt = train_vectors(sentences, corpus.vocabulary(sentences, min_count), **settings)
+    learnt = train_vectors(sentences, corpus.vocabulary(sentences, min_count), **settings, progress_dir=progress_dir)
     save_model(output.path("word_model"), learnt, {**settings, "min_count": min_count})
     return load_model(output.spark, output.path("word_model"))[0]
 
@@ -143,9 +145,13 @@ def train_word_vectors(
     min_count: int = 5,
     seed: int = SEED,
 ) -> DataFrame:
-    """Learn skip-gram word vectors, and save them as ``word_model`` and as 'token v1 v2 ...' text."""
+    """Learn skip-gram word vectors, and save them as ``word_model`` and as 'token v1 v2 ...' text.
+
+    Started again with the same ``out_dir``, text and settings, it goes on from its last fifth pass.
+    """
     sentences, output = input_sentences(spark, data_dir, files), Output(spark, out_dir)
-    vectors = learn_word_model(output, sentences, size, window, passes, min_count, seed)
+    progress_dir = progress_path(out_dir, "word_model")
+    vectors = learn_word_model(output, sentences, size, window, passes, min_count, seed, progress_dir)
     output.lines("word_vector_files", spread(vectors), F.expr("concat_ws(' ', token, cast(vec as array<string>))"))
     return vectors
 

@@ -1,8 +1,10 @@
-"""Factors saved in the middle of a training run, from which any later session can go on."""
+"""Parameters saved in the middle of a training run, from which any later session can go on."""
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,33 +12,43 @@ from pyspark.sql import functions as F
 from earshot import folders
 from earshot.operators.factors import FactorModel
 from earshot.session import concurrently
-from earshot.sources.models import is_saved, load_factors, save_factors
+from earshot.sources.models import is_saved, load_factors, load_model, save_factors, save_model
 
 
-class EpochStore:
-    """The saves of the runs on some pairs from one starting model. Each is an ordinary saved model.
+class Unfinished(NamedTuple):
+    """A trainer's parameters after some steps, and the cost of each of these."""
 
-    They are filed under a digest of the pairs, the starting factors and the run's settings, so a run never picks up
-    what other input or settings have left in the folder. A save replaces the one that this store made before it.
+    parameters: DataFrame
+    costs: list[float]
+
+
+def progress_path(out_dir: str | None, name: str) -> str | None:
+    """Where the unfinished runs of a named model are saved. Without an output folder, no later run could find them."""
+    return f"{out_dir}/{name}_progress" if out_dir else None
+
+
+class _Saves:
+    """The saves of the runs on some input tables, each of which has distinct rows.
+
+    They are filed under a digest of the tables and the run's settings, so a run never picks up what other input or
+    settings have left in the folder. A save replaces the one that this store made before it.
     """
 
-    def __init__(self, folder: str, pairs: DataFrame, start: FactorModel):
-        self._spark, self._folder = pairs.sparkSession, folder
-        tables = pairs.select("user_id", "song_id", "rating"), start.vectors
-        self._input = concurrently(self._spark, *[partial(_checksum, rows) for rows in tables])
+    def __init__(self, folder: str, *inputs: DataFrame):
+        self._spark, self._folder = inputs[0].sparkSession, folder
+        self._input = concurrently(self._spark, *[partial(_checksum, rows) for rows in inputs])
         self._made: dict[str, folders.OwnFolder] = {}
 
-    def latest(self, settings: Any, before: int) -> FactorModel | None:
-        """The model after the most epochs below ``before``, if one was saved. Its ``costs`` have one entry for each."""
+    def _latest_path(self, settings: Any, before: int) -> str | None:
         saves = folders.matching(self._spark, f"{self._run(settings)}/epoch_*")
         earlier = (path for path in reversed(saves) if path.rpartition("/")[2] < _name(before))
-        return next((load_factors(self._spark, path) for path in earlier if is_saved(self._spark, path)), None)
+        return next((path for path in earlier if is_saved(self._spark, path)), None)
 
-    def save(self, settings: Any, model: FactorModel) -> None:
-        """Keep a model that is not final."""
+    @contextmanager
+    def _next_path(self, settings: Any, epochs: int) -> Iterator[str]:
         run = self._run(settings)
-        folder = folders.OwnFolder(self._spark, run, _name(len(model.settings["costs"])))
-        save_factors(folder.path, model)
+        folder = folders.OwnFolder(self._spark, run, _name(epochs))
+        yield folder.path
         if run in self._made:
             self._made[run].remove()
         self._made[run] = folder
@@ -45,6 +57,39 @@ class EpochStore:
         return f"{self._folder}/{hashlib.sha256(repr((self._input, settings)).encode()).hexdigest()[:20]}"
 
 
+class StepStore(_Saves):
+    """Saves of any trainer's table of parameters, which may include the state of its optimiser."""
+
+    def latest(self, settings: Any, before: int) -> Unfinished | None:
+        """The parameters after the most steps below ``before``, if any were saved."""
+        if (path := self._latest_path(settings, before)) is None:
+            return None
+        parameters, saved = load_model(self._spark, path)
+        return Unfinished(parameters, saved["costs"])
+
+    def save(self, settings: Any, reached: Unfinished) -> None:
+        """Keep parameters that are not final."""
+        with self._next_path(settings, len(reached.costs)) as path:
+            save_model(path, reached.parameters, {"costs": reached.costs})
+
+
+class EpochStore(_Saves):
+    """Saves of the runs on some pairs from one starting model. Each is an ordinary factor model, ready to score."""
+
+    def __init__(self, folder: str, pairs: DataFrame, start: FactorModel):
+        super().__init__(folder, pairs.select("user_id", "song_id", "rating"), start.vectors)
+
+    def latest(self, settings: Any, before: int) -> FactorModel | None:
+        """The model after the most epochs below ``before``, if one was saved. Its ``costs`` have one entry for each."""
+        path = self._latest_path(settings, before)
+        return load_factors(self._spark, path) if path else None
+
+    def save(self, settings: Any, model: FactorModel) -> None:
+        """Keep a model that is not final."""
+        with self._next_path(settings, len(model.settings["costs"])) as path:
+            save_factors(path, model)
+
+
 def _name(epochs: int) -> str:
     return f"epoch_{epochs:09d}"
 
