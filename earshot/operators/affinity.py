@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.draws import SEED, lot, permuted
+from earshot.operators.hot_keys import join_evenly
 from earshot.operators.ordering import repeat_rows, with_position
 from earshot.scratch import materialize
 
@@ -22,7 +23,7 @@ def affinity_samples(tracks: DataFrame, min_tracks: int = 10, seed: int = SEED)
         eligible.select("category", "announcer_id", "id", "created_at"), ["category", "announcer_id", "id"]
     )
     announcers = materialize(_announcers(numbered, min_tracks))
-    likes = numbered.join(announcers, "announcer_id").selectExpr(
+    likes = join_evenly(numbered, announcers.select("announcer_id", "test_id"), "announcer_id").selectExpr(
         "announcer_id", "if(id = test_id, 'test', 'train') as split_name", "id as track_id", "1 as label"
     )
 

@@ -71,7 +71,7 @@ def tag_closeness(tracks: DataFrame, categories: DataFrame, vectors: DataFrame)
         .groupBy("category", "token")
         .agg(F.max(cosine("vec", "name_vec")).alias("closeness"))
     )
-    scored = tags.join(closeness, ["category", "token"], "left")
+    scored = join_evenly(tags, closeness, ["category", "token"], "left")
     return scored.groupBy("id", "category").agg(F.max("closeness").alias("closeness"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.draws import SEED, lot, uniform
 from earshot.functions.matrices import to_matrix
+from earshot.operators.hot_keys import join_evenly
 from earshot.scratch import materialize
 from earshot.session import deal_out
 
@@ -44,7 +45,7 @@ def score_by_group(
     samples = materialize(samples)
     sizes = materialize(samples.groupBy(group).agg(F.expr("greatest(count_if(not is_test), 1) as count")))
     shared_out = (
-        samples.join(sizes, group)
+        join_evenly(samples, sizes, group)
         .selectExpr("*", f"least(ceil(count / {_WHOLE_FOREST_ROWS}), {trees}) as parts")
         .selectExpr("*", "explode(sequence(0L, parts - 1)) as part")
         .where(F.col("is_test") | (uniform("examples", seed, group, "part", *key) * F.col("count") < max_examples))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from earshot.operators.hot_keys import join_evenly
 from earshot.scratch import materialize, materialize_with
 
 PAIR = ["user_id", "song_id"]
@@ -23,7 +24,7 @@ def rescale_per_user(pairs: DataFrame, lowest: float = 1.0, highest: float = 5.0
     """Map play counts linearly, so that one play is ``lowest`` and the user's most played song ``highest``."""
     most = materialize(pairs.groupBy("user_id").agg(F.max("rating").alias("user_max")))
     rise = F.expr(f"if(user_max > 1, {highest - lowest}d * (rating - 1) / (user_max - 1), 0d)")
-    return pairs.join(most, "user_id").withColumn("scaled_rating", lowest + rise)
+    return join_evenly(pairs, most, "user_id").withColumn("scaled_rating", lowest + rise)
 
 
 def rescale_to_unit(rows: DataFrame, column: str, name: str) -> DataFrame:
@@ -78,7 +79,7 @@ def audience_sizes(ratings: DataFrame, song_attributes: DataFrame, precision: in
     artists = song_attributes.where("artist_id is not null").select("song_id", "artist_id")
     raters = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision))
     return (
-        ratings.join(artists, "song_id")
+        join_evenly(ratings.select(*PAIR), artists, "song_id")
         .groupBy("artist_id")
         .agg(F.count("*").alias("n_rows"), raters.alias("n_users"))
     )

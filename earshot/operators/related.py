@@ -65,8 +65,9 @@ def album_lists(sources: DataFrame, tracks: DataFrame) -> DataFrame:
     """
     album = "subordinated_album_id"
     sources = materialize(sources.select(*SOURCE, album, (F.col("track_rank") % _ALBUM_SALTS).alias("salt")))
+    wanted = join_evenly(tracks.select(album, "id", "play_count"), sources.select(album).distinct(), album, "left_semi")
     members = (
-        album_order(tracks.join(sources.select(album).distinct(), album, "left_semi"))
+        album_order(wanted)
         .groupBy(F.col("album_id").alias(album), F.expr(f"place div {_ALBUM_CHUNK} as chunk_no"))
         .agg(ordered_list("track_id", "place").alias("chunk"))
         .groupBy(album)
@@ -97,9 +98,9 @@ def tag_lists(sources: DataFrame, tracks: DataFrame, per_tag: int = 10) -> DataF
         .agg(ordered_list("id", "place").alias("leaders"))
     )
     others = ids_or_empty(F.slice(F.array_remove("leaders", F.col("track_id")), 1, per_tag))
+    tagged = sources.select(*SOURCE, F.posexplode_outer(tags("track_tags")).alias("pos", "tag"))
     return (
-        sources.select(*SOURCE, F.posexplode_outer(tags("track_tags")).alias("pos", "tag"))
-        .join(leaders, "tag", "left")
+        join_evenly(tagged, leaders, "tag", "left")
         .withColumn("others", others)
         .groupBy(*SOURCE)
         .agg(F.flatten(ordered_list("others", "pos")).alias("similar_tracks"))
@@ -162,7 +163,7 @@ def topic_sources(
         .select("topic_word", "token", F.round(cosine("vec", "topic_vec"), DECIMALS).alias("score"))
     )
     scored = (
-        title_words.join(cosines, ["topic_word", "token"], "left")
+        join_evenly(title_words, cosines, ["topic_word", "token"], "left")
         .groupBy(*SOURCE, "track_title")
         .agg(F.expr("coalesce(max(score), 0d) as score"))
     )
@@ -199,6 +200,7 @@ def audit_lists(lists: DataFrame, tracks: DataFrame) -> DataFrame:
     named = lists.selectExpr(
         "list_kind",
         "cat_id",
+        "track_id",
         "size(similar_tracks) as length",
         "posexplode(concat(array(track_id), similar_tracks)) as (pos, id)",
     )
@@ -210,7 +212,7 @@ def audit_lists(lists: DataFrame, tracks: DataFrame) -> DataFrame:
         "n_unknown_members": "pos > 0 and is_known is null",
     }
     return (
-        named.join(tracks.selectExpr("id", "true as is_known"), "id", "left")
+        join_evenly(named, tracks.selectExpr("id", "true as is_known"), "id", "left")
         .groupBy("list_kind", "cat_id")
         .agg(*[F.expr(f"count_if({condition}) as {name}") for name, condition in conditions.items()])
     )

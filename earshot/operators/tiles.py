@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.operators.hot_keys import join_evenly
 from earshot.scratch import materialize, materialize_with
 from earshot.session import cores
 
@@ -26,9 +27,9 @@ class Tiles(NamedTuple):
 def cut_into_tiles(rows: DataFrame, key: Sequence[str], max_probes: int, max_candidates: int) -> Tiles:
     """Bring each probe together with each candidate of its ``cell`` in exactly one tile.
 
-    Rows have a ``key`` and the flags ``is_probe`` and ``is_candidate``. A cell's probes and candidates are
-    salted into as many slices as its size asks for, and a tile is one slice of each. In the result, a row that
-    is not a probe is a candidate.
+    Rows have a ``key`` and the flags ``is_probe`` and ``is_candidate``, and cells are strings or integers. A cell's
+    probes and candidates are salted into as many slices as its size asks for, and a tile is one slice of each. In the
+    result, a row that is not a probe is a candidate.
     """
     rows = materialize(rows)
     sizes = rows.groupBy("cell").agg(F.count_if("is_probe").alias("p"), F.count_if("is_candidate").alias("c"))
@@ -44,7 +45,7 @@ def cut_into_tiles(rows: DataFrame, key: Sequence[str], max_probes: int, max_can
         "candidate_slices",
         f"ceil(greatest(p / {max_probes}, least(p, p / {share}d * c / candidate_slices))) as probe_slices",
     )
-    sliced = rows.join(slices, "cell")
+    sliced = join_evenly(rows, slices, "cell")
     content = [name for name in rows.columns if name not in ("is_probe", "is_candidate")]
 
     def copies(own: str, other: str) -> DataFrame:

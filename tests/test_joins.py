@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.operators import feeds
+from earshot.operators.affinity import affinity_samples
 from earshot.operators.bloom import anti_join, possibly_among
+from earshot.operators.boltzmann import Machine
+from earshot.operators.categories import tag_closeness
 from earshot.operators.corpus import occurrences
 from earshot.operators.descent import starting_model
 from earshot.operators.hot_keys import heavy_hitters, join_evenly
@@ -14,7 +17,10 @@ from earshot.operators.ids import IdMaps
 from earshot.operators.lookups import Lookup
 from earshot.operators.meaning import text_embeddings
 from earshot.operators.negatives import uniform_negatives
+from earshot.operators.ratings import audience_sizes, rescale_per_user
+from earshot.operators.related import audit_lists, tag_lists
 from earshot.operators.splits import sample_active_users, user_holdout
+from earshot.operators.tiles import cut_into_tiles
 from earshot.plans import ratings
 from earshot.scratch import materialize
 from earshot.sources.models import load_factors, save_factors
@@ -79,6 +85,53 @@ def test_a_token_that_is_a_third_of_all_text(spark, skewed):
     assert is_even(embedded) and embedded.where("embedding = array(1d, 0d)").count() == SIZE / 3
 
 
+def test_a_tag_that_a_third_of_all_tracks_carry(spark, skewed):
+    tracks = skewed.selectExpr("id", "1L as category", "string(key) as track_tags", "-id as play_count")
+    sources = tracks.selectExpr("category as cat_id", "id as track_id", "id as track_rank", "track_tags")
+    lists = tag_lists(sources, tracks, per_tag=2)
+    assert is_even(lists) and lists.where("similar_tracks = array(0L, 3L)").count() == SIZE / 3 - 2
+    vectors = spark.range(SIZE).selectExpr("string(id) as token", "array(1f, float(id)) as vec")
+    categories = frame(spark, [(1, "0", None)], "id long, category_name string, topic_of long")
+    closeness = tag_closeness(tracks, categories, vectors)
+    assert is_even(closeness) and closeness.where("closeness > 0.99").count() == SIZE / 3
+
+
+def test_an_unknown_track_that_a_third_of_all_lists_name(spark, skewed):
+    lists = skewed.selectExpr("'tag' as list_kind", "1L as cat_id", "id + 1 as track_id", "array(key) similar_tracks")
+    audit = audit_lists(lists, spark.range(1, SIZE + 1))
+    assert is_even(audit) and tuples(audit) == [("tag", 1, SIZE, 0, 0, SIZE, SIZE / 3)]
+
+
+def test_a_user_or_song_with_a_third_of_all_ratings(spark, skewed):
+    rescaled = rescale_per_user(skewed.selectExpr("key as user_id", "md5(string(id)) as song_id", "id + 1d as rating"))
+    assert is_even(rescaled) and rescaled.where("scaled_rating = 5").count() == 2 * SIZE / 3 + 1
+    artists = spark.range(SIZE).selectExpr("id as song_id", "least(id, 1) as artist_id")
+    audiences = audience_sizes(skewed.selectExpr("xxhash64(id) as user_id", "key as song_id"), artists)
+    assert is_even(audiences) and tuples(audiences.drop("n_users")) == [(0, SIZE / 3), (1, 2 * SIZE / 3)]
+
+
+@pytest.mark.parametrize("hot, cold", [("user_no", "song_no"), ("song_no", "user_no")])
+def test_a_boltzmann_machine_with_a_hot_user_or_song(spark, skewed, hot, cold):
+    heard = skewed.selectExpr(f"key + 1 as {hot}", f"id + 1 as {cold}")
+    machine = Machine(spark.range(SIZE + 1).selectExpr("id as song_no", "array(0d, 0d) as weights"), 2, 0)
+    hidden = machine.hidden(heard)
+    errors = machine.reconstruction_errors(heard, materialize(hidden))
+    assert is_even(hidden) and is_even(errors) and tuples(errors.agg(F.sum("error"))) == [(SIZE / 4,)]
+
+
+def test_an_announcer_with_a_third_of_all_tracks(spark, skewed):
+    tracks = skewed.selectExpr("xxhash64(id) as id", "key as announcer_id", "id % 7 as category", "id as created_at")
+    likes = affinity_samples(tracks, min_tracks=1).where("label = 1")
+    assert is_even(likes) and likes.where("split_name = 'train'").count() == SIZE / 3 - 1
+
+
+def test_a_cell_with_a_third_of_all_rows_among_too_many_cells_to_broadcast(spark, skewed):
+    rows = skewed.selectExpr("md5(string(id)) as id", "key as cell", "key > 0 or id = 0 is_probe", "true is_candidate")
+    tiled = cut_into_tiles(rows, ["id"], 100, 100).rows
+    (by_cell,) = [shuffle.sizes for shuffle in shuffles(tiled) if shuffle.n_rows == SIZE]
+    assert max(by_cell) <= 2 * median(by_cell) and tiled.where("cell = 0 and is_probe").count() == SIZE / 3 / 100
+
+
 def test_scoring_never_shuffles_a_saved_model(spark, skewed, tmp_path):
     pairs = skewed.selectExpr("id as user_id", "key as song_id", "md5(string(id)) as note")
     model = starting_model(IdMaps.of(pairs.where("user_id > 1")), 3)
