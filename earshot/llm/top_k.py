@@ -3,6 +3,9 @@
 Queries and candidates meet in tiles of bounded size, where all their scores are computed but never emitted. Each
 pass adds up the tiles' histograms and narrows every query's range to the bin that holds its k-th score, until that
 range is a single integer. A last pass keeps the scores above it, and as many equal to it as are still needed.
+
+The candidates are dealt into their tiles once and cached there, so a pass shuffles only the queries. Tiles that are
+lost with an executor are dealt again from the stored candidates.
 """
 
 import math
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.matrices import contiguous
 from earshot.scratch import materialize, materialize_with
+from earshot.session import cached
 
 _QUERIES_AT_ONCE = 64
 _MAX_TASKS = 200_000
@@ -42,9 +46,14 @@ def top_inner_products(
     bound = math.ceil(query_length * candidate_length * (1 + 1e-9)) + 1
     if bound > _MAX_SCORE:
         raise ValueError("the vectors are too long for their inner products to be exact")
-    blocks = (query_count // block_rows + 1, candidate_count // block_rows + 1)
-    tiles = _Tiles(candidates, *blocks, max(query_width, candidate_width), bound < _EXACT_IN_DOUBLES)
+    rows, columns = query_count // block_rows + 1, candidate_count // block_rows + 1
+    with cached(_copies(candidates, "column", columns, "row", rows)) as offered:
+        tiles = _Tiles(offered, rows, columns, max(query_width, candidate_width), bound < _EXACT_IN_DOUBLES)
+        return materialize(_select(queries, tiles, k, bound, bin_bits))
+
 
+def _select(queries: DataFrame, tiles: "_Tiles", k: int, bound: int, bin_bits: int) -> DataFrame:
+    """Locate each query's k-th score, which lies within ``bound`` of zero, and rank the candidates down to it."""
     # A query's k-th score lies from `low` up to low + 2**bits, and is the `needed`-th highest in that range.
     ranged, bits = queries.selectExpr("*", f"{-bound}L as low", f"{k}L as needed"), (2 * bound).bit_length()
     while bits:
@@ -70,9 +79,9 @@ def _usable(rows: DataFrame) -> tuple[DataFrame, int, int, float]:
 
 @dataclass(frozen=True)
 class _Tiles:
-    """All combinations of a block of queries with a block of candidates. Ids are hashed into the blocks."""
+    """All combinations of a block of queries with a block of candidates, whose ``_copies`` are ``offered``."""
 
-    candidates: DataFrame
+    offered: DataFrame
     query_blocks: int
     candidate_blocks: int
     width: int
@@ -95,15 +104,16 @@ class _Tiles:
         def score_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
             return pa.Table.from_batches(results(asked, offered.sort_by("id")), schema)
 
-        asked = self._copies(queries, "row", self.query_blocks, "column", self.candidate_blocks)
-        offered = self._copies(self.candidates, "column", self.candidate_blocks, "row", self.query_blocks)
-        paired = asked.groupBy("row", "column").cogroup(offered.groupBy("row", "column"))
+        asked = _copies(queries, "row", self.query_blocks, "column", self.candidate_blocks)
+        paired = asked.groupBy("row", "column").cogroup(self.offered.groupBy("row", "column"))
         return paired.applyInArrow(score_tile, ", ".join(f"{name} bigint" for name in schema.names))
 
-    def _copies(self, rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        places = f"pmod(xxhash64(id), {own_blocks}) as {own}", f"explode(sequence(0L, {other_blocks - 1})) as {other}"
-        tasks = min(2 * own_blocks * other_blocks - 1, _MAX_TASKS)
-        return rows.selectExpr("*", *places).repartition(tasks, "row", "column")
+
+def _copies(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
+    """The rows hashed by id into their own blocks, once for each block of the other side, and partitioned by tile."""
+    places = f"pmod(xxhash64(id), {own_blocks}) as {own}", f"explode(sequence(0L, {other_blocks - 1})) as {other}"
+    tasks = min(2 * own_blocks * other_blocks - 1, _MAX_TASKS)
+    return rows.selectExpr("*", *places).repartition(tasks, "row", "column").sortWithinPartitions("row", "column")
 
 
 def _padded(vectors: pa.ChunkedArray, width: int, dtype: type) -> np.ndarray:

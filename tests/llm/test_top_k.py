@@ -4,8 +4,9 @@ import duckdb
 import numpy as np
 import pytest
 
-from earshot.llm import jobs
+from earshot.llm import jobs, top_k
 from earshot.llm.top_k import top_inner_products
+from tests.llm.support import watch_shuffles
 from tests.support import frame, stored, tuples
 
 VECTORS = "id long, vector array<long>"
@@ -24,6 +25,22 @@ def test_many_tiles_and_ties_give_the_exact_lists(spark, scale, bin_bits):
     assert tuples(found) == expected
 
 
+def test_passes_shuffle_no_candidates_and_survive_the_loss_of_the_tiles(spark, monkeypatch):
+    matrix = np.random.default_rng(2).integers(-50, 50, (3000, 4))
+    vectors, seen = frame(spark, list(enumerate(matrix.tolist())), VECTORS), watch_shuffles(monkeypatch, top_k.__name__)
+
+    def losing(ranged, counts, finer, narrow=top_k._narrow):
+        for number in spark.sparkContext._jsc.getPersistentRDDs():
+            spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(number, True)
+        return narrow(ranged, counts, finer)
+
+    monkeypatch.setattr(top_k, "_narrow", losing)
+    found = tuples(top_inner_products(vectors.where("id = 0"), vectors, 3, block_rows=1000))
+    losses = sorted((-score, other) for other, score in enumerate(matrix @ matrix[0]) if other)
+    assert found == [(0, rank, other, -loss) for rank, (loss, other) in enumerate(losses[:3], 1)]
+    assert seen and max(shuffle.n_rows for shuffle in seen) < 100
+
+
 def test_odd_vectors_and_fewer_candidates_than_wanted(spark):
     listed = [(0, [1, 2]), (0, [1, 2]), (1, [3]), (1, [-9]), (2, []), (3, [-1, -1, 5])]
     listed += [(4, None), (5, [None]), (None, [1])]
