@@ -61,16 +61,17 @@ class SecretScanner:
     ordinary: list[Automaton]
     min_bits: float
 
-    def spans(self, text: Column | str) -> Column:
+    def spans(self, text: Column | str, whole_matches: bool = False) -> Column:
         """All secrets as an array of (kind, start, end); empty for a null or empty text.
 
         They are sorted by start, ties in the order of ``BASE_PATTERNS`` with ``INFERRED`` last. Spans of
-        different kinds may overlap; inferred ones that overlap are joined.
+        different kinds may overlap; inferred ones that overlap are joined. The span of an assignment is its value,
+        or with ``whole_matches`` all from the name to the end of the value.
         """
 
         @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint>>")
         def secret_spans(texts: pa.Array) -> pa.Array:
-            found = {row: spans for row, _, spans in self._scan(texts)}
+            found = {row: spans for row, _, spans in self._scan(texts, whole_matches)}
             return pa.array([found.get(row, []) for row in range(len(texts))], _SPANS)
 
         return secret_spans(text)
@@ -85,7 +86,7 @@ class SecretScanner:
 
         return F.coalesce(redacted_if_changed(text), text)
 
-    def _scan(self, texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
+    def _scan(self, texts: pa.Array, whole_matches: bool = False) -> Iterator[tuple[int, str, list[Span]]]:
         """For each text that may hold a secret: its row, itself, and its spans."""
         done = 0
         for part in slices(texts, _SLICE_BYTES):
@@ -93,7 +94,8 @@ class SecretScanner:
             for row in {*pc.indices_nonzero(pc.match_substring_regex(part, _BASE_HINT)).to_pylist(), *keys}:
                 base = base_spans(text := part[row].as_py())
                 inferred = _joined(_uncovered(text, keys[row], base)) if row in keys else []
-                yield done + row, text, sorted(base + inferred, key=lambda span: span.start)
+                reported = base_spans(text, whole_matches) if whole_matches and base else base
+                yield done + row, text, sorted(reported + inferred, key=lambda span: span.start)
             done += len(part)
 
     def _keys(self, texts: pa.Array) -> dict[int, list[np.ndarray]]:
@@ -163,10 +165,10 @@ def fit_scanner(
     return SecretScanner(infer_formats(labelled, max_formats, max_examples, seed), ordinary_automata(docs), min_bits)
 
 
-def base_spans(text: str) -> list[Span]:
+def base_spans(text: str, whole_matches: bool = False) -> list[Span]:
     """What the fixed patterns find, kind after kind: the leftmost matches that do not overlap, if long enough."""
     return [
-        Span(kind, *match.span(group))
+        Span(kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, least) in BASE_PATTERNS.items()
         for match in re.finditer(pattern, text)
         if match.end(group) - match.start(group) >= least
