@@ -1,13 +1,18 @@
 """What training keeps on disk and sends between tasks."""
 
+import pickle
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
+from numpy.testing import assert_allclose
 
 from earshot.operators import pair_graph
+from earshot.operators.als import Solves
 from earshot.operators.descent import Descent, factor_graph, factor_rows, starting_model
 from earshot.operators.ids import IdMaps
+from earshot.operators.shards import Shard
 from tests import brute_force as brute
 from tests.support import rows
 from tests.test_training import SKEWED, assert_factors, pairs_frame
@@ -28,3 +33,22 @@ def test_the_files_of_finished_steps_do_not_pile_up(spark, monkeypatch, room):
         found = rows(factor_rows(graph, progress))
     assert kept[0] and kept[1] <= kept[0] and [path.exists() for path in checkpoints] == [False, True]
     assert_factors(found, brute.descend(SKEWED, brute.fresh_factors(SKEWED, 2), 0.001, 4)[0], "id")
+
+
+@pytest.mark.parametrize("step, gain", [(0, None), (1, 3.0)])
+def test_a_vector_with_few_pairs_sends_these_instead_of_its_normal_equations(step, gain):
+    generator, solves, rank = np.random.default_rng(1), Solves(1.0, gain), 15
+    own, others = np.append(np.arange(500), np.full(500, 7)), np.arange(1000) % 600
+    ends = (own, others) if step == 0 else (others, own)
+    ends = tuple(end[np.argsort(ends[0], kind="stable")] for end in ends)
+    vectors, values = [generator.random((end.max() + 1, rank)) for end in ends], generator.random(1000)
+    sent = tuple(solves.needed(side, vectors[side], step) for side in (0, 1))
+    sums = solves.pair_sums(Shard(sent, ends, values, np.argsort(ends[1], kind="stable")), step)[step]
+
+    expected = np.zeros((500, 136))
+    for row, partner, value in zip(ends[step], vectors[1 - step][ends[1 - step]], values):
+        weight, target = (1, value) if gain is None else (gain * value, 1 + gain * value)
+        expected[row] += [1, *target * partner, *weight * np.outer(partner, partner)[np.triu_indices(rank)]]
+    parts = [solves.expanded(sums[first:end]) for first, end in [(0, 7), (7, 8), (8, 500)]]
+    assert_allclose(np.vstack(parts), expected)
+    assert sent[step].size == 0 and len(pickle.dumps(sums[0:500])) < expected.nbytes / 6
