@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from earshot.operators import pair_graph
+from earshot.operators import descent, pair_graph
 from earshot.operators.als import Solves
 from earshot.operators.descent import Descent, factor_graph, factor_rows, starting_model
 from earshot.operators.ids import IdMaps
@@ -52,3 +52,18 @@ def test_a_vector_with_few_pairs_sends_these_instead_of_its_normal_equations(ste
     parts = [solves.expanded(sums[first:end]) for first, end in [(0, 7), (7, 8), (8, 500)]]
     assert_allclose(np.vstack(parts), expected)
     assert sent[step].size == 0 and len(pickle.dumps(sums[0:500])) < expected.nbytes / 6
+
+
+def test_large_models_of_a_grid_are_trained_one_after_another(spark, monkeypatch):
+    def recording(pairs, start, width):
+        widths.append(width)
+        return factor_graph(pairs, start, width)
+
+    monkeypatch.setattr(descent, "_SIDE_BY_SIDE_NUMBERS", 200, raising=False)
+    monkeypatch.setattr(descent, "factor_graph", recording)
+    pairs, widths, settings = pairs_frame(spark, SKEWED), [], [Descent(2, 0.001), Descent(3, 0.002)]
+    trials = descent.descend_each(pairs, pairs, IdMaps.of(pairs), settings, 1)
+    assert widths == [2, 3]
+    for (model, _), setting in zip(trials, settings, strict=True):
+        expected, _ = brute.descend(SKEWED, brute.fresh_factors(SKEWED, setting.rank), setting.alpha, 1)
+        assert_factors(rows(model.vectors), expected, "id")
