@@ -4,6 +4,7 @@ import numpy as np
 
 from earshot.operators.corpus import word_counts
 from earshot.operators.forests import score_by_group
+from earshot.operators import segmentation
 from earshot.operators.segmentation import segment
 from earshot.plans import loads, words
 from tests import brute_force as brute
@@ -83,3 +84,17 @@ def test_a_very_long_word_is_verified_in_full_and_costs_other_texts_nothing(spar
     more = frame(spark, [("x" + "q" * 40, 1)], "token string, n long")
     expected = [(1, ["x", *["ab"] * 2000]), (2, ["x", "q" * 30]), (3, ["ab", "x" + "q" * 40])]
     assert tuples(segment(texts, "text", lexicon.union(more))) == expected
+
+
+def test_a_place_meets_only_its_own_word_among_many_that_begin_alike(spark, monkeypatch):
+    def counting(*sides_and_key, join=segmentation.join_evenly):
+        joined = join(*sides_and_key)
+        sizes.append(joined.count())
+        return joined
+
+    sizes = []
+    monkeypatch.setattr(segmentation, "join_evenly", counting)
+    lexicon = spark.range(1000, 2000).selectExpr("concat('pre', id) as token", "1L as n")
+    texts = frame(spark, [(1, "pre1001pre1999pre12")], "id long, text string")
+    assert tuples(segment(texts, "text", lexicon)) == [(1, ["pre1001", "pre1999", "pre", "12"])]
+    assert max(sizes) <= 3
