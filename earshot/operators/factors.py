@@ -41,9 +41,13 @@ class FactorModel:
         return self.vectors.where("side = 'song'").selectExpr("id", "factors as vec")
 
     def attach(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
-        """Join pairs to their ``user_factors`` and ``song_factors``."""
+        """Join pairs to their ``user_factors`` and ``song_factors``.
+
+        The vectors joined first travel through the second shuffle, once for each pair. A song has far more pairs than
+        a user, so the copies of its vector lie side by side there and are compressed away.
+        """
         users, songs = self.users.toDF("user_id", "user_factors"), self.songs.toDF("song_id", "song_factors")
-        return join_each(pairs, [users, songs], how, self.is_bucketed)
+        return join_each(pairs, [songs, users], how, self.is_bucketed)
 
     def predict(self, pairs: DataFrame, keep_unknown: bool = True) -> DataFrame:
         """Add a ``prediction``. Where the model lacks the user or the song it is null, or the pair is dropped."""

@@ -12,6 +12,7 @@ from earshot.operators.boltzmann import Machine
 from earshot.operators.categories import tag_closeness
 from earshot.operators.corpus import occurrences
 from earshot.operators.descent import starting_model
+from earshot.operators.factors import FactorModel
 from earshot.operators.hot_keys import heavy_hitters, join_evenly
 from earshot.operators.ids import IdMaps
 from earshot.operators.lookups import Lookup
@@ -194,3 +195,12 @@ def test_a_lookup_reads_as_few_rows_from_a_table_ten_times_as_large(spark, n_row
 
 def test_a_lookup_in_an_empty_table_finds_nothing(spark):
     assert Lookup(frame(spark, [], "key long, note string"), "key").rows_for(spark.range(3)).isEmpty()
+
+
+def test_the_vectors_that_travel_with_pairs_are_compressed_away(spark):
+    pairs = spark.range(0, SIZE, 1, 4).selectExpr("id as user_id", "id % 20 as song_id")
+    ids = pairs.selectExpr("stack(2, 'user', user_id, 'song', song_id) as (side, id)").distinct()
+    vectors = ids.selectExpr("*", "transform(sequence(1, 15), k -> xxhash64(side, id, k) / 1e19) as factors")
+    moved = shuffles(FactorModel(materialize(vectors), 15).predict(pairs))
+    (laden,) = [one for one in moved if all(part in one.columns for part in ("user_id", "song_id", "factors"))]
+    assert laden.n_rows == SIZE and sum(laden.sizes) < SIZE * 15 * 8 / 3
