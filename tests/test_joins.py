@@ -18,7 +18,7 @@ from earshot.operators.ids import IdMaps
 from earshot.operators.lookups import Lookup
 from earshot.operators.meaning import text_embeddings
 from earshot.operators.negatives import uniform_negatives
-from earshot.operators.ratings import audience_sizes, rescale_per_user
+from earshot.operators.ratings import audience_sizes, profile, rescale_per_user
 from earshot.operators.related import audit_lists, tag_lists
 from earshot.operators.splits import sample_active_users, user_holdout
 from earshot.operators.tiles import cut_into_tiles
@@ -197,6 +197,13 @@ def test_a_lookup_in_an_empty_table_finds_nothing(spark):
     assert Lookup(frame(spark, [], "key long, note string"), "key").rows_for(spark.range(3)).isEmpty()
 
 
+def test_the_tasks_of_a_profile_grow_in_number_with_the_ratings(spark, skewed, monkeypatch):
+    monkeypatch.setattr("earshot.operators.ratings._PROFILE_TASK_ROWS", 500, raising=False)
+    found = profile(skewed.selectExpr("key as user_id", "id as song_id", "2d as rating"))
+    assert tuples(found.select("n_pairs", "max_user_rows")) == [(SIZE, SIZE / 3)]
+    assert f", {1 + SIZE // 500}), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_vectors_that_travel_with_pairs_are_compressed_away(spark):
     pairs = spark.range(0, SIZE, 1, 4).selectExpr("id as user_id", "id % 20 as song_id")
     ids = pairs.selectExpr("stack(2, 'user', user_id, 'song', song_id) as (side, id)").distinct()
