@@ -42,3 +42,11 @@ def test_a_block_of_candidates_makes_one_copy_of_their_vectors(measure):
     block, peak = with_peak_bytes(lambda: CandidateBlock(table, measure, 3))
     assert peak < 1.5 * matrix.nbytes and len(block.vectors) == 25_003
     assert match_ids(block.search(vector_table("query_id", matrix[:1]), 2, True)[0]) == [[2, 4]]
+
+
+def test_masses_of_tied_scores_take_little_memory():
+    generator = np.random.default_rng(1)
+    block = CandidateBlock(vector_table("match_id", generator.random((6000, 4)) * 1e-9), "logistic", 4)
+    queries = vector_table("query_id", generator.random((2000, 4)))
+    (matches, _), peak = with_peak_bytes(lambda: block.search(queries, 3, False))
+    assert peak < 40e6 and match_ids(matches) == [[0, 1, 2]] * 2000
