@@ -50,3 +50,9 @@ def test_masses_of_tied_scores_take_little_memory():
     queries = vector_table("query_id", generator.random((2000, 4)))
     (matches, _), peak = with_peak_bytes(lambda: block.search(queries, 3, False))
     assert peak < 40e6 and match_ids(matches) == [[0, 1, 2]] * 2000
+
+
+def test_a_query_with_a_bar_brings_back_only_what_equals_or_beats_it():
+    block = CandidateBlock(vector_table("match_id", np.arange(1000.0)[:, None]), "dot", None)
+    queries = vector_table("query_id", np.ones((3, 1)), bar=[998.0, 1000.0, None])
+    assert match_ids(block.search(queries, 3, False)[0]) == [[999, 998], [], [999, 998, 997]]
