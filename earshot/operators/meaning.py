@@ -3,15 +3,12 @@
 import math
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.lists import ordered_list
-from earshot.functions.matrices import from_matrix, to_matrix
 from earshot.functions.text import terms
-from earshot.functions.vectors import is_nonzero, unit
+from earshot.functions.vectors import is_nonzero, norm, unit
 from earshot.operators.hot_keys import join_evenly
 from earshot.operators.nearest import best_matches
 from earshot.scratch import materialize
@@ -61,23 +58,28 @@ def text_embeddings(texts: DataFrame, text: str, vectors: DataFrame, size: int =
 
     The other columns must identify a row. A text without direction gets the same value everywhere.
     """
-
-    @F.arrow_udf("array<double>")
-    def unit_sum(word_lists: pa.Array) -> pa.Array:
-        sums = np.zeros((len(word_lists), size))
-        counts = word_lists.value_lengths().to_numpy()
-        words, starts = word_lists.flatten(), np.cumsum(counts) - counts
-        for position in range(counts.max(initial=0)):
-            longer = np.flatnonzero(counts > position)
-            sums[longer] += to_matrix(words.take(starts[longer] + position))
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        return from_matrix(np.divide(sums, lengths, np.full_like(sums, 1 / math.sqrt(size)), where=lengths > 0))
-
     key = [column for column in texts.columns if column != text]
     token = F.explode_outer(terms(text)).alias("token")
     # If the vectors are small enough to be broadcast, this is the only shuffle, and it moves no vectors.
     words = deal_out(texts, *key).select(*key, token)
     grouped = join_evenly(words, known_words(vectors), "token", "left", texts.select(token)).groupBy(*key)
     return grouped.agg(F.collect_list("vec").alias("vectors")).select(
-        *key, F.size("vectors").alias("n_known"), unit_sum("vectors").alias("embedding")
+        *key, F.size("vectors").alias("n_known"), _unit_sum("vectors", size).alias("embedding")
     )
+
+
+def _unit_sum(vectors: str, size: int) -> Column:
+    """The sum of a list of vectors with ``size`` elements each, scaled to length 1."""
+
+    def add(total: Column, vector: Column) -> Column:
+        added = F.zip_with(total, vector, lambda a, b: a + b)
+        return F.when(F.size(vector) == size, added).otherwise(F.raise_error(f"word vectors must have {size} elements"))
+
+    def scaled(total: Column) -> Column:
+        def by(length: Column) -> Column:
+            divided = F.when(F.nanvl(length, F.lit(0.0)) > 0, F.transform(total, lambda x: x / length))
+            return divided.otherwise(F.array_repeat(F.lit(1 / math.sqrt(size)), size))
+
+        return F.transform(F.array(norm(total)), by)[0]
+
+    return F.aggregate(vectors, F.array_repeat(F.lit(0.0), size), add, scaled)

@@ -56,3 +56,14 @@ def test_a_query_with_a_bar_brings_back_only_what_equals_or_beats_it():
     block = CandidateBlock(vector_table("match_id", np.arange(1000.0)[:, None]), "dot", None)
     queries = vector_table("query_id", np.ones((3, 1)), bar=[998.0, 1000.0, None])
     assert match_ids(block.search(queries, 3, False)[0]) == [[999, 998], [], [999, 998, 997]]
+
+
+def test_embeddings_are_added_up_without_python_workers(spark, capsys):
+    vectors = frame(spark, [("a", [3.0, 0.0]), ("b", [0.0, 2.0]), ("c", [-3.0, 0.0])], "token string, vec array<float>")
+    texts = frame(spark, [(1, "a b,b"), (2, "a c"), (3, None)], "id long, text string")
+    embedded = text_embeddings(texts, "text", vectors, size=2)
+    embedded.explain()
+    assert "Python" not in capsys.readouterr().out
+    assert_allclose([row[2] for row in sorted(tuples(embedded))], [[0.6, 0.8], [0.5**0.5] * 2, [0.5**0.5] * 2])
+    with pytest.raises(Exception, match="must have 3 elements"):
+        text_embeddings(texts, "text", vectors, size=3).collect()
