@@ -67,3 +67,17 @@ def test_embeddings_are_added_up_without_python_workers(spark, capsys):
     assert_allclose([row[2] for row in sorted(tuples(embedded))], [[0.6, 0.8], [0.5**0.5] * 2, [0.5**0.5] * 2])
     with pytest.raises(Exception, match="must have 3 elements"):
         text_embeddings(texts, "text", vectors, size=3).collect()
+
+
+def test_more_letters_are_cut_by_more_tasks(spark, monkeypatch):
+    def recording(rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return materialize(rows)
+
+    tasks, words = [], ["abcdefghijklmnopq", "\U0001f600語", "xyz"] * 10
+    monkeypatch.setattr(segmentation, "_TASK_LETTERS", 220, raising=False)
+    monkeypatch.setattr(segmentation, "materialize", recording)
+    texts = frame(spark, [(number, "".join(words)) for number in range(40)], "id long, text string")
+    cut = segmentation.segment(texts, "text", frame(spark, [(word, 1) for word in words], "token string, n long"))
+    assert sorted(tuples(cut)) == [(number, words) for number in range(40)]
+    assert tasks[-1] > 40 and cut.rdd.getNumPartitions() > 40
