@@ -58,6 +58,19 @@ def test_a_query_with_a_bar_brings_back_only_what_equals_or_beats_it():
     assert match_ids(block.search(queries, 3, False)[0]) == [[999, 998], [], [999, 998, 997]]
 
 
+def test_a_shard_of_word_pairs_holds_its_vectors_once_beside_their_sums():
+    def records():
+        yield SimpleNamespace(kind="pairs", ends=[words, words], values=np.ones(len(words)), order_by_right=words)
+        for side in (0, 1):
+            sent = rule.needed(side, vectors, 0).copy()
+            yield SimpleNamespace(kind="vectors", side=side, block=side, block_size=5000, rows=words, vectors=sent)
+
+    rule, words, vectors = _SkipGram(5, 1024, 0.4, 1), np.arange(5000), np.full((5000, 402), 0.01, np.float32)
+    answers, peak = with_peak_bytes(lambda: list(pair_graph._send_sums(records(), rule, 0)))
+    assert peak < 5.5 * vectors.nbytes
+    assert_allclose(answers[-1][1].sums, np.full((5000, 400), 0.01 * 5 / (5 + np.exp(0.04))), rtol=1e-5)
+
+
 def test_embeddings_are_added_up_without_python_workers(spark, capsys):
     vectors = frame(spark, [("a", [3.0, 0.0]), ("b", [0.0, 2.0]), ("c", [-3.0, 0.0])], "token string, vec array<float>")
     texts = frame(spark, [(1, "a b,b"), (2, "a c"), (3, None)], "id long, text string")
