@@ -82,6 +82,15 @@ def test_embeddings_are_added_up_without_python_workers(spark, capsys):
         text_embeddings(texts, "text", vectors, size=3).collect()
 
 
+def test_pairs_that_carry_a_vector_are_not_sorted(spark, as_if_large, capsys):
+    vectors = spark.range(20).selectExpr("if(id < 10, 'user', 'song') side", "id % 10 id", "array(double(id)) factors")
+    pairs = spark.range(100).selectExpr("id div 10 as user_id", "id % 10 as song_id")
+    predicted = FactorModel(materialize(vectors), 1).predict(pairs)
+    predicted.explain()
+    assert "Sort [user_id" not in capsys.readouterr().out
+    assert sorted(tuples(predicted)) == [(user, song, user * (10.0 + song)) for user in range(10) for song in range(10)]
+
+
 def test_more_letters_are_cut_by_more_tasks(spark, monkeypatch):
     def recording(rows):
         tasks.append(rows.rdd.getNumPartitions())
