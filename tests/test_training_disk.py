@@ -1,6 +1,7 @@
 """What training keeps on disk and sends between tasks."""
 
 import pickle
+from contextlib import suppress
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,12 +10,13 @@ import pytest
 from numpy.testing import assert_allclose
 
 from earshot.operators import descent, pair_graph
-from earshot.operators.als import Solves
-from earshot.operators.descent import Descent, factor_graph, factor_rows, starting_model
+from earshot.operators.als import Solves, solve_in_shards
+from earshot.operators.descent import Descent, descend, factor_graph, factor_rows, starting_model
+from earshot.operators.factors import FactorModel
 from earshot.operators.ids import IdMaps
 from earshot.operators.shards import Shard
 from tests import brute_force as brute
-from tests.support import rows
+from tests.support import assert_same_rows, rows
 from tests.test_training import SKEWED, assert_factors, pairs_frame
 
 
@@ -67,3 +69,49 @@ def test_large_models_of_a_grid_are_trained_one_after_another(spark, monkeypatch
     for (model, _), setting in zip(trials, settings, strict=True):
         expected, _ = brute.descend(SKEWED, brute.fresh_factors(SKEWED, setting.rank), setting.alpha, 1)
         assert_factors(rows(model.vectors), expected, "id")
+
+
+def shuffle_sizes(spark):
+    manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    files = (path for folder in manager.localDirsString() for path in Path(folder).glob("*/shuffle_*.data"))
+    sizes = {}
+    for path in files:
+        with suppress(FileNotFoundError):
+            sizes[path] = path.stat().st_size
+    return sizes
+
+
+def bytes_added(spark, before):
+    return sum(size for path, size in shuffle_sizes(spark).items() if path not in before)
+
+
+@pytest.mark.parametrize("rule", [Descent(4, 0.001), Solves(1.0, 2.0)])
+def test_a_large_graph_shuffles_only_the_vectors_that_shards_ask_for(spark, monkeypatch, rule):
+    monkeypatch.setattr(pair_graph, "_RIDING_NUMBERS", 0, raising=False)
+    factors = "transform(sequence(1, 4), k -> xxhash64(id, k) / 1e19) as factors"
+    vectors = spark.range(20_000).selectExpr("if(id < 10000, 'user', 'song') as side", "id % 10000 as id", factors)
+    with factor_graph(pairs_frame(spark, SKEWED), FactorModel(vectors, 4), 4) as graph:
+        graph._start.count()
+        before = shuffle_sizes(spark)
+        blocks = graph._after(graph._start, rule, range(2))
+        assert blocks.map(lambda block: len(block.vectors)).sum() == 20_000
+        assert 0 < bytes_added(spark, before) < 20_000 * 4 * 8 / 4
+
+
+@pytest.mark.parametrize("by_tree", [False, True])
+def test_blocks_that_stay_in_place_learn_the_same_and_leave_nothing_cached(spark, monkeypatch, by_tree):
+    def cached():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    pairs = pairs_frame(spark, SKEWED)
+    start = starting_model(IdMaps.of(pairs), 3)
+    solved, before = rows(solve_in_shards(pairs, start, Solves(1.0, 2.0), 1).vectors), cached()
+    monkeypatch.setattr(pair_graph, "_RIDING_NUMBERS", 0, raising=False)
+    monkeypatch.setattr(pair_graph, "_BLOCK_NUMBERS", 60)
+    monkeypatch.setattr(Descent, "has_large_summary", by_tree, raising=False)
+    model = descend(pairs, start, Descent(3, 0.001, gain=2.0), 11, shard_pairs=100)
+    factors, costs = brute.descend(SKEWED, brute.fresh_factors(SKEWED, 3), 0.001, 11, 2.0)
+    assert_factors(rows(model.vectors), factors, "id")
+    assert_allclose(model.settings["costs"], costs)
+    assert_same_rows(rows(solve_in_shards(pairs, start, Solves(1.0, 2.0), 1).vectors), solved)
+    assert cached() <= before
