@@ -15,8 +15,9 @@ from earshot.operators.descent import Descent, descend, factor_graph, factor_row
 from earshot.operators.factors import FactorModel
 from earshot.operators.ids import IdMaps
 from earshot.operators.shards import Shard
+from earshot.plans import training
 from tests import brute_force as brute
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, write_tables
 from tests.test_training import SKEWED, assert_factors, pairs_frame
 
 
@@ -115,3 +116,18 @@ def test_blocks_that_stay_in_place_learn_the_same_and_leave_nothing_cached(spark
     assert_allclose(model.settings["costs"], costs)
     assert_same_rows(rows(solve_in_shards(pairs, start, Solves(1.0, 2.0), 1).vectors), solved)
     assert cached() <= before
+
+
+def test_the_shuffles_that_find_the_known_pairs_are_gone_before_training(spark, as_if_large, tmp_path, monkeypatch):
+    def stopping(known, *_, **__):
+        raise RuntimeError(f"made-up stop with {bytes_added(spark, before)} bytes of shuffles")
+
+    folder = write_tables(
+        tmp_path,
+        star_ratings=[(*pair, stars) for pair, stars in SKEWED.items()],
+        starter_factors=[(side, number, [0.5, 0.25]) for side in ("user", "song") for number in range(20)],
+    )
+    monkeypatch.setattr(training, "descend", stopping)
+    before = shuffle_sizes(spark)
+    with pytest.raises(RuntimeError, match="made-up stop with 0 bytes"):
+        training.train_star_model_next_step(spark, folder, rank=2)
