@@ -13,9 +13,10 @@ from earshot.operators import pair_graph, segmentation
 from earshot.operators.candidates import CandidateBlock
 from earshot.operators.factors import FactorModel
 from earshot.operators.meaning import text_embeddings
+from earshot.operators.nearest import best_matches
 from earshot.operators.skipgram import _SkipGram
 from earshot.scratch import materialize
-from tests.support import frame, tuples
+from tests.support import frame, shuffles, tuples
 
 
 def with_peak_bytes(action):
@@ -103,3 +104,13 @@ def test_more_letters_are_cut_by_more_tasks(spark, monkeypatch):
     cut = segmentation.segment(texts, "text", frame(spark, [(word, 1) for word in words], "token string, n long"))
     assert sorted(tuples(cut)) == [(number, words) for number in range(40)]
     assert tasks[-1] > 40 and cut.rdd.getNumPartitions() > 40
+
+
+def test_lists_that_are_final_after_the_first_block_are_not_shuffled(spark):
+    songs = [(number, [float(number), 0.0]) for number in range(1, 21)] + [(0, [0.0, 0.5])]
+    users = [(number, [1.0, 0.0]) for number in range(1, 500)] + [(0, [0.0, 1.0])]
+    queries, candidates = (frame(spark, vectors, "id long, vec array<double>") for vectors in (users, songs))
+    best = best_matches(queries, candidates, 2, block_bytes=200)
+    expected = [(0, 1, 0), (0, 2, 1), *[(user, place, 21 - place) for user in range(1, 500) for place in (1, 2)]]
+    assert [row[:3] for row in tuples(best)] == expected
+    assert max(shuffle.n_rows for shuffle in shuffles(best)) < 50
