@@ -11,6 +11,7 @@ from numpy.testing import assert_allclose
 from earshot.functions.matrices import from_matrix
 from earshot.operators import pair_graph, segmentation
 from earshot.operators.candidates import CandidateBlock
+from earshot.operators.clusters import closest
 from earshot.operators.factors import FactorModel
 from earshot.operators.meaning import text_embeddings
 from earshot.operators.nearest import best_matches
@@ -114,3 +115,10 @@ def test_lists_that_are_final_after_the_first_block_are_not_shuffled(spark):
     expected = [(0, 1, 0), (0, 2, 1), *[(user, place, 21 - place) for user in range(1, 500) for place in (1, 2)]]
     assert [row[:3] for row in tuples(best)] == expected
     assert max(shuffle.n_rows for shuffle in shuffles(best)) < 50
+
+
+@pytest.mark.parametrize("n_centres", [100, 1000])
+def test_more_clusters_take_no_more_memory(n_centres):
+    vectors = np.random.default_rng(1).normal(size=(10_000, 8))
+    homes, peak = with_peak_bytes(lambda: closest(vectors, vectors[:n_centres]))
+    assert peak < 6e6 and homes[:n_centres].tolist() == list(range(n_centres))
