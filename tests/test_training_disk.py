@@ -16,6 +16,7 @@ from earshot.operators.factors import FactorModel
 from earshot.operators.ids import IdMaps
 from earshot.operators.shards import Shard
 from earshot.plans import training
+from earshot.scratch import short_lived_shuffles
 from tests import brute_force as brute
 from tests.support import assert_same_rows, rows, write_tables
 from tests.test_training import SKEWED, assert_factors, pairs_frame
@@ -131,3 +132,29 @@ def test_the_shuffles_that_find_the_known_pairs_are_gone_before_training(spark,
     before = shuffle_sizes(spark)
     with pytest.raises(RuntimeError, match="made-up stop with 0 bytes"):
         training.train_star_model_next_step(spark, folder, rank=2)
+
+
+def test_graphs_that_train_side_by_side_share_the_room_for_shuffles(spark, monkeypatch):
+    def counting(graph, blocks, rule, steps, after=pair_graph.PairGraph._after):
+        uncleared.append(len(steps))
+        return after(graph, blocks, rule, steps)
+
+    pairs, uncleared = pairs_frame(spark, SKEWED), []
+    start = starting_model(IdMaps.of(pairs), 2)
+    monkeypatch.setattr(pair_graph.PairGraph, "_after", counting)
+    with factor_graph(pairs, start, 2) as graph:
+        monkeypatch.setattr(pair_graph, "_SHUFFLED_NUMBERS", 2 * graph._step_numbers)
+        with factor_graph(pairs, start, 2):
+            list(graph.run(Descent(2, 0.001), 2))
+        list(graph.run(Descent(2, 0.001), 2))
+    assert uncleared == [1, 1, 2]
+
+
+def test_shuffles_stay_short_lived_until_the_last_of_overlapping_blocks_ends(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, first, second = spark.conf.get(setting), short_lived_shuffles(spark), short_lived_shuffles(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting) == before
