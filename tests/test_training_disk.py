@@ -1,6 +1,7 @@
 """What training keeps on disk and sends between tasks."""
 
 import pickle
+import time
 from contextlib import suppress
 from pathlib import Path
 from urllib.parse import urlparse
@@ -87,6 +88,14 @@ def bytes_added(spark, before):
     return sum(size for path, size in shuffle_sizes(spark).items() if path not in before)
 
 
+def assert_no_shuffles_since(spark, before):
+    """Spark removes the files in the background, so they get a few seconds to go."""
+    deadline = time.monotonic() + 5
+    while bytes_added(spark, before) and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert bytes_added(spark, before) == 0
+
+
 @pytest.mark.parametrize("rule", [Descent(4, 0.001), Solves(1.0, 2.0)])
 def test_a_large_graph_shuffles_only_the_vectors_that_shards_ask_for(spark, monkeypatch, rule):
     monkeypatch.setattr(pair_graph, "_RIDING_NUMBERS", 0, raising=False)
@@ -158,3 +167,15 @@ def test_shuffles_stay_short_lived_until_the_last_of_overlapping_blocks_ends(spa
         first.__exit__(None, None, None)
         assert spark.conf.get(setting) == "true"
     assert spark.conf.get(setting) == before
+
+
+def test_a_large_graph_drops_the_shuffles_of_its_layout_and_survives_a_lost_cache(spark, monkeypatch):
+    monkeypatch.setattr(pair_graph, "_RIDING_NUMBERS", 0)
+    pairs = pairs_frame(spark, SKEWED)
+    start, before = starting_model(IdMaps.of(pairs), 2), shuffle_sizes(spark)
+    with short_lived_shuffles(spark), factor_graph(pairs, start, 2) as graph:
+        assert_no_shuffles_since(spark, before)
+        graph._shards.unpersist(blocking=True)
+        graph._start.unpersist(blocking=True)
+        found = rows(factor_rows(graph, next(graph.run(Descent(2, 0.001, gain=2.0), 2))))
+    assert_factors(found, brute.descend(SKEWED, brute.fresh_factors(SKEWED, 2), 0.001, 2, 2.0)[0], "id")
