@@ -1,5 +1,6 @@
 """What training keeps on disk and sends between tasks."""
 
+import gc
 import pickle
 import time
 from contextlib import suppress
@@ -179,3 +180,28 @@ def test_a_large_graph_drops_the_shuffles_of_its_layout_and_survives_a_lost_cach
         graph._start.unpersist(blocking=True)
         found = rows(factor_rows(graph, next(graph.run(Descent(2, 0.001, gain=2.0), 2))))
     assert_factors(found, brute.descend(SKEWED, brute.fresh_factors(SKEWED, 2), 0.001, 2, 2.0)[0], "id")
+
+
+@pytest.fixture
+def plays_dir(spark, tmp_path):
+    """A table of play counts. Spark cleans up after collected garbage too, so none is collected during the test."""
+    gc.disable()
+    yield write_tables(tmp_path, song_plays=[(f"u{user}", f"s{song}", n) for (user, song), n in SKEWED.items()])
+    gc.enable()
+
+
+def assert_starts_clean(spark, monkeypatch, job):
+    """Run a job up to its training, when no shuffle of the preparation may be left."""
+
+    def stopping(*_):
+        assert_no_shuffles_since(spark, before)
+        raise RuntimeError("made-up stop")
+
+    monkeypatch.setattr(descent, "PairGraph", stopping)
+    before = shuffle_sizes(spark)
+    with pytest.raises(RuntimeError, match="made-up stop"):
+        job()
+
+
+def test_descent_starts_without_the_shuffles_that_found_pairs_and_ids(spark, plays_dir, monkeypatch):
+    assert_starts_clean(spark, monkeypatch, lambda: training.train_explicit_model(spark, plays_dir))
