@@ -16,6 +16,7 @@ from earshot.operators.als import Solves, solve_in_shards
 from earshot.operators.descent import Descent, descend, factor_graph, factor_rows, starting_model
 from earshot.operators.factors import FactorModel
 from earshot.operators.ids import IdMaps
+from earshot.operators.ratings import PAIR
 from earshot.operators.shards import Shard
 from earshot.plans import training
 from earshot.scratch import short_lived_shuffles
@@ -205,3 +206,9 @@ def assert_starts_clean(spark, monkeypatch, job):
 
 def test_descent_starts_without_the_shuffles_that_found_pairs_and_ids(spark, plays_dir, monkeypatch):
     assert_starts_clean(spark, monkeypatch, lambda: training.train_explicit_model(spark, plays_dir))
+
+
+def test_the_cached_shards_do_not_grow_with_the_length_of_the_ids(spark):
+    pairs = pairs_frame(spark, SKEWED).selectExpr(*[f"lpad({end}, 999, 'x') {end}" for end in PAIR], "1d as rating")
+    with factor_graph(pairs, starting_model(IdMaps.of(pairs), 2), 2) as graph:
+        assert len(pickle.dumps(graph._shards.collect())) < 50 * len(SKEWED)
