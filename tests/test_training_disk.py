@@ -18,7 +18,7 @@ from earshot.operators.factors import FactorModel
 from earshot.operators.ids import IdMaps
 from earshot.operators.ratings import PAIR
 from earshot.operators.shards import Shard
-from earshot.plans import training
+from earshot.plans import curves, training
 from earshot.scratch import short_lived_shuffles
 from tests import brute_force as brute
 from tests.support import assert_same_rows, rows, write_tables
@@ -212,3 +212,15 @@ def test_the_cached_shards_do_not_grow_with_the_length_of_the_ids(spark):
     pairs = pairs_frame(spark, SKEWED).selectExpr(*[f"lpad({end}, 999, 'x') {end}" for end in PAIR], "1d as rating")
     with factor_graph(pairs, starting_model(IdMaps.of(pairs), 2), 2) as graph:
         assert len(pickle.dumps(graph._shards.collect())) < 50 * len(SKEWED)
+
+
+def test_a_step_of_a_chain_leaves_no_copy_of_the_pairs_to_the_next(spark, plays_dir, monkeypatch):
+    def recording(pairs, *settings, **options):
+        copies.append(Path(urlparse(pairs.inputFiles()[0]).path).parent)
+        existing.append([copy.exists() for copy in copies])
+        return descend(pairs, *settings, **options)
+
+    copies, existing = [], []
+    monkeypatch.setattr(training, "descend", recording)
+    assert len(rows(curves.chain_learning_curve(spark, plays_dir, epochs=1))) == 2
+    assert existing == [[True], [False, True]] and not copies[-1].exists()
