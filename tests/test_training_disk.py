@@ -18,7 +18,7 @@ from earshot.operators.factors import FactorModel
 from earshot.operators.ids import IdMaps
 from earshot.operators.ratings import PAIR
 from earshot.operators.shards import Shard
-from earshot.plans import curves, training
+from earshot.plans import curves, recommendations, training
 from earshot.scratch import short_lived_shuffles
 from tests import brute_force as brute
 from tests.support import assert_same_rows, rows, write_tables
@@ -224,3 +224,7 @@ def test_a_step_of_a_chain_leaves_no_copy_of_the_pairs_to_the_next(spark, plays_
     monkeypatch.setattr(training, "descend", recording)
     assert len(rows(curves.chain_learning_curve(spark, plays_dir, epochs=1))) == 2
     assert existing == [[True], [False, True]] and not copies[-1].exists()
+
+
+def test_the_collaborative_chain_trains_without_the_shuffles_of_its_export(spark, data_dir, plays_dir, monkeypatch):
+    assert_starts_clean(spark, monkeypatch, lambda: recommendations.plays_to_recommendations(spark, data_dir))
