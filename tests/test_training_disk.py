@@ -18,7 +18,7 @@ from earshot.operators.factors import FactorModel
 from earshot.operators.ids import IdMaps
 from earshot.operators.ratings import PAIR
 from earshot.operators.shards import Shard
-from earshot.plans import curves, recommendations, training
+from earshot.plans import curves, least_squares, recommendations, training
 from earshot.scratch import short_lived_shuffles
 from tests import brute_force as brute
 from tests.support import assert_same_rows, rows, write_tables
@@ -228,3 +228,7 @@ def test_a_step_of_a_chain_leaves_no_copy_of_the_pairs_to_the_next(spark, plays_
 
 def test_the_collaborative_chain_trains_without_the_shuffles_of_its_export(spark, data_dir, plays_dir, monkeypatch):
     assert_starts_clean(spark, monkeypatch, lambda: recommendations.plays_to_recommendations(spark, data_dir))
+
+
+def test_least_squares_starts_without_the_shuffles_that_found_pairs_and_ids(spark, plays_dir, monkeypatch):
+    assert_starts_clean(spark, monkeypatch, lambda: least_squares.als_implicit_recommend(spark, plays_dir))
