@@ -232,3 +232,11 @@ def test_the_collaborative_chain_trains_without_the_shuffles_of_its_export(spark
 
 def test_least_squares_starts_without_the_shuffles_that_found_pairs_and_ids(spark, plays_dir, monkeypatch):
     assert_starts_clean(spark, monkeypatch, lambda: least_squares.als_implicit_recommend(spark, plays_dir))
+
+
+def test_a_song_that_many_light_users_heard_is_sent_to_their_block_once():
+    generator, solves, users, songs = np.random.default_rng(1), Solves(1.0), np.arange(8000) // 8, np.arange(8000) % 40
+    vectors, values = (np.empty((1000, 0)), generator.random((40, 10))), generator.random(8000)
+    sent = solves.pair_sums(Shard(vectors, (users, songs), values, np.argsort(songs)), 0)[0][0:1000]
+    assert len(pickle.dumps(sent)) < 16 * len(values)
+    assert_allclose(solves.expanded(sent)[-1, :11], [8, *values[-8:] @ vectors[1][-8:]])
