@@ -240,3 +240,7 @@ def test_a_song_that_many_light_users_heard_is_sent_to_their_block_once():
     sent = solves.pair_sums(Shard(vectors, (users, songs), values, np.argsort(songs)), 0)[0][0:1000]
     assert len(pickle.dumps(sent)) < 16 * len(values)
     assert_allclose(solves.expanded(sent)[-1, :11], [8, *values[-8:] @ vectors[1][-8:]])
+
+
+def test_the_play_count_test_trains_without_the_shuffles_of_its_split(spark, plays_dir, monkeypatch):
+    assert_starts_clean(spark, monkeypatch, lambda: least_squares.als_play_count_eval(spark, plays_dir))
