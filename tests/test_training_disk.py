@@ -18,7 +18,7 @@ from earshot.operators.factors import FactorModel
 from earshot.operators.ids import IdMaps
 from earshot.operators.ratings import PAIR
 from earshot.operators.shards import Shard
-from earshot.plans import curves, least_squares, recommendations, training
+from earshot.plans import curves, evaluation, least_squares, recommendations, training
 from earshot.scratch import short_lived_shuffles
 from tests import brute_force as brute
 from tests.support import assert_same_rows, rows, write_tables
@@ -244,3 +244,7 @@ def test_a_song_that_many_light_users_heard_is_sent_to_their_block_once():
 
 def test_the_play_count_test_trains_without_the_shuffles_of_its_split(spark, plays_dir, monkeypatch):
     assert_starts_clean(spark, monkeypatch, lambda: least_squares.als_play_count_eval(spark, plays_dir))
+
+
+def test_the_holdout_test_trains_without_the_shuffles_of_its_split_and_draws(spark, plays_dir, monkeypatch):
+    assert_starts_clean(spark, monkeypatch, lambda: evaluation.implicit_holdout_eval(spark, plays_dir))
