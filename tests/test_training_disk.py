@@ -248,3 +248,11 @@ def test_the_play_count_test_trains_without_the_shuffles_of_its_split(spark, pla
 
 def test_the_holdout_test_trains_without_the_shuffles_of_its_split_and_draws(spark, plays_dir, monkeypatch):
     assert_starts_clean(spark, monkeypatch, lambda: evaluation.implicit_holdout_eval(spark, plays_dir))
+
+
+def test_the_binary_test_leaves_no_shuffles_of_its_draws_and_scores(spark, plays_dir):
+    training.train_binary_model(spark, plays_dir, plays_dir, epochs=1)
+    before = shuffle_sizes(spark)
+    scored = evaluation.binary_model_ranking_eval(spark, plays_dir, model_dir=f"{plays_dir}/binary_model/step_0")
+    assert_no_shuffles_since(spark, before)
+    assert scored.where("label = 1").count() == len(SKEWED)
