@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.lists import ordered_list
-from earshot.functions.matrices import contiguous, ranges, to_matrix
+from earshot.functions.matrices import contiguous, ranges
 from earshot.functions.pairings import greedy_totals
 from earshot.operators.candidates import directions
 from earshot.operators.clusters import in_batches
 from earshot.operators.hot_keys import join_evenly
-from earshot.operators.leaderboard import TOLERANCE, Leaderboard, matches_type
+from earshot.operators.leaderboard import TOLERANCE, Leaderboard, leading, matches_type
 from earshot.operators.matching import Words, pair_scores, with_lexicons
 from earshot.operators.meaning import known_words
 from earshot.operators.ordering import with_position
@@ -33,6 +33,8 @@ PAGE_CARDS = 20_000
 _TILE_WORDS, _TILE_NEIGHBOURS, _TILE_VISITS = 2_000, 20_000, 16_000
 # Sources with about this many words share one matrix of cosines, with the words of the titles that they meet.
 _BATCH_WORDS = 256
+# A page with so few different words has one matrix for all its sources, which then go by the cards that they read.
+_SMALL_LEXICON, _BATCH_READS = 4_000, 200_000
 _WORD = ["category", "token"]
 
 
@@ -172,21 +174,27 @@ def _search_page(tile: pa.Table, lexicon: pa.Table, k: int) -> pa.Table:
     readers = source_of[spans.value_parent_indices()]
     firsts, ends = (spans.flatten().field(name).to_numpy() for name in ("first", "end"))
     source_words, title_words = Words.look_up(sources, lexicon["token"]), Words.look_up(titles, lexicon["token"])
-    vectors = to_matrix(lexicon["vec"])
-    norms, lists, n_scored = np.linalg.norm(vectors, axis=1), [], []
+    vectors, lists, n_scored = directions(lexicon["vec"], "cosine"), [], []
+    if len(vectors) <= min(_SMALL_LEXICON, len(source_words.flat)):
+        whole, batch_of = vectors @ vectors.T, np.cumsum(np.bincount(readers, ends - firsts)) // _BATCH_READS
+    else:
+        whole, batch_of = None, source_words.starts // _BATCH_WORDS
 
-    cuts = np.flatnonzero(np.diff(source_words.starts // _BATCH_WORDS)) + 1
-    for batch in np.split(np.arange(len(sources)), cuts):
+    for batch in np.split(np.arange(len(sources)), np.flatnonzero(np.diff(batch_of)) + 1):
         read = slice(*readers.searchsorted([batch[0], batch[-1] + 1]))
         sizes = ends[read] - firsts[read]
-        met = np.sort(title_at[ranges(firsts[read], sizes)] * len(batch) + np.repeat(readers[read] - batch[0], sizes))
-        ranks, rows = np.divmod(met[np.diff(met, prepend=-1) > 0], len(batch))
-        touched, columns = np.unique(ranks, return_inverse=True)
-        (left, asking), (right, offered) = source_words.narrowed(batch), title_words.narrowed(touched)
-        cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
-        scores = pair_scores(greedy_totals, cosines, asking, offered, rows, columns)
-        board, is_other = Leaderboard(len(batch), k), source_ids[batch][rows] != title_ids[ranks]
-        board.enter(rows[is_other], ranks[is_other], scores[is_other])
+        met = np.sort(np.repeat(readers[read] - batch[0], sizes) * len(titles) + title_at[ranges(firsts[read], sizes)])
+        rows, ranks = np.divmod(met[np.diff(met, prepend=-1) > 0], len(titles))
+        if whole is not None:
+            scores = pair_scores(greedy_totals, whole, source_words, title_words, batch[0] + rows, ranks)
+        else:
+            touched, columns = np.unique(ranks, return_inverse=True)
+            (left, asking), (right, offered) = source_words.narrowed(batch), title_words.narrowed(touched)
+            scores = pair_scores(greedy_totals, vectors[left] @ vectors[right].T, asking, offered, rows, columns)
+        # One of the leaders may be the source itself.
+        board, chosen = Leaderboard(len(batch), k), leading(rows, scores, k + 1)
+        chosen = chosen[source_ids[batch][rows[chosen]] != title_ids[ranks[chosen]]]
+        board.enter(rows[chosen], ranks[chosen], scores[chosen])
         lists.append(board.to_arrow(titles.select(["id"])))
         n_scored.append(np.bincount(rows, minlength=len(batch)))
     figures = {"bound": np.bincount(source_of, visits["bound"]), "n_scored": np.concatenate(n_scored)}
