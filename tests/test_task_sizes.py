@@ -122,3 +122,13 @@ def test_more_clusters_take_no_more_memory(n_centres):
     vectors = np.random.default_rng(1).normal(size=(10_000, 8))
     homes, peak = with_peak_bytes(lambda: closest(vectors, vectors[:n_centres]))
     assert peak < 6e6 and homes[:n_centres].tolist() == list(range(n_centres))
+
+
+def test_more_queries_take_no_more_memory_than_their_lists():
+    generator = np.random.default_rng(1)
+    matrix, asking = generator.normal(size=(300, 40)), generator.normal(size=(50_000, 40))
+    block, skips = CandidateBlock(vector_table("match_id", matrix), "dot", None), (asking @ matrix.T).argmax(axis=1)
+    queries = vector_table("query_id", asking, skip=from_matrix(skips[:, None]))
+    (matches, needed), peak = with_peak_bytes(lambda: block.search(queries, 10, False))
+    assert peak < 2.5 * matches.nbytes and len(needed) == 50_000
+    assert match_ids(matches)[::999] == np.argsort(-asking[::999] @ matrix.T)[:, 1:11].tolist()
