@@ -21,7 +21,7 @@ from earshot.operators.shards import Shard
 from earshot.plans import curves, evaluation, least_squares, recommendations, training
 from earshot.scratch import short_lived_shuffles
 from tests import brute_force as brute
-from tests.support import assert_same_rows, rows, write_tables
+from tests.support import assert_same_rows, rows, shuffles, write_tables
 from tests.test_training import SKEWED, assert_factors, pairs_frame
 
 
@@ -256,3 +256,24 @@ def test_the_binary_test_leaves_no_shuffles_of_its_draws_and_scores(spark, plays
     scored = evaluation.binary_model_ranking_eval(spark, plays_dir, model_dir=f"{plays_dir}/binary_model/step_0")
     assert_no_shuffles_since(spark, before)
     assert scored.where("label = 1").count() == len(SKEWED)
+
+
+@pytest.fixture
+def stars_dir(tmp_path):
+    """Pairs that are rated thrice, and a model in which a song scores its id."""
+    ratings = [(*pair, rating) for pair, stars in SKEWED.items() for rating in (1.0, stars, None)]
+    users = [("user", number, [1.0]) for number in range(30)]
+    songs = [("song", number, [float(number)]) for number in range(20)]
+    return write_tables(tmp_path, star_ratings=ratings, starter_factors=users + songs)
+
+
+def test_repeated_ratings_are_merged_without_a_shuffle_of_their_own(spark, stars_dir, as_if_large, monkeypatch):
+    def recording(table, materialize=evaluation.materialize):
+        moved.extend(shuffle for shuffle in shuffles(table) if "rating" in shuffle.columns or "max" in shuffle.columns)
+        return materialize(table)
+
+    moved = []
+    monkeypatch.setattr(evaluation, "materialize", recording)
+    found = rows(evaluation.ranking_metrics_per_user(spark, stars_dir))
+    assert len(moved) == 2 and sum(row["n_pairs"] for row in found) == len(SKEWED)
+    assert sum(row["n_positive"] for row in found) == sum(stars >= 4 for stars in SKEWED.values())
