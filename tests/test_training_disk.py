@@ -277,3 +277,10 @@ def test_repeated_ratings_are_merged_without_a_shuffle_of_their_own(spark, stars
     found = rows(evaluation.ranking_metrics_per_user(spark, stars_dir))
     assert len(moved) == 2 and sum(row["n_pairs"] for row in found) == len(SKEWED)
     assert sum(row["n_positive"] for row in found) == sum(stars >= 4 for stars in SKEWED.values())
+
+
+def test_the_ranking_summary_leaves_no_shuffles(spark, stars_dir, as_if_large):
+    before = shuffle_sizes(spark)
+    summary = evaluation.ranking_summary(spark, stars_dir)
+    assert_no_shuffles_since(spark, before)
+    assert [row["n_positive"] + row["n_negative"] for row in rows(summary)] == [len(SKEWED)]
